@@ -175,9 +175,9 @@ def _claim(key: Key) -> Column:
     return F.when(_is_complete(key), F.to_json(F.struct(*key)))
 
 
-def _claim_in_turn(rows: Iterator[tuple]) -> Iterator[tuple]:
+def _claim_in_turn(rows: Iterator[tuple]) -> Iterator[dict]:
     taken = set()
     for row in rows:
         if taken.isdisjoint(row.claims):
             taken.update(row.claims)
-            yield (row.seq,)
+            yield {"seq": row.seq}

@@ -7,8 +7,9 @@ otherwise shuffles both sides and splits any oversized partition.
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # The most rows that a calendar or a list of formulas may have to be handed to every task.
 MAX_SHARED_ROWS = 10_000
@@ -59,3 +60,9 @@ def as_shared_array(table: DataFrame, max_rows: int = MAX_SHARED_ROWS) -> Column
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name; a column that a frame lacks is null for its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that Spark knows to be empty, so that it drops the joins with it."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(nulls).where(F.lit(False))

@@ -6,18 +6,16 @@ too high. That load counts the instances of the target's *other* allocations, pl
 allocation, the moved one included, already pairs the target employee and instance.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostra.functions.decimals import count_or_zero
-from rostra.model.tables import EMPLOYEE_TERM, TERM
+from rostra.model.tables import EMPLOYEE_TERM
+from rostra.operators import rosters
 from rostra.operators.admission import HOLDING, SLOT, holdings, instance_terms, term_loads
-from rostra.operators.components import connected_components
 from rostra.operators.inserts import update_from
 from rostra.operators.joins import flag_present, lookup, union_all
 from rostra.operators.sequential import MAX_GROUP_ROWS, settle_in_order, walk_groups
@@ -25,12 +23,6 @@ from rostra.sources.scratch import materialize
 
 Frames = Mapping[str, DataFrame]
 
-_BUCKET = ["employee_id", "term"]
-_WALKED = (
-    "seq long, allocation_id long, outcome string, changed boolean, employee_id long, "
-    "course_instance_id string, target_employee_id long, target_instance_id string, activity_id long"
-)
-
 
 def judge_moves_alone(t: Frames, moves: DataFrame, limit: int) -> DataFrame:
     """Judge each move by itself against the stored tables, giving ``outcome`` and the load ``n``.
@@ -38,29 +30,28 @@ def judge_moves_alone(t: Frames, moves: DataFrame, limit: int) -> DataFrame:
     In the result, ``employee_id`` and ``course_instance_id`` are the move's target.
     """
     held = materialize(holdings(t, F.count("*").alias("allocations")))
+    bucket = F.struct(*EMPLOYEE_TERM)
+    sole = held.where(F.col("allocations") == 1).select(*HOLDING, bucket.alias("vacated"))
 
-    def holding(name: str) -> DataFrame:
-        return held.select(*HOLDING, F.struct(F.struct(*EMPLOYEE_TERM).alias("bucket"), "allocations").alias(name))
-
-    wanted = F.struct(*HOLDING).alias("wanted")
-    rows = moves.select("seq", "allocation_id", wanted)
-    rows = rows.join(t["allocation"].select("allocation_id", *SLOT), "allocation_id", "left")
-    rows = rows.join(holding("source"), HOLDING, "left").withColumn("before", F.struct(*HOLDING))
     rows = (
-        rows.withColumns({name: F.coalesce(f"wanted.{name}", name) for name in HOLDING})
-        .join(holding("target"), HOLDING, "left")
+        moves.select("seq", "allocation_id", F.struct(*HOLDING).alias("wanted"))
+        .join(t["allocation"].select("allocation_id", *SLOT), "allocation_id", "left")
+        .join(sole, HOLDING, "left")
+        .withColumn("origin", F.struct(*HOLDING))
+        .withColumns({name: F.coalesce(f"wanted.{name}", name) for name in HOLDING})
         .join(instance_terms(t), "course_instance_id", "left")
     )
     rows = lookup(rows, term_loads(held), EMPLOYEE_TERM)
+    rows = flag_present(rows, held.select(HOLDING), "is_held")
     rows = flag_present(rows, t["employee"].select("employee_id"), "employee_stored")
     rows = flag_present(rows, t["allocation"].select(SLOT), "slot_taken")
 
     known = F.isnotnull("activity_id") & F.col("employee_stored") & F.isnotnull("study_year")
-    vacates = (F.col("source.bucket") == F.struct(*EMPLOYEE_TERM)) & (F.col("source.allocations") == 1)
-    n = count_or_zero("load") - count_or_zero(vacates.cast("int")) + F.isnull("target").cast("int")
+    frees, needs = F.col("vacated").eqNullSafe(bucket), ~F.col("is_held")
+    n = count_or_zero("load") - frees.cast("int") + needs.cast("int")
     outcome = (
         F.when(~known, "unknown")
-        .when(F.col("slot_taken") & (F.col("before") != F.struct(*HOLDING)), "duplicate")
+        .when(F.col("slot_taken") & (F.col("origin") != F.struct(*HOLDING)), "duplicate")
         .when(n > limit, "over_limit")
         .otherwise("accepted")
     )
@@ -81,89 +72,32 @@ def apply_moves_in_order(
     """Judge moves in ``seq`` order, each seeing the places that earlier ones freed or took.
 
     ``employee_id`` and ``course_instance_id`` in the result say where the allocation is just after
-    the move. Allocations are walked together only if they can meet in one employee's term.
+    the move; like ``allocation_id``, they are null if it is not stored.
     """
-    terms = instance_terms(t).select("course_instance_id", F.concat_ws("/", *TERM).alias("term"))
-
-    def located(rows: DataFrame, role: str) -> DataFrame:
-        rows = rows.join(terms, "course_instance_id", "left").withColumn("role", F.lit(role))
-        return flag_present(rows, t["employee"].select("employee_id"), "employee_stored")
+    terms = instance_terms(t).select("course_instance_id", rosters.term_label())
+    stored = t["allocation"].select("allocation_id", *SLOT)
 
     def placed(verdicts: list[DataFrame]) -> DataFrame:
-        stored = t["allocation"].select("allocation_id", *SLOT)
         return after_moves(stored, union_all(verdicts)) if verdicts else stored
 
     def arrange(pending: DataFrame, verdicts: list[DataFrame]) -> DataFrame:
-        allocation = placed(verdicts)
-        moving = pending.select("allocation_id").distinct()
-        starts = located(lookup(allocation, moving, ["allocation_id"], "left_semi"), "start")
-        steps = materialize(union_all([starts, pending]))
-        reach = _reachable_buckets(steps)
-        resting = lookup(allocation, moving, ["allocation_id"], "left_anti")
-        resting = resting.join(terms, "course_instance_id").withColumn("role", F.lit("rest"))
-        resting = materialize(lookup(resting, reach.select(_BUCKET).distinct(), _BUCKET, "left_semi"))
-        doors = materialize(_open_buckets(reach, steps, resting, limit))
-
-        by_allocation, by_bucket = F.xxhash64("allocation_id"), F.xxhash64(*_BUCKET)
-        groups = connected_components(doors.select(by_allocation.alias("src"), by_bucket.alias("dst")))
-        movers = union_all([steps, doors]).withColumn("node", by_allocation)
-        rows = [
-            lookup(movers, groups, ["node"]),
-            lookup(resting.withColumn("node", by_bucket), groups, ["node"], "inner"),
-        ]
-        return union_all(rows).withColumn("component", F.coalesce("component", "node")).drop("node")
+        starts, resting = rosters.split_allocations(placed(verdicts), pending)
+        steps = union_all([starts, pending]).join(terms, "course_instance_id", "left")
+        steps = flag_present(steps, t["employee"].select("employee_id"), "employee_stored")
+        steps = materialize(steps.withColumn("node", rosters.allocation_node()))
+        return rosters.group_steps(steps, resting.join(terms, "course_instance_id"), limit)
 
     def settle(grouped: DataFrame, verdicts: list[DataFrame]) -> list[DataFrame]:
-        walked = materialize(walk_groups(grouped, ["seq"], partial(_move_in_turn, limit), _WALKED))
+        walk = partial(rosters.Roster.walk, limit)
+        walked = materialize(walk_groups(grouped, ["seq"], walk, rosters.VERDICT))
         return [*verdicts, materialize(_explain_shut_out(walked, placed(verdicts)))]
 
-    moves = located(moves.select("seq", "allocation_id", *HOLDING), "move")
-    moves = materialize(flag_present(moves, t["allocation"].select("allocation_id"), "exists"))
-    unknown = moves.where(~F.col("exists")).select("seq", F.lit("unknown").alias("outcome"))
-    pending = moves.where(F.col("exists")).drop("exists")
-    return union_all([*settle_in_order(pending, [], arrange, settle, "seq", max_group_rows), unknown])
-
-
-def _reachable_buckets(steps: DataFrame) -> DataFrame:
-    """Every employee's term in which an allocation could end up, however its moves are judged.
-
-    A move may keep the present employee or instance, so any employee that is named for an
-    allocation can meet any term that is. The calendar bounds the number of terms.
-    """
-    at_start = F.bool_or(F.col("role") == "start")
-    people = steps.groupBy("allocation_id", "employee_id").agg(at_start.alias("own_employee"))
-    terms = steps.groupBy("allocation_id", "term").agg(
-        at_start.alias("own_term"), F.count_distinct("course_instance_id").alias("choices")
-    )
-    return lookup(people.dropna(), terms.dropna(), ["allocation_id"], "inner")
-
-
-def _open_buckets(reach: DataFrame, steps: DataFrame, resting: DataFrame, limit: int) -> DataFrame:
-    """The part of ``reach`` from which the allocations that never move do not shut a mover out.
-
-    This is what keeps a busy employee from tying all moves together: once their resting work fills
-    a term, moves there are refused whatever else happens, and need not be walked with each other.
-    """
-    loads = resting.groupBy(_BUCKET).agg(F.count_distinct("course_instance_id").alias("load"))
-    reach = lookup(reach, loads, _BUCKET).withColumn("load", count_or_zero("load"))
-    reach = reach.where(F.col("load") <= limit)
-    activities = steps.where(F.col("role") == "start").select("allocation_id", "activity_id")
-    meetings = (
-        reach.join(resting.select(*_BUCKET, "course_instance_id", F.col("activity_id").alias("theirs")), _BUCKET)
-        .join(steps, ["allocation_id", "course_instance_id"], "left_semi")
-        .join(activities, "allocation_id")
-        .groupBy("allocation_id", *_BUCKET)
-        .agg(
-            F.count_distinct("course_instance_id").alias("held"),
-            F.count_if(F.col("theirs") == F.col("activity_id")).alias("taken"),
-        )
-    )
-    with_room = F.when(F.col("load") < limit, F.col("choices")).otherwise(count_or_zero("held"))
-    return (
-        reach.join(meetings, ["allocation_id", *_BUCKET], "left")
-        .where((F.col("own_employee") & F.col("own_term")) | (with_room > count_or_zero("taken")))
-        .select("allocation_id", *_BUCKET, F.lit("door").alias("role"))
-    )
+    moves = moves.select("seq", "allocation_id", *HOLDING, F.lit("move").alias("role"))
+    moves = materialize(flag_present(moves, stored.select("allocation_id"), "is_stored"))
+    unknown = moves.where(~F.col("is_stored")).select("seq", F.lit("unknown").alias("outcome"))
+    pending = moves.where("is_stored").drop("is_stored")
+    settled = settle_in_order(pending, [], arrange, settle, max_group_rows=max_group_rows)
+    return union_all([*settled, unknown])
 
 
 def _explain_shut_out(walked: DataFrame, allocation: DataFrame) -> DataFrame:
@@ -186,77 +120,5 @@ def _explain_shut_out(walked: DataFrame, allocation: DataFrame) -> DataFrame:
     return (
         flag_present(walked, occupied.select("seq").distinct(), "occupied")
         .withColumn("outcome", F.when(shut_out, refusal).otherwise(F.col("outcome")))
-        .drop("occupied", "changed")
+        .drop("occupied")
     )
-
-
-class Place(NamedTuple):
-    """Where an allocation is. ``term`` is null if its instance is not stored."""
-
-    employee: int
-    instance: str
-    term: str | None
-    activity: int
-
-
-class Roster:
-    """The allocations of a few employees' terms, for judging changes to them one at a time."""
-
-    def __init__(self, limit: int):
-        self.limit = limit
-        self.slots = Counter()
-        self.loads = defaultdict(Counter)
-
-    def add(self, place: Place, count: int = 1) -> None:
-        self.slots[place.employee, place.instance, place.activity] += count
-        held = self.loads[place.employee, place.term]
-        held[place.instance] += count
-        if not held[place.instance]:
-            del held[place.instance]
-
-    def remove(self, place: Place) -> None:
-        self.add(place, -1)
-
-    def refusal(self, target: Place, origin: Place | None = None) -> str | None:
-        """Why an allocation may not come to ``target``, from ``origin`` or as a new one."""
-        if self.slots[target.employee, target.instance, target.activity] > (target == origin):
-            return "duplicate"
-        held = self.loads[target.employee, target.term]
-        load = len(held) + (target.instance not in held)
-        if origin and (origin.employee, origin.term) == (target.employee, target.term):
-            load -= held[origin.instance] == 1
-        return "over_limit" if load > self.limit else None
-
-
-def _move_in_turn(limit: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-    roster, places, doors, staff = Roster(limit), {}, set(), set()
-    for row in rows:
-        if row.employee_stored:
-            staff.add(row.employee_id)
-        if row.role == "door":
-            doors.add((row.allocation_id, row.employee_id, row.term))
-            continue
-        if row.role != "move":
-            place = Place(row.employee_id, row.course_instance_id, row.term, row.activity_id)
-            places[row.allocation_id] = place
-            roster.add(place)
-            continue
-
-        target = origin = places[row.allocation_id]
-        if row.employee_id is not None:
-            target = target._replace(employee=row.employee_id)
-        if row.course_instance_id is not None:
-            target = target._replace(instance=row.course_instance_id, term=row.term)
-        if target.employee not in staff or target.term is None:
-            outcome = "unknown"
-        elif (row.allocation_id, target.employee, target.term) not in doors:
-            outcome = "shut_out"
-        else:
-            outcome = roster.refusal(target, origin) or "applied"
-        if outcome == "applied":
-            roster.remove(origin)
-            roster.add(target)
-            places[row.allocation_id] = target
-        now = places[row.allocation_id]
-        verdict = (row.seq, row.allocation_id, outcome, now != origin)
-        yield (*verdict, now.employee, now.instance, target.employee, target.instance, now.activity)

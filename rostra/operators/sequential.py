@@ -53,12 +53,13 @@ def settle_in_order(
 def walk_groups(
     grouped: DataFrame,
     order: Sequence[str],
-    step: Callable[[Iterator[tuple]], Iterable[tuple]],
+    step: Callable[[Iterator[tuple]], Iterable[dict]],
     schema: str,
 ) -> DataFrame:
     """Stream each component's rows, as named tuples in ``order``, through the generator ``step``.
 
-    Most groups have only a few rows, so they share Arrow batches instead of getting one each.
+    It yields result rows as dicts, in which a missing column is null. Most groups have only a few
+    rows, so they share Arrow batches instead of getting one each.
     """
     walk = partial(_walk, step, grouped.columns, to_arrow_schema(StructType.fromDDL(schema)))
     ordered = grouped.repartition("component").sortWithinPartitions("component", *order)
@@ -86,4 +87,4 @@ def _walk(
     rows = (row for batch in batches for row in map(row_type, *batch.to_pydict().values()))
     results = (out for _, group in groupby(rows, lambda row: row.component) for out in step(group))
     while chunk := list(islice(results, _OUTPUT_BATCH_ROWS)):
-        yield pa.record_batch(list(zip(*chunk)), schema=schema)
+        yield pa.RecordBatch.from_pylist(chunk, schema)

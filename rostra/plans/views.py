@@ -59,10 +59,10 @@ def planned_hours(t: Frames) -> DataFrame:
     return _hours_rows(counted_plan(t), "course_instance_id", effective_hours())
 
 
-def derived_hours(t: Frames) -> DataFrame:
-    """Formula hours of each instance for each derived activity. They need no plan row."""
+def derived_hours(t: Frames, *more: str) -> DataFrame:
+    """Formula hours per instance and derived activity, with ``more`` columns of the header."""
     per_formula = instance_header(t).select("*", F.inline(as_shared_array(formulas(t))))
-    return _hours_rows(per_formula, "instance_id", formula_hours())
+    return _hours_rows(per_formula, "instance_id", formula_hours(), *more)
 
 
 def activity_hours(t: Frames) -> DataFrame:
@@ -193,10 +193,11 @@ def register_views(t: Frames) -> None:
         view(t).createOrReplaceTempView(name)
 
 
-def _hours_rows(rows: DataFrame, instance: str, hours: Column) -> DataFrame:
+def _hours_rows(rows: DataFrame, instance: str, hours: Column, *more: str) -> DataFrame:
     return rows.select(
         F.col(instance).alias("course_instance_id"),
         "activity_id",
         "activity_name",
         hours.cast(AMOUNT).alias("effective_hours"),
+        *more,
     )

@@ -27,13 +27,13 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir or f"{shared_folder(spark)}/rostra-output-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and continue from the written copy.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` now and continue from the written copy, in ``spark`` if that is given.
 
     This cuts the lineage as a checkpoint does. Being Parquet, the copy also lets later steps skip
     columns, and lets Spark decide on broadcasts from its true size rather than from an estimate.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     parent = shared_folder(spark)
     if parent not in _work_folders:
         _work_folders[parent] = make_temporary_folder(spark, parent)
