@@ -58,9 +58,11 @@ def predict_under_enrolment(
     shows how well the risks separate the two outcomes.
     """
     runs = _expected_enrolment(open_tables(spark, source)).dropna(subset=["min_students"])
+    # Without any earlier year, half of the capacity is all there is to go by.
+    expected = F.coalesce("expected", F.greatest(F.col("max_students") / 2, F.lit(0)))
 
     def log_error(students: Column) -> Column:
-        return F.log1p(F.greatest(students, F.lit(0))) - F.log1p("expected")
+        return F.log1p(F.greatest(students, F.lit(0))) - F.log1p(expected)
 
     error = log_error(F.col("num_students")).cast("decimal(9,6)")
     moments = runs.where(~F.col("is_target")).agg(F.avg(error), F.avg(error * error)).first()
@@ -105,5 +107,5 @@ def _expected_enrolment(t: Frames) -> DataFrame:
     level = blended("course", F.coalesce(fill_rate * capacity, average), CAPACITY_WEIGHT)
     season = F.coalesce(ratio(blended("period", average, SEASON_WEIGHT), average), F.lit(1.0))
     expected = F.when(average.isNotNull(), F.greatest(level * season, F.lit(0.0)))
-    kept = ["instance_id", "course_code", "num_students", "min_students", "is_target"]
-    return materialize(runs.select(*kept, expected.alias("expected")))
+    kept = ["instance_id", "course_code", "num_students", "min_students", "max_students"]
+    return materialize(runs.select(*kept, "is_target", expected.alias("expected")))

@@ -26,9 +26,10 @@ def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -
     """Label each ``node`` of the undirected ``edges`` (``src``, ``dst``) with its ``component``.
 
     The label is one of the component's nodes. A task holds about ``edges_at_once`` in memory.
+    ``edges`` is read twice, so materialize it first if it is costly.
     """
     node_type = edges.schema["src"].dataType.simpleString()
-    edges = materialize(edges.select("src", "dst"))
+    edges = edges.select("src", "dst")
     merges = []
     for seed in count():
         ranks = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")}

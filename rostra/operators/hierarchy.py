@@ -47,7 +47,7 @@ class Ascent:
         placed = materialize(values.join(self.ends().select("node", "loop", "in_loop"), "node"))
 
         # A node's sum over k levels plus the sums of the nodes k levels below it covers 2k levels.
-        sums = placed
+        sums = placed.select(values.columns)
         for stride in self.strides[:-1]:
             receiver = F.explode(F.array("node", "above")).alias("node")
             sums = sums.join(stride.select("node", "above"), "node").select(receiver, *types)

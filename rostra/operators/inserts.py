@@ -130,7 +130,8 @@ def first_come(
     """
     rows = rows.select(seq, *dict.fromkeys(column for key in keys for column in key))
     if len(keys) == 1:
-        return _first_on(rows, keys[0], seq).join(target, [*keys[0]], "left_anti")
+        firsts = _first_on(rows, keys[0], seq)
+        return firsts.join(target, [*keys[0]], "left_anti").select(rows.columns)
 
     free = materialize(_clear_of(rows, target, keys))
     certain = free
@@ -167,7 +168,7 @@ def _first_on(rows: DataFrame, key: Key, seq: str) -> DataFrame:
 
 def _clear_of(rows: DataFrame, holders: DataFrame, keys: Sequence[Key]) -> DataFrame:
     for key in keys:
-        rows = lookup(rows, holders.select(*key).distinct(), key, "left_anti")
+        rows = lookup(rows, holders.select(*key).distinct(), key, "left_anti").select(rows.columns)
     return rows
 
 

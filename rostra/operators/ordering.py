@@ -60,8 +60,13 @@ def running(
     earlier_slices = (
         Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     )
+    # Only a group with which a slice begins can have begun before it. That is one row per slice,
+    # and a hash is enough to find them: a collision merely sums a group that has nothing to carry.
+    hashed = sliced.withColumn("_group", F.xxhash64(*group))
+    spanning = hashed.where((F.col(_INDEX) == 0) & (F.col(_SLICE) > 0)).select("_group")
     carried = (
-        sliced.groupBy(_SLICE, *group)
+        hashed.join(F.broadcast(spanning), "_group", "left_semi")
+        .groupBy(_SLICE, *group)
         .agg(aggregate(name).alias(name))
         .withColumn(name, aggregate(name).over(earlier_slices))
         .dropna(subset=[name])

@@ -17,12 +17,14 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# Streams remember every seq they have seen, which is too much for the default in-heap state store.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs run the same stages again, and should find their compiled code still there.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams remember every seq they have seen, which is too much for the in-heap state store.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -10,7 +10,11 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.buffer.pageSize": "1m",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -55,6 +59,6 @@ def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample", "crowded"])
+@pytest.fixture(scope="module", params=["sample", "crowded"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

@@ -42,6 +42,10 @@ class _Maker(Random):
     def person(self):
         return self.choice([1, 1, self.choice([990, 991]), *self.choices(self.people, k=12)])
 
+    def teachers(self, count):
+        """Half of the people hardly teach, so that some of them can leave."""
+        return self.choices([1] * 4 * self.size + self.people[::2] + [990], k=count)
+
     def instance(self, new=0):
         if self.random() < new:
             return f"new{self.randrange(10 * self.size)}"
@@ -95,10 +99,9 @@ class _Maker(Random):
             for at in [*self.instances, "lost"]
             for activity in self.sample(activity_ids, self.choice([0, 4, 6]))
         ]
-        teachers = [1] * 4 * self.size + self.people[: len(self.people) // 2] + [990]
         slots = dict.fromkeys(
-            (self.choice(teachers), self.instance(), self.choice(activity_ids))
-            for _ in range(110 * self.size)
+            (who, self.instance(), self.choice(activity_ids))
+            for who in self.teachers(110 * self.size)
         )
         allocations = [
             {
@@ -175,17 +178,16 @@ class _Maker(Random):
     def feed(self, kinds, make_row, count):
         rows = []
         for number in range(count * self.size):
-            hours = number * 4800 // (count * self.size) - self.choice([0, 0, 0, 336, 700])
-            row = make_row() | {
-                "sent_at": datetime(2025, 9, 1, 23, 30) + timedelta(days=hours // 24),
-                "kind": self.choices([*kinds, "note", "HIRE", "move "], [*kinds.values(), 0.1, 0.1, 0.1])[0],
-            }
+            days = number * 60 // (count * self.size) - self.choice([0, 0, 0, 14, 29])
+            (kind,) = self.choices([*kinds, "note", "HIRE", "move "], [*kinds.values(), *[0.1] * 3])
+            sent_at = datetime(2025, 9, 1, 23, 30) + timedelta(days=days)
+            row = make_row(kind) | {"sent_at": sent_at, "kind": kind}
             row = {column: value for column, value in row.items() if self.random() > 0.02}
             rows += [row | {"seq": (number - 5) * 2**31}] * self.choice([1] * 12 + [2, 3])
         self.shuffle(rows)
         return rows
 
-    def staff_row(self):
+    def staff_row(self, kind):
         keys = range(20 * self.size, 70 * self.size)
         return {
             "employee_id": self.choice([self.person()] * 5 + [self.renumbered()]),
@@ -200,7 +202,7 @@ class _Maker(Random):
     def renumbered(self):
         return 5000 + self.randrange(14 * self.size)
 
-    def course_row(self):
+    def course_row(self, kind):
         odd_term = self.choice([{}] * 12 + [{"study_year": 1999}, {"study_period": "P1 "}])
         return self.term() | odd_term | {
             "course_code": self.course(),
@@ -216,15 +218,17 @@ class _Maker(Random):
             "planned_hours": self.typed(),
         }
 
-    def request(self):
+    def request(self, kind):
+        fitting = ["Talk", "lab", "Étude"] if kind == "share" else ["Marking", "Feedback"]
         shares = ["1", "0.5", "0.3333", "0.1", "0", "-0.0001", "-0.5", "99999999.9999"]
         row = {
             "batch_id": self.choice([0, *self.choices(range(150 * self.size), k=5)]),
-            "employee_id": self.choice([self.person()] * 9 + [self.renumbered()]),
+            "employee_id": self.choice([self.person(), self.renumbered(), *self.teachers(10)]),
             "course_instance_id": self.instance(new=0.15),
-            "activity_name": self.choice([activity[1] for activity in ACTIVITIES] * 3 + ["Talk "]),
+            "activity_name": self.choice(fitting * 6 + ["Talk ", "Defence", "Étude", "Marking"]),
             "salary_version_no": self.choice([1, 1, 2, 3, 4]),
             "hours_share": Decimal(self.choice(shares)),
             "allocation_id": BIG + 3 * self.randrange(-3, self.allocation_count + 3),
         }
-        return row | self.choice([{}] * 5 + [{"employee_id": None}, {"course_instance_id": None}])
+        kept = self.sample(["employee_id", "course_instance_id"], self.choice([0, 1, 1, 1, 1, 2]))
+        return row | dict.fromkeys(kept if kind == "move" else [])

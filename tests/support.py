@@ -1,6 +1,7 @@
 """Moving small tables between Python, Parquet, Spark and DuckDB."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -65,3 +66,9 @@ def run_sql(folder, statement):
 def expected(folder, name):
     """What the SQL statement of that name returns on the exports in ``folder``."""
     return run_sql(folder, sql.statement(name))
+
+
+def side_by_side(work, items):
+    """Futures of ``work`` on each item, by item. Small Spark jobs mostly wait, so they overlap."""
+    with ThreadPoolExecutor(4) as pool:
+        return {item: pool.submit(work, item) for item in items}

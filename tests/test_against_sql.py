@@ -4,18 +4,35 @@ import pytest
 
 from rostra import sql
 from rostra.catalog import all_queries
-from tests.support import bag, expected
+from tests.support import bag, expected, side_by_side
 
-QUERIES = {name: query for name, query in all_queries().items() if sql.has_statement(name)}
+QUERIES = all_queries()
+STATED = [name for name in QUERIES if sql.has_statement(name)]
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_statement(spark, data_dir, name):
-    result, wanted = QUERIES[name](spark, data_dir), expected(data_dir, name)
-    assert bag(result) == bag(wanted)
-    assert all(list(row) == result.columns for row in wanted)
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    return side_by_side(lambda name: QUERIES[name](spark, data_dir).toArrow(), STATED)
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.fixture(scope="module")
+def results_without_data(spark, empty):
+    return side_by_side(lambda name: QUERIES[name](spark, empty).toArrow(), QUERIES)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_statement(results, data_dir, name):
+    result, wanted = results[name].result(), expected(data_dir, name)
+    assert bag(result.to_pylist()) == bag(wanted)
+    assert all(list(row) == result.column_names for row in wanted)
+
+
+@pytest.mark.parametrize("name", STATED)
 def test_comparison_is_not_between_empty_results(crowded, name):
     assert expected(crowded, name)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_accepts_empty_tables(results_without_data, empty, name):
+    wanted = expected(empty, name) if name in STATED else []
+    assert bag(results_without_data[name].result().to_pylist()) == bag(wanted)
