@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from rostra.catalog import all_queries
 from rostra.jobs.change import Refused
+from rostra.plans.reports import run_sql
 from rostra.session import build_session
 from rostra.sources.tables import open_tables
 from rostra.streaming.runner import Pace
@@ -37,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("rostra", description="Teaching workload and staffing cost.")
     commands = parser.add_subparsers(required=True, metavar="NAME")
-    for name, query in sorted(all_queries().items()):
+    for name, query in sorted((all_queries() | {"sql": run_sql}).items()):
         about = inspect.getdoc(query)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(query=query)
@@ -51,10 +52,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_parameters(command: argparse.ArgumentParser, query: Callable) -> None:
-    """Offer each optional parameter of the function as an option, typed like its default."""
+    """Offer each further parameter of the function as an option, typed like its default."""
     for name, parameter in list(inspect.signature(query).parameters.items())[2:]:
         flag, default = f"--{name.replace('_', '-')}", parameter.default
-        if isinstance(default, Pace):
+        if default is parameter.empty:
+            command.add_argument(name)
+        elif isinstance(default, Pace):
             command.add_argument("--files-per-batch", type=int)
             command.add_argument("--interval", help='keep running, for example every "1 minute"')
         elif isinstance(default, bool):

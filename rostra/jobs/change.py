@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rostra.model.spec import NotNull
 from rostra.model.tables import EXPORTS, MANAGER_REQUIRED
 from rostra.operators.constraints import add_constraint
 from rostra.operators.inserts import conform
@@ -59,6 +60,12 @@ def commit(t: Tables, rejected: DataFrame | None, output_dir: str | None, strict
         if strict and (first := rejected.orderBy("seq").first()):
             raise Refused(f"'{first.kind}' row {first.seq} is {first.outcome}: {first.reason}")
         t = t.replace(rejected=rejected)
-    if t.facts.get("manager_required") and (gap := add_constraint(t, MANAGER_REQUIRED).first()):
-        raise Refused(f"managers are required, and department {gap.row_key} would have none")
+    for required in adopted_constraints(t):
+        if gap := add_constraint(t, required).first():
+            raise Refused(f"{required.table} {gap.row_key} would lack its {required.column}")
     return t.publish(output_dir)
+
+
+def adopted_constraints(t: Tables) -> list[NotNull]:
+    """The constraints that hold for these tables beyond the declared ones."""
+    return [MANAGER_REQUIRED] if t.facts.get("manager_required") else []

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostra.jobs.change import Change, run_change
-from rostra.operators.admission import HOLDING, holdings, load_changes, workload_limit
+from rostra.operators.admission import HOLDING, pushed_over_limit, workload_limit
 from rostra.operators.moves import after_moves, apply_moves_in_order, judge_moves_alone
 from rostra.operators.verdicts import describe, outcome_is
 from rostra.sources.scratch import materialize
@@ -27,9 +27,10 @@ def review_moves(t: Tables) -> Change:
     limit = workload_limit(t)
     verdicts = materialize(judge_moves_alone(t, feed_rows(t, "move"), limit))
     moved = after_moves(t["allocation"], verdicts.where(outcome_is("accepted")))
-    changes = load_changes(holdings(t), holdings(t.replace(allocation=moved)))
-    pushed_over = changes.where(F.col("n_after") > F.greatest("n_before", F.lit(limit)))
-    return Change(verdicts.select("seq", "outcome", "n"), replaced={"pushed_over_limit": pushed_over})
+    return Change(
+        verdicts.select("seq", "outcome", "n"),
+        replaced={"pushed_over_limit": pushed_over_limit(t, t.replace(allocation=moved), limit)},
+    )
 
 
 def apply_reassignments(

@@ -58,6 +58,12 @@ def load_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def pushed_over_limit(before: Frames, after: Frames, limit: int) -> DataFrame:
+    """The employees and terms whose load grows between two states, and ends above the limit."""
+    changes = load_changes(holdings(before), holdings(after))
+    return changes.where(F.col("n_after") > F.greatest("n_before", F.lit(limit)))
+
+
 def limit_reason(limit: int) -> Column:
     """Why the limit refuses a row, naming employee, limit, period and year."""
     text = f"employee %s may hold at most {limit} course instances in period %s of %s"

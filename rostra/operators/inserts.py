@@ -30,17 +30,12 @@ class OnClash:
         return Rule(self.outcome, taken, reason)
 
 
-def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Exactly the table's columns and types. An omitted column gets its default; a null stays."""
+def conform(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """The table's columns in their types. An omitted column gets its default; a null stays."""
     given = set(rows.columns)
-    return rows.select(
-        [
-            (F.col(field.name) if field.name in given else F.expr(field.default or "null"))
-            .cast(field.type)
-            .alias(field.name)
-            for field in spec.fields
-        ]
-    )
+    values = [F.col(f.name) if f.name in given else F.expr(f.default or "null") for f in spec.fields]
+    typed = [value.cast(f.type).alias(f.name) for value, f in zip(values, spec.fields, strict=True)]
+    return rows.select(*typed, *keep)
 
 
 def append_rows(target: DataFrame, rows: DataFrame) -> DataFrame:
@@ -84,7 +79,7 @@ def assign_keys(
 
 def insert_if_absent(target: DataFrame, rows: DataFrame, key: Key, seq: str = "seq") -> DataFrame:
     """Add the first row for each value of ``key`` that ``target`` does not have yet."""
-    return append_rows(target, rows.join(first_come(rows, target, [key], seq), seq, "left_semi"))
+    return append_rows(target, without_conflicts(rows, target, [key], seq))
 
 
 def insert_if_no_conflict(
@@ -92,13 +87,19 @@ def insert_if_no_conflict(
 ) -> DataFrame:
     """Add the rows that clash on none of the table's unique keys, generating ids if they lack."""
     keys = [key for key in spec.unique_keys if set(key) <= set(rows.columns)]
-    if keys:
-        rows = rows.join(first_come(rows, target, keys, seq), seq, "left_semi")
+    rows = without_conflicts(rows, target, keys, seq)
     if spec.generated_key and spec.key not in rows.columns:
         rows = assign_keys(target, rows, spec.key, seq)
     return append_rows(target, conform(rows, spec))
 
 
+def without_conflicts(
+    rows: DataFrame, target: DataFrame, keys: Sequence[Key], seq: str = "seq"
+) -> DataFrame:
+    """The rows whose ``keys`` are all free when their turn comes."""
+    return rows.join(first_come(rows, target, keys, seq), seq, "left_semi") if keys else rows
+
+
 def judge_inserts(rows: DataFrame, target: DataFrame, *clashes: OnClash) -> DataFrame:
     """Decide the undecided ``rows``: ``inserted``, or the first clash that applies to them.
 

@@ -14,15 +14,17 @@ from pyspark.sql.types import StructType
 # The most rows that a calendar or a list of formulas may have to be handed to every task.
 MAX_SHARED_ROWS = 10_000
 
+_ALL_PARTITIONS = 2**31 - 1
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, which may be skewed, to a ``table`` that has one row per key.
 
     If ``table`` was just grouped by ``keys``, Spark would join it where it lies, and adaptive
-    execution cannot split a hot key in such a join. Joining on a copy of the keys gives the table
-    a shuffle of its own and makes the split possible again.
+    execution cannot split a hot key in such a join. A coalesce that merges nothing makes Spark
+    forget how the table is partitioned, so that it gets a shuffle of its own and the split works.
     """
-    return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), [*keys], how)
+    return rows.join(table.coalesce(_ALL_PARTITIONS), [*keys], how)
 
 
 def flag_present(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:

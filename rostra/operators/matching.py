@@ -4,22 +4,24 @@ Tasks and offers of a pool are lined up side by side and paired by position, so
 more pairs than it has tasks, however many employees could take each.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import count
+from math import inf
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostra.functions.decimals import count_or_zero
 from rostra.model.tables import EMPLOYEE_TERM, TERM
-from rostra.operators.admission import HOLDING, term_loads
+from rostra.operators.admission import term_loads
 from rostra.operators.joins import lookup, union_all
-from rostra.operators.ordering import first_rows
+from rostra.operators.ordering import first_rows, with_position
 from rostra.sources.scratch import materialize
 
 LANE_ROWS = 100_000
 
 _POOL_TERM = ["pool", *TERM]
+_SPARE_OFFERS = 32
 
 
 def pair_by_position(
@@ -59,44 +61,54 @@ def pair_by_position(
 
 
 def fill_free_places(
-    tasks: DataFrame, offers: DataFrame, held: DataFrame, limit: int, lane_rows: int = LANE_ROWS
+    tasks: DataFrame,
+    offers: DataFrame,
+    loads: DataFrame,
+    limit: int,
+    screen: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Find an employee for as many tasks as their free places allow; one row per filled ``task``.
 
-    A task (``task``, ``course_instance_id``, term, ``priority``) has a row for each ``pool`` that
-    it may draw on, and ``offers`` (``pool``, ``employee_id``, ``preference``) lists their members.
-    Taking a task uses one place in its term, on top of what is ``held``. Nobody is given an
-    instance that they already have.
+    A task has a term, a ``priority`` and the ``pool`` that it may draw on, and ``offers``
+    (``pool``, ``employee_id``, ``preference``) lists the pools' members. Taking a task uses one
+    place in its term, on top of the employee's present load. ``screen`` may drop proposed pairs,
+    given those that are filled already.
 
     An employee who is in several pools may be paired too often. They keep what fits, and the rest
-    goes into the next pass. Unless pairs fail over instances already held, the passes end only when
-    no open task has anyone left with room.
+    goes into the next pass. A pass looks only as far down each pool as its tasks are likely to
+    need, and each pass looks further. They end when no open task has anyone left with room in its
+    whole pool, or when ``screen`` lets nothing through.
     """
-    tasks = materialize(tasks)
-    wanted = tasks.select(_POOL_TERM).distinct()
-    offers = lookup(lookup(offers, wanted, ["pool"], "inner"), term_loads(held), EMPLOYEE_TERM)
-    offers = offers.withColumn("places", limit - count_or_zero("load")).drop("load")
-    filled = [tasks.where(F.lit(False)).withColumn("employee_id", F.lit(None).cast("long"))]
+    tasks, loads = materialize(tasks), materialize(loads)
+    first_demand = tasks.groupBy(_POOL_TERM).agg(F.count("*").alias("_at_first"))
+    offers = lookup(offers, tasks.select("pool").distinct(), ["pool"], "left_semi")
+    order = ["preference", F.xxhash64("pool", "employee_id"), "employee_id"]
+    offers = materialize(with_position(offers, ["pool"], order, "_rank"))
+
+    filled = tasks.where(F.lit(False)).withColumn("employee_id", F.lit(None).cast("long"))
+    depth = 1.0
     for seed in count():
-        offers = materialize(offers.where(F.col("places") > 0))
-        if offers.isEmpty():
-            break
-        pairs = pair_by_position(tasks, offers, _POOL_TERM, seed, lane_rows)
-        taken = materialize(_keep_what_fits(pairs, held, limit).select(filled[0].columns))
-        if taken.isEmpty() and not pairs.isEmpty():
-            break
-        filled.append(taken)
-        held = held.unionByName(taken.select(held.columns))
-        tasks = materialize(tasks.join(taken, "task", "left_anti"))
-        offers = lookup(offers, tasks.select(_POOL_TERM).distinct(), _POOL_TERM, "left_semi")
-        offers = lookup(offers, term_loads(taken), EMPLOYEE_TERM)
-        offers = offers.withColumn("places", F.col("places") - count_or_zero("load")).drop("load")
-    return union_all(filled)
-
-
-def _keep_what_fits(pairs: DataFrame, held: DataFrame, limit: int) -> DataFrame:
-    new = pairs.join(held, HOLDING, "left_anti")
-    best = first_rows(new, ["task"], ["preference", "employee_id", "pool"])
-    once = first_rows(best, HOLDING, ["priority", "task"])
-    ranked = first_rows(once, EMPLOYEE_TERM, ["priority", "task"], limit, "_nth")
-    return ranked.where(F.col("_nth") <= F.col("places"))
+        demand = tasks.groupBy(_POOL_TERM).count().join(first_demand, _POOL_TERM)
+        reach = F.col("_at_first") + (F.col("count") + _SPARE_OFFERS) * depth
+        shortlist = lookup(offers, demand, ["pool"], "inner").where(F.col("_rank") <= reach)
+        shortlist = materialize(_with_room(shortlist, limit, loads, term_loads(filled)))
+        exhausted = shortlist.isEmpty()
+        if not exhausted:
+            pairs = pair_by_position(tasks, shortlist, _POOL_TERM, seed)
+            pairs = screen(pairs, filled) if screen else pairs
+            pairs = first_rows(pairs, EMPLOYEE_TERM, ["priority", "task"], limit, "_nth")
+            taken = materialize(pairs.where(F.col("_nth") <= F.col("places")))
+            exhausted = screen is not None and taken.isEmpty()
+            filled = filled.unionByName(taken.select(filled.columns))
+            tasks = materialize(tasks.join(taken, "task", "left_anti"))
+        if (exhausted and depth == inf) or tasks.isEmpty():
+            return filled
+        depth = inf if exhausted else depth * 4
+
+
+def _with_room(offers: DataFrame, limit: int, *loads: DataFrame) -> DataFrame:
+    """The offers whose employee has free ``places`` in the term."""
+    total = union_all(loads).groupBy(EMPLOYEE_TERM).agg(F.sum("load").alias("load"))
+    places = (limit - count_or_zero("load")).alias("places")
+    free = lookup(offers, total, EMPLOYEE_TERM).select("pool", *EMPLOYEE_TERM, "preference", places)
+    return free.where(F.col("places") > 0)

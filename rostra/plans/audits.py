@@ -3,13 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostra.functions.decimals import TOTAL, or_zero
+from rostra.functions.decimals import TOTAL, or_zero, total_of
 from rostra.functions.hours import cost_at
-from rostra.model.tables import PLANNED_ACTIVITY
-from rostra.operators.joins import flag_present, lookup
+from rostra.model.tables import MANAGER_REQUIRED, PLANNED_ACTIVITY, STORE
+from rostra.operators.joins import flag_present, lookup, union_all
+from rostra.operators.referential import ROOT, delete_blockers
 from rostra.plans import views
 from rostra.sources.tables import Source, open_tables
 
+# The tables whose rows exist to be named by others.
+_NAMED_TABLES = (
+    "department",
+    "employee",
+    "employee_salary_history",
+    "course_layout_version",
+    "teaching_activity",
+)
+
 
 def audit_plans_on_derived(spark: SparkSession, source: Source) -> DataFrame:
     """Plan rows that stopped counting when their activity was flagged as derived.
@@ -61,3 +71,50 @@ def audit_enrolment_bounds(spark: SparkSession, source: Source) -> DataFrame:
             F.when(shortfall > 0, shortfall).otherwise(excess).alias("gap"),
         )
     )
+
+
+def audit_unused_rows(spark: SparkSession, source: Source) -> DataFrame:
+    """The rows that nothing keeps from being deleted, as candidates for a clean-up.
+
+    These are departments without staff, employees with neither work nor a department to manage,
+    salary and layout versions that nothing is pinned to, and activities that are never used.
+    """
+    t = open_tables(spark, source)
+    unused = []
+    for table in _NAMED_TABLES:
+        keys = t[table].select(STORE[table].key)
+        needed = delete_blockers(t, table, keys, [MANAGER_REQUIRED]).select(ROOT).distinct()
+        free = keys.toDF(ROOT).join(needed, ROOT, "left_anti")
+        unused.append(free.select(F.lit(table), F.col(ROOT).cast("string")))
+    return union_all(rows.toDF("table_name", "row_key") for rows in unused)
+
+
+def reconcile_cost_reports(spark: SparkSession, source: Source) -> DataFrame:
+    """Why the totals of the three cost reports differ: what each dangling reference leaves out.
+
+    Each allocation counts under the first ``fate`` that applies. With an ``unknown_salary`` it has
+    no cost at all. An ``unknown_instance`` keeps it out of the instance and department reports, and
+    an ``unknown_employee`` or ``unknown_department`` out of the latter. The rest is ``reported``.
+    """
+    t = open_tables(spark, source)
+    staff = t["employee"].select("employee_id", "department_id")
+    staff = flag_present(staff, t["department"].select("department_id"), "department_stored")
+    instances = t["course_instance"].select("instance_id").toDF("course_instance_id")
+    fate = (
+        F.when(F.isnull("salary_hour"), "unknown_salary")
+        .when(~F.col("instance_stored"), "unknown_instance")
+        .when(F.isnull("department_id"), "unknown_employee")
+        .when(~F.col("department_stored"), "unknown_department")
+        .otherwise("reported")
+    )
+    return (
+        flag_present(t["allocation"], instances, "instance_stored")
+        .join(t["employee_salary_history"].drop("employee_id"), "salary_version_id", "left")
+        .join(staff, "employee_id", "left")
+        .groupBy(fate.alias("fate"))
+        .agg(
+            F.count("*").alias("allocations"),
+            total_of("allocated_hours").alias("total_hours"),
+            total_of(cost_at()).alias("total_cost"),
+        )
+    )

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostra.model.tables import TERM
+from rostra.model.tables import STORE, TERM
 from rostra.operators.admission import holdings, stored_limit, term_loads
 from rostra.plans import views
-from rostra.sources.tables import Source, open_tables
+from rostra.sources.tables import Source, open_tables, with_lookup_tables
 
 DEFAULT_COURSE = "ZX9000"
 
@@ -30,12 +30,9 @@ def report_course_versions(
     spark: SparkSession, source: Source, course_code: str = DEFAULT_COURSE
 ) -> DataFrame:
     """The layout version and credits that each run of one course uses, oldest run first."""
-    return (
-        views.instance_header(open_tables(spark, source))
-        .where(F.col("course_code") == course_code)
-        .select("instance_id", "course_code", "layout_version_no", "study_period", "study_year", "hp")
-        .orderBy(*TERM)
-    )
+    header = views.instance_header(open_tables(spark, source))
+    shown = ["instance_id", "course_code", "layout_version_no", "study_period", "study_year", "hp"]
+    return header.where(F.col("course_code") == course_code).select(shown).orderBy(*TERM)
 
 
 def report_activity_hours(spark: SparkSession, source: Source) -> DataFrame:
@@ -82,6 +79,25 @@ def instance_header(spark: SparkSession, source: Source) -> DataFrame:
     return views.instance_header(open_tables(spark, source))
 
 
+def planned_hours(spark: SparkSession, source: Source) -> DataFrame:
+    """The part of the effective hours that comes from the plan: planned hours times the factor."""
+    return views.planned_hours(open_tables(spark, source))
+
+
+def derived_hours(spark: SparkSession, source: Source) -> DataFrame:
+    """The part of the effective hours that comes from formulas, with the inputs to each."""
+    return views.derived_hours(open_tables(spark, source), "hp", "num_students")
+
+
+def run_sql(spark: SparkSession, source: Source, statement: str) -> DataFrame:
+    """Answer any SQL query over the fourteen tables and the six views."""
+    t = with_lookup_tables(open_tables(spark, source))
+    for name, spec in STORE.items():
+        t[name].select(spec.columns).createOrReplaceTempView(name)
+    views.register_views(t)
+    return spark.sql(statement)
+
+
 def period_summary_from_views(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the six views, then ask them in SQL for students, hours and cost per term."""
     views.register_views(open_tables(spark, source))

@@ -1,6 +1,3 @@
-SELECT course_instance_id, activity_id, activity_name, hours::DECIMAL(12, 2) AS effective_hours
-FROM (
-    SELECT *, planned_hours * factor AS hours FROM ${counted_plan}
-    UNION ALL BY NAME
-    SELECT * REPLACE (hours::DECIMAL(16, 2) AS hours) FROM ${formula_hours}
-)
+SELECT * FROM ${planned_hours}
+UNION ALL
+SELECT * EXCLUDE (hp, num_students) FROM ${derived_hours}

@@ -1,13 +1,15 @@
 """Staffing proposals: teachers for open work, and relief for overloaded employees."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostra.functions.decimals import TOTAL
 from rostra.functions.hours import cost_at
 from rostra.model.tables import EMPLOYEE_TERM, TERM
-from rostra.operators.admission import HOLDING, holdings, instance_terms, workload_limit
-from rostra.operators.joins import lookup, with_group_totals
+from rostra.operators.admission import HOLDING, holdings, instance_terms, term_loads, workload_limit
+from rostra.operators.joins import lookup
 from rostra.operators.matching import fill_free_places, pair_by_position
 from rostra.operators.ordering import first_rows
 from rostra.plans import views
@@ -33,10 +35,13 @@ def staff_open_activities(spark: SparkSession, source: Source) -> DataFrame:
         .join(t["allocation"], [_INSTANCE, "activity_id"], "left_anti")
         .join(instances, _INSTANCE)
     )
-    held = materialize(holdings(t).join(t["employee"], "employee_id", "left_semi"))
+    held = t["allocation"].select(HOLDING).distinct().join(t["employee"], "employee_id", "left_semi")
+    held = materialize(held.join(instances, _INSTANCE))
+    loads = term_loads(held)
 
+    on_open_work = lookup(held, open_work.select(_INSTANCE).distinct(), [_INSTANCE], "left_semi")
     already_there = materialize(
-        with_group_totals(held, EMPLOYEE_TERM, F.count("*").alias("load"))
+        lookup(on_open_work, loads, EMPLOYEE_TERM)
         .where(F.col("load") <= limit)
         .groupBy(_INSTANCE)
         .agg(F.min(F.struct("load", "employee_id"))["employee_id"].alias("employee_id"))
@@ -48,8 +53,8 @@ def staff_open_activities(spark: SparkSession, source: Source) -> DataFrame:
         .agg((-F.sum("planned_hours")).alias("priority"))
         .withColumn("task", F.col(_INSTANCE))
     )
-    candidates = held.join(instances, _INSTANCE).select(pool, "employee_id").distinct()
-    brought_in = fill_free_places(tasks, candidates.withColumn("preference", F.lit(0)), held, limit)
+    candidates = held.select(pool, "employee_id").distinct().withColumn("preference", F.lit(0))
+    brought_in = fill_free_places(tasks, candidates, loads, limit)
 
     teachers = already_there.unionByName(brought_in.select(HOLDING))
     return open_work.join(teachers, _INSTANCE, "left").select(
@@ -103,8 +108,9 @@ def rebalance_overloads(spark: SparkSession, source: Source) -> DataFrame:
         waiting = tasks.join(moves, "task", "left_anti")
         waiting = waiting.select("task", _INSTANCE, *TERM, "priority", "pool")
         busy = kept.select(place).unionByName(moves.select(place))
-        filled = fill_free_places(waiting, offers, busy, limit).withColumn("basis", F.lit(basis))
-        moves = moves.unionByName(filled.select(moves.columns))
+        screen = partial(_newcomers_only, busy)
+        filled = fill_free_places(waiting, offers, term_loads(busy), limit, screen)
+        moves = moves.unionByName(filled.withColumn("basis", F.lit(basis)).select(moves.columns))
 
     takers = moves.join(paid, "employee_id").select("task", "employee_id", "basis", "preference")
     return (
@@ -175,6 +181,16 @@ def _hand_to_co_teachers(needs: DataFrame, kept: DataFrame, skilled: DataFrame)
         .join(kept.select(*HOLDING, F.col("activities").alias("theirs")), HOLDING)
         .where(~F.arrays_overlap("activities", "theirs"))
     )
-    best = first_rows(pairs, ["task"], ["preference", "employee_id"])
-    once = first_rows(best, HOLDING, ["priority", "task"])
-    return materialize(once.select("task", *HOLDING, *TERM))
+    return materialize(_one_to_one(pairs).select("task", *HOLDING, *TERM))
+
+
+def _newcomers_only(busy: DataFrame, pairs: DataFrame, filled: DataFrame) -> DataFrame:
+    """The pairs whose employee is not on the instance yet, and so cannot get an activity twice."""
+    present = busy.select(HOLDING).unionByName(filled.select(HOLDING))
+    return _one_to_one(pairs.join(present, HOLDING, "left_anti"))
+
+
+def _one_to_one(pairs: DataFrame) -> DataFrame:
+    """Each task's cheapest employee, who in turn takes at most one task of an instance."""
+    cheapest = first_rows(pairs, ["task"], ["preference", "employee_id"])
+    return first_rows(cheapest, HOLDING, ["priority", "task"])

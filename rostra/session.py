@@ -17,6 +17,14 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Used unless the session says otherwise. Instance ids share long prefixes and sort slowly, so a
+# hash join is preferred wherever each partition of one side is measured to be small.
+TUNING = {
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+}
+
+# Settings for a session that is started here.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -39,12 +47,15 @@ def build_session(
     builder = SparkSession.builder.appName("rostra")
     if master:
         builder = builder.master(master)
-    return builder.config(map=DEFAULT_SETTINGS | REQUIRED_SETTINGS | (settings or {})).getOrCreate()
+    spark = builder.config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
+    configure(spark)
+    return spark
 
 
 def configure(spark: SparkSession) -> None:
-    """Turn on the settings that the jobs rely on in a session that somebody else started."""
-    for key, value in REQUIRED_SETTINGS.items():
+    """Turn on the settings that the jobs rely on in any session, whoever started it."""
+    tuning = {key: spark.conf.get(key, value) for key, value in TUNING.items()}
+    for key, value in (tuning | REQUIRED_SETTINGS).items():
         spark.conf.set(key, value)
 
 

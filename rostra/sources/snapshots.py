@@ -56,15 +56,20 @@ class Table:
 
 
 class Tables(Mapping[str, DataFrame]):
-    """An immutable set of DataFrames by name, with a few ``facts`` that are published beside it."""
+    """An immutable set of DataFrames by name, with a few ``facts`` that are published beside it.
+
+    ``basis`` is the folder and number of the snapshot that the set was derived from, if any.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         tables: Mapping[str, Table | DataFrame] | None = None,
         facts: Mapping[str, object] | None = None,
+        basis: tuple[str, int] | None = None,
     ):
         self.spark = spark
+        self.basis = basis
         self.facts = dict(facts or {})
         self._tables = {
             name: table if isinstance(table, Table) else Table(table.schema, unsaved=table)
@@ -93,14 +98,14 @@ class Tables(Mapping[str, DataFrame]):
     def only(self, names: Iterable[str]) -> "Tables":
         """Just those of the named tables that are present."""
         kept = {name: self._tables[name] for name in names if name in self}
-        return Tables(self.spark, kept, self.facts)
+        return Tables(self.spark, kept, self.facts, self.basis)
 
     def with_facts(self, **facts: object) -> "Tables":
-        return Tables(self.spark, self._tables, self.facts | facts)
+        return Tables(self.spark, self._tables, self.facts | facts, self.basis)
 
     def replace(self, **tables: Table | DataFrame) -> "Tables":
         """Add tables, or give existing ones a whole new content."""
-        return Tables(self.spark, self._tables | tables, self.facts)
+        return Tables(self.spark, self._tables | tables, self.facts, self.basis)
 
     def append(self, **additions: DataFrame) -> "Tables":
         """Add rows to tables, making those that do not exist yet."""
@@ -119,9 +124,14 @@ class Tables(Mapping[str, DataFrame]):
         return self.replace(**{name: replace(table, unsaved=rows, upsert_key=tuple(key))})
 
     def publish(self, output_dir: str | None = None) -> "Tables":
-        """Write what is unsaved, make it the newest snapshot and return that as read back."""
+        """Write what is unsaved, make it the newest snapshot and return that as read back.
+
+        If another run has published on top of the same basis meanwhile, this raises
+        ``FileExistsError`` rather than undo that run's changes.
+        """
         root = files.qualified(self.spark, output_folder(self.spark, output_dir))
-        number = _newest_number(self.spark, root) + 1
+        continues = self.basis and self.basis[0] == root
+        number = 1 + (self.basis[1] if continues else _newest_number(self.spark, root))
         run = f"run-{uuid.uuid4().hex}"
         entries, writes = {}, []
         for name, table in self._tables.items():
@@ -138,7 +148,7 @@ class Tables(Mapping[str, DataFrame]):
         manifest = {"tables": entries, "facts": self.facts}
         files.write_new_text(self.spark, _manifest_path(root, number), json.dumps(manifest))
         log.info("published snapshot %d of %s", number, root)
-        return _from_manifest(self.spark, root, manifest)
+        return _from_manifest(self.spark, root, number, manifest)
 
 
 def open_snapshot(spark: SparkSession, folder: str) -> Tables:
@@ -148,7 +158,7 @@ def open_snapshot(spark: SparkSession, folder: str) -> Tables:
     if not number:
         return Tables(spark)
     manifest = json.loads(files.read_text(spark, _manifest_path(root, number)))
-    return _from_manifest(spark, root, manifest)
+    return _from_manifest(spark, root, number, manifest)
 
 
 def compact(spark: SparkSession, folder: str) -> Tables:
@@ -167,7 +177,7 @@ def _newest_number(spark: SparkSession, root: str) -> int:
     return max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
 
 
-def _from_manifest(spark: SparkSession, root: str, manifest: dict) -> Tables:
+def _from_manifest(spark: SparkSession, root: str, number: int, manifest: dict) -> Tables:
     tables = {
         name: Table(
             StructType.fromJson(entry["schema"]),
@@ -176,4 +186,4 @@ def _from_manifest(spark: SparkSession, root: str, manifest: dict) -> Tables:
         )
         for name, entry in manifest["tables"].items()
     }
-    return Tables(spark, tables, manifest["facts"])
+    return Tables(spark, tables, manifest["facts"], (root, number))

@@ -4,8 +4,10 @@ from pathlib import Path
 import pytest
 
 from rostra import build_session
+from rostra.jobs.full_load import full_load
 from tests import made_up
 from tests.support import write_tables
+from tests.worked_example import before_loading
 
 
 @pytest.fixture(scope="session")
@@ -59,6 +61,14 @@ def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def loaded(spark, tmp_path_factory):
+    """The store that loading the worked example gives."""
+    folder = tmp_path_factory.mktemp("example")
+    full_load(spark, write_tables(folder / "in", before_loading()), folder / "out", strict=True)
+    return folder / "out"
+
+
 @pytest.fixture(scope="module", params=["sample", "crowded"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

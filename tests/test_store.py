@@ -40,6 +40,14 @@ def test_appends_and_upserts_write_only_the_new_rows(spark, tmp_path):
         assert sorted(tuples(tables["latest"])) == [(1, "c"), (2, "b"), (3, "y")]
 
 
+def test_a_run_cannot_undo_one_that_overtook_it(spark, tmp_path):
+    opened = Tables(spark, {"log": spark.range(1)}).publish(tmp_path)
+    opened.append(log=spark.range(2)).publish(tmp_path)
+    with pytest.raises(FileExistsError):
+        opened.append(log=spark.range(5)).publish(tmp_path)
+    assert open_snapshot(spark, tmp_path)["log"].count() == 3
+
+
 def test_a_manifest_is_never_replaced(spark, tmp_path):
     files.write_new_text(spark, f"{tmp_path}/1.json", "först")
     with pytest.raises(FileExistsError):
@@ -105,7 +113,7 @@ def test_managers_become_required_only_if_none_is_missing(spark, tmp_path, manag
     require_managers(spark, write_tables(tmp_path / "in", data), store)
     assert open_snapshot(spark, store)["constraint_decision"].first().decision == decision
     if manager:
-        with pytest.raises(Refused, match="department 2 would have none"):
+        with pytest.raises(Refused, match="department 2 would lack its manager"):
             load_departments(spark, store, store)
 
 
@@ -129,3 +137,12 @@ def test_the_command_line_passes_options_on(spark, crowded, tmp_path):
     assert main(["limit_impact", crowded, "--limits", "2", "7", "--save", f"{tmp_path}/out"]) == 0
     assert set(pq.read_table(tmp_path / "out")["candidate_limit"].to_pylist()) == {2, 7}
     assert main(["load_plans", crowded, "--strict", "--output-dir", f"{tmp_path}/store"]) == 1
+
+
+def test_the_command_line_answers_sql(spark, crowded, capsys):
+    question = (
+        "SELECT max(quarter_num) * 1001 "
+        "FROM v_course_instance_header JOIN study_period ON code = study_period"
+    )
+    assert main(["sql", crowded, question]) == 0
+    assert "4004" in capsys.readouterr().out

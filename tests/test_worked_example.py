@@ -8,21 +8,13 @@ from pyspark.errors import ArithmeticException
 from rostra import Tables, open_tables
 from rostra.jobs.allocations import admit_allocations
 from rostra.jobs.deletes import delete_employees
-from rostra.jobs.full_load import full_load
 from rostra.jobs.reassignments import review_moves
 from rostra.model.tables import EXPORTS
 from rostra.plans import reports
 from rostra.plans.quality import check_store
 from rostra.sources.tables import literal_table
-from tests.support import SPECS, records, tuples, write_tables
-from tests.worked_example import A, B, C, before_loading, feed, request
-
-
-@pytest.fixture(scope="module")
-def loaded(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("example")
-    full_load(spark, write_tables(folder / "in", before_loading()), folder / "out", strict=True)
-    return folder / "out"
+from tests.support import SPECS, records, tuples
+from tests.worked_example import A, B, C, feed, request
 
 
 @pytest.fixture(scope="module")
