@@ -10,7 +10,7 @@ from rostra.model.feeds import COURSE_CHANGE
 from rostra.operators.constraints import refuse_invalid
 from rostra.operators.inserts import OnClash, assign_keys, judge_inserts
 from rostra.operators.joins import lookup, resolve_keys
-from rostra.operators.verdicts import Rule, decide, if_inserted, not_stored, outcome_is
+from rostra.operators.verdicts import decide, if_inserted, not_stored, outcome_is
 from rostra.sources.scratch import materialize
 from rostra.sources.tables import Frames, Source, feed_rows
 
@@ -96,7 +96,7 @@ def load_plans(
 def add_plans(t: Frames) -> Change:
     stored = t["planned_activity"]
     rows = judge_inserts(
-        screen_plans(t, feed_rows(t, "plan"), Rule("ignored", F.isnull("activity_id"))),
+        screen_plans(t, feed_rows(t, "plan"), ignore_unknown=True),
         stored,
         OnClash(["course_instance_id", "activity_id"], "duplicate", rejects=True),
     )

@@ -67,7 +67,9 @@ def delete_employees(t: Frames) -> Change:
     outcome = F.coalesce("kept.outcome", F.when(F.col("is_stored"), "deleted").otherwise("unknown"))
     verdicts = materialize(
         named.join(blockers.groupBy("employee_id").agg(strongest), "employee_id", "left").select(
-            "employee_id", outcome.alias("outcome"), count_or_zero("kept.rows").alias("blocking_rows")
+            "employee_id",
+            outcome.alias("outcome"),
+            count_or_zero("kept.rows").alias("blocking_rows"),
         )
     )
 

@@ -49,7 +49,8 @@ def full_load(
                 t = change.applied_to(t)
 
     verdicts = union_all(
-        change.verdicts.select(F.lit(stage).alias("stage"), "*") for stage, change in changes.items()
+        change.verdicts.select(F.lit(stage).alias("stage"), "*")
+        for stage, change in changes.items()
     )
     t = t.replace(
         load_summary=verdicts.groupBy("stage", "outcome").agg(F.count("*").alias("row_count")),

@@ -57,7 +57,8 @@ def _judge(
     old and for its new key. No two changes can then collide or form a chain.
     """
     rows = refuse_invalid(feed_rows(t, kind), FEED_OF_KIND[kind], [new], names=[old])
-    rows = flag_present(flag_present(rows, in_use.toDF(old), "exists"), in_use.toDF(new), "is_taken")
+    rows = flag_present(rows, in_use.toDF(old), "exists")
+    rows = flag_present(rows, in_use.toDF(new), "is_taken")
     rows = materialize(
         decide(
             rows,

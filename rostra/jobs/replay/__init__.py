@@ -1,10 +1,11 @@
 """Applying every change of the three feeds in one time order.
 
 The result is that of applying the changes one at a time, but they are not run that way. Courses do
-not depend on staff, and neither depends on allocations except when someone leaves, so the history
-of each is worked out in turn, for all times at once:
+not depend on staff, and neither depends on allocations except when someone leaves. So the history
+of each is worked out in turn, for all times at once, and later steps look values up as of a time:
 
 1. ``people``: departments, whom each employee id stands for, salary versions and transfers;
-2. ``courses``: what each course code stands for, and the lifetimes of layouts, instances and plans;
-3. ``work``: allocations, managers and departures, which are walked in small independent groups.
+2. ``courses``: what each course code stands for, and the lifetimes of layouts and instances;
+3. ``runs``: the term, enrolment and plan of each instance during its lifetime;
+4. ``work``: allocations, managers and departures, which are walked in small independent groups.
 """

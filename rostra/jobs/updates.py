@@ -20,7 +20,7 @@ from rostra.operators.constraints import refuse_invalid
 from rostra.operators.inserts import assign_keys, conform, update_from
 from rostra.operators.joins import lookup, union_all
 from rostra.operators.ordering import running
-from rostra.operators.verdicts import latest_wins, not_stored, outcome_is
+from rostra.operators.verdicts import latest_wins, outcome_is
 from rostra.plans import views
 from rostra.sources.scratch import materialize
 from rostra.sources.snapshots import Tables
@@ -41,8 +41,7 @@ def merge_plan_revisions(
 
 def revise_plans(t: Frames) -> Change:
     stored = t["planned_activity"]
-    unknown = not_stored("unknown_activity", F.isnull("activity_id"), "activity_name")
-    verdicts = materialize(latest_wins(screen_plans(t, feed_rows(t, "replan"), unknown), WORK))
+    verdicts = materialize(latest_wins(screen_plans(t, feed_rows(t, "replan")), WORK))
     winners = verdicts.where(outcome_is("applied")).select(*WORK, "seq", "hours")
 
     differs = F.col("hours") != F.col("planned_hours")
@@ -133,7 +132,8 @@ def update_departments(t: Frames) -> Change:
 
     both = F.posexplode(F.array("department_id", F.coalesce("new_id", "department_id")))
     restated = (
-        lookup(views.cost_by_employee_term(t), winners.toDF("employee_id", "new_id"), ["employee_id"])
+        views.cost_by_employee_term(t)
+        .join(winners.toDF("employee_id", "new_id"), "employee_id", "left")
         .select(both.alias("side", "department_id"), *TERM, "total_cost")
         .groupBy("department_id", *TERM)
         .agg(cost_if(0).alias("cost_before"), cost_if(1).alias("cost_after"))

@@ -1,4 +1,4 @@
-"""Bulk inserts and updates that give the result of handling the rows one by one, in order."""
+"""Bulk inserts and updates that give the result of handling the rows one by one, by ``seq``."""
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostra.model.spec import TableSpec
+from rostra.model.spec import Field, TableSpec
 from rostra.operators.components import connected_components
 from rostra.operators.joins import flag_present, lookup, union_all
 from rostra.operators.ordering import number_rows
-from rostra.operators.sequential import MAX_GROUP_ROWS, settle_in_order, walk_groups
+from rostra.operators.sequential import settle_in_order, walk_groups
 from rostra.operators.verdicts import Rule, decide, describe, undecided
 from rostra.sources.scratch import materialize
 
@@ -22,7 +22,7 @@ class OnClash:
     """The outcome of a row whose ``key`` is taken, and whether that ``rejects`` or skips it."""
 
     key: Key
-    outcome: str
+    outcome: str | None
     rejects: bool = False
 
     def rule(self, taken: Column) -> Rule:
@@ -33,9 +33,12 @@ class OnClash:
 def conform(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
     """The table's columns in their types. An omitted column gets its default; a null stays."""
     given = set(rows.columns)
-    values = [F.col(f.name) if f.name in given else F.expr(f.default or "null") for f in spec.fields]
-    typed = [value.cast(f.type).alias(f.name) for value, f in zip(values, spec.fields, strict=True)]
-    return rows.select(*typed, *keep)
+
+    def typed(field: Field) -> Column:
+        value = F.col(field.name) if field.name in given else F.expr(field.default or "null")
+        return value.cast(field.type).alias(field.name)
+
+    return rows.select(*map(typed, spec.fields), *keep)
 
 
 def append_rows(target: DataFrame, rows: DataFrame) -> DataFrame:
@@ -66,48 +69,42 @@ def update_from(target: DataFrame, changes: DataFrame, key: Key) -> DataFrame:
 
 
 def assign_keys(
-    target: DataFrame,
-    rows: DataFrame,
-    id_column: str,
-    seq: str = "seq",
-    where: Column | None = None,
+    target: DataFrame, rows: DataFrame, id_column: str, where: Column | None = None
 ) -> DataFrame:
     """Give the rows that meet ``where`` consecutive ids, in order, after the largest stored id."""
     largest = target.agg(F.max(id_column)).first()[0]
-    return number_rows(rows, [seq], id_column, after=largest or 0, where=where)
+    return number_rows(rows, ["seq"], id_column, after=largest or 0, where=where)
 
 
-def insert_if_absent(target: DataFrame, rows: DataFrame, key: Key, seq: str = "seq") -> DataFrame:
+def insert_if_absent(target: DataFrame, rows: DataFrame, key: Key) -> DataFrame:
     """Add the first row for each value of ``key`` that ``target`` does not have yet."""
-    return append_rows(target, without_conflicts(rows, target, [key], seq))
+    return append_rows(target, without_conflicts(rows, target, [key]))
 
 
-def insert_if_no_conflict(
-    target: DataFrame, rows: DataFrame, spec: TableSpec, seq: str = "seq"
-) -> DataFrame:
+def insert_if_no_conflict(target: DataFrame, rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Add the rows that clash on none of the table's unique keys, generating ids if they lack."""
     keys = [key for key in spec.unique_keys if set(key) <= set(rows.columns)]
-    rows = without_conflicts(rows, target, keys, seq)
+    rows = without_conflicts(rows, target, keys)
     if spec.generated_key and spec.key not in rows.columns:
-        rows = assign_keys(target, rows, spec.key, seq)
+        rows = assign_keys(target, rows, spec.key)
     return append_rows(target, conform(rows, spec))
 
 
-def without_conflicts(
-    rows: DataFrame, target: DataFrame, keys: Sequence[Key], seq: str = "seq"
-) -> DataFrame:
+def without_conflicts(rows: DataFrame, target: DataFrame, keys: Sequence[Key]) -> DataFrame:
     """The rows whose ``keys`` are all free when their turn comes."""
-    return rows.join(first_come(rows, target, keys, seq), seq, "left_semi") if keys else rows
+    return rows.join(first_come(rows, target, keys), "seq", "left_semi") if keys else rows
 
 
-def judge_inserts(rows: DataFrame, target: DataFrame, *clashes: OnClash) -> DataFrame:
-    """Decide the undecided ``rows``: ``inserted``, or the first clash that applies to them.
+def judge_inserts(
+    rows: DataFrame, target: DataFrame, *clashes: OnClash, won: str | None = "inserted"
+) -> DataFrame:
+    """Give each undecided row the outcome of the first clash that applies to it, or else ``won``.
 
-    A key is taken if it is stored or was inserted earlier. A row that is not inserted takes none.
+    A key is taken if it is stored or was won earlier. A row that loses takes none of its keys.
     """
     winners = first_come(rows.where(undecided()), target, [clash.key for clash in clashes])
     judged = flag_present(rows, winners.select("seq"), "_won")
-    rules = [Rule("inserted", F.col("_won"))]
+    rules = [Rule(won, F.col("_won"))]
     for n, clash in enumerate(clashes[:-1]):
         holders = union_all([target.select(*clash.key), winners.select(*clash.key, "seq")])
         holder = F.struct(F.bool_or(F.isnull("seq")).alias("stored"), F.min("seq").alias("seq"))
@@ -116,55 +113,46 @@ def judge_inserts(rows: DataFrame, target: DataFrame, *clashes: OnClash) -> Data
     return decide(judged, *rules, clashes[-1].rule(F.lit(True))).select(rows.columns)
 
 
-def first_come(
-    rows: DataFrame,
-    target: DataFrame,
-    keys: Sequence[Key],
-    seq: str = "seq",
-    max_group_rows: int = MAX_GROUP_ROWS,
-) -> DataFrame:
+def first_come(rows: DataFrame, target: DataFrame, keys: Sequence[Key]) -> DataFrame:
     """``seq`` and keys of the rows that get in when each takes its unique ``keys`` in turn.
 
     A key that contains a null never clashes. With several keys, a row that loses on one leaves its
     others free for later rows, so outcomes can depend on each other in long chains. Rows that are
     first on every key are settled with joins, and only what they leave contested is walked.
     """
-    rows = rows.select(seq, *dict.fromkeys(column for key in keys for column in key))
+    rows = rows.select("seq", *dict.fromkeys(column for key in keys for column in key))
     if len(keys) == 1:
-        firsts = _first_on(rows, keys[0], seq)
-        return firsts.join(target, [*keys[0]], "left_anti").select(rows.columns)
+        return _first_on(rows, keys[0]).join(target, [*keys[0]], "left_anti").select(rows.columns)
 
     free = materialize(_clear_of(rows, target, keys))
     certain = free
     for key in keys:
-        certain = certain.join(_first_on(free, key, seq), seq, "left_semi")
+        certain = certain.join(_first_on(free, key), "seq", "left_semi")
     certain = materialize(certain)
 
-    def arrange(waiting: DataFrame, winners: DataFrame) -> DataFrame:
+    def arrange(winners: DataFrame, waiting: DataFrame) -> DataFrame:
         claims = F.array_compact(F.array(*[_claim(key) for key in keys])).alias("claims")
-        contested = _clear_of(waiting, winners, keys).select(F.col(seq).alias("seq"), claims)
-        contested = materialize(contested)
+        contested = materialize(_clear_of(waiting, winners, keys).select("seq", claims))
         # Hashes are enough here: a collision only puts two groups together.
         anchor = F.xxhash64(F.col("claims")[0])
         others = F.explode(F.transform("claims", lambda claim: F.xxhash64(claim)))
         groups = connected_components(contested.select(anchor.alias("src"), others.alias("dst")))
         return lookup(contested.withColumn("node", anchor), groups, ["node"]).drop("node")
 
-    def settle(grouped: DataFrame, winners: DataFrame) -> DataFrame:
-        won = walk_groups(grouped, ["seq"], _claim_in_turn, "seq long").toDF(seq)
-        return materialize(winners.unionByName(free.join(won, seq, "left_semi")))
+    def settle(winners: DataFrame, grouped: DataFrame) -> DataFrame:
+        won = walk_groups(grouped, _claim_in_turn, "seq long")
+        return winners.unionByName(materialize(free.join(won, "seq", "left_semi")))
 
-    waiting = free.join(certain, seq, "left_anti")
-    return settle_in_order(waiting, certain, arrange, settle, seq, max_group_rows)
+    return settle_in_order(free.join(certain, "seq", "left_anti"), certain, arrange, settle)
 
 
 def _is_complete(key: Key) -> Column:
     return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in key))
 
 
-def _first_on(rows: DataFrame, key: Key, seq: str) -> DataFrame:
-    apart = F.when(~_is_complete(key), F.col(seq)).alias("_apart")
-    return rows.groupBy(*key, apart).agg(F.min(seq).alias(seq)).drop("_apart")
+def _first_on(rows: DataFrame, key: Key) -> DataFrame:
+    apart = F.when(~_is_complete(key), F.col("seq")).alias("_apart")
+    return rows.groupBy(*key, apart).agg(F.min("seq").alias("seq")).drop("_apart")
 
 
 def _clear_of(rows: DataFrame, holders: DataFrame, keys: Sequence[Key]) -> DataFrame:

@@ -18,7 +18,8 @@ from rostra.operators import rosters
 from rostra.operators.admission import HOLDING, SLOT, holdings, instance_terms, term_loads
 from rostra.operators.inserts import update_from
 from rostra.operators.joins import flag_present, lookup, union_all
-from rostra.operators.sequential import MAX_GROUP_ROWS, settle_in_order, walk_groups
+from rostra.operators.sequential import settle_in_order, walk_groups
+from rostra.operators.timelines import latest
 from rostra.sources.scratch import materialize
 
 Frames = Mapping[str, DataFrame]
@@ -62,13 +63,10 @@ def judge_moves_alone(t: Frames, moves: DataFrame, limit: int) -> DataFrame:
 
 def after_moves(allocation: DataFrame, moves: DataFrame) -> DataFrame:
     """``allocation`` with each row at the employee and instance that its last move names."""
-    last = moves.groupBy("allocation_id").agg(F.max_by(F.struct(*HOLDING), "seq").alias("last"))
-    return update_from(allocation, last.select("allocation_id", "last.*"), ["allocation_id"])
+    return update_from(allocation, latest(moves, ["allocation_id"], HOLDING), ["allocation_id"])
 
 
-def apply_moves_in_order(
-    t: Frames, moves: DataFrame, limit: int, max_group_rows: int = MAX_GROUP_ROWS
-) -> DataFrame:
+def apply_moves_in_order(t: Frames, moves: DataFrame, limit: int) -> DataFrame:
     """Judge moves in ``seq`` order, each seeing the places that earlier ones freed or took.
 
     ``employee_id`` and ``course_instance_id`` in the result say where the allocation is just after
@@ -80,24 +78,23 @@ def apply_moves_in_order(
     def placed(verdicts: list[DataFrame]) -> DataFrame:
         return after_moves(stored, union_all(verdicts)) if verdicts else stored
 
-    def arrange(pending: DataFrame, verdicts: list[DataFrame]) -> DataFrame:
+    def arrange(verdicts: list[DataFrame], pending: DataFrame) -> DataFrame:
         starts, resting = rosters.split_allocations(placed(verdicts), pending)
         steps = union_all([starts, pending]).join(terms, "course_instance_id", "left")
         steps = flag_present(steps, t["employee"].select("employee_id"), "employee_stored")
         steps = materialize(steps.withColumn("node", rosters.allocation_node()))
         return rosters.group_steps(steps, resting.join(terms, "course_instance_id"), limit)
 
-    def settle(grouped: DataFrame, verdicts: list[DataFrame]) -> list[DataFrame]:
+    def settle(verdicts: list[DataFrame], grouped: DataFrame) -> list[DataFrame]:
         walk = partial(rosters.Roster.walk, limit)
-        walked = materialize(walk_groups(grouped, ["seq"], walk, rosters.VERDICT))
+        walked = materialize(walk_groups(grouped, walk, rosters.VERDICT))
         return [*verdicts, materialize(_explain_shut_out(walked, placed(verdicts)))]
 
     moves = moves.select("seq", "allocation_id", *HOLDING, F.lit("move").alias("role"))
     moves = materialize(flag_present(moves, stored.select("allocation_id"), "is_stored"))
     unknown = moves.where(~F.col("is_stored")).select("seq", F.lit("unknown").alias("outcome"))
     pending = moves.where("is_stored").drop("is_stored")
-    settled = settle_in_order(pending, [], arrange, settle, max_group_rows=max_group_rows)
-    return union_all([*settled, unknown])
+    return union_all([*settle_in_order(pending, [], arrange, settle), unknown])
 
 
 def _explain_shut_out(walked: DataFrame, allocation: DataFrame) -> DataFrame:

@@ -105,8 +105,12 @@ def first_rows(
     """The first ``count`` rows of each group, with their position as ``name`` if that is given.
 
     Spark applies a small constant limit on a rank before the shuffle, so each task passes on at
-    most ``count`` rows of even the largest group.
+    most ``count`` rows of even the largest group. Above that size the groups are sliced instead.
     """
-    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    kept = rows.withColumn("_position", position).where(F.col("_position") <= count)
+    if count < int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        ranked = rows.withColumn("_position", position)
+    else:
+        ranked = with_position(rows, group, order, "_position")
+    kept = ranked.where(F.col("_position") <= count)
     return kept.withColumnRenamed("_position", name) if name else kept.drop("_position")

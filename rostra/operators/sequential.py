@@ -1,9 +1,9 @@
 """Exact results for changes whose outcome depends on the outcome of earlier changes.
 
 Changes that cannot affect one another are put in separate groups, and the groups are worked
-through in parallel, each in order. No task is given a group above a fixed size: if one arises, the
-changes are cut into an earlier and a later half, which are settled one after the other. Fewer
-changes at a time touch fewer things in common, so the groups fall apart quickly.
+through in parallel, each in order. No task is given a group above a fixed size. The changes of such
+a group are cut into an earlier and a later half instead, which are grouped afresh and settled one
+after the other. Fewer changes at a time have fewer things in common, so the group soon falls apart.
 """
 
 from collections import namedtuple
@@ -18,65 +18,73 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rostra.operators.joins import lookup
 from rostra.sources.scratch import materialize
 
 State = TypeVar("State")
 
+# The most rows of one group that a task may hold, unless the session sets another number.
 MAX_GROUP_ROWS = 1_000_000
+MAX_GROUP_ROWS_SETTING = "spark.rostra.maxGroupRows"
+
 _OUTPUT_BATCH_ROWS = 10_000
 
 
 def settle_in_order(
     changes: DataFrame,
     state: State,
-    arrange: Callable[[DataFrame, State], DataFrame],
-    settle: Callable[[DataFrame, State], State],
-    seq: str = "seq",
-    max_group_rows: int = MAX_GROUP_ROWS,
+    arrange: Callable[[State, DataFrame], DataFrame],
+    settle: Callable[[State, DataFrame], State],
+    identity: Sequence[str] = ("seq",),
 ) -> State:
-    """Fold ``changes`` into ``state``, one range of ``seq`` at a time.
+    """Fold ``changes``, which the ``identity`` columns tell apart, into ``state`` by ``seq``.
 
-    ``arrange`` returns the rows needed to decide a range, with a ``component`` column that groups
-    those that can affect one another. ``settle`` turns such rows into the next state.
+    ``arrange`` returns some changes together with the rows needed to decide them, and a
+    ``component`` column that groups those that can affect one another. ``settle`` turns whole
+    groups of such rows into the next state.
     """
-    ranges = [changes]
-    while ranges:
-        current = ranges.pop()
-        grouped = materialize(arrange(current, state))
-        if _has_group_above(grouped, max_group_rows) and (halves := _halves(current, seq)):
-            ranges.extend(reversed(halves))
-        else:
-            state = settle(grouped, state)
+    most = int(changes.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(MAX_GROUP_ROWS)))
+    waiting = [changes]
+    while waiting:
+        current = waiting.pop()
+        grouped = materialize(arrange(state, current))
+        if grouped.count() > most:
+            sizes = grouped.groupBy("component").count()
+            oversized = materialize(sizes.where(F.col("count") > most))
+            tangled = _among(current, grouped.join(oversized, "component", "left_semi"), identity)
+            if halves := _halves(tangled):
+                grouped = grouped.join(oversized, "component", "left_anti")
+                waiting.extend(reversed(halves))
+        state = settle(state, grouped)
     return state
 
 
 def walk_groups(
-    grouped: DataFrame,
-    order: Sequence[str],
-    step: Callable[[Iterator[tuple]], Iterable[dict]],
-    schema: str,
+    grouped: DataFrame, step: Callable[[Iterator[tuple]], Iterable[dict]], schema: str
 ) -> DataFrame:
-    """Stream each component's rows, as named tuples in ``order``, through the generator ``step``.
+    """Stream each component's rows, as named tuples, through the generator ``step``.
 
-    It yields result rows as dicts, in which a missing column is null. Most groups have only a few
-    rows, so they share Arrow batches instead of getting one each.
+    Rows come by ``seq``, those without one first. ``step`` yields result rows as dicts, in which a
+    missing column is null. Most groups are tiny, so they share Arrow batches.
     """
     walk = partial(_walk, step, grouped.columns, to_arrow_schema(StructType.fromDDL(schema)))
-    ordered = grouped.repartition("component").sortWithinPartitions("component", *order)
+    ordered = grouped.repartition("component").sortWithinPartitions("component", "seq")
     return ordered.mapInArrow(walk, schema)
 
 
-def _has_group_above(grouped: DataFrame, rows: int) -> bool:
-    if grouped.count() <= rows:
-        return False
-    return not grouped.groupBy("component").count().where(F.col("count") > rows).isEmpty()
+def _among(changes: DataFrame, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    key = F.struct(*identity).alias("_key")
+    found = lookup(changes.select("*", key), rows.select(key).distinct(), ["_key"], "left_semi")
+    return materialize(found.drop("_key"))
 
 
-def _halves(changes: DataFrame, seq: str) -> list[DataFrame]:
-    first, middle, last = changes.agg(F.min(seq), F.percentile_approx(seq, 0.5), F.max(seq)).first()
+def _halves(changes: DataFrame) -> list[DataFrame]:
+    """The earlier and the later half; nothing if the changes all happen at once."""
+    bounds = changes.agg(F.min("seq"), F.percentile_approx("seq", 0.5), F.max("seq"))
+    first, middle, last = bounds.first()
     if first == last:
         return []
-    earlier = F.col(seq) <= min(max(middle, first), last - 1)
+    earlier = F.col("seq") <= min(max(middle, first), last - 1)
     return [changes.where(earlier), changes.where(~earlier)]
 
 

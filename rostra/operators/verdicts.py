@@ -17,7 +17,7 @@ from rostra.operators.joins import flag_present
 class Rule:
     """Rows that meet ``condition`` get ``outcome``. A ``reason`` makes that a rejection."""
 
-    outcome: str
+    outcome: str | None
     condition: Column
     reason: Column | str | None = None
 

@@ -41,7 +41,8 @@ def approx_teaching_headcount(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("allocations"), *sketches)
     )
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
-    return subtotals(finest, HEADCOUNT_LEVELS, F.sum("allocations").alias("allocations"), *estimates)
+    exact = F.sum("allocations").alias("allocations")
+    return subtotals(finest, HEADCOUNT_LEVELS, exact, *estimates)
 
 
 def approx_cost_quantiles(spark: SparkSession, source: Source) -> DataFrame:

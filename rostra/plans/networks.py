@@ -83,7 +83,8 @@ def co_teaching_groups(spark: SparkSession, source: Source) -> DataFrame:
         t["course_instance"]
         .join(connected_components(links).toDF("instance_id", "component"), "instance_id", "left")
         .join(teachers.toDF("instance_id", "teachers"), "instance_id", "left")
-        .select("instance_id", *TERM, F.coalesce("component", "instance_id").alias("group"), "teachers")
+        .withColumn("group", F.coalesce("component", "instance_id"))
+        .select("instance_id", *TERM, "group", "teachers")
     )
     groups = members.groupBy("group").agg(
         F.min("instance_id").alias("group_id"),

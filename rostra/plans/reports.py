@@ -32,7 +32,9 @@ def report_course_versions(
     """The layout version and credits that each run of one course uses, oldest run first."""
     header = views.instance_header(open_tables(spark, source))
     shown = ["instance_id", "course_code", "layout_version_no", "study_period", "study_year", "hp"]
-    return header.where(F.col("course_code") == course_code).select(shown).orderBy(*TERM)
+    runs = header.where(F.col("course_code") == course_code).select(shown)
+    # Rows that tie are sorted in one task, so the id is needed to spread a large course.
+    return runs.orderBy(*TERM, "instance_id")
 
 
 def report_activity_hours(spark: SparkSession, source: Source) -> DataFrame:

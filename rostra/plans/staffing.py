@@ -35,8 +35,8 @@ def staff_open_activities(spark: SparkSession, source: Source) -> DataFrame:
         .join(t["allocation"], [_INSTANCE, "activity_id"], "left_anti")
         .join(instances, _INSTANCE)
     )
-    held = t["allocation"].select(HOLDING).distinct().join(t["employee"], "employee_id", "left_semi")
-    held = materialize(held.join(instances, _INSTANCE))
+    pairs = t["allocation"].select(HOLDING).distinct().join(instances, _INSTANCE)
+    held = materialize(pairs.join(t["employee"], "employee_id", "left_semi"))
     loads = term_loads(held)
 
     on_open_work = lookup(held, open_work.select(_INSTANCE).distinct(), [_INSTANCE], "left_semi")

@@ -54,8 +54,8 @@ def salary_history_changes(spark: SparkSession, source: Source) -> DataFrame:
     history = with_previous(
         t["employee_salary_history"], ["employee_id"], ["version_no"], "previous", ["salary_hour"]
     )
-    newest = F.col("current_version_no").alias("version_no")
-    history = flag_present(history, views.current_pay(t).select("employee_id", newest), "is_current")
+    newest = views.current_pay(t).select("employee_id", "current_version_no")
+    history = flag_present(history, newest.toDF("employee_id", "version_no"), "is_current")
     uses = t["allocation"].groupBy("salary_version_id").count()
     before = F.col("previous.salary_hour")
     return history.join(uses, "salary_version_id", "left").select(

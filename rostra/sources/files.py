@@ -46,10 +46,15 @@ def write_new_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another run")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new, uniquely named folder in ``parent`` that lasts until the application ends."""
-    folder = f"{parent}/rostra-work-{uuid.uuid4().hex}"
-    file_system, located = _locate(spark, folder)
-    file_system.mkdirs(located)
-    file_system.deleteOnExit(located)
-    return folder
+class TemporaryFolder:
+    """A new, uniquely named folder inside ``parent``, gone when the application ends or sooner."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/rostra-work-{uuid.uuid4().hex}"
+        self._file_system, self._made = _locate(spark, self.path)
+        self._file_system.mkdirs(self._made)
+        self._file_system.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._made, True)
+        self._file_system.cancelDeleteOnExit(self._made)

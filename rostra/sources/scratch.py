@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rostra.sources.files import make_temporary_folder
+from rostra.sources.files import TemporaryFolder
 
-_work_folders: dict[str, str] = {}
+_lasting: dict[str, TemporaryFolder] = {}
+_short_lived: ContextVar[TemporaryFolder | None] = ContextVar("short_lived", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,9 +38,26 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     columns, and lets Spark decide on broadcasts from its true size rather than from an estimate.
     """
     spark = spark or rows.sparkSession
-    parent = shared_folder(spark)
-    if parent not in _work_folders:
-        _work_folders[parent] = make_temporary_folder(spark, parent)
-    path = f"{_work_folders[parent]}/{uuid.uuid4().hex}"
+    folder = _short_lived.get() or _lasting_folder(spark)
+    path = f"{folder.path}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Drop what this thread materializes in the block at its end, not when the application ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _short_lived.set(folder)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        folder.remove()
+
+
+def _lasting_folder(spark: SparkSession) -> TemporaryFolder:
+    parent = shared_folder(spark)
+    if parent not in _lasting:
+        _lasting[parent] = TemporaryFolder(spark, parent)
+    return _lasting[parent]

@@ -123,6 +123,15 @@ class Tables(Mapping[str, DataFrame]):
             rows = rows.unionByName(table.unsaved.join(rows, list(key), "left_anti"))
         return self.replace(**{name: replace(table, unsaved=rows, upsert_key=tuple(key))})
 
+    def with_at_most(self, folders: int) -> "Tables":
+        """Merge the newest parts of each table, so that it is published in so many folders."""
+        merged, kept = {}, folders - 1
+        for name, table in self._tables.items():
+            if len(table.folders) + (table.unsaved is not None) > folders:
+                newest = replace(table, folders=table.folders[kept:]).read(self.spark)
+                merged[name] = replace(table, folders=table.folders[:kept], unsaved=newest)
+        return self.replace(**merged)
+
     def publish(self, output_dir: str | None = None) -> "Tables":
         """Write what is unsaved, make it the newest snapshot and return that as read back.
 
@@ -163,9 +172,7 @@ def open_snapshot(spark: SparkSession, folder: str) -> Tables:
 
 def compact(spark: SparkSession, folder: str) -> Tables:
     """Publish the newest snapshot again, with each table that has many folders merged into one."""
-    snapshot = open_snapshot(spark, folder)
-    merged = {name: snapshot[name] for name in snapshot if len(snapshot.folders(name)) > 1}
-    return snapshot.replace(**merged).publish(folder) if merged else snapshot
+    return open_snapshot(spark, folder).with_at_most(folders=1).publish(folder)
 
 
 def _manifest_path(root: str, number: int) -> str:

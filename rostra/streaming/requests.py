@@ -38,8 +38,8 @@ def stream_admit_allocations(
         work = t["allocation"].select(HOLDING)
         if "accepted" in verdicts:
             work = work.unionByName(verdicts["accepted"].select(HOLDING))
-        concerned = lookup(work, batch.select("employee_id").distinct(), ["employee_id"], "left_semi")
-        judged = admit(placed_requests(t, batch), holdings(t.replace(allocation=concerned)), limit)
+        work = lookup(work, batch.select("employee_id").distinct(), ["employee_id"], "left_semi")
+        judged = admit(placed_requests(t, batch), holdings(t.replace(allocation=work)), limit)
         judged = materialize(judged.drop("department_id"))
         refused = judged.where(~F.col("accepted")).withColumn("reason", limit_reason(limit))
         return verdicts.append(accepted=judged.where("accepted"), refused=refused)

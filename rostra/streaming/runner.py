@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from rostra.model.feeds import FEED_OF_KIND
 from rostra.model.spec import FeedSpec
 from rostra.operators.joins import no_rows
-from rostra.sources.scratch import materialize
+from rostra.sources.scratch import materialize, short_lived_scratch
 from rostra.sources.snapshots import Tables, open_snapshot
 
 
@@ -32,6 +32,9 @@ class Pace:
 
 CATCH_UP = Pace()
 
+# How many folders of similar size a table gathers before they are merged into one.
+MERGE_FAN_IN = 16
+
 
 def read_feed(t: Tables, feed: FeedSpec, pace: Pace) -> DataFrame:
     """The files of a feed as a stream, oldest first."""
@@ -48,7 +51,8 @@ def read_feed(t: Tables, feed: FeedSpec, pace: Pace) -> DataFrame:
 def read_kinds(t: Tables, pace: Pace, *kinds: str) -> DataFrame:
     """The rows of exactly these kinds of one feed as a stream, repeats included."""
     feed = FEED_OF_KIND[kinds[0]]
-    return read_feed(t, feed, pace).where(F.col("kind").isin(*kinds)).select(feed.columns_of(*kinds))
+    wanted = read_feed(t, feed, pace).where(F.col("kind").isin(*kinds))
+    return wanted.select(feed.columns_of(*kinds))
 
 
 def once_each(stream: DataFrame) -> DataFrame:
@@ -71,15 +75,23 @@ def maintain(
     spark = initial.spark
 
     def handle(batch: DataFrame, number: int) -> None:
-        # Writing the batch runs the stream's stateful operators exactly once. Reading it back in
-        # the caller's session brings back adaptive execution, which streams switch off.
-        rows = materialize(batch, spark)
-        tables = open_snapshot(spark, folder) or initial
-        if tables.facts.get("batch", -1) < number:
-            step(rows, tables).with_facts(batch=number).publish(folder)
+        with short_lived_scratch(spark):
+            # Writing the batch runs the stream's stateful operators exactly once. Reading it back
+            # in the caller's session brings back adaptive execution, which streams switch off.
+            rows = materialize(batch, spark)
+            tables = open_snapshot(spark, folder) or initial
+            if tables.facts.get("batch", -1) < number:
+                tables = step(rows, tables).with_at_most(_folders_after(number + 1))
+                tables.with_facts(batch=number).publish(folder)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     pace.start(writer, f"{folder}/_progress").awaitTermination()
     if tables := open_snapshot(spark, folder):
         return tables
     return step(no_rows(spark, stream.schema), initial).publish(folder)
+
+
+def _folders_after(batches: int) -> int:
+    """Folders are merged as digits carry, so each row is rewritten logarithmically few times."""
+    carried, digit = divmod(batches, MERGE_FAN_IN)
+    return digit + (_folders_after(carried) if carried else 0)

@@ -1,8 +1,11 @@
 """Moves applied in bulk equal moves applied one at a time."""
 
+import pytest
+
 from rostra import open_snapshot, open_tables
 from rostra.jobs.reassignments import apply_reassignments
-from rostra.operators import moves, sequential
+from rostra.operators import moves
+from rostra.operators.sequential import MAX_GROUP_ROWS_SETTING, walk_groups
 from rostra.sources.tables import feed_rows
 from tests import made_up
 from tests.row_by_row import Database
@@ -12,6 +15,19 @@ from tests.worked_example import feed
 RESULT = ["seq", "outcome", "employee_id", "course_instance_id"]
 
 
+@pytest.fixture
+def largest_groups(monkeypatch):
+    """The size of the largest group in each walk that the test causes."""
+    sizes = []
+
+    def measured(grouped, *more):
+        sizes.append(max(bag(grouped.select("component")).values(), default=0))
+        return walk_groups(grouped, *more)
+
+    monkeypatch.setattr(moves, "walk_groups", measured)
+    return sizes
+
+
 def one_at_a_time(folder):
     model, verdicts = Database(read_tables(folder)), []
     for row in model.changes("move"):
@@ -21,9 +37,9 @@ def one_at_a_time(folder):
     return model, verdicts
 
 
-def in_bulk(spark, folder, limit, **options):
+def in_bulk(spark, folder, limit):
     t = open_tables(spark, folder)
-    return moves.apply_moves_in_order(t, feed_rows(t, "move"), limit, **options).select(RESULT)
+    return moves.apply_moves_in_order(t, feed_rows(t, "move"), limit).select(RESULT)
 
 
 def one_instance_each(people, requested):
@@ -53,13 +69,11 @@ def test_job_equals_one_move_at_a_time(spark, data_dir, tmp_path):
     assert bag(snapshot["rejected"].select("seq", "outcome")) == bag(refused)
 
 
-def test_a_group_that_is_too_large_is_settled_in_parts(spark, tmp_path, monkeypatch):
+def test_a_group_that_is_too_large_is_settled_in_parts(spark, tmp_path, settings, largest_groups):
     folder = write_tables(tmp_path, made_up.campus(seed=2, limits=[1]))
-    cuts = []
-    halves = sequential._halves
-    monkeypatch.setattr(sequential, "_halves", lambda *given: cuts.append(1) or halves(*given))
-    assert bag(in_bulk(spark, folder, 1, max_group_rows=400)) == bag(one_at_a_time(folder)[1])
-    assert cuts
+    settings({MAX_GROUP_ROWS_SETTING: "150"})
+    assert bag(in_bulk(spark, folder, 1)) == bag(one_at_a_time(folder)[1])
+    assert len(largest_groups) > 1 and max(largest_groups) <= 150
 
 
 def test_each_move_of_a_long_chain_takes_the_place_just_freed(spark, tmp_path):
@@ -68,8 +82,7 @@ def test_each_move_of_a_long_chain_takes_the_place_just_freed(spark, tmp_path):
     assert bag(in_bulk(spark, folder, 1).select("outcome")) == {("applied",): 300}
 
 
-def test_a_full_employee_does_not_tie_moves_together(spark, tmp_path, monkeypatch):
+def test_a_full_employee_does_not_tie_moves_together(spark, tmp_path, largest_groups):
     folder = write_tables(tmp_path, one_instance_each(300, [(n, 0) for n in range(1, 300)]))
-    monkeypatch.delattr(sequential, "_halves")
-    verdicts = in_bulk(spark, folder, 1, max_group_rows=5)
-    assert bag(verdicts.select("outcome")) == {("over_limit",): 299}
+    assert bag(in_bulk(spark, folder, 1).select("outcome")) == {("over_limit",): 299}
+    assert largest_groups == [3]

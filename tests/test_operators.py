@@ -25,6 +25,7 @@ from rostra.operators.hierarchy import ascend
 from rostra.operators.joins import as_shared_array
 from rostra.operators.ordering import number_rows, running, with_previous
 from rostra.operators.ranges import least_nearby
+from rostra.operators.sequential import MAX_GROUP_ROWS_SETTING
 from rostra.plans.networks import co_teaching_groups
 from rostra.sources.tables import literal_table, with_lookup_tables
 from tests import made_up
@@ -140,7 +141,8 @@ def test_deep_chains_and_long_loops(spark):
 
 
 @pytest.mark.parametrize("max_group_rows", [1000, 150])
-def test_a_row_that_loses_on_one_key_frees_the_other(spark, max_group_rows):
+def test_a_row_that_loses_on_one_key_frees_the_other(spark, settings, max_group_rows):
+    settings({MAX_GROUP_ROWS_SETTING: max_group_rows})
     random = Random(5)
     chain = [(n // 2, (n + 1) // 2) for n in range(200)]
     noise = [tuple(random.choice([None, *range(500, 560)]) for _ in "ab") for _ in range(200)]
@@ -152,7 +154,7 @@ def test_a_row_that_loses_on_one_key_frees_the_other(spark, max_group_rows):
             taken |= claims
             wanted.append((seq, a, b))
     stored, keys = frame(spark, [(500, 501)], "a b"), [["a"], ["b"]]
-    winners = inserts.first_come(frame(spark, rows, "seq a b"), stored, keys, "seq", max_group_rows)
+    winners = inserts.first_come(frame(spark, rows, "seq a b"), stored, keys)
     assert bag(winners) == bag(wanted)
 
 

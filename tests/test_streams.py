@@ -11,6 +11,7 @@ from rostra import Tables, open_snapshot
 from rostra.catalog import all_queries
 from rostra.model.feeds import ALLOCATION_REQUEST, FEEDS
 from rostra.model.tables import EXPORTS
+from rostra.streaming import runner
 from rostra.streaming.requests import stream_requested_cost
 from rostra.streaming.runner import Pace
 from tests.support import bag, expected, read_tables, records, side_by_side, write_rows
@@ -36,13 +37,14 @@ class Arrivals:
     def deliver(self, part):
         for name in FEEDS:
             rows, path = self.data[name], self.folder / f"{name}.parquet" / f"{part}.parquet"
-            write_rows(path, name, rows[len(rows) * part // PARTS : len(rows) * (part + 1) // PARTS])
+            start, end = (len(rows) * cut // PARTS for cut in (part, part + 1))
+            write_rows(path, name, rows[start:end])
             os.utime(path, (1e9 + part, 1e9 + part))
 
 
 @pytest.fixture(scope="module")
 def resumed(spark, crowded, tmp_path_factory):
-    """Each stream after one batch, a stop, and two more batches."""
+    """Each stream after one batch, a stop, and two more batches, merging folders in pairs."""
     parent = tmp_path_factory.mktemp("streams")
 
     def run(name):
@@ -54,7 +56,9 @@ def resumed(spark, crowded, tmp_path_factory):
             result = STREAMS[name](spark, arrivals.folder, output, Pace(files_per_batch=1))
         return result, output
 
-    return side_by_side(run, STREAMS)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(runner, "MERGE_FAN_IN", 2)
+        return side_by_side(run, STREAMS)
 
 
 @pytest.fixture
@@ -94,6 +98,10 @@ def test_accepted_and_refused_requests_are_kept_apart(tables_of):
     assert all(row["reason"] and not row["accepted"] for row in records(tables["refused"]))
 
 
+def test_small_folders_are_merged(tables_of):
+    assert len(tables_of("stream_enrolment_hours").folders("enrolment_hours")) == 2
+
+
 def test_each_request_lands_once_and_unchanged(spark, resumed, crowded):
     folder = Path(resumed["stream_land_requests"].result()[1]) / "requests"
     landed = spark.read.parquet(str(folder))
