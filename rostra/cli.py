@@ -65,4 +65,5 @@ def _add_parameters(command: argparse.ArgumentParser, query: Callable) -> None:
         elif isinstance(default, tuple):
             command.add_argument(flag, type=type(default[0]), nargs="+", default=default)
         else:
-            command.add_argument(flag, type=type(default or ""), default=default)
+            kind = str if default is None else type(default)
+            command.add_argument(flag, type=kind, default=default)

@@ -1,5 +1,6 @@
 WITH held AS ${holdings}, requests AS (
-    SELECT DISTINCT seq, employee_id, instance_id, study_year, study_period, coalesce(n, 0) AS stored,
+    SELECT DISTINCT seq, employee_id, instance_id, study_year, study_period,
+           coalesce(n, 0) AS stored,
            since IS NOT NULL AS is_held
     FROM (SELECT *, course_instance_id AS instance_id FROM allocation_request)
     JOIN employee USING (employee_id)
@@ -19,7 +20,8 @@ WITH held AS ${holdings}, requests AS (
     SELECT r.*, stored + (NOT is_held)::INTEGER + (
         SELECT count(*) FROM places p
         WHERE p.employee_id = r.employee_id AND p.study_year = r.study_year
-            AND p.study_period = r.study_period AND p.instance_id <> r.instance_id AND p.since < r.seq
+            AND p.study_period = r.study_period AND p.instance_id <> r.instance_id
+            AND p.since < r.seq
     ) AS n
     FROM requests r
 )

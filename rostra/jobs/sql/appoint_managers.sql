@@ -5,7 +5,8 @@ WITH checked AS (
                 WHEN e.department_id <> d.department_id THEN 'other_department'
                 WHEN EXISTS (
                     SELECT 1 FROM department o
-                    WHERE o.manager_employee_id = c.employee_id AND o.department_id <> d.department_id
+                    WHERE o.manager_employee_id = c.employee_id
+                        AND o.department_id <> d.department_id
                 ) THEN 'already_manager'
            END AS refusal
     FROM (SELECT DISTINCT * FROM staff_change WHERE kind = 'appoint') c

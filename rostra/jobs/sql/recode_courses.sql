@@ -9,7 +9,8 @@ WITH applied AS (
 )
 SELECT *
 FROM (
-    SELECT 'course_layout_version', layout_version_id::VARCHAR, course_code FROM course_layout_version
+    SELECT 'course_layout_version', layout_version_id::VARCHAR, course_code
+    FROM course_layout_version
     UNION ALL SELECT 'course_instance', instance_id, course_code FROM course_instance
 ) cells (table_name, row_key, old_code)
 JOIN applied USING (old_code)

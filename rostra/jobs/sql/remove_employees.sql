@@ -1,7 +1,8 @@
 WITH counted AS (
     SELECT l.employee_id, l.employee_id IN (SELECT employee_id FROM employee) AS is_stored,
            (SELECT count(*) FROM allocation a WHERE a.employee_id = l.employee_id) AS works,
-           (SELECT count(*) FROM ${priced_allocations} WHERE owner_employee_id = l.employee_id) AS pays,
+           (SELECT count(*) FROM ${priced_allocations} WHERE owner_employee_id = l.employee_id)
+               AS pays,
            (SELECT count(*) FROM department WHERE manager_employee_id = l.employee_id) AS manages
     FROM (SELECT DISTINCT employee_id FROM staff_change WHERE kind = 'leave') l
     WHERE l.employee_id IS NOT NULL

@@ -2,7 +2,8 @@ SELECT report, row_count, coalesce(total, 0)::DECIMAL(22, 2) AS control_total
 FROM (
     SELECT 'report_activity_hours', count(*), sum(effective_hours) FROM ${report_activity_hours}
     UNION ALL
-    SELECT 'report_course_versions', count(*), sum(hp)::DECIMAL(22, 2) FROM ${report_course_versions}
+    SELECT 'report_course_versions', count(*), sum(hp)::DECIMAL(22, 2)
+    FROM ${report_course_versions}
     UNION ALL
     SELECT 'report_total_hours', count(*), sum(total_effective_hours) FROM ${report_total_hours}
     UNION ALL SELECT 'report_allocation_cost', count(*), sum(cost) FROM ${report_allocation_cost}

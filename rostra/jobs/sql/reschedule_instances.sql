@@ -1,5 +1,6 @@
 WITH held AS ${holdings}, moves AS (
-    SELECT instance_id, arg_max(study_year, seq) AS new_year, arg_max(study_period, seq) AS new_period
+    SELECT instance_id, arg_max(study_year, seq) AS new_year,
+           arg_max(study_period, seq) AS new_period
     FROM course_change
     WHERE kind = 'reschedule' AND study_year BETWEEN 2000 AND 2100
         AND study_period IN ('P1', 'P2', 'P3', 'P4')

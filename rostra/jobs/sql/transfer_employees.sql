@@ -5,14 +5,15 @@ WITH moves AS (
     WHERE kind = 'transfer'
     GROUP BY ALL
 ), costs AS (
-    SELECT department_id AS old_id, coalesce(new_department_id, department_id) AS new_id, study_year,
-           study_period, cost
+    SELECT department_id AS old_id, coalesce(new_department_id, department_id) AS new_id,
+           study_year, study_period, cost
     FROM ${priced_allocations}
     JOIN course_instance ON instance_id = course_instance_id
     JOIN employee USING (employee_id)
     LEFT JOIN moves USING (employee_id)
 )
-SELECT department_id, study_year, study_period, coalesce(old_cost, 0)::DECIMAL(22, 2) AS cost_before,
+SELECT department_id, study_year, study_period,
+       coalesce(old_cost, 0)::DECIMAL(22, 2) AS cost_before,
        coalesce(new_cost, 0)::DECIMAL(22, 2) AS cost_after
 FROM (
     SELECT old_id AS department_id, study_year, study_period, sum(cost) AS old_cost

@@ -10,20 +10,37 @@ from rostra.operators.inserts import conform
 from rostra.operators.joins import union_all
 from rostra.operators.verdicts import outcome_is
 from rostra.plans.views import register_views
+from rostra.sources.buckets import Buckets
 from rostra.sources.scratch import output_folder
-from rostra.sources.snapshots import Tables
+from rostra.sources.snapshots import Table, Tables
 from rostra.sources.tables import Source, open_tables, with_lookup_tables
 
+_INSTANCE_COLUMNS = {
+    "course_instance": "instance_id",
+    "planned_activity": "course_instance_id",
+    "allocation": "course_instance_id",
+}
 
-def create_store(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+
+def create_store(
+    spark: SparkSession, source: Source, output_dir: str | None = None, buckets: int = 0
+) -> DataFrame:
     """Write the fourteen normalised tables as one snapshot and register the six views over it.
 
     The store depends on no other folder, and every job accepts it as its source. Returns the number
     of rows that each table reads back with.
+
+    With ``buckets``, instances, plans and allocations are laid out alike by instance, so that plans
+    and allocations need no shuffle to meet their instance. A bucket is never split, so leave it off
+    if one instance may hold a large part of the allocations.
     """
     t = with_lookup_tables(open_tables(spark, source))
     folder = output_folder(spark, output_dir)
     normalised = {name: conform(t[name], spec) for name, spec in STORE.items()}
+    if buckets:
+        for name, column in _INSTANCE_COLUMNS.items():
+            rows = normalised[name]
+            normalised[name] = Table(rows.schema, unsaved=rows, buckets=Buckets(buckets, column))
     store = Tables(spark, normalised, t.facts).publish(folder)
     register_views(open_tables(spark, folder))
     return union_all(

@@ -7,7 +7,7 @@ from rostra.functions.decimals import or_zero, ratio
 from rostra.functions.hours import all_formula_hours, effective_hours
 from rostra.learning.evaluation import error_beside_median, newest_year, publish_predictions
 from rostra.learning.least_squares import fit
-from rostra.operators.joins import as_shared_array, lookup
+from rostra.operators.joins import lookup
 from rostra.plans import views
 from rostra.sources.scratch import materialize
 from rostra.sources.tables import Frames, Source, open_tables
@@ -69,7 +69,7 @@ def _examples(t: Frames) -> DataFrame:
     )
     derived = (
         views.instance_header(t)
-        .withColumn("formulas", as_shared_array(views.formulas(t)))
+        .withColumn("formulas", views.formula_array(t))
         .select("instance_id", all_formula_hours("formulas").alias("derived"))
     )
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rostra.learning.least_squares import fit_groups
 from rostra.model.tables import COEFFICIENTS
 from rostra.plans import views
-from rostra.sources.tables import Source, open_tables
+from rostra.sources.tables import Source, activities, open_tables
 
 
 def fit_derived_coefficients(spark: SparkSession, source: Source) -> DataFrame:
@@ -18,7 +18,7 @@ def fit_derived_coefficients(spark: SparkSession, source: Source) -> DataFrame:
     t = open_tables(spark, source)
     observed = (
         t["allocation"]
-        .join(t["teaching_activity"].where("is_derived"), "activity_id", "left_semi")
+        .join(activities(t).where("is_derived"), "activity_id", "left_semi")
         .groupBy(F.col("course_instance_id").alias("instance_id"), "activity_id")
         .agg(F.sum("allocated_hours").alias("hours"))
         .join(views.instance_header(t), "instance_id")

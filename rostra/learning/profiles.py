@@ -11,7 +11,7 @@ from rostra.functions.decimals import or_zero, ratio, total_of
 from rostra.operators.joins import as_shared_array
 from rostra.sources.scratch import materialize
 from rostra.sources.snapshots import Tables
-from rostra.sources.tables import Frames, Source, open_tables
+from rostra.sources.tables import Frames, Source, activities, open_tables
 
 PROFILES_PER_TASK = 500_000
 
@@ -25,8 +25,8 @@ def cluster_teaching_profiles(
     as the table ``cluster_profiles``, one row per cluster and activity.
     """
     t = open_tables(spark, source)
-    activities = t["teaching_activity"].select("activity_id", "activity_name")
-    axes = F.sort_array(as_shared_array(activities))
+    names = t["teaching_activity"].select("activity_id", "activity_name")
+    axes = F.sort_array(as_shared_array(names))
     shares = F.transform(
         "axes",
         lambda axis: ratio(or_zero(F.col("hours")[axis["activity_id"]]), "total_hours"),
@@ -61,7 +61,7 @@ def _hours_by_activity(t: Frames) -> DataFrame:
         .where(F.col("allocated_hours") > 0)
         .groupBy("employee_id", "activity_id")
         .agg(F.sum("allocated_hours").alias("hours"))
-        .join(t["teaching_activity"].select("activity_id"), "activity_id")
+        .join(activities(t).select("activity_id"), "activity_id")
         .groupBy("employee_id")
         .agg(total_of("hours").alias("total_hours"), by_activity.alias("hours"))
         .join(t["employee"].select("employee_id"), "employee_id")

@@ -5,7 +5,7 @@ first column as text), ``column_name``, ``problem`` and ``value`` (the offending
 As in SQL, a null breaks no constraint except that of being required.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
 from operator import or_
 
@@ -17,6 +17,7 @@ from rostra.functions.decimals import is_plain_decimal, parse_decimal, parse_dec
 from rostra.model.spec import FeedSpec, Field, ForeignKey, NotNull, TableSpec
 from rostra.operators.joins import lookup, union_all
 from rostra.operators.verdicts import Rule, decide
+from rostra.sources.tables import Frames
 
 Problem = tuple[str, Column]
 Test = Callable[[Field], list[Problem]]
@@ -71,7 +72,7 @@ def check_references(child: DataFrame, parent: DataFrame, foreign_key: ForeignKe
     )
 
 
-def add_constraint(t: Mapping[str, DataFrame], constraint: NotNull | ForeignKey) -> DataFrame:
+def add_constraint(t: Frames, constraint: NotNull | ForeignKey) -> DataFrame:
     """The violations that stand in the way of adopting a constraint on existing rows."""
     rows = t[constraint.table]
     if isinstance(constraint, ForeignKey):

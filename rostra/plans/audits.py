@@ -9,7 +9,7 @@ from rostra.model.tables import MANAGER_REQUIRED, PLANNED_ACTIVITY, STORE
 from rostra.operators.joins import flag_present, lookup, union_all
 from rostra.operators.referential import ROOT, delete_blockers
 from rostra.plans import views
-from rostra.sources.tables import Source, open_tables
+from rostra.sources.tables import Source, activities, open_tables
 
 # The tables whose rows exist to be named by others.
 _NAMED_TABLES = (
@@ -28,7 +28,7 @@ def audit_plans_on_derived(spark: SparkSession, source: Source) -> DataFrame:
     """
     t = open_tables(spark, source)
     work = ["course_instance_id", "activity_id"]
-    derived = t["teaching_activity"].where("is_derived").select("activity_id")
+    derived = activities(t).where("is_derived").select("activity_id")
     allocated = (
         t["allocation"]
         .join(derived, "activity_id")

@@ -51,8 +51,7 @@ def approx_cost_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     found = F.percentile_approx("cost", list(quantiles.values()), QUANTILE_ACCURACY)
     return (
-        views.priced_allocations(t)
-        .join(instance_terms(t), "course_instance_id")
+        views.priced_allocations(t, with_term=True)
         .groupBy("activity_id", "study_year")
         .agg(
             F.count("*").alias("n"),

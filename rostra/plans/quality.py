@@ -8,7 +8,7 @@ from rostra.model.tables import EXPORTS, FOREIGN_KEYS, STORE
 from rostra.operators import constraints
 from rostra.operators.joins import resolve_keys, union_all
 from rostra.sources.snapshots import Tables
-from rostra.sources.tables import Source, feed_rows, open_tables, with_lookup_tables
+from rostra.sources.tables import Source, activities, feed_rows, open_tables, with_lookup_tables
 
 # Unique keys that incoming rows can clash on: the table, its columns and the kinds that add to it.
 INCOMING_KEYS = {
@@ -67,9 +67,8 @@ def check_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
     for name, (table, key, kinds) in INCOMING_KEYS.items():
         incoming = feed_rows(t, *kinds)
         if "activity_id" in key:
-            incoming = resolve_keys(
-                incoming, t["teaching_activity"], ["activity_name"], "activity_id"
-            ).withColumnRenamed("instance_id", "course_instance_id")
+            incoming = resolve_keys(incoming, activities(t), ["activity_name"], "activity_id")
+            incoming = incoming.withColumnRenamed("instance_id", "course_instance_id")
         found = constraints.check_unique(key, stored_rows=t[table], incoming_rows=incoming)
         clashes.append(found.select(F.lit(name).alias("key_name"), "*"))
     return union_all(clashes)
@@ -115,8 +114,10 @@ def _per_seq(violations: DataFrame, *columns: str) -> DataFrame:
 
 
 def _dangling(t: Tables) -> DataFrame:
+    four_periods = F.broadcast(t["study_period"])
+    parents = t.replace(teaching_activity=activities(t), study_period=four_periods)
     return union_all(
-        constraints.check_references(t[link.table], t[link.parent], link)
+        constraints.check_references(t[link.table], parents[link.parent], link)
         for link in FOREIGN_KEYS
         if (link.table, link.parent) not in _WITHIN_ONE_EXPORT
     )

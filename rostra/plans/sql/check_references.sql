@@ -1,5 +1,6 @@
 WITH links (table_name, column_name, row_key, missing_value, found) AS (
-    SELECT 'department', 'manager_employee_id', department_id::VARCHAR, manager_employee_id::VARCHAR,
+    SELECT 'department', 'manager_employee_id', department_id::VARCHAR,
+           manager_employee_id::VARCHAR,
            manager_employee_id IN (SELECT employee_id FROM employee)
     FROM department
     UNION ALL
@@ -11,7 +12,8 @@ WITH links (table_name, column_name, row_key, missing_value, found) AS (
            department_id IN (SELECT department_id FROM department)
     FROM employee
     UNION ALL
-    SELECT 'employee_salary_history', 'employee_id', salary_version_id::VARCHAR, employee_id::VARCHAR,
+    SELECT 'employee_salary_history', 'employee_id', salary_version_id::VARCHAR,
+           employee_id::VARCHAR,
            employee_id IN (SELECT employee_id FROM employee)
     FROM employee_salary_history
     UNION ALL
@@ -27,7 +29,8 @@ WITH links (table_name, column_name, row_key, missing_value, found) AS (
            study_period IN ('P1', 'P2', 'P3', 'P4')
     FROM course_instance
     UNION ALL
-    SELECT 'planned_activity', 'course_instance_id', planned_activity_id::VARCHAR, course_instance_id,
+    SELECT 'planned_activity', 'course_instance_id', planned_activity_id::VARCHAR,
+           course_instance_id,
            course_instance_id IN (SELECT instance_id FROM course_instance)
     FROM planned_activity
     UNION ALL

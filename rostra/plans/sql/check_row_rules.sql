@@ -17,7 +17,8 @@ WITH checked AS (
     SELECT 'planned_activity' AS table_name, planned_activity_id::VARCHAR AS row_key, planned_hours
     FROM planned_activity
     UNION BY NAME
-    SELECT 'employee_salary_history' AS table_name, salary_version_id::VARCHAR AS row_key, salary_hour
+    SELECT 'employee_salary_history' AS table_name, salary_version_id::VARCHAR AS row_key,
+           salary_hour
     FROM employee_salary_history
     UNION BY NAME
     SELECT 'allocation' AS table_name, allocation_id::VARCHAR AS row_key, allocated_hours

@@ -1,6 +1,8 @@
 WITH staff AS (SELECT DISTINCT * FROM staff_change),
 courses AS (SELECT DISTINCT * FROM course_change LEFT JOIN teaching_activity USING (activity_name)),
-requests AS (SELECT DISTINCT * FROM allocation_request JOIN teaching_activity USING (activity_name)),
+requests AS (
+    SELECT DISTINCT * FROM allocation_request JOIN teaching_activity USING (activity_name)
+),
 held (key_name, key_value, is_stored) AS (
     SELECT 'department', department_name, true FROM department
     UNION ALL SELECT 'department', department_name, false FROM staff WHERE kind = 'department'
@@ -17,10 +19,13 @@ held (key_name, key_value, is_stored) AS (
     UNION ALL SELECT 'instance', instance_id, true FROM course_instance
     UNION ALL SELECT 'instance', instance_id, false FROM courses WHERE kind = 'instance'
     UNION ALL SELECT 'plan', course_instance_id || '|' || activity_id, true FROM planned_activity
-    UNION ALL SELECT 'plan', instance_id || '|' || activity_id, false FROM courses WHERE kind = 'plan'
-    UNION ALL SELECT 'allocation', employee_id || '|' || course_instance_id || '|' || activity_id, true
+    UNION ALL SELECT 'plan', instance_id || '|' || activity_id, false
+              FROM courses WHERE kind = 'plan'
+    UNION ALL SELECT 'allocation', employee_id || '|' || course_instance_id || '|' || activity_id,
+                     true
               FROM allocation
-    UNION ALL SELECT 'allocation', employee_id || '|' || course_instance_id || '|' || activity_id, false
+    UNION ALL SELECT 'allocation', employee_id || '|' || course_instance_id || '|' || activity_id,
+                     false
               FROM requests WHERE kind IN ('share', 'derived')
 )
 SELECT key_name, key_value, count(*) FILTER (is_stored) AS stored_rows,

@@ -9,6 +9,8 @@ SELECT course_instance_id AS instance_id, activity_id, effective_hours,
        END AS status
 FROM ${report_activity_hours}
 FULL JOIN (
-    SELECT course_instance_id, activity_id, sum(allocated_hours) AS given FROM allocation GROUP BY ALL
+    SELECT course_instance_id, activity_id, sum(allocated_hours) AS given
+    FROM allocation
+    GROUP BY ALL
 ) USING (course_instance_id, activity_id)
 WHERE course_instance_id IN (SELECT instance_id FROM ${instance_header})

@@ -1,6 +1,7 @@
 SELECT s.*,
        lag(salary_hour) OVER versions AS previous_salary_hour,
-       (salary_hour - previous_salary_hour)::DOUBLE / nullif(previous_salary_hour, 0) AS change_ratio,
+       (salary_hour - previous_salary_hour)::DOUBLE / nullif(previous_salary_hour, 0)
+           AS change_ratio,
        lead(version_no) OVER versions IS NULL AS is_current,
        (SELECT count(*) FROM allocation a WHERE a.salary_version_id = s.salary_version_id)
            AS allocations

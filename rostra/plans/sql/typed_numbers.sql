@@ -1,4 +1,4 @@
--- Each typed-in text of the feeds that is a plain decimal, cut after the digit that decides rounding.
+-- Each typed-in text that is a plain decimal, cut after the digit that decides rounding.
 SELECT text,
        coalesce(
            TRY_CAST(regexp_extract(text, '-?[0-9]+(\.[0-9]{1,3})?') AS DECIMAL(30, 3)),

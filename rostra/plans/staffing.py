@@ -14,7 +14,7 @@ from rostra.operators.matching import fill_free_places, pair_by_position
 from rostra.operators.ordering import first_rows
 from rostra.plans import views
 from rostra.sources.scratch import materialize
-from rostra.sources.tables import Frames, Source, open_tables
+from rostra.sources.tables import Frames, Source, activities, open_tables
 
 _INSTANCE = "course_instance_id"
 
@@ -166,7 +166,7 @@ def _skills_needed(t: Frames, released: DataFrame, held: DataFrame, staff: DataF
     rows = (
         lookup(released.join(courses, _INSTANCE), typical, ["course_code"])
         .join(skills, "employee_id", "left")
-        .join(t["teaching_activity"], "activity_id", "left")
+        .join(activities(t), "activity_id", "left")
     )
     subject = F.coalesce(F.when(F.size("skills") > 0, F.col("skills")), "typical", F.array())
     needed = F.array_distinct(F.array_compact(F.array_append(subject, F.lower("activity_name"))))

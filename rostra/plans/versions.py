@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from rostra.functions.decimals import TOTAL, count_or_zero, ratio, total_of
 from rostra.functions.hours import all_formula_hours, cost_at
 from rostra.model.tables import EMPLOYEE_SALARY_HISTORY, EMPLOYEE_TERM, TERM
-from rostra.operators.admission import instance_terms
-from rostra.operators.joins import as_shared_array, flag_present, lookup, with_group_totals
+from rostra.operators.joins import flag_present, lookup, with_group_totals
 from rostra.operators.ordering import with_previous
 from rostra.plans import views
 from rostra.sources.scratch import materialize
@@ -36,8 +35,7 @@ def salary_versions_in_use(spark: SparkSession, source: Source) -> DataFrame:
     """The salary versions that price each employee's work in each term, with hours and cost."""
     t = open_tables(spark, source)
     usage = (
-        views.priced_allocations(t)
-        .join(instance_terms(t), "course_instance_id")
+        views.priced_allocations(t, with_term=True)
         .groupBy(*EMPLOYEE_TERM, "salary_version_id", "version_no", "salary_hour")
         .agg(total_of("allocated_hours").alias("total_hours"), total_of("cost").alias("total_cost"))
     )
@@ -81,7 +79,7 @@ def hours_at_latest_layout(spark: SparkSession, source: Source) -> DataFrame:
     return (
         lookup(views.instance_header(t), latest, ["course_code"], "inner")
         .where(F.col("layout_version_no") != F.col("latest_version_no"))
-        .withColumn("formulas", as_shared_array(views.formulas(t)))
+        .withColumn("formulas", views.formula_array(t))
         .select(
             "instance_id",
             F.col("layout_version_no").alias("pinned_version_no"),

@@ -14,7 +14,7 @@ from rostra.functions.hours import all_formula_hours, cost_at, effective_hours,
 from rostra.model.tables import COEFFICIENTS, EMPLOYEE_TERM, TERM
 from rostra.operators.admission import instance_terms
 from rostra.operators.joins import as_shared_array
-from rostra.sources.tables import Frames
+from rostra.sources.tables import Frames, activities
 
 
 def instance_header(t: Frames) -> DataFrame:
@@ -39,13 +39,17 @@ def instance_header(t: Frames) -> DataFrame:
 
 def formulas(t: Frames) -> DataFrame:
     """The derived activities that have all their coefficients; the others yield no hours."""
-    derived = t["teaching_activity"].where("is_derived").dropna(subset=COEFFICIENTS)
-    return derived.select("activity_id", "activity_name", *COEFFICIENTS)
+    return _with_formula(activities(t))
+
+
+def formula_array(t: Frames) -> Column:
+    """All formulas as one array, for applying each of them to every instance."""
+    return as_shared_array(_with_formula(t["teaching_activity"]))
 
 
 def plannable_activities(t: Frames) -> DataFrame:
     """The activities whose hours come from plan rows."""
-    plannable = t["teaching_activity"].where(~F.col("is_derived"))
+    plannable = activities(t).where(~F.col("is_derived"))
     return plannable.select("activity_id", "activity_name", "factor")
 
 
@@ -61,7 +65,7 @@ def planned_hours(t: Frames) -> DataFrame:
 
 def derived_hours(t: Frames, *more: str) -> DataFrame:
     """Formula hours per instance and derived activity, with ``more`` columns of the header."""
-    per_formula = instance_header(t).select("*", F.inline(as_shared_array(formulas(t))))
+    per_formula = instance_header(t).select("*", F.inline(formula_array(t)))
     return _hours_rows(per_formula, "instance_id", formula_hours(), *more)
 
 
@@ -85,7 +89,7 @@ def needed_hours(t: Frames, each: DecimalType = TOTAL) -> DataFrame:
     return (
         instance_header(t)
         .join(planned, "instance_id", "left")
-        .withColumn("formulas", as_shared_array(formulas(t)))
+        .withColumn("formulas", formula_array(t))
         .withColumn("total_hours", (or_zero("planned") + derived).cast(TOTAL))
         .withColumn("has_hours", F.col("planned").isNotNull() | (F.size("formulas") > 0))
         .drop("planned", "formulas")
@@ -99,13 +103,18 @@ def instance_total_hours(t: Frames) -> DataFrame:
     return with_hours.select("instance_id", "course_code", "course_name", *TERM, total)
 
 
-def priced_allocations(t: Frames) -> DataFrame:
+def priced_allocations(t: Frames, with_term: bool = False) -> DataFrame:
     """Allocations with the pay, ``version_no`` and owner of their salary version, and ``cost``.
 
-    The version counts whoever owns it. Allocations whose version is not stored are left out.
+    The version counts whoever owns it. Allocations whose version is not stored are left out, and
+    ``with_term`` so are those whose instance is not. The term is fetched first: the shuffle by
+    salary then no longer carries instance ids, and leaves each employee's rows together for sums.
     """
+    rows = t["allocation"]
+    if with_term:
+        rows = rows.join(instance_terms(t), "course_instance_id")
     salaries = t["employee_salary_history"].withColumnRenamed("employee_id", "owner_employee_id")
-    return t["allocation"].join(salaries, "salary_version_id").withColumn("cost", cost_at())
+    return rows.join(salaries, "salary_version_id").withColumn("cost", cost_at())
 
 
 def current_pay(t: Frames) -> DataFrame:
@@ -150,8 +159,7 @@ def cost_by_employee_term(t: Frames) -> DataFrame:
     Summing comes first, so that a busy employee reaches the later joins as one row per term.
     """
     return (
-        priced_allocations(t)
-        .join(instance_terms(t), "course_instance_id")
+        priced_allocations(t, with_term=True)
         .groupBy(*EMPLOYEE_TERM)
         .agg(
             F.count("*").alias("allocations"),
@@ -193,6 +201,11 @@ def register_views(t: Frames) -> None:
         view(t).createOrReplaceTempView(name)
 
 
+def _with_formula(rows: DataFrame) -> DataFrame:
+    derived = rows.where("is_derived").dropna(subset=COEFFICIENTS)
+    return derived.select("activity_id", "activity_name", *COEFFICIENTS)
+
+
 def _hours_rows(rows: DataFrame, instance: str, hours: Column, *more: str) -> DataFrame:
     return rows.select(
         F.col(instance).alias("course_instance_id"),

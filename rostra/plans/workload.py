@@ -17,7 +17,7 @@ from rostra.operators.admission import (
 from rostra.operators.joins import as_shared_array, union_all
 from rostra.operators.ordering import with_position
 from rostra.plans import views
-from rostra.sources.tables import Source, open_tables
+from rostra.sources.tables import Source, activities, open_tables
 
 
 def planned_vs_allocated_hours(spark: SparkSession, source: Source) -> DataFrame:
@@ -87,7 +87,7 @@ def teacher_hours_sheet(spark: SparkSession, source: Source) -> DataFrame:
     name = F.concat_ws(" ", "first_name", "last_name").alias("teacher_name")
     return (
         t["allocation"]
-        .join(t["teaching_activity"].select("activity_id", "activity_name"), "activity_id")
+        .join(activities(t).select("activity_id", "activity_name"), "activity_id")
         .groupBy(*HOLDING)
         .agg(
             F.sort_array(F.collect_list(entry)).alias("activities"),
@@ -162,7 +162,7 @@ def activity_mix_by_title(spark: SparkSession, source: Source) -> DataFrame:
         .join(t["employee"].select("employee_id", "job_title"), "employee_id")
         .groupBy("job_title", "study_year", "activity_id")
         .agg(F.count("*").alias("employees"), total_of("hours").alias("total_hours"))
-        .join(t["teaching_activity"], "activity_id")
+        .join(activities(t), "activity_id")
         .select("job_title", "study_year", "activity_name", "employees", "total_hours")
         .withColumn("hours_share", ratio("total_hours", F.sum("total_hours").over(all_activities)))
     )

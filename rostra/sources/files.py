@@ -24,6 +24,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(located))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    file_system, located = _locate(spark, path)
+    return file_system.getContentSummary(located).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, located = _locate(spark, path)
     stream = file_system.open(located)

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from rostra.session import concurrently
 from rostra.sources import files
+from rostra.sources.buckets import Buckets
 from rostra.sources.scratch import output_folder
 
 log = logging.getLogger(__name__)
@@ -34,15 +35,25 @@ log = logging.getLogger(__name__)
 class Table:
     """Rows in Parquet folders, followed by rows that are not written yet.
 
-    With an ``upsert_key``, a later row replaces an earlier one that has the same key.
+    With an ``upsert_key``, a later row replaces an earlier one that has the same key. The first
+    folder may be laid out in ``buckets``, which joins can use for as long as it is the only one.
     """
 
     schema: StructType
     folders: tuple[str, ...] = ()
     unsaved: DataFrame | None = None
     upsert_key: tuple[str, ...] = ()
+    buckets: Buckets | None = None
+
+    def write_unsaved(self, folder: str) -> None:
+        if self.buckets and not self.folders:
+            self.buckets.write(self.unsaved, folder)
+        else:
+            self.unsaved.write.parquet(folder)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        if self.buckets and len(self.folders) == 1 and self.unsaved is None:
+            return self.buckets.read(spark, self.folders[0], self.schema)
         layers = [[folder] for folder in self.folders] if self.upsert_key else [self.folders]
         parts = [spark.read.schema(self.schema).parquet(*layer) for layer in layers if layer]
         if self.unsaved is not None:
@@ -95,6 +106,12 @@ class Tables(Mapping[str, DataFrame]):
         """Where the written part of a table lies."""
         return self._tables[name].folders
 
+    def stored_bytes(self, name: str) -> int | None:
+        """The size of a table's files; None while part of it is unsaved."""
+        if self._tables[name].unsaved is not None:
+            return None
+        return sum(files.size_of(self.spark, folder) for folder in self.folders(name))
+
     def only(self, names: Iterable[str]) -> "Tables":
         """Just those of the named tables that are present."""
         kept = {name: self._tables[name] for name in names if name in self}
@@ -147,11 +164,12 @@ class Tables(Mapping[str, DataFrame]):
             folders = [folder.removeprefix(f"{root}/") for folder in table.folders]
             if table.unsaved is not None:
                 folders.append(f"{run}/{name}.parquet")
-                writes.append(partial(table.unsaved.write.parquet, f"{root}/{folders[-1]}"))
+                writes.append(partial(table.write_unsaved, f"{root}/{folders[-1]}"))
             entries[name] = {
                 "schema": table.schema.jsonValue(),
                 "folders": folders,
                 "upsert_key": table.upsert_key,
+                "buckets": table.buckets,
             }
         concurrently(self.spark, writes)
         manifest = {"tables": entries, "facts": self.facts}
@@ -190,6 +208,7 @@ def _from_manifest(spark: SparkSession, root: str, number: int, manifest: dict)
             StructType.fromJson(entry["schema"]),
             tuple(path if ":" in path else f"{root}/{path}" for path in entry["folders"]),
             upsert_key=tuple(entry["upsert_key"]),
+            buckets=entry["buckets"] and Buckets(*entry["buckets"]),
         )
         for name, entry in manifest["tables"].items()
     }

@@ -25,6 +25,9 @@ from rostra.sources.snapshots import Table, Tables, open_snapshot
 Source = str | PathLike | Tables
 Frames = Mapping[str, DataFrame]
 
+MAX_BROADCAST_BYTES = 2**20
+MAX_BROADCAST_ROWS = 10_000
+
 
 def open_tables(spark: SparkSession, source: Source, feeds_dir: str | None = None) -> Tables:
     """The nine tables and three feeds that jobs work on. Nothing is read until it is used.
@@ -55,6 +58,18 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], spec: TableSpec
     return spark.createDataFrame(table, spec.schema)
 
 
+def activities(t: Frames) -> DataFrame:
+    """``teaching_activity`` for use in a join, to be broadcast if it is found to be small.
+
+    A shuffle by so few keys would leave most of a cluster idle. Files are measured, which takes no
+    Spark job; a table that is not written yet has to be counted.
+    """
+    rows = t["teaching_activity"]
+    size = t.stored_bytes("teaching_activity") if isinstance(t, Tables) else None
+    is_small = rows.count() <= MAX_BROADCAST_ROWS if size is None else size <= MAX_BROADCAST_BYTES
+    return F.broadcast(rows) if is_small else rows
+
+
 def feed_rows(t: Frames, *kinds: str) -> DataFrame:
     """The rows of exactly these kinds of one feed, each once however often it was delivered."""
     feed = FEED_OF_KIND[kinds[0]]

@@ -9,7 +9,8 @@ from random import Random
 
 BIG = 2**40
 UNREADABLE = ["", " ", "12,5", "1e2", "NaN", "１２", ".5", "5.", "+5", "7.5\n", " 7", "--1"]
-BORDERLINE = ["0", "-0.004", "0.005", "0.04", "-3", "999.95", "99999999.995", "9" * 45, "-" + "9" * 45]
+HUGE = "9" * 45
+BORDERLINE = ["0", "-0.004", "0.005", "0.04", "-3", "999.95", "99999999.995", HUGE, f"-{HUGE}"]
 ACTIVITIES = [
     (1, "Talk", "3.25", False, None, None, None),
     (2, "lab", "2.15", False, None, None, None),
@@ -167,12 +168,13 @@ class _Maker(Random):
     def feeds(self):
         staff = {"department": 1, "hire": 5, "salary": 4, "appoint": 6, "transfer": 2}
         courses = {"layout": 3, "instance": 5, "plan": 5, "replan": 3, "enrol": 4, "reschedule": 1}
+        requests = {"share": 5, "derived": 4, "move": 4}
         return {
             "staff_change": self.feed(staff | {"leave": 4, "renumber": 2}, self.staff_row, 260),
             "course_change": self.feed(
                 courses | {"cancel": 1, "retire": 3, "recode": 1}, self.course_row, 300
             ),
-            "allocation_request": self.feed({"share": 5, "derived": 4, "move": 4}, self.request, 700),
+            "allocation_request": self.feed(requests, self.request, 700),
         }
 
     def feed(self, kinds, make_row, count):
@@ -192,7 +194,9 @@ class _Maker(Random):
         return {
             "employee_id": self.choice([self.person()] * 5 + [self.renumbered()]),
             "new_employee_id": self.choice([self.person()] + [self.renumbered()] * 4),
-            **self.personal_data(self.choice([*keys, "9" * 32]), self.choice(keys) - 10 * self.size),
+            **self.personal_data(
+                self.choice([*keys, "9" * 32]), self.choice(keys) - 10 * self.size
+            ),
             "department_name": self.choice([*self.departments, *self.departments, "Art", "art"]),
             "supervisor_id": self.choice([None, self.person()]),
             "version_no": self.randrange(1, 6),
@@ -204,7 +208,9 @@ class _Maker(Random):
 
     def course_row(self, kind):
         odd_term = self.choice([{}] * 12 + [{"study_year": 1999}, {"study_period": "P1 "}])
-        return self.term() | odd_term | {
+        return {
+            **self.term(),
+            **odd_term,
             "course_code": self.course(),
             "new_course_code": self.choice([self.course(), f"N{self.randrange(12)}"]),
             "course_name": f"Name {self.randrange(99)}",

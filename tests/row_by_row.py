@@ -10,6 +10,7 @@ from rostra.model.tables import COEFFICIENTS, EXPORTS
 
 TOOK_EFFECT = {"inserted", "applied", "deleted"}
 MOST = Decimal("99999999.99")
+PERIODS = ("P1", "P2", "P3", "P4")
 PERSONAL = ["personal_number", "first_name", "last_name", "email", "phone_number", "address"]
 EMPLOYEE_COLUMNS = [
     ("employee", "employee_id"),
@@ -35,7 +36,7 @@ def lacks(row, *columns):
 
 
 def has_term(row):
-    return row["study_year"] in range(2000, 2101) and row["study_period"] in ("P1", "P2", "P3", "P4")
+    return row["study_year"] in range(2000, 2101) and row["study_period"] in PERIODS
 
 
 class Database:
@@ -48,7 +49,8 @@ class Database:
             for name, spec in EXPORTS.items()
             if spec.generated_key
         }
-        self.limit = min((r["max_instances_per_period"] for r in data["allocation_rule"]), default=4)
+        limits = [row["max_instances_per_period"] for row in data["allocation_rule"]]
+        self.limit = min(limits, default=4)
         self.last_stored_employee = self.last_id["employee"]
         self.spent_ids = {row[column] for table, column in EMPLOYEE_COLUMNS for row in data[table]}
         layouts = sorted(data["course_layout_version"], key=lambda row: -row["layout_version_id"])
@@ -71,7 +73,8 @@ class Database:
         return next((row for row in self.tables[table] if values.items() <= row.items()), None)
 
     def delete(self, table, **values):
-        self.tables[table] = [row for row in self.tables[table] if not values.items() <= row.items()]
+        for row in self.all(table, **values):
+            self.tables[table].remove(row)
         return "deleted"
 
     def insert(self, table, row, **values):
@@ -155,10 +158,10 @@ class Database:
         who = row["employee_id"]
         if not self.one("employee", employee_id=who):
             return "unknown"
-        versions = self.all("employee_salary_history", employee_id=who)
+        own = self.all("employee_salary_history", employee_id=who)
         if (
             self.one("allocation", employee_id=who)
-            or any(self.one("allocation", salary_version_id=v["salary_version_id"]) for v in versions)
+            or any(self.one("allocation", salary_version_id=v["salary_version_id"]) for v in own)
             or self.one("department", manager_employee_id=who)
         ):
             return "blocked"
@@ -194,8 +197,8 @@ class Database:
             return "invalid"
         if len(row["instance_id"]) > 32 or not has_term(row) or row["num_students"] < 0:
             return "invalid"
-        version = row["version_no"]
-        if not self.one("course_layout_version", course_code=row["course_code"], version_no=version):
+        code, version = row["course_code"], row["version_no"]
+        if not self.one("course_layout_version", course_code=code, version_no=version):
             return "unknown_layout"
         if self.one("course_instance", instance_id=row["instance_id"]):
             return "skipped"
@@ -212,9 +215,9 @@ class Database:
         if activity["is_derived"]:
             return "derived"
         work = {"course_instance_id": at, "activity_id": activity["activity_id"]}
-        if present := self.all("planned_activity", **work):
-            return "duplicate" if row["kind"] == "plan" else self.update(present, planned_hours=hours)
-        return self.insert("planned_activity", work, planned_hours=hours)
+        if not (present := self.all("planned_activity", **work)):
+            return self.insert("planned_activity", work, planned_hours=hours)
+        return "duplicate" if row["kind"] == "plan" else self.update(present, planned_hours=hours)
 
     replan = plan
 
@@ -260,11 +263,11 @@ class Database:
             if plan := self.one("planned_activity", activity_id=activity["activity_id"], **work):
                 return rounded(plan["planned_hours"] * activity["factor"] * row["hours_share"])
         if row["kind"] == "derived" and activity["is_derived"] and instance:
-            pinned = {"course_code": instance["course_code"], "version_no": instance["layout_version_no"]}
-            layout = self.one("course_layout_version", **pinned)
+            code, version = instance["course_code"], instance["layout_version_no"]
+            layout = self.one("course_layout_version", course_code=code, version_no=version)
             if layout and not lacks(activity, *COEFFICIENTS):
-                sizes = (1, layout["hp"], instance["num_students"])
-                return rounded(sum(activity[name] * size for name, size in zip(COEFFICIENTS, sizes)))
+                sizes = zip(COEFFICIENTS, (1, layout["hp"], instance["num_students"]))
+                return rounded(sum(activity[name] * size for name, size in sizes))
 
     def objection_to_place(self, who, instance, activity_id, moved=None):
         own = self.all("allocation", employee_id=who)
@@ -278,13 +281,13 @@ class Database:
             return "over_limit"
 
     def share(self, row):
-        who = row["employee_id"]
+        who, version = row["employee_id"], row["salary_version_no"]
         activity = self.one("teaching_activity", activity_name=row["activity_name"])
         instance = self.one("course_instance", instance_id=row["course_instance_id"])
         hours = activity and self.hours_for(row, activity, instance)
         if hours is None:
             return "no_hours"
-        pay = self.one("employee_salary_history", employee_id=who, version_no=row["salary_version_no"])
+        pay = self.one("employee_salary_history", employee_id=who, version_no=version)
         if not (pay and instance and self.one("employee", employee_id=who)):
             return "unknown_reference"
         if not 0 <= hours <= MOST:
@@ -297,7 +300,8 @@ class Database:
     def move(self, row):
         if not (moved := self.one("allocation", allocation_id=row["allocation_id"])):
             return "unknown"
-        who, at = (moved[c] if row[c] is None else row[c] for c in ("employee_id", "course_instance_id"))
+        target = moved | {column: value for column, value in row.items() if value is not None}
+        who, at = target["employee_id"], target["course_instance_id"]
         instance = self.one("course_instance", instance_id=at)
         if not (instance and self.one("employee", employee_id=who)):
             return "unknown"

@@ -8,10 +8,7 @@ from rostra.model.tables import EXPORTS
 from tests.row_by_row import Database
 from tests.support import bag, expected, read_tables, records, run_sql, side_by_side, write_tables
 
-UPDATES = {
-    "reschedule_instances": ("reschedule", "course_instance"),
-    "transfer_employees": ("transfer", "employee"),
-}
+UPDATES = {"reschedule_instances": "reschedule", "transfer_employees": "transfer"}
 DELETES = {
     "cancel_instances": "cancel",
     "remove_employees": "leave",
@@ -51,13 +48,13 @@ def assert_same_tables(left, right):
 @pytest.mark.parametrize("name", [*UPDATES, *DELETES])
 def test_tables_equal_those_after_row_by_row_changes(runs, crowded, name):
     model = Database(read_tables(crowded))
-    model.apply(DELETES.get(name) or UPDATES[name][0])
+    model.apply((UPDATES | DELETES)[name])
     assert_same_tables(runs[name].result().tables, model.tables)
 
 
 @pytest.mark.parametrize("name", UPDATES)
 def test_rows_without_effect_are_quarantined(runs, crowded, name):
-    outcomes = Database(read_tables(crowded)).apply(UPDATES[name][0])
+    outcomes = Database(read_tables(crowded)).apply(UPDATES[name])
     rejected = runs[name].result().tables["rejected"]
     assert sorted(row["seq"] for row in rejected) == [
         seq for seq, outcome in outcomes.items() if outcome != "applied"
@@ -106,8 +103,8 @@ def test_no_reference_starts_to_dangle(runs, crowded, name):
 
 
 def test_retiring_layouts_changes_no_hours(runs, crowded):
-    after = runs["retire_layout_versions"].result().folder
-    assert bag(expected(after, "report_activity_hours")) == bag(expected(crowded, "report_activity_hours"))
+    after, report = runs["retire_layout_versions"].result().folder, "report_activity_hours"
+    assert bag(expected(after, report)) == bag(expected(crowded, report))
 
 
 def test_every_refused_leaver_has_blockers_listed(runs):

@@ -10,6 +10,8 @@ from rostra.plans import views
 from tests.support import bag, tuples
 from tests.worked_example import A, B, C
 
+PLAN_COLUMNS = "course_instance_id, activity_id, planned_hours"
+
 
 @pytest.fixture
 def t(spark, loaded):
@@ -44,8 +46,8 @@ def test_an_insert_fills_defaults_and_ids_and_can_skip_conflicts(t):
         ("teaching_activity", "factor", (1,), "activity_name null: missing"),
         ("allocation_rule", "max_instances_per_period", (0,), "out_of_range"),
         ("department", "department_name, manager_employee_id", ("Art", 5), "in department 2"),
-        ("planned_activity", "course_instance_id, activity_id, planned_hours", (A, 7, 1), "derived"),
-        ("planned_activity", "course_instance_id, activity_id, planned_hours", (A, 9, 1), "dangling"),
+        ("planned_activity", PLAN_COLUMNS, (A, 7, 1), "derived"),
+        ("planned_activity", PLAN_COLUMNS, (A, 9, 1), "dangling"),
     ],
 )
 def test_an_insert_that_breaks_a_rule_is_refused(t, table, columns, row, complaint):
@@ -85,6 +87,6 @@ def test_deletes_cascade_or_are_blocked(t):
 def test_a_manager_can_be_deleted_only_until_managers_are_required(t):
     idle = delete(t, "allocation", "employee_id = 1")
     departments = delete(idle, "employee", "employee_id = 1")["department"]
-    assert sorted(tuples(departments)) == [(1, "Computing", None), (2, "Mathematics", 4)]
+    assert sorted(tuples(departments)) == [(1, "Computer Science", None), (2, "Mathematics", 4)]
     with pytest.raises(Refused, match="department 1 needs employee 1"):
         delete(idle.with_facts(manager_required=True), "employee", "employee_id = 1")

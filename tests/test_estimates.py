@@ -37,7 +37,7 @@ def facts():
 def folder(facts, tmp_path_factory):
     data = {
         "allocation": facts,
-        "course_instance": [r | {"instance_id": r["course_instance_id"]} for r in facts[:INSTANCES]],
+        "course_instance": [facts[n] | {"instance_id": str(n)} for n in range(INSTANCES)],
         "employee_salary_history": [{"salary_version_id": 1, "salary_hour": Decimal(3)}],
     }
     return write_tables(tmp_path_factory.mktemp("many"), data)
@@ -67,7 +67,8 @@ def test_quantiles_are_costs_of_nearly_the_right_rank(spark, facts, folder):
     result = records(estimates.approx_cost_quantiles(spark, folder))
     assert len(result) == len(exact)
     for row in result:
-        costs = sorted(3 * f["allocated_hours"] for f in exact[row["activity_id"], row["study_year"]])
+        group = exact[row["activity_id"], row["study_year"]]
+        costs = sorted(3 * fact["allocated_hours"] for fact in group)
         assert row["n"] == len(costs)
         for name, q in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
             ranks = range(bisect_left(costs, row[name]) + 1, bisect_right(costs, row[name]) + 1)

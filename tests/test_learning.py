@@ -73,13 +73,16 @@ def test_cost_predictions_beat_the_median(predicted, history, newest):
 
 def test_risks_separate_under_enrolled_instances(predicted):
     rows, evaluation = predicted[predict_under_enrolment].result()
-    under, fine = ([r["risk"] for r in rows if r["under_enrolled"] is side] for side in (True, False))
+    under = [row["risk"] for row in rows if row["under_enrolled"]]
+    fine = [row["risk"] for row in rows if not row["under_enrolled"]]
     auc = mean((a > b) + (a == b) / 2 for a in under for b in fine)
     assert all(0 <= risk <= 1 for risk in under + fine)
     assert evaluation.auc == pytest.approx(auc) and auc >= 0.7
 
 
-def test_neither_the_answers_nor_row_order_affect_predictions(spark, predicted, history, newest, tmp_path):
+def test_neither_the_answers_nor_row_order_affect_predictions(
+    spark, predicted, history, newest, tmp_path
+):
     data = {name: rows[::-1] for name, rows in read_tables(history).items()}
     for row in data["allocation"]:
         if row["course_instance_id"] in newest:
@@ -107,7 +110,8 @@ def test_a_first_year_has_risks_but_no_forecasts(spark, crowded, tmp_path):
 def test_fitted_formulas_are_the_least_squares_solution(spark, data_dir):
     data = read_tables(data_dir)
     derived = {row["activity_id"] for row in data["teaching_activity"] if row["is_derived"]}
-    sizes = {r["instance_id"]: (1, r["hp"], r["num_students"]) for r in expected(data_dir, "instance_header")}
+    header = expected(data_dir, "instance_header")
+    sizes = {row["instance_id"]: (1, row["hp"], row["num_students"]) for row in header}
     hours = defaultdict(lambda: defaultdict(int))
     for row in data["allocation"]:
         if row["activity_id"] in derived and row["course_instance_id"] in sizes:
@@ -137,8 +141,9 @@ def test_clusters_are_tight_stable_and_published(spark, history, tmp_path):
     staff = {row["employee_id"] for row in data["employee"]}
     hours = defaultdict(lambda: np.zeros(len(axes)))
     for row in data["allocation"]:
-        if row["allocated_hours"] > 0 and row["employee_id"] in staff and row["activity_id"] in axes:
-            hours[row["employee_id"]][axes.index(row["activity_id"])] += float(row["allocated_hours"])
+        who, activity = row["employee_id"], row["activity_id"]
+        if row["allocated_hours"] > 0 and who in staff and activity in axes:
+            hours[who][axes.index(activity)] += float(row["allocated_hours"])
 
     rows = records(cluster_teaching_profiles(spark, history, tmp_path / "out"))
     assert sorted(row["employee_id"] for row in rows) == sorted(hours)

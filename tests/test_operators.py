@@ -17,13 +17,12 @@ from pyspark.sql.types import DecimalType
 
 from rostra import Tables, open_tables
 from rostra.functions.decimals import divide_to_hundredths, parse_decimal
-from rostra.model.spec import NotNull
-from rostra.model.tables import DEPARTMENT, FOREIGN_KEYS, STORE, TEACHING_ACTIVITY
+from rostra.model.tables import DEPARTMENT, FOREIGN_KEYS, MANAGER_REQUIRED, STORE, TEACHING_ACTIVITY
 from rostra.operators import constraints, inserts, referential
 from rostra.operators.components import connected_components
 from rostra.operators.hierarchy import ascend
 from rostra.operators.joins import as_shared_array
-from rostra.operators.ordering import number_rows, running, with_previous
+from rostra.operators.ordering import first_rows, number_rows, running, with_previous
 from rostra.operators.ranges import least_nearby
 from rostra.operators.sequential import MAX_GROUP_ROWS_SETTING
 from rostra.plans.networks import co_teaching_groups
@@ -77,7 +76,8 @@ def test_numbers_are_dense_and_in_order(spark, spread_out):
 
 def test_running_values_cross_the_slices_of_a_hot_group(spark, spread_out):
     random = Random(2)
-    rows = [(random.choice([7, 7, random.randrange(30)]), n, random.randrange(9)) for n in range(3000)]
+    groups = random.choices([7] * 60 + [*range(30)], k=3000)
+    rows = [(group, n, random.randrange(9)) for n, group in enumerate(groups)]
     result = running(frame(spark, rows, "g n v"), ["g"], ["n"], "total", F.sum, F.col("v"))
     result = with_previous(result, ["g"], ["n"], "before", ["n"]).select("n", "total", "before.n")
     wanted = []
@@ -87,6 +87,13 @@ def test_running_values_cross_the_slices_of_a_hot_group(spark, spread_out):
     assert sorted(tuples(result)) == sorted(wanted)
 
 
+@pytest.mark.parametrize("count", [3, 1200])
+def test_first_rows_of_each_group(spark, spread_out, count):
+    rows = spark.range(3000).withColumn("group", F.col("id") % 2)
+    first = first_rows(rows, ["group"], [F.desc("id")], count, "position").select("id", "position")
+    assert dict(tuples(first)) == {2999 - n: n // 2 + 1 for n in range(2 * count)}
+
+
 def test_the_least_nearby_value_needs_no_pairs(spark, spread_out):
     random = Random(3)
     probes, candidates = (
@@ -115,7 +122,8 @@ def test_components_of_paths_stars_and_noise(spark, spread_out, settings):
 
 def test_co_teaching_groups_are_the_components_of_each_term(spark, data_dir):
     data = read_tables(data_dir)
-    terms = {r["instance_id"]: (r["study_year"], r["study_period"]) for r in data["course_instance"]}
+    runs = data["course_instance"]
+    terms = {row["instance_id"]: (row["study_year"], row["study_period"]) for row in runs}
     pairs = {(row["course_instance_id"], row["employee_id"]) for row in data["allocation"]}
     groups = groups_of((at, (who, terms[at])) for at, who in pairs if at in terms)
     wanted = []
@@ -128,7 +136,8 @@ def test_co_teaching_groups_are_the_components_of_each_term(spark, data_dir):
 
 def test_deep_chains_and_long_loops(spark):
     parents = {n: n + 1 for n in range(300)} | {300: None, 301: 999, 302: 302}
-    parents |= {n: 400 + (n + 1) % 50 for n in range(400, 450)} | {n: n + 1 for n in range(350, 400)}
+    parents |= {n: 400 + (n + 1) % 50 for n in range(400, 450)}
+    parents |= {n: n + 1 for n in range(350, 400)}
     ascent = ascend(frame(spark, list(parents.items()), "node parent"))
     ends = {row.node: row for row in ascent.ends().collect()}
     assert [(ends[n].top, ends[n].depth) for n in (0, 300, 301)] == [(300, 300), (300, 0), (301, 0)]
@@ -181,7 +190,7 @@ def test_only_an_omitted_column_gets_its_default(spark):
 
 def test_an_update_sees_the_old_values(spark):
     rows = frame(spark, [(1, 2), (4, 3), (None, 5)], "a b")
-    swapped = inserts.update_where(rows, F.col("a") < F.col("b"), {"a": F.col("b"), "b": F.col("a")})
+    swapped = inserts.update_where(rows, rows.a < rows.b, {"a": rows.b, "b": rows.a})
     assert bag(swapped) == bag([(2, 1), (4, 3), (None, 5)])
 
 
@@ -190,8 +199,8 @@ def test_row_checks_on_a_table_of_other_types(spark):
         "VALUES (1, 'Lab', 10000.0, false), (2, NULL, 0.0, true), (3, '', NULL, true) "
         "AS t(activity_id, activity_name, factor, is_derived)"
     )
-    found = constraints.check_rows(rows, TEACHING_ACTIVITY).select("row_key", "column_name", "problem")
-    assert sorted(tuples(found)) == [
+    found = constraints.check_rows(rows, TEACHING_ACTIVITY)
+    assert sorted(tuples(found.select("row_key", "column_name", "problem"))) == [
         ("1", "factor", "overflow"),
         ("2", "activity_name", "missing"),
         ("2", "factor", "out_of_range"),
@@ -207,7 +216,7 @@ def test_a_new_constraint_is_checked_on_existing_rows(spark):
             "employee": literal_table(spark, [], STORE["employee"]),
         },
     )
-    for constraint, key in ((NotNull("department", "manager_employee_id"), "1"), (FOREIGN_KEYS[0], "2")):
+    for constraint, key in ((MANAGER_REQUIRED, "1"), (FOREIGN_KEYS[0], "2")):
         assert [row.row_key for row in constraints.add_constraint(t, constraint).collect()] == [key]
 
 

@@ -1,4 +1,4 @@
-"""The plans that Spark makes when no table is small enough to broadcast."""
+"""The plans that Spark makes when it finds no table small enough to broadcast."""
 
 import re
 
@@ -6,9 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from rostra.catalog import all_queries
+from rostra.jobs.store import create_store
+from rostra.model.tables import EXPORTS
 from rostra.operators.joins import with_group_totals
 from rostra.plans import finance, reports
+from rostra.sources import tables
+from tests.support import bag, expected
 
+COLUMNS_OF_FIXED_TABLES = {*EXPORTS["teaching_activity"].columns, "has_formula", "study_period"}
 LAZY_MODULES = ("reports", "audits", "quality", "finance", "estimates")
 LAZY = {
     name: query
@@ -29,8 +34,17 @@ def plan_of(settings, capsys):
 
 
 @pytest.mark.parametrize("name", LAZY)
-def test_no_product_forced_broadcast_or_python(spark, sample, plan_of, name):
-    assert not re.findall("Cartesian|Broadcast|Python|InArrow", plan_of(LAZY[name](spark, sample)))
+def test_no_product_python_or_broadcast_that_grows(spark, sample, plan_of, name):
+    plan = plan_of(LAZY[name](spark, sample))
+    assert not re.findall("Cartesian|NestedLoop|Python|InArrow", plan)
+    for columns in re.findall(r"BroadcastExchange\nInput \[\d+\]: (.*)", plan):
+        assert set(re.findall(r"(\w+)#", columns)) <= COLUMNS_OF_FIXED_TABLES
+
+
+def test_an_activity_table_above_the_size_limit_is_shuffled(spark, sample, plan_of, monkeypatch):
+    assert "Broadcast" in plan_of(reports.planned_hours(spark, sample))
+    monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", 100)
+    assert "Broadcast" not in plan_of(reports.planned_hours(spark, sample))
 
 
 def test_the_course_filter_reaches_both_scans(spark, sample, plan_of):
@@ -45,7 +59,22 @@ def test_the_main_report_reads_each_table_once_and_narrowly(spark, sample, plan_
 
 
 def test_top_rows_are_cut_before_the_shuffle(spark, sample, plan_of):
-    assert re.search(r"row_number\(\), 10, Partial", plan_of(finance.top_cost_instances(spark, sample)))
+    assert "row_number(), 10, Partial" in plan_of(finance.top_cost_instances(spark, sample))
+
+
+def test_bucketed_facts_are_not_shuffled_by_instance(spark, sample, plan_of, tmp_path):
+    create_store(spark, sample, tmp_path, buckets=4)
+    by_instance = re.compile(r"hashpartitioning\([^)]*?(\w*instance_id)")
+    # Instances that have been joined to their layouts must come back; the plan rows stay in place.
+    remaining = {
+        "report_total_hours": ["instance_id"],
+        "report_department_cost": [],
+        "report_over_limit": [],
+    }
+    for name, shuffles in remaining.items():
+        assert "course_instance_id" in by_instance.findall(plan_of(LAZY[name](spark, sample)))
+        assert by_instance.findall(plan_of(LAZY[name](spark, tmp_path))) == shuffles
+        assert bag(LAZY[name](spark, tmp_path)) == bag(expected(sample, name))
 
 
 def test_a_hot_key_is_split_when_joined_to_its_own_totals(spark, settings, plan_of):
@@ -57,6 +86,7 @@ def test_a_hot_key_is_split_when_joined_to_its_own_totals(spark, settings, plan_
         }
     )
     rows = spark.range(60_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
-    joined = with_group_totals(rows, ["key"], F.count("*").alias("size")).agg(F.max("size"), F.sum("id"))
+    sized = with_group_totals(rows, ["key"], F.count("*").alias("size"))
+    joined = sized.agg(F.max("size"), F.sum("id"))
     assert joined.collect()[0][0] == 20_000
     assert "skew=true" in plan_of(joined)

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from rostra.operators.matching import pair_by_position
+from rostra.operators.matching import fill_free_places, pair_by_position
 from rostra.plans.staffing import rebalance_overloads, staff_open_activities
 from tests import made_up
 from tests.support import bag, read_tables, records, tuples, write_tables
@@ -31,7 +31,8 @@ class Campus:
 def assert_lawful_and_complete(campus, proposals):
     allocations = campus.data["allocation"]
     staffed = {(row["course_instance_id"], row["activity_id"]) for row in allocations}
-    plannable = {row["activity_id"] for row in campus.data["teaching_activity"] if not row["is_derived"]}
+    activities = campus.data["teaching_activity"]
+    plannable = {row["activity_id"] for row in activities if not row["is_derived"]}
     assert sorted(row["planned_activity_id"] for row in proposals) == sorted(
         row["planned_activity_id"]
         for row in campus.data["planned_activity"]
@@ -42,7 +43,8 @@ def assert_lawful_and_complete(campus, proposals):
     )
     candidates = defaultdict(set)
     for row in allocations:
-        candidates[campus.course.get(row["course_instance_id"])] |= {row["employee_id"]} & campus.staff
+        if row["employee_id"] in campus.staff:
+            candidates[campus.course.get(row["course_instance_id"])].add(row["employee_id"])
     held = campus.held(allocations + proposals)
     for row in proposals:
         at = row["course_instance_id"]
@@ -75,11 +77,21 @@ def test_a_large_pool_is_paired_in_lanes(spark):
     ids = spark.range(2000).withColumn("pool", F.lit("hot"))
     tasks = ids.selectExpr("pool", "id AS task", "0 AS priority")
     offers = ids.selectExpr("pool", "id + 5000 AS employee_id", "0 AS preference", "1 AS places")
-    pairs = tuples(pair_by_position(tasks, offers, ["pool"], lane_rows=200).select("task", "employee_id"))
+    paired = pair_by_position(tasks, offers, ["pool"], lane_rows=200)
+    pairs = tuples(paired.select("task", "employee_id"))
     assert 1800 < len(pairs) < 2000
     assert all(len(set(side)) == len(pairs) for side in zip(*pairs))
 
 
+def test_the_only_free_candidate_is_found_at_the_end_of_a_long_pool(spark):
+    term = ["2025 AS study_year", "'P1' AS study_period"]
+    tasks = spark.range(3).selectExpr("'hot' AS pool", "id AS task", "id AS priority", *term)
+    offers = spark.range(5000).selectExpr("'hot' AS pool", "id AS employee_id", "id AS preference")
+    loads = spark.range(4999).selectExpr("id AS employee_id", *term, "2L AS load")
+    filled = fill_free_places(tasks, offers, loads, limit=2)
+    assert sorted(tuples(filled.select("task", "employee_id"))) == [(0, 4999), (1, 4999)]
+
+
 def test_rebalancing_moves_the_least_and_overloads_nobody(spark, data_dir):
     campus = Campus(data_dir)
     moves = {row["allocation_id"]: row for row in records(rebalance_overloads(spark, data_dir))}
@@ -111,7 +123,7 @@ def test_most_hours_go_to_the_cheapest_colleague_with_the_skill(spark, tmp_path)
     staff = {1: ("optics", 500), 2: ("Ethics, Optics", 400), 3: ("optics", 300), 4: ("ethics", 10)}
     hours = {"large": 90, "medium": 50, "small": 5}
     data = {
-        "employee": [{"employee_id": who, "skill_set": skills} for who, (skills, _) in staff.items()],
+        "employee": [{"employee_id": n, "skill_set": skills} for n, (skills, _) in staff.items()],
         "employee_salary_history": [
             {"salary_version_id": n, "employee_id": n, "version_no": 1, "salary_hour": Decimal(pay)}
             for n, (_, pay) in staff.items()

@@ -69,13 +69,15 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_an_absent_flag_reads_as_not_derived(spark, crowded, tmp_path):
     activities = pq.read_table(f"{crowded}/teaching_activity.parquet")
     pq.write_table(activities.drop_columns("is_derived"), tmp_path / "old.parquet")
-    plannable = read_table(spark, tmp_path / "old.parquet", TEACHING_ACTIVITY).where("NOT is_derived")
-    assert plannable.count() == activities.num_rows
+    read = read_table(spark, tmp_path / "old.parquet", TEACHING_ACTIVITY)
+    assert read.where("NOT is_derived").count() == activities.num_rows
 
 
 def test_the_store_reads_back_as_the_exports(spark, crowded, tmp_path):
-    assert bag(create_store(spark, crowded, tmp_path)) == bag(create_store(spark, tmp_path, tmp_path))
-    store, wide, data = open_snapshot(spark, tmp_path), open_tables(spark, tmp_path), read_tables(crowded)
+    counts = bag(create_store(spark, crowded, tmp_path))
+    assert bag(create_store(spark, tmp_path, tmp_path)) == counts
+    store, wide = open_snapshot(spark, tmp_path), open_tables(spark, tmp_path)
+    data = read_tables(crowded)
     assert {name: rows.schema.simpleString() for name, rows in store.items()} == {
         name: spec.schema.simpleString() for name, spec in STORE.items()
     }
@@ -105,8 +107,9 @@ def test_the_scorecard_counts_each_kind_of_violation(spark, tmp_path):
 
 @pytest.mark.parametrize(("manager", "decision"), [(None, "refused"), (5, "required")])
 def test_managers_become_required_only_if_none_is_missing(spark, tmp_path, manager, decision):
+    art = {"department_id": 1, "department_name": "Art", "manager_employee_id": manager}
     data = {
-        "department": [{"department_id": 1, "department_name": "Art", "manager_employee_id": manager}],
+        "department": [art],
         "staff_change": feed([{"kind": "department", "department_name": "Law"}]),
     }
     store = tmp_path / "store"

@@ -31,14 +31,12 @@ def data(loaded_rows):
 
 @pytest.fixture
 def changed(spark, data):
-    def build(**tables):
-        return Tables(
-            spark,
-            {
-                name: literal_table(spark, [map(row.get, SPECS[name].columns) for row in rows], SPECS[name])
-                for name, rows in (data | tables).items()
-            },
-        )
+    def frame(spec, rows):
+        return literal_table(spark, [map(row.get, spec.columns) for row in rows], spec)
+
+    def build(**replaced):
+        tables = data | replaced
+        return Tables(spark, {name: frame(SPECS[name], rows) for name, rows in tables.items()})
 
     return build
 
@@ -80,8 +78,8 @@ def test_costs_in_report_order(spark, loaded):
     assert sum(row.cost for row in costs) == 1741614
     assert last_column(reports.report_instance_cost(spark, loaded)) == [445745, 805060, 490809]
     assert tuples(reports.report_department_cost(spark, loaded)) == [
-        (1, "Computing", 2025, "P1", 551255),
-        (1, "Computing", 2025, "P2", 715780),
+        (1, "Computer Science", 2025, "P1", 551255),
+        (1, "Computer Science", 2025, "P2", 715780),
         (2, "Mathematics", 2025, "P1", 385299),
         (2, "Mathematics", 2025, "P2", 89280),
     ]
@@ -96,8 +94,10 @@ def test_new_versions_change_no_result(spark, loaded, data, changed):
 
 
 def test_an_unplanned_instance_has_formula_hours_but_no_cost(spark, data, changed):
-    data["course_instance"].append(data["course_instance"][0] | {"instance_id": "Z", "num_students": 1})
-    assert last_column(reports.report_activity_hours(spark, changed()))[-2:] == amounts("43.2 32.73")
+    runs = data["course_instance"]
+    runs.append(runs[0] | {"instance_id": "Z", "num_students": 1})
+    hours = last_column(reports.report_activity_hours(spark, changed()))
+    assert hours[-2:] == amounts("43.2 32.73")
     assert last_column(reports.report_total_hours(spark, changed()))[-1] == Decimal("75.93")
     assert reports.report_instance_cost(spark, changed()).count() == 3
 
@@ -133,7 +133,8 @@ def test_a_lowered_limit_shows_in_the_audit_and_no_limit_shows_nothing(spark, ch
 
 @pytest.mark.parametrize(("allowed", "accepted"), [(1, False), (2, True)])
 def test_someone_over_the_limit_is_refused_on_a_held_instance(spark, changed, allowed, accepted):
-    tables = changed(allocation_rule=limit(allowed), allocation_request=feed([request(3, A, "Lab")]))
+    requests = feed([request(3, A, "Lab")])
+    tables = changed(allocation_rule=limit(allowed), allocation_request=requests)
     assert admit_allocations(spark, tables).first().accepted is accepted
 
 
@@ -152,7 +153,11 @@ def test_a_move_does_not_count_the_moved_allocation(changed):
         for allocation, instance in [(17, C), (15, C), (18, A)]
     )
     review = review_moves(changed(allocation_rule=limit(1), allocation_request=moves))
-    assert sorted(tuples(review.result)) == [(1, "accepted", 1), (2, "over_limit", 2), (3, "accepted", 1)]
+    assert sorted(tuples(review.result)) == [
+        (1, "accepted", 1),
+        (2, "over_limit", 2),
+        (3, "accepted", 1),
+    ]
 
 
 def test_moves_that_overload_someone_only_together_are_reported(data, changed):

@@ -5,22 +5,28 @@ It is given as feeds on top of a store that only has the activities and the limi
 
 from decimal import Decimal
 
-A, B, C = "2025-A", "2025-B", "2025-C"
+A, B, C = "2025-50001", "2025-50273", "2025-50413"
 
 # Name and factor, or name and the constant, per-credit and per-student hours of a formula.
-PLANNED_ACTIVITIES = {"Lecture": "3.6", "Lab": "2.4", "Tutorial": "2.4", "Seminar": "1.8", "Other": "1"}
+PLANNED_ACTIVITIES = {
+    "Lecture": "3.6",
+    "Lab": "2.4",
+    "Tutorial": "2.4",
+    "Seminar": "1.8",
+    "Other": "1",
+}
 DERIVED_ACTIVITIES = {"Administration": ("28", "2", "0.2"), "Examination": ("32", "0", "0.725")}
 
 # Employee: department, then the hourly pay of each salary version.
 STAFF = {
-    1: ("Computing", "950"),
-    2: ("Computing", "650", "700"),
-    3: ("Computing", "550"),
+    1: ("Computer Science", "950"),
+    2: ("Computer Science", "650", "700"),
+    3: ("Computer Science", "550"),
     4: ("Mathematics", "900"),
     5: ("Mathematics", "620"),
-    6: ("Computing", "350"),
+    6: ("Computer Science", "350"),
 }
-MANAGERS = {"Computing": 1, "Mathematics": 4}
+MANAGERS = {"Computer Science": 1, "Mathematics": 4}
 
 # Instance: course, layout version, credits, period, students, and planned hours by activity.
 INSTANCES = {
@@ -94,8 +100,8 @@ def _staff_changes():
         yield {"kind": "appoint", "department_name": name, "employee_id": manager}
     for who, (department, *pay) in STAFF.items():
         text = ["personal_number", "first_name", "last_name", "email", "phone_number", "address"]
-        hire = {"kind": "hire", "department_name": department, "job_title": "Lärare", "skill_set": ""}
-        yield hire | dict.fromkeys(text, f"Exämple {who}")
+        hire = {"kind": "hire", "department_name": department, "job_title": "Lärare"}
+        yield hire | dict.fromkeys([*text, "skill_set"], f"Exämple {who}")
         for version, rate in enumerate(pay, 1):
             yield {"kind": "salary", "employee_id": who, "version_no": version, "salary_hour": rate}
 
