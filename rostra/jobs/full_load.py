@@ -16,11 +16,9 @@ from rostra.sources.tables import Source, open_tables
 
 Stages = dict[str, Callable[[Tables], Change]]
 
-# Staff and courses share no table, so they load side by side; allocations need both.
 STAFF_STAGES: Stages = {
     "load_departments": staff_loads.add_departments,
     "load_staff": staff_loads.add_staff,
-    "appoint_managers": staff_loads.set_managers,
     "load_salary_versions": staff_loads.add_salary_versions,
 }
 COURSE_STAGES: Stages = {
@@ -28,8 +26,12 @@ COURSE_STAGES: Stages = {
     "load_course_instances": course_loads.add_course_instances,
     "load_plans": course_loads.add_plans,
 }
+MANAGER_STAGES: Stages = {"appoint_managers": staff_loads.set_managers}
 ALLOCATION_STAGES: Stages = {"load_allocations": allocations.add_allocations}
 
+# The branches of a wave read nothing that another of them writes, so they run side by side.
+WAVES = ([STAFF_STAGES, COURSE_STAGES], [MANAGER_STAGES, ALLOCATION_STAGES])
+
 
 def full_load(
     spark: SparkSession, source: Source, output_dir: str | None = None, strict: bool = False
@@ -42,7 +44,7 @@ def full_load(
     """
     t = open_tables(spark, source)
     changes: dict[str, Change] = {}
-    for branches in ([STAFF_STAGES, COURSE_STAGES], [ALLOCATION_STAGES]):
+    for branches in WAVES:
         for done in concurrently(spark, [partial(_run, stages, t) for stages in branches]):
             changes |= done
             for change in done.values():

@@ -14,7 +14,7 @@ from rostra.jobs.screening import (
     screen_plans,
 )
 from rostra.model.feeds import COURSE_CHANGE
-from rostra.model.tables import PLANNED_ACTIVITY, TERM
+from rostra.model.tables import ALLOCATION, PLANNED_ACTIVITY, TERM
 from rostra.operators.admission import holdings, load_changes, workload_limit
 from rostra.operators.constraints import refuse_invalid
 from rostra.operators.inserts import assign_keys, conform, update_from
@@ -150,12 +150,23 @@ def rescale_derived_allocations(
     """Bring copied formula hours in line with present enrolment, keeping each teacher's proportion.
 
     Rounding is applied to running totals rather than to single rows, so the new hours of an
-    activity add up to its formula hours exactly.
+    activity add up to its formula hours exactly. An activity whose new hours cannot all be stored
+    keeps its old ones, and is published in the table ``too_large``.
     """
     return run_change(spark, source, rescale_hours, output_dir)
 
 
 def rescale_hours(t: Frames) -> Change:
+    rescaled = materialize(_rescaled(t))
+    stored = F.col("new_hours").try_cast(ALLOCATION["allocated_hours"].type)
+    too_large = rescaled.where(stored.isNull()).select(WORK).distinct()
+    new_hours = lookup(rescaled, too_large, WORK, "left_anti")
+    new_hours = new_hours.select("allocation_id", stored.alias("allocated_hours"))
+    updated = update_from(t["allocation"], new_hours, ["allocation_id"])
+    return Change(rescaled.drop(*WORK), replaced={"allocation": updated, "too_large": too_large})
+
+
+def _rescaled(t: Frames) -> DataFrame:
     formulas = views.formulas(t)
     copies = t["allocation"].join(formulas, "activity_id", "left_semi")
     sizes = views.instance_header(t).withColumnRenamed("instance_id", "course_instance_id")
@@ -175,8 +186,5 @@ def rescale_hours(t: Frames) -> Change:
         return divide_to_hundredths(target * hours.cast("decimal(20,2)"), allocated)
 
     share = mark(F.col("so_far")) - mark(F.col("so_far") - F.col("allocated_hours"))
-    old = F.col("allocated_hours").alias("old_hours")
-    rescaled = materialize(rows.select("allocation_id", old, share.cast(AMOUNT).alias("new_hours")))
-    new_hours = rescaled.select("allocation_id", F.col("new_hours").alias("allocated_hours"))
-    updated = update_from(t["allocation"], new_hours, ["allocation_id"])
-    return Change(rescaled, replaced={"allocation": updated})
+    hours = [F.col("allocated_hours").alias("old_hours"), share.cast(AMOUNT).alias("new_hours")]
+    return rows.select("allocation_id", *WORK, *hours)

@@ -14,6 +14,7 @@ from rostra.sources.snapshots import Tables
 from rostra.sources.tables import Frames, Source, activities, open_tables
 
 PROFILES_PER_TASK = 500_000
+FEWEST_TASKS = 8
 
 
 def cluster_teaching_profiles(
@@ -69,9 +70,10 @@ def _hours_by_activity(t: Frames) -> DataFrame:
 
 
 def _assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
-    tasks = ceil(profiles.count() / PROFILES_PER_TASK)
-    if not tasks:
+    size = profiles.count()
+    if not size:
         return profiles.withColumn("cluster", F.lit(0))
+    tasks = max(FEWEST_TASKS, ceil(size / PROFILES_PER_TASK))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     # The starting centres are sampled per partition, so the layout must depend on the data alone.
     laid_out = points.repartition(tasks, "employee_id").sortWithinPartitions("employee_id")

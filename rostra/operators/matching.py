@@ -4,7 +4,7 @@ Tasks and offers of a pool are lined up side by side and paired by position, so
 more pairs than it has tasks, however many employees could take each.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import count
 from math import inf
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rostra.functions.decimals import count_or_zero
 from rostra.model.tables import EMPLOYEE_TERM, TERM
-from rostra.operators.admission import term_loads
+from rostra.operators.admission import HOLDING, term_loads
 from rostra.operators.joins import lookup, union_all
 from rostra.operators.ordering import first_rows, with_position
 from rostra.sources.scratch import materialize
@@ -60,24 +60,31 @@ def pair_by_position(
     return demand.join(supply, position).select(*tasks.columns, *offer)
 
 
+def one_to_one(pairs: DataFrame) -> DataFrame:
+    """Each task's most preferred employee, who in turn takes at most one task of an instance."""
+    best = first_rows(pairs, ["task"], ["preference", "employee_id"])
+    return first_rows(best, HOLDING, ["priority", "task"])
+
+
 def fill_free_places(
     tasks: DataFrame,
     offers: DataFrame,
     loads: DataFrame,
     limit: int,
-    screen: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    present: DataFrame | None = None,
 ) -> DataFrame:
-    """Find an employee for as many tasks as their free places allow; one row per filled ``task``.
+    """Give out tasks until no open one has a candidate with room; one row per filled ``task``.
 
     A task has a term, a ``priority`` and the ``pool`` that it may draw on, and ``offers``
     (``pool``, ``employee_id``, ``preference``) lists the pools' members. Taking a task uses one
-    place in its term, on top of the employee's present load. ``screen`` may drop proposed pairs,
-    given those that are filled already.
+    place in its term, on top of the employee's ``load``.
+
+    If the holdings of those ``present`` on each instance are given, a task only goes to a newcomer
+    to its instance, and it may have rows in several pools.
 
     An employee who is in several pools may be paired too often. They keep what fits, and the rest
     goes into the next pass. A pass looks only as far down each pool as its tasks are likely to
-    need, and each pass looks further. They end when no open task has anyone left with room in its
-    whole pool, or when ``screen`` lets nothing through.
+    need; each looks further, and the last one at the whole pool.
     """
     tasks, loads = materialize(tasks), materialize(loads)
     first_demand = tasks.groupBy(_POOL_TERM).agg(F.count("*").alias("_at_first"))
@@ -86,24 +93,22 @@ def fill_free_places(
     offers = materialize(with_position(offers, ["pool"], order, "_rank"))
 
     filled = tasks.where(F.lit(False)).withColumn("employee_id", F.lit(None).cast("long"))
-    depth = 1.0
-    for seed in count():
+    seeds, depth = count(), 1.0
+    while not tasks.isEmpty():
         demand = tasks.groupBy(_POOL_TERM).count().join(first_demand, _POOL_TERM)
         reach = F.col("_at_first") + (F.col("count") + _SPARE_OFFERS) * depth
         shortlist = lookup(offers, demand, ["pool"], "inner").where(F.col("_rank") <= reach)
         shortlist = materialize(_with_room(shortlist, limit, loads, term_loads(filled)))
-        exhausted = shortlist.isEmpty()
-        if not exhausted:
-            pairs = pair_by_position(tasks, shortlist, _POOL_TERM, seed)
-            pairs = screen(pairs, filled) if screen else pairs
-            pairs = first_rows(pairs, EMPLOYEE_TERM, ["priority", "task"], limit, "_nth")
-            taken = materialize(pairs.where(F.col("_nth") <= F.col("places")))
-            exhausted = screen is not None and taken.isEmpty()
+        there = None if present is None else union_all([present, filled]).select(HOLDING)
+        taken = _one_pass(tasks, shortlist, limit, there, next(seeds))
+        if taken is not None:
             filled = filled.unionByName(taken.select(filled.columns))
-            tasks = materialize(tasks.join(taken, "task", "left_anti"))
-        if (exhausted and depth == inf) or tasks.isEmpty():
-            return filled
-        depth = inf if exhausted else depth * 4
+            tasks, depth = materialize(tasks.join(taken, "task", "left_anti")), depth * 4
+        elif depth < inf:
+            depth = inf
+        else:
+            break
+    return filled
 
 
 def _with_room(offers: DataFrame, limit: int, *loads: DataFrame) -> DataFrame:
@@ -112,3 +117,43 @@ def _with_room(offers: DataFrame, limit: int, *loads: DataFrame) -> DataFrame:
     places = (limit - count_or_zero("load")).alias("places")
     free = lookup(offers, total, EMPLOYEE_TERM).select("pool", *EMPLOYEE_TERM, "preference", places)
     return free.where(F.col("places") > 0)
+
+
+def _one_pass(
+    tasks: DataFrame, offers: DataFrame, limit: int, present: DataFrame | None, seed: int
+) -> DataFrame | None:
+    """The pairs that one pass settles, or None if no task can take any of these offers."""
+
+    def what_fits(pairs: DataFrame) -> DataFrame:
+        ranked = first_rows(pairs, EMPLOYEE_TERM, ["priority", "task"], limit, "_nth")
+        return materialize(ranked.where(F.col("_nth") <= F.col("places")))
+
+    if offers.isEmpty():
+        return None
+    pairs = pair_by_position(tasks, offers, _POOL_TERM, seed)
+    if present is None:
+        return what_fits(pairs)
+    taken = what_fits(one_to_one(pairs.join(present, HOLDING, "left_anti")))
+    if taken.isEmpty():
+        taken = what_fits(one_to_one(_first_newcomers(tasks, offers, present)))
+    return None if taken.isEmpty() else taken
+
+
+def _first_newcomers(tasks: DataFrame, offers: DataFrame, present: DataFrame) -> DataFrame:
+    """Pair each task with the best offer of its pool from someone who is not on its instance.
+
+    That offer is first in line or directly behind someone who is, so no others need be tried.
+    """
+    line = materialize(with_position(offers, _POOL_TERM, ["preference", "employee_id"], "_turn"))
+    site = ["course_instance_id", *_POOL_TERM]
+    sites = tasks.select(site).distinct()
+    barred = sites.join(present, "course_instance_id").join(line, [*_POOL_TERM, "employee_id"])
+    behind = barred.select(*site, (F.col("_turn") + 1).alias("_turn"))
+    first = (
+        sites.withColumn("_turn", F.lit(1))
+        .unionByName(behind)
+        .join(barred, [*site, "_turn"], "left_anti")
+        .groupBy(site)
+        .agg(F.min("_turn").alias("_turn"))
+    )
+    return lookup(tasks, first, site, "inner").join(line, [*_POOL_TERM, "_turn"])

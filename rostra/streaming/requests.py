@@ -95,7 +95,7 @@ def stream_land_requests(
         return tables.upsert("daily_counts", changed, day)
 
     try:
-        return maintain(counts, folder, Tables(spark), step, pace)["daily_counts"]
+        return maintain(counts, folder, Tables(spark), step, pace, landing)["daily_counts"]
     finally:
         landing.stop()
 

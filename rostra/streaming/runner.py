@@ -35,6 +35,8 @@ CATCH_UP = Pace()
 # How many folders of similar size a table gathers before they are merged into one.
 MERGE_FAN_IN = 16
 
+_WATCH_SECONDS = 5
+
 
 def read_feed(t: Tables, feed: FeedSpec, pace: Pace) -> DataFrame:
     """The files of a feed as a stream, oldest first."""
@@ -66,11 +68,13 @@ def maintain(
     initial: Tables,
     step: Callable[[DataFrame, Tables], Tables],
     pace: Pace,
+    upstream: StreamingQuery | None = None,
 ) -> Tables:
     """Fold a stream into a set of tables, publishing a snapshot to ``folder`` after each batch.
 
     ``step`` gives the tables after a batch from those before it. The batch's number is published
     with them, so a batch that Spark repeats after a stop is recognised and changes nothing.
+    If an ``upstream`` query writes what the stream reads, its failure ends this one too.
     """
     spark = initial.spark
 
@@ -85,7 +89,13 @@ def maintain(
                 tables.with_facts(batch=number).publish(folder)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    pace.start(writer, f"{folder}/_progress").awaitTermination()
+    query = pace.start(writer, f"{folder}/_progress")
+    try:
+        while not query.awaitTermination(_WATCH_SECONDS):
+            if upstream and (failure := upstream.exception()):
+                raise failure
+    finally:
+        query.stop()
     if tables := open_snapshot(spark, folder):
         return tables
     return step(no_rows(spark, stream.schema), initial).publish(folder)

@@ -5,8 +5,10 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from rostra.operators.admission import term_loads
 from rostra.operators.matching import fill_free_places, pair_by_position
-from rostra.plans.staffing import rebalance_overloads, staff_open_activities
+from rostra.plans.rebalancing import rebalance_overloads
+from rostra.plans.staffing import staff_open_activities
 from tests import made_up
 from tests.support import bag, read_tables, records, tuples, write_tables
 
@@ -92,6 +94,15 @@ def test_the_only_free_candidate_is_found_at_the_end_of_a_long_pool(spark):
     assert sorted(tuples(filled.select("task", "employee_id"))) == [(0, 4999), (1, 4999)]
 
 
+def test_a_task_passes_over_everyone_who_is_on_its_instance(spark):
+    site = ["'i' AS course_instance_id", "2025 AS study_year", "'P1' AS study_period"]
+    tasks = spark.range(1).selectExpr("'p' AS pool", "id AS task", "id AS priority", *site)
+    offers = spark.range(60).selectExpr("'p' AS pool", "id AS employee_id", "id AS preference")
+    present = spark.range(60).where("id NOT IN (20, 50)").selectExpr("id AS employee_id", *site)
+    filled = fill_free_places(tasks, offers, term_loads(present), limit=2, present=present)
+    assert tuples(filled.select("employee_id")) == [(20,)]
+
+
 def test_rebalancing_moves_the_least_and_overloads_nobody(spark, data_dir):
     campus = Campus(data_dir)
     moves = {row["allocation_id"]: row for row in records(rebalance_overloads(spark, data_dir))}
@@ -107,6 +118,18 @@ def test_rebalancing_moves_the_least_and_overloads_nobody(spark, data_dir):
     assert {row["to_employee_id"] for row in moves.values()} <= campus.staff | {None}
     assert sum(row["to_employee_id"] is not None for row in moves.values()) > 0.8 * len(moves)
 
+    held = campus.held(after)
+    paid = campus.staff & {row["employee_id"] for row in campus.data["employee_salary_history"]}
+    stranded = defaultdict(list)
+    for row in moves.values():
+        if row["to_employee_id"] is None:
+            stranded[row["from_employee_id"], row["course_instance_id"]].append(row)
+    for (_, at), rows in stranded.items():
+        _, main = max((row["allocated_hours"], row["activity_id"]) for row in rows)
+        for who in paid & {row["employee_id"] for row in allocations if row["activity_id"] == main}:
+            theirs = held[who, campus.term[at]]
+            assert at in theirs or len(theirs) == campus.limit
+
     hours = Counter()
     for row in allocations:
         hours[row["employee_id"], row["course_instance_id"]] += row["allocated_hours"]

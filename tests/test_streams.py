@@ -1,6 +1,8 @@
 """Streams give the batch answer however their input is cut, ordered or interrupted."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
 
@@ -12,7 +14,7 @@ from rostra.catalog import all_queries
 from rostra.model.feeds import ALLOCATION_REQUEST, FEEDS
 from rostra.model.tables import EXPORTS
 from rostra.streaming import runner
-from rostra.streaming.requests import stream_requested_cost
+from rostra.streaming.requests import stream_land_requests, stream_requested_cost
 from rostra.streaming.runner import Pace
 from tests.support import bag, expected, read_tables, records, side_by_side, write_rows
 
@@ -36,10 +38,11 @@ class Arrivals:
 
     def deliver(self, part):
         for name in FEEDS:
-            rows, path = self.data[name], self.folder / f"{name}.parquet" / f"{part}.parquet"
+            rows, draft = self.data[name], self.folder / "draft"
             start, end = (len(rows) * cut // PARTS for cut in (part, part + 1))
-            write_rows(path, name, rows[start:end])
-            os.utime(path, (1e9 + part, 1e9 + part))
+            write_rows(draft, name, rows[start:end])
+            os.utime(draft, (1e9 + part, 1e9 + part))
+            draft.rename(self.folder / f"{name}.parquet" / f"{part}.parquet")
 
 
 @pytest.fixture(scope="module")
@@ -92,6 +95,24 @@ def test_a_stream_can_start_before_its_first_file(spark, crowded, tmp_path):
     assert stream_requested_cost(spark, arrivals.folder, tmp_path / "out").isEmpty()
 
 
+def test_with_an_interval_a_stream_takes_files_as_they_come(spark, crowded, tmp_path):
+    arrivals, output = Arrivals(crowded, tmp_path / "in"), tmp_path / "out"
+    wanted, counts = bag(expected(crowded, "stream_land_requests")), None
+    arrivals.deliver(0)
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(interval="1 second")
+        job = pool.submit(stream_land_requests, spark, arrivals.folder, output, pace)
+        later, deadline = [1, 2], time.monotonic() + 120
+        while counts != wanted and not job.done() and time.monotonic() < deadline:
+            time.sleep(0.5)
+            counts = bag(open_snapshot(spark, output).get("daily_counts", []))
+            if counts and later:
+                arrivals.deliver(later.pop(0))
+        for query in spark.streams.active:
+            query.stop()
+    assert bag(job.result()) == wanted
+
+
 def test_accepted_and_refused_requests_are_kept_apart(tables_of):
     tables = tables_of("stream_admit_allocations")
     assert {row["accepted"] for row in records(tables["accepted"])} == {True}
