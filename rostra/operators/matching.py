@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from rostra.functions.decimals import count_or_zero
 from rostra.model.tables import EMPLOYEE_TERM, TERM
 from rostra.operators.admission import HOLDING, term_loads
-from rostra.operators.joins import lookup, union_all
+from rostra.operators.joins import flag_present, lookup, union_all
 from rostra.operators.ordering import first_rows, with_position
 from rostra.sources.scratch import materialize
 
 LANE_ROWS = 100_000
 
 _POOL_TERM = ["pool", *TERM]
+_SITE = ["course_instance_id", *_POOL_TERM]
 _SPARE_OFFERS = 32
 
 
@@ -123,37 +124,37 @@ def _one_pass(
     tasks: DataFrame, offers: DataFrame, limit: int, present: DataFrame | None, seed: int
 ) -> DataFrame | None:
     """The pairs that one pass settles, or None if no task can take any of these offers."""
-
-    def what_fits(pairs: DataFrame) -> DataFrame:
-        ranked = first_rows(pairs, EMPLOYEE_TERM, ["priority", "task"], limit, "_nth")
-        return materialize(ranked.where(F.col("_nth") <= F.col("places")))
-
     if offers.isEmpty():
         return None
     pairs = pair_by_position(tasks, offers, _POOL_TERM, seed)
-    if present is None:
-        return what_fits(pairs)
-    taken = what_fits(one_to_one(pairs.join(present, HOLDING, "left_anti")))
-    if taken.isEmpty():
-        taken = what_fits(one_to_one(_first_newcomers(tasks, offers, present)))
-    return None if taken.isEmpty() else taken
-
-
-def _first_newcomers(tasks: DataFrame, offers: DataFrame, present: DataFrame) -> DataFrame:
-    """Pair each task with the best offer of its pool from someone who is not on its instance.
-
-    That offer is first in line or directly behind someone who is, so no others need be tried.
+    if present is not None:
+        proposed = materialize(flag_present(pairs, present, "_barred"))
+        pairs = proposed.where(~F.col("_barred")).drop("_barred")
+        barred, total = proposed.agg(F.count_if("_barred"), F.count("*")).first()
+        if 2 * barred >= total:
+            direct = pair_by_position(tasks, _newcomers(tasks, offers, present), _SITE, seed)
+            pairs = materialize(pairs.unionByName(direct))
+            if pairs.isEmpty():
+                return None
+        pairs = one_to_one(pairs)
+    ranked = first_rows(pairs, EMPLOYEE_TERM, ["priority", "task"], limit, "_nth")
+    return materialize(ranked.where(F.col("_nth") <= F.col("places")))
+
+
+def _newcomers(tasks: DataFrame, offers: DataFrame, present: DataFrame) -> DataFrame:
+    """For each instance, offers from people who are not on it, the best such offer among them.
+
+    That one is first in line or directly behind someone who is on the instance. Trying only those
+    turns costs one row per person present, not one per instance and offer.
     """
     line = materialize(with_position(offers, _POOL_TERM, ["preference", "employee_id"], "_turn"))
-    site = ["course_instance_id", *_POOL_TERM]
-    sites = tasks.select(site).distinct()
+    sites = tasks.select(_SITE).distinct()
     barred = sites.join(present, "course_instance_id").join(line, [*_POOL_TERM, "employee_id"])
-    behind = barred.select(*site, (F.col("_turn") + 1).alias("_turn"))
-    first = (
+    behind = barred.select(*_SITE, (F.col("_turn") + 1).alias("_turn"))
+    return materialize(
         sites.withColumn("_turn", F.lit(1))
         .unionByName(behind)
-        .join(barred, [*site, "_turn"], "left_anti")
-        .groupBy(site)
-        .agg(F.min("_turn").alias("_turn"))
+        .join(barred, [*_SITE, "_turn"], "left_anti")
+        .join(line, [*_POOL_TERM, "_turn"])
+        .drop("_turn")
     )
-    return lookup(tasks, first, site, "inner").join(line, [*_POOL_TERM, "_turn"])

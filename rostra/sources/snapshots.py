@@ -61,9 +61,10 @@ class Table:
         if len(parts) == 1 or not self.upsert_key:
             return reduce(DataFrame.unionByName, parts)
         layered = [part.withColumn("_layer", F.lit(n)) for n, part in enumerate(parts)]
-        newest = F.max_by(F.struct(*self.schema.names), "_layer").alias("_row")
-        rows = reduce(DataFrame.unionByName, layered).groupBy(*self.upsert_key).agg(newest)
-        return rows.select("_row.*")
+        values = [name for name in self.schema.names if name not in self.upsert_key]
+        newest = [F.max_by(name, "_layer").alias(name) for name in values]
+        rows = reduce(DataFrame.unionByName, layered).groupBy(*self.upsert_key).agg(*newest)
+        return rows.select(self.schema.names)
 
 
 class Tables(Mapping[str, DataFrame]):

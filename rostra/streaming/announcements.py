@@ -36,11 +36,15 @@ def stream_requests_for_new_instances(
     both = requests.union(announcements.select(columns)).dropna().dropDuplicates(["kind", "seq"])
 
     def step(batch: DataFrame, tables: Tables) -> Tables:
-        tables = tables.append(mentions=batch.join(stored, instance, "left_anti"))
-        named = lookup(tables["mentions"], batch.select(instance).distinct(), instance, "left_semi")
-        tables = tables.upsert("matches", materialize(_match(named, within_hours)), ["seq"])
-        unmatched = tables["matches"].where(F.isnull("announcement_seq"))
-        return tables.replace(unmatched=unmatched.select("seq", *instance))
+        arrived = materialize(batch.join(stored, instance, "left_anti"))
+        tables = tables.append(mentions=arrived)
+        named = arrived.select(instance).distinct()
+        mentions = lookup(tables["mentions"], named, instance, "left_semi")
+        matches = materialize(_match(mentions, within_hours))
+        unmatched = matches.where(F.isnull("announcement_seq")).select("seq", *instance)
+        if "unmatched" in tables:
+            unmatched = unmatched.unionByName(tables["unmatched"].join(matches, "seq", "left_anti"))
+        return tables.upsert("matches", matches, ["seq"]).replace(unmatched=unmatched)
 
     return maintain(both, output_folder(spark, output_dir), Tables(spark), step, pace)["matches"]
 

@@ -62,35 +62,43 @@ def stream_current_salaries(
     )
 
     def step(batch: DataFrame, tables: Tables) -> Tables:
-        named = batch.select("employee_id").distinct()
-        known = lookup(tables["salary_history"], named, ["employee_id"], "left_semi")
-        known = known.withColumns(
-            {"pay": F.col("salary_hour"), "salary_hour": F.col("salary_hour").cast("string")}
-        )
-        rows = union_all([screen_salaries(t, batch), known])
-        # A stored version has no seq, and inside a struct null is less than every number.
-        first = F.min(F.struct("seq"))["seq"].alias("seq")
-        standing = rows.where(undecided()).groupBy(_VERSION).agg(first).select("seq").dropna()
-        displaced = F.isnotnull("seq") & ~F.col("stands")
-        duplicate = Rule("duplicate", displaced, describe(_VERSION, "already exists"))
-        rows = materialize(decide(flag_present(rows, standing, "stands"), duplicate).drop("stands"))
-
-        versions = rows.where(undecided()).withColumn("salary_hour", F.col("pay"))
-        arrived = versions.where(F.isnotnull("kind")).select(stored.columns)
+        rows = materialize(_contest(screen_salaries(t, batch), tables["salary_history"]))
+        known = rows.where(F.isnull("kind"))
+        arrived = rows.where(F.isnotnull("kind") & undecided()).withColumn("salary_hour", rows.pay)
+        arrived = flag_present(arrived.select(stored.columns), known.select(_VERSION), "replaces")
+
+        named = arrived.select("employee_id").distinct()
+        before = lookup(tables["current_pay"], named, ["employee_id"], "left_semi")
+        counted = arrived.withColumn("versions", (~F.col("replaces")).cast("long"))
         return (
-            tables.upsert("salary_history", arrived, _VERSION)
-            .upsert("current_pay", _current_pay(versions), ["employee_id"])
+            tables.upsert("salary_history", arrived.drop("replaces"), _VERSION)
+            .upsert("current_pay", _current_pay(union_all([before, counted])), ["employee_id"])
             .append(rejected=rows.where(is_rejected()).drop("pay"))
         )
 
-    initial = Tables(spark, {"salary_history": stored, "current_pay": _current_pay(stored)})
+    first_pay = _current_pay(stored.withColumn("versions", F.lit(1)))
+    initial = Tables(spark, {"salary_history": stored, "current_pay": first_pay})
     salaries = once_each(read_kinds(t, pace, "salary"))
     return maintain(salaries, output_folder(spark, output_dir), initial, step, pace)["current_pay"]
 
 
-def _current_pay(history: DataFrame) -> DataFrame:
-    return history.groupBy("employee_id").agg(
+def _contest(arriving: DataFrame, history: DataFrame) -> DataFrame:
+    """Arriving versions and their rivals in ``history``, with all but the first as duplicates."""
+    rivals = lookup(history, arriving.select(_VERSION).distinct(), _VERSION, "left_semi")
+    as_typed = {"pay": F.col("salary_hour"), "salary_hour": F.col("salary_hour").cast("string")}
+    rows = union_all([arriving, rivals.withColumns(as_typed)])
+    # A stored version has no seq, and inside a struct null is less than every number.
+    first = F.min(F.struct("seq"))["seq"].alias("seq")
+    standing = rows.where(undecided()).groupBy(_VERSION).agg(first).select("seq").dropna()
+    displaced = F.isnotnull("seq") & ~F.col("stands")
+    duplicate = Rule("duplicate", displaced, describe(_VERSION, "already exists"))
+    return decide(flag_present(rows, standing, "stands"), duplicate).drop("stands")
+
+
+def _current_pay(rows: DataFrame) -> DataFrame:
+    """Add up ``versions`` and keep the highest. Of two rows for it, one with a seq is the newer."""
+    return rows.groupBy("employee_id").agg(
         F.max("version_no").alias("version_no"),
-        F.max_by("salary_hour", "version_no").alias("salary_hour"),
-        F.count("*").alias("versions"),
+        F.max_by("salary_hour", F.struct("version_no", "seq")).alias("salary_hour"),
+        F.sum("versions").alias("versions"),
     )

@@ -12,12 +12,13 @@ from rostra.jobs.allocations import (
     with_share_hours,
 )
 from rostra.model.feeds import ALLOCATION_REQUEST
-from rostra.model.tables import TERM
+from rostra.model.tables import EMPLOYEE_TERM, TERM
 from rostra.operators.admission import HOLDING, admit, holdings, limit_reason, workload_limit
 from rostra.operators.joins import lookup
+from rostra.operators.ordering import first_rows
 from rostra.operators.verdicts import describe
 from rostra.sources.scratch import materialize, output_folder
-from rostra.sources.snapshots import Tables
+from rostra.sources.snapshots import Tables, open_snapshot
 from rostra.sources.tables import Source, open_tables
 from rostra.streaming.runner import CATCH_UP, Pace, maintain, once_each, read_feed, read_kinds
 
@@ -27,25 +28,33 @@ def stream_admit_allocations(
 ) -> DataFrame:
     """Enforce the workload limit on requests as they arrive, starting from the stored allocations.
 
-    Verdicts go to the tables ``accepted`` and ``refused``. The accepted ones are also the memory of
-    what each employee has taken on. Each batch is judged with joins against that table rather than
-    with state per employee, so a flood of requests for one employee is spread over the cluster.
+    Verdicts go to the tables ``accepted`` and ``refused``, and ``held`` remembers each employee's
+    instances. A batch is judged with joins against that table rather than with state per employee,
+    so a flood of requests for one employee is spread over the cluster.
     """
     t = open_tables(spark, source)
     limit = workload_limit(t)
 
-    def step(batch: DataFrame, verdicts: Tables) -> Tables:
-        work = t["allocation"].select(HOLDING)
-        if "accepted" in verdicts:
-            work = work.unionByName(verdicts["accepted"].select(HOLDING))
-        work = lookup(work, batch.select("employee_id").distinct(), ["employee_id"], "left_semi")
-        judged = admit(placed_requests(t, batch), holdings(t.replace(allocation=work)), limit)
-        judged = materialize(judged.drop("department_id"))
-        refused = judged.where(~F.col("accepted")).withColumn("reason", limit_reason(limit))
-        return verdicts.append(accepted=judged.where("accepted"), refused=refused)
+    def step(batch: DataFrame, tables: Tables) -> Tables:
+        named = batch.select("employee_id").distinct()
+        held = lookup(tables["held"], named, ["employee_id"], "left_semi")
+        judged = admit(placed_requests(t, batch), held, limit)
+        judged = materialize(judged.drop("department_id", "n"))
+        accepted = judged.where("accepted")
+        return tables.append(
+            accepted=accepted,
+            refused=judged.where(~F.col("accepted")).withColumn("reason", limit_reason(limit)),
+            held=accepted.select(held.columns).distinct().join(held, HOLDING, "left_anti"),
+        )
+
+    def start() -> Tables:
+        # One instance over the limit refuses all requests for a term, so more need not be kept.
+        enough = first_rows(holdings(t), EMPLOYEE_TERM, ["course_instance_id"], limit + 1)
+        return Tables(spark, {"held": materialize(enough)})
 
     requests = once_each(read_kinds(t, pace, "share", "derived"))
-    verdicts = maintain(requests, output_folder(spark, output_dir), Tables(spark), step, pace)
+    folder = output_folder(spark, output_dir)
+    verdicts = maintain(requests, folder, open_snapshot(spark, folder) or start(), step, pace)
     columns = ["seq", *HOLDING, "accepted"]
     return verdicts["accepted"].select(columns).unionByName(verdicts["refused"].select(columns))
 
