@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from rostra.functions.decimals import count_or_zero
 from rostra.jobs.change import Change, run_change
+from rostra.model.feeds import FEED_OF_KIND
 from rostra.model.tables import MANAGER_REQUIRED, STORE
 from rostra.operators.joins import flag_present, resolve_keys, union_all
 from rostra.operators.referential import ROOT, delete_blockers, delete_cascade
 from rostra.operators.verdicts import outcome_is
 from rostra.sources.scratch import materialize
-from rostra.sources.tables import Frames, Source, feed_rows
+from rostra.sources.tables import Frames, Source
 
 # Why an employee cannot go, by the column that names them or their pay, strongest reason first.
 _KEPT_BECAUSE = {
@@ -28,7 +29,7 @@ def cancel_instances(
 
 
 def delete_instances(t: Frames) -> Change:
-    deletion = delete_cascade(t, "course_instance", materialize(_named(t, "cancel", "instance_id")))
+    deletion = delete_cascade(t, "course_instance", _named(t, "cancel", "instance_id"))
     removed = union_all(
         rows.select(
             F.lit(table).alias("table_name"),
@@ -55,8 +56,7 @@ def remove_employees(
 
 def delete_employees(t: Frames) -> Change:
     named = _named(t, "leave", "employee_id")
-    named = materialize(flag_present(named, t["employee"].select("employee_id"), "is_stored"))
-    blockers = delete_blockers(t, "employee", named.select("employee_id"), [MANAGER_REQUIRED])
+    blockers = delete_blockers(t, "employee", named, [MANAGER_REQUIRED])
     blockers = materialize(blockers.withColumnRenamed(ROOT, "employee_id"))
 
     def obstacle(outcome: str, column: str) -> Column:
@@ -65,12 +65,11 @@ def delete_employees(t: Frames) -> Change:
 
     strongest = F.coalesce(*[obstacle(*reason) for reason in _KEPT_BECAUSE.items()]).alias("kept")
     outcome = F.coalesce("kept.outcome", F.when(F.col("is_stored"), "deleted").otherwise("unknown"))
+    blocking_rows = count_or_zero("kept.rows").alias("blocking_rows")
     verdicts = materialize(
-        named.join(blockers.groupBy("employee_id").agg(strongest), "employee_id", "left").select(
-            "employee_id",
-            outcome.alias("outcome"),
-            count_or_zero("kept.rows").alias("blocking_rows"),
-        )
+        flag_present(named, t["employee"].select("employee_id"), "is_stored")
+        .join(blockers.groupBy("employee_id").agg(strongest), "employee_id", "left")
+        .select("employee_id", outcome.alias("outcome"), blocking_rows)
     )
 
     leaving = verdicts.where(outcome_is("deleted")).select("employee_id")
@@ -117,4 +116,5 @@ def delete_layout_versions(t: Frames) -> Change:
 
 
 def _named(t: Frames, kind: str, *key: str) -> DataFrame:
-    return feed_rows(t, kind).select(*key).dropna().distinct()
+    rows = t[FEED_OF_KIND[kind].name].where(F.col("kind") == kind)
+    return rows.select(*key).dropna().distinct()

@@ -60,8 +60,7 @@ def check_unique(key: Sequence[str], **sides: DataFrame) -> DataFrame:
 
 def check_references(child: DataFrame, parent: DataFrame, foreign_key: ForeignKey) -> DataFrame:
     """Rows of ``child`` that name a parent which does not exist."""
-    names = zip(foreign_key.parent_columns, foreign_key.columns, strict=True)
-    known = parent.select([F.col(theirs).alias(ours) for theirs, ours in names])
+    known = parent.select(*foreign_key.parent_columns).toDF(*foreign_key.columns)
     referring = child.dropna(subset=list(foreign_key.columns))
     return lookup(referring, known, foreign_key.columns, "left_anti").select(
         F.lit(foreign_key.table).alias("table_name"),
