@@ -154,11 +154,11 @@ class Tables(Mapping[str, DataFrame]):
         """Write what is unsaved, make it the newest snapshot and return that as read back.
 
         If another run has published on top of the same basis meanwhile, this raises
-        ``FileExistsError`` rather than undo that run's changes.
+        ``FileExistsError`` rather than undo that run's changes. So it does if the folder holds
+        entirely different tables, which the new snapshot would hide.
         """
         root = files.qualified(self.spark, output_folder(self.spark, output_dir))
-        continues = self.basis and self.basis[0] == root
-        number = 1 + (self.basis[1] if continues else _newest_number(self.spark, root))
+        number = self._next_number(root)
         run = f"run-{uuid.uuid4().hex}"
         entries, writes = {}, []
         for name, table in self._tables.items():
@@ -178,6 +178,14 @@ class Tables(Mapping[str, DataFrame]):
         log.info("published snapshot %d of %s", number, root)
         return _from_manifest(self.spark, root, number, manifest)
 
+    def _next_number(self, root: str) -> int:
+        if self.basis and self.basis[0] == root:
+            return self.basis[1] + 1
+        newest = open_snapshot(self.spark, root)
+        if newest and newest.keys().isdisjoint(self):
+            raise FileExistsError(f"{root} holds other tables: {', '.join(newest)}")
+        return newest.basis[1] + 1 if newest.basis else 1
+
 
 def open_snapshot(spark: SparkSession, folder: str) -> Tables:
     """All tables of the newest snapshot in ``folder``; none if nothing was published there."""

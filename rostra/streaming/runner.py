@@ -77,6 +77,8 @@ def maintain(
     If an ``upstream`` query writes what the stream reads, its failure ends this one too.
     """
     spark = initial.spark
+    if (earlier := open_snapshot(spark, folder)) and "batch" not in earlier.facts:
+        raise FileExistsError(f"{folder} belongs to a batch job; a stream needs its own")
 
     def handle(batch: DataFrame, number: int) -> None:
         with short_lived_scratch(spark):
@@ -98,7 +100,7 @@ def maintain(
         query.stop()
     if tables := open_snapshot(spark, folder):
         return tables
-    return step(no_rows(spark, stream.schema), initial).publish(folder)
+    return step(no_rows(spark, stream.schema), initial).with_facts(batch=-1).publish(folder)
 
 
 def _folders_after(batches: int) -> int:

@@ -18,6 +18,7 @@ from rostra.sources import files
 from rostra.sources.scratch import materialize, shared_folder
 from rostra.sources.snapshots import compact
 from rostra.sources.tables import read_table
+from rostra.streaming.current import stream_current_salaries
 from tests.support import bag, expected, read_tables, tuples, write_tables
 from tests.worked_example import feed
 
@@ -48,6 +49,13 @@ def test_a_run_cannot_undo_one_that_overtook_it(spark, tmp_path):
     assert open_snapshot(spark, tmp_path)["log"].count() == 3
 
 
+@pytest.mark.parametrize("job", [report_pack, stream_current_salaries])
+def test_other_output_cannot_hide_a_store(spark, loaded, job):
+    with pytest.raises(FileExistsError):
+        job(spark, loaded, loaded)
+    assert open_tables(spark, loaded)["allocation"].count() == 21
+
+
 def test_a_manifest_is_never_replaced(spark, tmp_path):
     files.write_new_text(spark, f"{tmp_path}/1.json", "först")
     with pytest.raises(FileExistsError):
