@@ -79,7 +79,11 @@ def predict_under_enrolment(
 
 
 def _expected_enrolment(t: Frames) -> DataFrame:
-    """All instances with ``expected`` students. No run's own count enters its expectation."""
+    """All instances with ``expected`` students, for which no count of the newest year is used.
+
+    An earlier run is left out of the mean of its own course and period, so that its error is like
+    that of a forecast.
+    """
     layouts = t["course_layout_version"].withColumnRenamed("version_no", "layout_version_no")
     runs = (
         t["course_instance"]

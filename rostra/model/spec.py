@@ -6,19 +6,28 @@ from enum import Enum
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 
+@dataclass(frozen=True)
+class Range:
+    """Bounds on a number. A bound that is text names another column of the same row."""
+
+    above: int | str | None = None
+    at_least: int | str | None = None
+    at_most: int | str | None = None
+
+
 @dataclass(frozen=True)
 class Field:
     """A column and the constraints on its values.
 
-    ``check`` and ``default`` are SQL expressions. A ``typed_in`` number arrives as free text and
-    only becomes a ``type`` once it has been parsed.
+    ``default`` is a SQL literal. A ``typed_in`` number arrives as free text and only becomes a
+    ``type`` once it has been parsed.
     """
 
     name: str
     type: DataType
     required: bool = True
     max_length: int | None = None
-    check: str | None = None
+    check: Range | None = None
     default: str | None = None
     typed_in: bool = False
 

@@ -8,7 +8,7 @@ from dataclasses import replace
 
 from pyspark.sql.types import BooleanType, DecimalType, IntegerType, LongType, StringType
 
-from rostra.model.spec import Field, ForeignKey, NotNull, OnDelete, TableSpec
+from rostra.model.spec import Field, ForeignKey, NotNull, OnDelete, Range, TableSpec
 
 ID, INT, TEXT = LongType(), IntegerType(), StringType()
 
@@ -26,7 +26,7 @@ STUDY_PERIOD = TableSpec(
     "study_period",
     (
         Field("code", TEXT, max_length=2),
-        Field("quarter_num", INT, check="quarter_num BETWEEN 1 AND 4"),
+        Field("quarter_num", INT, check=Range(at_least=1, at_most=4)),
     ),
 )
 JOB_TITLE = TableSpec("job_title", (Field("job_title", TEXT, max_length=80),))
@@ -71,7 +71,7 @@ EMPLOYEE_SALARY_HISTORY = TableSpec(
         Field("salary_version_id", ID),
         EMPLOYEE["employee_id"],
         Field("version_no", INT),
-        Field("salary_hour", DecimalType(10, 2), check="salary_hour > 0"),
+        Field("salary_hour", DecimalType(10, 2), check=Range(above=0)),
     ),
     unique=(("employee_id", "version_no"),),
     generated_key=True,
@@ -85,9 +85,9 @@ COURSE_LAYOUT_VERSION = TableSpec(
         Field("layout_version_id", ID),
         COURSE_LAYOUT["course_code"],
         Field("version_no", INT),
-        Field("hp", DecimalType(4, 1), check="hp > 0"),
-        Field("min_students", INT, check="min_students >= 0"),
-        Field("max_students", INT, check="max_students >= min_students"),
+        Field("hp", DecimalType(4, 1), check=Range(above=0)),
+        Field("min_students", INT, check=Range(at_least=0)),
+        Field("max_students", INT, check=Range(at_least="min_students")),
     ),
     unique=(("course_code", "version_no"),),
     generated_key=True,
@@ -98,9 +98,9 @@ COURSE_INSTANCE = TableSpec(
         Field("instance_id", TEXT, max_length=32),
         COURSE_LAYOUT["course_code"],
         Field("layout_version_no", INT),
-        Field("study_year", INT, check="study_year BETWEEN 2000 AND 2100"),
+        Field("study_year", INT, check=Range(at_least=2000, at_most=2100)),
         STUDY_PERIOD["code"].named("study_period"),
-        Field("num_students", INT, check="num_students >= 0"),
+        Field("num_students", INT, check=Range(at_least=0)),
     ),
 )
 TEACHING_ACTIVITY = TableSpec(
@@ -108,7 +108,7 @@ TEACHING_ACTIVITY = TableSpec(
     (
         Field("activity_id", ID),
         Field("activity_name", TEXT),
-        Field("factor", DecimalType(6, 2), check="factor > 0"),
+        Field("factor", DecimalType(6, 2), check=Range(above=0)),
         Field("is_derived", BooleanType(), default="false"),
     ),
     unique=(("activity_name",),),
@@ -129,7 +129,7 @@ PLANNED_ACTIVITY = TableSpec(
         Field("planned_activity_id", ID),
         COURSE_INSTANCE["instance_id"].named("course_instance_id"),
         TEACHING_ACTIVITY["activity_id"],
-        Field("planned_hours", DecimalType(10, 2), check="planned_hours >= 0"),
+        Field("planned_hours", DecimalType(10, 2), check=Range(at_least=0)),
     ),
     unique=(("course_instance_id", "activity_id"),),
     generated_key=True,
@@ -142,14 +142,14 @@ ALLOCATION = TableSpec(
         PLANNED_ACTIVITY["course_instance_id"],
         TEACHING_ACTIVITY["activity_id"],
         EMPLOYEE_SALARY_HISTORY["salary_version_id"],
-        Field("allocated_hours", DecimalType(10, 2), check="allocated_hours >= 0"),
+        Field("allocated_hours", DecimalType(10, 2), check=Range(at_least=0)),
     ),
     unique=(("employee_id", "course_instance_id", "activity_id"),),
     generated_key=True,
 )
 ALLOCATION_RULE = TableSpec(
     "allocation_rule",
-    (Field("max_instances_per_period", INT, check="max_instances_per_period >= 1"),),
+    (Field("max_instances_per_period", INT, check=Range(at_least=1)),),
     keyed=False,
 )
 

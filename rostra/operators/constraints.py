@@ -7,7 +7,8 @@ As in SQL, a null breaks no constraint except that of being required.
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
-from operator import or_
+from operator import gt, le, lt, or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,15 @@ from rostra.operators.joins import lookup, union_all
 from rostra.operators.verdicts import Rule, decide
 from rostra.sources.tables import Frames
 
-Problem = tuple[str, Column]
+
+class Problem(NamedTuple):
+    """Something that can be wrong with a column, and the condition under which it is."""
+
+    column: str
+    name: str
+    found: Column
+
+
 Test = Callable[[Field], list[Problem]]
 
 
@@ -35,13 +44,12 @@ def check_types(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def check_rules(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Values that are ``out_of_range``. Typed-in numbers are rounded as they would be stored."""
-    return _violations(_with_range_flags(rows, spec.fields), spec, _out_of_range)
+    return _violations(rows, spec, _out_of_range)
 
 
 def check_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The three checks of single rows in one scan."""
-    tests = (partial(_missing, spec), partial(_misfit, rows), _out_of_range)
-    return _violations(_with_range_flags(rows, spec.fields), spec, *tests)
+    return _violations(rows, spec, partial(_missing, spec), partial(_misfit, rows), _out_of_range)
 
 
 def check_unique(key: Sequence[str], **sides: DataFrame) -> DataFrame:
@@ -89,15 +97,13 @@ def refuse_invalid(
     only refer to other rows, so they must merely be present.
     """
     fields = [spec[column] for column in values]
-    tests = (_null, partial(_misfit, rows), _out_of_range)
-    problems = [(field, problem) for test in tests for field in fields for problem in test(field)]
-    problems += [(spec[column], *_null(spec[column])) for column in names]
-    rules = [Rule("invalid", found, f"{field.name}: {name}") for field, (name, found) in problems]
-    return decide(_with_range_flags(rows, fields), *rules).drop(*map(_range_flag, fields))
+    problems = _problems(fields, _null, partial(_misfit, rows), _out_of_range)
+    problems += _problems([spec[column] for column in names], _null)
+    return decide(rows, *[Rule("invalid", p.found, f"{p.column}: {p.name}") for p in problems])
 
 
 def _null(field: Field) -> list[Problem]:
-    return [("missing", F.col(field.name).isNull())]
+    return [Problem(field.name, "missing", F.isnull(field.name))]
 
 
 def _missing(spec: TableSpec, field: Field) -> list[Problem]:
@@ -107,43 +113,40 @@ def _missing(spec: TableSpec, field: Field) -> list[Problem]:
     needing = [name for name, kind in kinds.items() if field.name in kind.required]
     if not needing:
         return []
-    return [("missing", F.col("kind").isin(needing) & F.col(field.name).isNull())]
+    return [Problem(field.name, "missing", F.col("kind").isin(needing) & F.isnull(field.name))]
 
 
 def _misfit(rows: DataFrame, field: Field) -> list[Problem]:
-    value = F.col(field.name)
+    value, problem = F.col(field.name), partial(Problem, field.name)
     if field.max_length:
-        return [("too_long", F.length(value) > field.max_length)]
+        return [problem("too_long", F.length(value) > field.max_length)]
     if field.typed_in:
         readable = is_plain_decimal(value)
         too_large = readable & parse_decimal(value, field.type).isNull()
-        return [("unreadable", ~readable), ("overflow", too_large)]
+        return [problem("unreadable", ~readable), problem("overflow", too_large)]
     if isinstance(field.type, NumericType) and rows.schema[field.name].dataType != field.type:
-        return [("overflow", value.isNotNull() & value.try_cast(field.type).isNull())]
+        return [problem("overflow", value.isNotNull() & value.try_cast(field.type).isNull())]
     return []
 
 
 def _out_of_range(field: Field) -> list[Problem]:
-    return [("out_of_range", F.col(_range_flag(field)))] if field.check else []
-
-
-def _range_flag(field: Field) -> str:
-    return f"_{field.name}_out_of_range"
+    if not (check := field.check):
+        return []
+    value = parse_decimal_clamped(field.name, field.type) if field.typed_in else F.col(field.name)
+    broken = [
+        breaks(value, F.col(bound) if isinstance(bound, str) else bound)
+        for breaks, bound in ((le, check.above), (lt, check.at_least), (gt, check.at_most))
+        if bound is not None
+    ]
+    return [Problem(field.name, "out_of_range", reduce(or_, broken))]
 
 
-def _with_range_flags(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Evaluate each check on parsed numbers, leaving typed-in text as it arrived."""
-    typed_in = [field for field in fields if field.typed_in]
-    kept = {f"_{field.name}_text": F.col(field.name) for field in typed_in}
-    parsed = {field.name: parse_decimal_clamped(field.name, field.type) for field in typed_in}
-    flags = {_range_flag(field): ~F.expr(field.check) for field in fields if field.check}
-    restored = {name: F.col(text) for name, text in zip(parsed, kept, strict=True)}
-    return rows.withColumns(kept | parsed).withColumns(flags | restored).drop(*kept)
+def _problems(fields: Sequence[Field], *tests: Test) -> list[Problem]:
+    return [problem for test in tests for field in fields for problem in test(field)]
 
 
 def _violations(rows: DataFrame, spec: TableSpec, *tests: Test) -> DataFrame:
-    problems = [(f.name, *problem) for test in tests for f in spec.fields for problem in test(f)]
-    problems = problems or [(spec.key, "none", F.lit(False))]
+    problems = _problems(spec.fields, *tests) or [Problem(spec.key, "none", F.lit(False))]
     findings = [
         F.struct(
             F.lit(column).alias("column_name"),

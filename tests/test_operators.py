@@ -208,6 +208,32 @@ def test_row_checks_on_a_table_of_other_types(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    ("table", "column", "fine", "broken"),
+    [
+        ("study_period", "quarter_num", [1, 4], [0, 5]),
+        ("course_instance", "study_year", [2000, 2100], [1999, 2101]),
+        ("course_instance", "num_students", [0], [-1]),
+        ("course_layout_version", "hp", [Decimal("0.1")], [Decimal(0)]),
+        ("course_layout_version", "min_students", [0], [-1]),
+        ("course_layout_version", "max_students", [10], [9]),
+        ("employee_salary_history", "salary_hour", [Decimal("0.01")], [Decimal(0)]),
+        ("teaching_activity", "factor", [Decimal("0.01")], [Decimal(0)]),
+        ("planned_activity", "planned_hours", [Decimal(0)], [Decimal("-0.01")]),
+        ("allocation", "allocated_hours", [Decimal(0)], [Decimal("-0.01")]),
+        ("allocation_rule", "max_instances_per_period", [1], [0]),
+    ],
+)
+def test_each_declared_range_at_its_bounds(spark, table, column, fine, broken):
+    spec = STORE[table]
+    rows = [{"min_students": 10, column: value} for value in (*fine, *broken, None)]
+    stored = literal_table(spark, [map(row.get, spec.columns) for row in rows], spec)
+    found = constraints.check_rules(stored, spec).collect()
+    assert bag((row.column_name, Decimal(row.value)) for row in found) == bag(
+        (column, value) for value in broken
+    )
+
+
 def test_a_new_constraint_is_checked_on_existing_rows(spark):
     t = Tables(
         spark,
