@@ -17,15 +17,6 @@ Order = Sequence[Column | str]
 _SLICE, _INDEX = "_slice", "_index"
 
 
-def _sort_into_slices(rows: DataFrame, order: Order) -> DataFrame:
-    """Sort globally and record each row's slice and its index there, counting from 0."""
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    # The low 33 bits of a monotonically increasing id count the rows of a partition.
-    index = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    # Slice bounds come from a sample, so they must be fixed before anything reads them twice.
-    return materialize(ordered.withColumns({_SLICE: F.spark_partition_id(), _INDEX: index}))
-
-
 def number_rows(
     rows: DataFrame, order: Order, name: str, after: int = 0, where: Column | None = None
 ) -> DataFrame:
@@ -36,9 +27,7 @@ def number_rows(
     """
     chosen = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
     sliced = _sort_into_slices(rows.withColumn("_skipped", ~chosen), ["_skipped", *order])
-    sizes = dict(sliced.groupBy(_SLICE).count().collect())
-    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=after)
-    start = F.expr(f"array({', '.join(f'{number}L' for number in starts)})")[F.col(_SLICE)]
+    start = F.lit(after) + _rows_in_earlier_slices(sliced)
     numbered = sliced.withColumn(name, F.when(~F.col("_skipped"), start + F.col(_INDEX) + 1))
     return numbered.drop("_skipped", _SLICE, _INDEX)
 
@@ -57,32 +46,17 @@ def running(
     ``aggregate`` must give the same answer on partial results, as ``sum``, ``min`` and ``max`` do.
     """
     sliced = _sort_into_slices(rows, [*group, *order]).withColumn(name, value)
-    earlier_slices = (
-        Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    # Only a group with which a slice begins can have begun before it. That is one row per slice,
-    # and a hash is enough to find them: a collision merely sums a group that has nothing to carry.
-    hashed = sliced.withColumn("_group", F.xxhash64(*group))
-    spanning = hashed.where((F.col(_INDEX) == 0) & (F.col(_SLICE) > 0)).select("_group")
-    carried = (
-        hashed.join(F.broadcast(spanning), "_group", "left_semi")
-        .groupBy(_SLICE, *group)
-        .agg(aggregate(name).alias(name))
-        .withColumn(name, aggregate(name).over(earlier_slices))
-        .dropna(subset=[name])
-    )
-    # A carried row has no index, so it sorts before the rows of the slice that it is carried to.
+    if _has_several_slices(sliced):
+        # A carried row has no index, so it sorts before the rows of the slice that it goes to.
+        carried = _carried(sliced, group, name, aggregate)
+        sliced = sliced.unionByName(carried, allowMissingColumns=True)
     so_far = (
         Window.partitionBy(_SLICE, *group)
         .orderBy(_INDEX)
         .rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
     )
-    return (
-        sliced.unionByName(carried, allowMissingColumns=True)
-        .withColumn(name, aggregate(name).over(so_far))
-        .where(F.col(_INDEX).isNotNull())
-        .drop(_SLICE, _INDEX)
-    )
+    scanned = sliced.withColumn(name, aggregate(name).over(so_far))
+    return scanned.where(F.col(_INDEX).isNotNull()).drop(_SLICE, _INDEX)
 
 
 def with_position(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -114,3 +88,43 @@ def first_rows(
         ranked = with_position(rows, group, order, "_position")
     kept = ranked.where(F.col("_position") <= count)
     return kept.withColumnRenamed("_position", name) if name else kept.drop("_position")
+
+
+def _sort_into_slices(rows: DataFrame, order: Order) -> DataFrame:
+    """Sort globally and record each row's slice and its index there, counting from 0."""
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The low 33 bits of a monotonically increasing id count the rows of a partition.
+    index = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    # Slice bounds come from a sample, so they must be fixed before anything reads them twice.
+    return materialize(ordered.withColumns({_SLICE: F.spark_partition_id(), _INDEX: index}))
+
+
+def _has_several_slices(sliced: DataFrame) -> bool:
+    """Each slice is written by its own task, so the files tell without a Spark job."""
+    return len(sliced.inputFiles()) > 1
+
+
+def _rows_in_earlier_slices(sliced: DataFrame) -> Column:
+    if not _has_several_slices(sliced):
+        return F.lit(0)
+    sizes = dict(sliced.groupBy(_SLICE).count().collect())
+    before = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
+    return F.expr(f"array({', '.join(f'{rows}L' for rows in before)})")[F.col(_SLICE)]
+
+
+def _carried(
+    sliced: DataFrame, group: Sequence[str], name: str, aggregate: Callable[[str], Column]
+) -> DataFrame:
+    """For each slice that continues a group, the aggregate over that group's earlier slices."""
+    # Only a group with which a slice begins can have begun before it. That is one row per slice,
+    # and a hash is enough to find them: a collision merely sums a group that has nothing to carry.
+    hashed = sliced.withColumn("_group", F.xxhash64(*group))
+    continued = hashed.where((F.col(_INDEX) == 0) & (F.col(_SLICE) > 0)).select("_group")
+    earlier = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        hashed.join(F.broadcast(continued), "_group", "left_semi")
+        .groupBy(_SLICE, *group)
+        .agg(aggregate(name).alias(name))
+        .withColumn(name, aggregate(name).over(earlier))
+        .dropna(subset=[name])
+    )
