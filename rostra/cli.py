@@ -12,6 +12,17 @@ from rostra.session import build_session
 from rostra.sources.tables import open_tables
 from rostra.streaming.runner import Pace
 
+_OPTION_HELP = {
+    "output_dir": "where to publish; a new folder under spark.checkpoint.dir by default",
+    "strict": "publish nothing if any row is rejected",
+    "buckets": "lay instances, plans and allocations out in so many buckets",
+    "course_code": "the course whose runs are listed",
+    "limits": "the workload limits to try",
+    "count": "how many instances to list per term",
+    "clusters": "the most clusters to form",
+    "within_hours": "how far apart a request and its announcement may be sent",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(argv))
@@ -55,15 +66,17 @@ def _add_parameters(command: argparse.ArgumentParser, query: Callable) -> None:
     """Offer each further parameter of the function as an option, typed like its default."""
     for name, parameter in list(inspect.signature(query).parameters.items())[2:]:
         flag, default = f"--{name.replace('_', '-')}", parameter.default
+        about = _OPTION_HELP.get(name)
         if default is parameter.empty:
             command.add_argument(name)
         elif isinstance(default, Pace):
-            command.add_argument("--files-per-batch", type=int)
+            command.add_argument("--files-per-batch", type=int, help="the most files in one batch")
             command.add_argument("--interval", help='keep running, for example every "1 minute"')
         elif isinstance(default, bool):
-            command.add_argument(flag, action="store_true")
+            command.add_argument(flag, action="store_true", help=about)
         elif isinstance(default, tuple):
-            command.add_argument(flag, type=type(default[0]), nargs="+", default=default)
+            kind = type(default[0])
+            command.add_argument(flag, type=kind, nargs="+", default=default, help=about)
         else:
             kind = str if default is None else type(default)
-            command.add_argument(flag, type=kind, default=default)
+            command.add_argument(flag, type=kind, default=default, help=about)
