@@ -28,6 +28,24 @@ def hash_columns(columns: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def order_of(keys: np.ndarray) -> np.ndarray:
+    """``np.argsort`` for unsigned 64-bit keys, but faster, as numpy vectorises only plain sorts.
+
+    The positions ride in the low bits of the keys, and a second sort mends the few ties.
+    """
+    if not len(keys):
+        return np.zeros(0, np.int64)
+    position_mask = np.uint64(2 ** len(keys).bit_length() - 1)
+    packed = keys - keys.min()
+    packed <<= np.uint64(64 - int(packed.max()).bit_length())
+    packed &= ~position_mask
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    order = (packed & position_mask).view(np.int64)
+    nearly = keys[order]
+    return order[np.argsort(nearly, kind="stable")] if (nearly[1:] < nearly[:-1]).any() else order
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 

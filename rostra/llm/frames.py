@@ -74,6 +74,41 @@ def broadcast_if_few(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
 
 
+def seeded_sample(rows: DataFrame, most: int, total: int, seed: int) -> DataFrame:
+    """At most ``most`` of the ``total`` rows, drawn by a hash of their ``id``."""
+    lot = F.xxhash64("id", F.lit(seed)) / 2.0**64 + 0.5
+    # Thinning first keeps every partition from sending its own ``most`` rows to the final sort.
+    return rows.where(lot * total <= 2 * most + 16).orderBy(lot).limit(most)
+
+
+def block_pairs(
+    rows: DataFrame, group: list[str], passive: Column, weight: Column, capacity: int
+) -> DataFrame:
+    """Deal each group into blocks of about ``capacity``, and copy each row to its block's tiles.
+
+    A tile holds two blocks, ``tile_row`` <= ``tile_column``, of which the row's own is ``block``.
+    The ``passive`` rows have the last blocks to themselves, and these never meet each other.
+    """
+    active_blocks, passive_blocks = F.col("active_blocks"), F.col("passive_blocks")
+    sized = with_group_totals(
+        rows,
+        group,
+        F.ceil(F.sum(F.when(passive, 0).otherwise(weight)) / capacity).alias("active_blocks"),
+        F.ceil(F.sum(F.when(passive, weight).otherwise(0)) / capacity).alias("passive_blocks"),
+    )
+    lot = F.xxhash64("id")
+    block = F.when(passive, active_blocks + F.pmod(lot, passive_blocks))
+    partners = active_blocks + F.when(passive, 0).otherwise(passive_blocks)
+    return (
+        sized.where(active_blocks > 0)
+        .withColumn("block", block.otherwise(F.pmod(lot, active_blocks)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumn("tile_row", F.least("block", "partner"))
+        .withColumn("tile_column", F.greatest("block", "partner"))
+        .drop("active_blocks", "passive_blocks", "partner")
+    )
+
+
 def summed(
     rows: DataFrame,
     add: Callable[[np.ndarray, pa.RecordBatch], None],

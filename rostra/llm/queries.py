@@ -4,16 +4,37 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostra.llm.corpus import read
+from rostra.llm.embedding_dedup import EmbeddingDedup
 from rostra.llm.jaccard import JaccardJoin
+from rostra.llm.kneser_ney import score_texts, train_ngram_model
 from rostra.llm.language import train_language_model
+from rostra.llm.licences import train_licence_model
 from rostra.llm.mixing import SourceMix
+from rostra.llm.neighbours import HilbertSearch
 from rostra.llm.pieces import PieceModel
+from rostra.llm.sharding import BalancedShards
 from rostra.llm.tokenizing import decoded, encode
 from rostra.llm.toxicity import TOXIC_FROM, train_toxicity
 
 TRAINING_MIX = SourceMix(weights=(3, 1, 2), share=1.5, max_epochs=2)
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model. A tenth of them are held out."""
+    docs, held_out = read(spark, folder, "documents"), _fold(10) == 0
+    model = train_ngram_model(docs.where(~held_out), order=3)
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is to be toxic. A third of the labels are held out of training."""
     docs, held_out = read(spark, folder, "documents"), _fold(3) == 1
@@ -22,6 +43,20 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in 24 shards of nearly equal bytes, with equal texts kept together."""
+    placed = BalancedShards(24).of_documents(read(spark, folder, "documents"))
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted language of each document. A third of them are held out of training."""
     docs, held_out = read(spark, folder, "documents"), _fold(3) == 1
@@ -39,6 +74,24 @@ def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
     return JaccardJoin(width=3, threshold=0.9).components(read(spark, folder, "documents"))
 
 
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups of vectors with one label that are linked by a cosine of 0.98 or more."""
+    return EmbeddingDedup(threshold=0.98).groups(read(spark, folder, "embeddings"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence families that each document names, and the notices in which it does."""
+    docs = read(spark, folder, "documents")
+    scanned = docs.select("doc_id", train_licence_model(docs).scan("text").alias("notices"))
+    families = F.array_sort(F.array_distinct("notices.family")).alias("families")
+    return scanned.select("doc_id", families, "notices")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors by cosine for each vector whose id is divisible by 50."""
+    return HilbertSearch(k=5).search(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes from each document."""
     return TRAINING_MIX.plan(read(spark, folder, "documents"))

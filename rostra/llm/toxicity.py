@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rostra.llm.arrays import HashIndex, owners, row_sets, row_sums
 from rostra.llm.descent import adam
-from rostra.llm.frames import Batches, id_and_text, settle, text_column
+from rostra.llm.frames import Batches, id_and_text, seeded_sample, settle, text_column
 from rostra.llm.text import terms
 from rostra.operators.joins import union_all
 
@@ -83,11 +83,10 @@ def train_toxicity(
     is_toxic = F.max(F.col(label_col).cast("boolean")).alias("toxic")
     verdicts = labels.groupBy(F.col(id_col).alias("id")).agg(is_toxic).dropna()
     verdicts = settle(verdicts.join(texts, "id", "left_semi"))
-    class_sizes = dict(verdicts.groupBy("toxic").count().collect())
-    lot = F.xxhash64("id", F.lit(seed))
+    class_sizes = {False: 0} | dict(verdicts.groupBy("toxic").count().collect())
     sample = union_all(
-        verdicts.where(F.col("toxic") == toxic).orderBy(lot).limit(examples_per_class)
-        for toxic in (False, True)
+        seeded_sample(verdicts.where(F.col("toxic") == toxic), examples_per_class, size, seed)
+        for toxic, size in class_sizes.items()
     )
     term_set = text_column("text", _term_sets, "array<long>").alias("terms")
     examples = settle(texts.join(F.broadcast(sample), "id").select("toxic", term_set).distinct())
