@@ -20,6 +20,8 @@ _OPTION_HELP = {
     "limits": "the workload limits to try",
     "count": "how many instances to list per term",
     "clusters": "the most clusters to form",
+    "first_live_year": "the earliest study year that stays out of the archive",
+    "archive_dir": "where to keep the archive; inside the output folder by default",
     "within_hours": "how far apart a request and its announcement may be sent",
 }
 
@@ -31,7 +33,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     query, save_to, shown = (options.pop(name) for name in ("query", "save", "show"))
     spark = build_session(options.pop("master"))
-    tables = open_tables(spark, options.pop("source"), options.pop("feeds"))
+    source, feeds = options.pop("source"), options.pop("feeds")
+    tables = open_tables(spark, source, feeds) if feeds else source
     if "interval" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
     try:

@@ -1,4 +1,4 @@
-"""Deleting instances, employees and layout versions without leaving a reference dangling."""
+"""Deleting stored rows on request without leaving a reference dangling."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,11 +7,11 @@ from rostra.functions.decimals import count_or_zero
 from rostra.jobs.change import Change, run_change
 from rostra.model.feeds import FEED_OF_KIND
 from rostra.model.tables import MANAGER_REQUIRED, STORE
-from rostra.operators.joins import flag_present, resolve_keys, union_all
+from rostra.operators.joins import flag_present, lookup, resolve_keys, union_all
 from rostra.operators.referential import ROOT, delete_blockers, delete_cascade
-from rostra.operators.verdicts import outcome_is
+from rostra.operators.verdicts import Rule, decide, describe, not_stored, outcome_is
 from rostra.sources.scratch import materialize
-from rostra.sources.tables import Frames, Source
+from rostra.sources.tables import Frames, Source, feed_rows
 
 # Why an employee cannot go, by the column that names them or their pay, strongest reason first.
 _KEPT_BECAUSE = {
@@ -115,6 +115,77 @@ def delete_layout_versions(t: Frames) -> Change:
     )
 
 
+def delete_departments(
+    spark: SparkSession, source: Source, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Close departments on request, unless one ``has_staff``; one row per name that is asked for.
+
+    A manager who is unknown or employed elsewhere does not keep a department open.
+    """
+    return run_change(spark, source, close_departments, output_dir, strict)
+
+
+def close_departments(t: Frames) -> Change:
+    name, key = "department_name", "department_id"
+    staff = t["employee"].groupBy(key).agg(F.count("*"), F.min("employee_id"))
+    named = resolve_keys(_named(t, "close", name), t["department"], [name], key)
+    judged = materialize(
+        decide(
+            lookup(named, staff.toDF(key, "staff", "first_blocker"), [key]),
+            not_stored("unknown", F.isnull(key), name),
+            Rule("has_staff", F.col("staff") > 0, describe([name], "has staff")),
+            otherwise="deleted",
+        )
+    )
+    blocking = count_or_zero("staff").alias("blocking_employees")
+    closed = judged.where(outcome_is("deleted")).select(key)
+    return Change(
+        judged.select(name, key, "outcome", blocking, "first_blocker"),
+        replaced={"department": t["department"].join(closed, key, "left_anti")},
+        verdicts=_per_request(t, "close", judged, name),
+    )
+
+
+def delete_courses(
+    spark: SparkSession, source: Source, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Withdraw whole courses with all their layout versions; one row per code that is asked for.
+
+    A course that has an instance, on whichever version, is ``blocked`` and keeps every version.
+    """
+    return run_change(spark, source, withdraw_courses, output_dir, strict)
+
+
+def withdraw_courses(t: Frames) -> Change:
+    code, layouts = "course_code", t["course_layout_version"]
+    named = _named(t, "withdraw", code)
+    for rows, count in ((layouts, "versions"), (t["course_instance"], "instances")):
+        named = named.join(rows.groupBy(code).agg(F.count("*").alias(count)), code, "left")
+    judged = materialize(
+        decide(
+            named,
+            not_stored("unknown", F.isnull("versions"), code),
+            Rule("blocked", F.col("instances") > 0, describe([code], "has instances")),
+            otherwise="deleted",
+        )
+    )
+    blocking = count_or_zero(F.when(outcome_is("blocked"), F.col("instances")))
+    deleted = count_or_zero(F.when(outcome_is("deleted"), F.col("versions")))
+    counts = blocking.alias("blocking_instances"), deleted.alias("versions_deleted")
+    remaining = layouts.join(judged.where(outcome_is("deleted")), code, "left_anti")
+    return Change(
+        judged.select(code, "outcome", *counts),
+        replaced={"course_layout_version": remaining.select(layouts.columns)},
+        verdicts=_per_request(t, "withdraw", judged, code),
+    )
+
+
+def _per_request(t: Frames, kind: str, judged: DataFrame, key: str) -> DataFrame:
+    """Each request with the verdict on the ``key`` that it names."""
+    rows = feed_rows(t, kind).join(judged.select(key, "outcome", "reason"), key, "left")
+    return decide(rows, Rule("invalid", F.isnull(key), f"{key}: missing"))
+
+
 def _named(t: Frames, kind: str, *key: str) -> DataFrame:
     rows = t[FEED_OF_KIND[kind].name].where(F.col("kind") == kind)
     return rows.select(*key).dropna().distinct()

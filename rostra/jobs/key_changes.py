@@ -1,15 +1,20 @@
-"""Changing course codes and employee ids, and carrying each change to every row that names them."""
+"""Changing course codes and ids, and carrying each change to every row that names them."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostra.jobs.change import Change, run_change
 from rostra.model.feeds import FEED_OF_KIND
+from rostra.model.tables import STORE
 from rostra.operators.constraints import refuse_invalid
-from rostra.operators.joins import flag_present
-from rostra.operators.referential import rekey_cascade
+from rostra.operators.joins import flag_present, union_all
+from rostra.operators.referential import keys_in_use, rekey_cascade
 from rostra.operators.verdicts import Rule, decide, describe, not_stored, outcome_is, undecided
+from rostra.session import concurrently
 from rostra.sources.scratch import materialize
+from rostra.sources.snapshots import Tables
 from rostra.sources.tables import Frames, Source, feed_rows
 
 
@@ -48,17 +53,60 @@ def change_employee_ids(t: Frames) -> Change:
     return Change(changed, replaced=rekeyed.tables, verdicts=verdicts)
 
 
+def change_ids(
+    spark: SparkSession, source: Source, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Change department, instance and activity ids at once, and list the changed cells.
+
+    A new id must not be named anywhere yet, or dangling references would come to mean the changed
+    row. A department that has a manager keeps its id. Rows are listed by their key beforehand.
+    """
+    return run_change(spark, source, change_other_ids, output_dir, strict)
+
+
+def change_other_ids(t: Tables) -> Change:
+    kinds = {
+        "department": "rekey_department",
+        "course_instance": "rekey_instance",
+        "teaching_activity": "rekey_activity",
+    }
+
+    def judged(table: str) -> tuple[DataFrame, DataFrame]:
+        key = STORE[table].key
+        fixed = t[table].dropna(subset="manager_employee_id") if table == "department" else None
+        stored, taken = t[table].select(key), keys_in_use(t, table)
+        return _judge(t, kinds[table], stored, key, f"new_{key}", taken, fixed)
+
+    verdicts, mappings = zip(*concurrently(t.spark, [partial(judged, table) for table in kinds]))
+    replaced, cells = {}, []
+    for table, mapping in zip(kinds, mappings):
+        as_text = {f"{side}_id": F.col(side).cast("string") for side in ("old", "new")}
+        cells.append(rekey_cascade(t, table, mapping).cells.withColumns(as_text).drop("old", "new"))
+        replaced |= rekey_cascade(t.replace(**replaced), table, mapping).tables
+    return Change(union_all(cells), replaced=replaced, verdicts=union_all(verdicts))
+
+
 def _judge(
-    t: Frames, kind: str, in_use: DataFrame, old: str, new: str
+    t: Frames,
+    kind: str,
+    stored: DataFrame,
+    old: str,
+    new: str,
+    taken: DataFrame | None = None,
+    fixed: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Verdicts on requested key changes, and the old-to-new mapping of those that apply.
 
-    A change must lead from a key in use to a free one, and be the first such request both for its
-    old and for its new key. No two changes can then collide or form a chain.
+    A change must lead from a ``stored`` key that is not ``fixed`` to one that is not ``taken``, by
+    default not stored, and be the first such request both for its old and for its new key. No two
+    changes can then collide or form a chain.
     """
     rows = refuse_invalid(feed_rows(t, kind), FEED_OF_KIND[kind], [new], names=[old])
-    rows = flag_present(rows, in_use.toDF(old), "exists")
-    rows = flag_present(rows, in_use.toDF(new), "is_taken")
+    if fixed is not None:
+        is_fixed = Rule("fixed", F.col("is_fixed"), describe([old], "may not change"))
+        rows = decide(flag_present(rows, fixed.select(old), "is_fixed"), is_fixed).drop("is_fixed")
+    rows = flag_present(rows, stored.toDF(old), "exists")
+    rows = flag_present(rows, (stored if taken is None else taken).toDF(new), "is_taken")
     rows = materialize(
         decide(
             rows,

@@ -1,4 +1,4 @@
-"""The three feeds of raw, unchecked changes.
+"""The three feeds of raw, unchecked changes, and the two lists of administrators' requests.
 
 ``seq`` is the order of arrival and the only column that is never null. Rows with the same ``seq``
 are copies of one row that was delivered more than once.
@@ -9,15 +9,19 @@ from pyspark.sql.types import DecimalType, TimestampNTZType
 from rostra.model.spec import FeedSpec, Field, Kind
 from rostra.model.tables import (
     ALLOCATION,
+    ALLOCATION_RULE,
+    COEFFICIENTS,
     COURSE_INSTANCE,
     COURSE_LAYOUT,
     COURSE_LAYOUT_VERSION,
     DEPARTMENT,
+    DERIVED_ACTIVITY_COEFFS,
     EMPLOYEE,
     EMPLOYEE_SALARY_HISTORY,
     ID,
     PERSON,
     PLANNED_ACTIVITY,
+    STUDY_PERIOD,
     TEACHING_ACTIVITY,
     TEXT,
 )
@@ -99,7 +103,48 @@ ALLOCATION_REQUEST = _feed(
     move=Kind(optional=("batch_id", "employee_id", "course_instance_id", "allocation_id")),
 )
 
+REGISTRY_CHANGE = _feed(
+    "registry_change",
+    [
+        DEPARTMENT["department_name"],
+        DEPARTMENT["department_id"],
+        DEPARTMENT["department_id"].named("new_department_id"),
+        COURSE_LAYOUT["course_code"],
+        COURSE_INSTANCE["instance_id"],
+        COURSE_INSTANCE["instance_id"].named("new_instance_id"),
+    ],
+    close=Kind(optional=("department_name",)),
+    withdraw=Kind(optional=("course_code",)),
+    rekey_department=Kind(optional=("department_id", "new_department_id")),
+    rekey_instance=Kind(optional=("instance_id", "new_instance_id")),
+)
+
+SETUP_CHANGE = _feed(
+    "setup_change",
+    [
+        TEACHING_ACTIVITY["activity_name"],
+        TEACHING_ACTIVITY["factor"],
+        Field("is_derived", TEACHING_ACTIVITY["is_derived"].type),
+        *(DERIVED_ACTIVITY_COEFFS[name] for name in COEFFICIENTS),
+        TEACHING_ACTIVITY["activity_id"],
+        TEACHING_ACTIVITY["activity_id"].named("new_activity_id"),
+        *ALLOCATION_RULE.fields,
+        *(Field(name, TEXT) for name in ("list_name", "value", "new_value")),
+        STUDY_PERIOD["quarter_num"],
+    ],
+    activity=Kind(("activity_name", "factor"), ("is_derived",)),
+    formula=Kind(tuple(COEFFICIENTS), ("activity_name",)),
+    drop_activity=Kind(optional=("activity_name",)),
+    revise=Kind(optional=("activity_name", "factor", "is_derived", *COEFFICIENTS)),
+    rekey_activity=Kind(optional=("activity_id", "new_activity_id")),
+    limit=Kind(tuple(ALLOCATION_RULE.columns)),
+    add_value=Kind(("list_name", "value"), ("quarter_num",)),
+    rename_value=Kind(("list_name", "value", "new_value")),
+    drop_value=Kind(("list_name", "value")),
+)
+
 FEEDS = {feed.name: feed for feed in (STAFF_CHANGE, COURSE_CHANGE, ALLOCATION_REQUEST)}
+INCOMING = FEEDS | {requests.name: requests for requests in (REGISTRY_CHANGE, SETUP_CHANGE)}
 
-# No two feeds share a kind, so a kind is enough to find its feed.
-FEED_OF_KIND = {kind: feed for feed in FEEDS.values() for kind in feed.kinds}
+# No two of these share a kind, so a kind is enough to find its rows.
+FEED_OF_KIND = {kind: feed for feed in INCOMING.values() for kind in feed.kinds}

@@ -188,6 +188,9 @@ STORE = _by_name(
     ALLOCATION_RULE,
 )
 
+# The allowed values of a column. The exports lack these, but a snapshot may keep them.
+VALUE_LISTS = _by_name(STUDY_PERIOD, JOB_TITLE)
+
 # Jobs work on this shape, which saves the joins to person, course_layout and the coefficients.
 EXPORTS = _by_name(
     DEPARTMENT,
@@ -234,5 +237,13 @@ FOREIGN_KEYS = (
     _names(ALLOCATION, "salary_version_id", EMPLOYEE_SALARY_HISTORY),
 )
 
+# Both ends of these foreign keys are cut from the same exported row, so there they cannot dangle.
+WITHIN_ONE_EXPORT = {
+    ("employee", "person"),
+    ("employee", "job_title"),
+    ("course_layout_version", "course_layout"),
+    ("derived_activity_coeffs", "teaching_activity"),
+}
+
 # Departments are loaded before their staff, so this constraint is only adopted afterwards.
 MANAGER_REQUIRED = NotNull("department", "manager_employee_id")

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostra.operators.joins import flag_present, lookup
+from rostra.operators.joins import flag_present, lookup, union_all
 from rostra.sources.scratch import materialize
 
 
@@ -82,6 +82,19 @@ def ascend(links: DataFrame) -> Ascent:
         reached_before = reached
 
 
+def reachable(nodes: DataFrame, ascents: list[Ascent]) -> DataFrame:
+    """Each ``node`` that ``nodes`` lead to over any mix of these kinds of links, and themselves.
+
+    A pass takes strides of all lengths at once, so a chain is covered in logarithmically many.
+    """
+    strides = union_all(stride for ascent in ascents for stride in ascent.strides)
+    found = [materialize(nodes.dropna().distinct())]
+    while not found[-1].isEmpty():
+        onward = strides.join(found[-1], "node").select(F.col("above").alias("node")).dropna()
+        found.append(materialize(onward.distinct().join(union_all(found), "node", "left_anti")))
+    return union_all(found)
+
+
 def _doubled(stride: DataFrame) -> DataFrame:
     onward = stride.select(F.col("node").alias("above"), F.struct("*").alias("up"))
     doubled = stride.join(onward, "above").select(

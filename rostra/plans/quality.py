@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostra.model.feeds import FEEDS
-from rostra.model.tables import EXPORTS, FOREIGN_KEYS, STORE
+from rostra.model.tables import EXPORTS, FOREIGN_KEYS, STORE, WITHIN_ONE_EXPORT
 from rostra.operators import constraints
 from rostra.operators.joins import resolve_keys, union_all
 from rostra.sources.snapshots import Tables
@@ -26,14 +26,6 @@ INCOMING_KEYS = {
     ),
 }
 
-# Both ends of these foreign keys are cut from the same exported row, so they cannot dangle.
-_WITHIN_ONE_EXPORT = {
-    ("employee", "person"),
-    ("employee", "job_title"),
-    ("course_layout_version", "course_layout"),
-    ("derived_activity_coeffs", "teaching_activity"),
-}
-
 
 def check_required_values(spark: SparkSession, source: Source) -> DataFrame:
     """Values that a feed row lacks although its kind requires them. Empty text is a value."""
@@ -119,5 +111,5 @@ def _dangling(t: Tables) -> DataFrame:
     return union_all(
         constraints.check_references(t[link.table], parents[link.parent], link)
         for link in FOREIGN_KEYS
-        if (link.table, link.parent) not in _WITHIN_ONE_EXPORT
+        if (link.table, link.parent) not in WITHIN_ONE_EXPORT
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from rostra.model.feeds import FEED_OF_KIND, FEEDS
+from rostra.model.feeds import FEED_OF_KIND, INCOMING
 from rostra.model.spec import TableSpec
 from rostra.model.tables import (
     COEFFICIENTS,
@@ -17,6 +17,7 @@ from rostra.model.tables import (
     PERSON,
     STUDY_PERIOD,
     STUDY_PERIODS,
+    VALUE_LISTS,
 )
 from rostra.session import configure
 from rostra.sources.files import qualified
@@ -30,25 +31,20 @@ MAX_BROADCAST_ROWS = 10_000
 
 
 def open_tables(spark: SparkSession, source: Source, feeds_dir: str | None = None) -> Tables:
-    """The nine tables and three feeds that jobs work on. Nothing is read until it is used.
+    """The nine tables and the incoming changes that jobs work on. Nothing is read until used.
 
     ``source`` holds either ``<table>.parquet`` exports or published snapshots, of which the newest
     counts. ``feeds_dir`` takes the feeds from another folder, as when a new day's changes are
-    applied to yesterday's snapshot.
+    applied to yesterday's snapshot. Lists of job titles and periods come along if they are stored.
     """
     configure(spark)
     if isinstance(source, Tables):
         tables = source
     elif snapshot := open_snapshot(spark, source):
-        tables = _as_exported(snapshot).only([*EXPORTS, *FEEDS])
+        tables = _as_exported(snapshot).only([*EXPORTS, *VALUE_LISTS, *INCOMING])
     else:
-        tables = Tables(spark, _exports(spark, source, [*EXPORTS.values(), *FEEDS.values()]))
-    return tables.replace(**_exports(spark, feeds_dir, FEEDS.values())) if feeds_dir else tables
-
-
-def read_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """Scan Parquet with the declared types. A column that a file lacks reads as its default."""
-    return Table(spec.schema, (str(path),)).read(spark)
+        tables = Tables(spark, _exports(spark, source, [*EXPORTS.values(), *INCOMING.values()]))
+    return tables.replace(**_exports(spark, feeds_dir, INCOMING.values())) if feeds_dir else tables
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], spec: TableSpec) -> DataFrame:
@@ -61,13 +57,16 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], spec: TableSpec
 def activities(t: Frames) -> DataFrame:
     """``teaching_activity`` for use in a join, to be broadcast if it is found to be small.
 
-    A shuffle by so few keys would leave most of a cluster idle. Files are measured, which takes no
-    Spark job; a table that is not written yet has to be counted.
+    A shuffle by so few keys would leave most of a cluster idle.
     """
     rows = t["teaching_activity"]
-    size = t.stored_bytes("teaching_activity") if isinstance(t, Tables) else None
-    is_small = rows.count() <= MAX_BROADCAST_ROWS if size is None else size <= MAX_BROADCAST_BYTES
-    return F.broadcast(rows) if is_small else rows
+    return F.broadcast(rows) if is_small(t, "teaching_activity") else rows
+
+
+def is_small(t: Frames, table: str) -> bool:
+    """Whether every task may hold the table. Files are measured, and unwritten rows counted."""
+    size = t.stored_bytes(table) if isinstance(t, Tables) else None
+    return t[table].count() <= MAX_BROADCAST_ROWS if size is None else size <= MAX_BROADCAST_BYTES
 
 
 def feed_rows(t: Frames, *kinds: str) -> DataFrame:
@@ -77,18 +76,32 @@ def feed_rows(t: Frames, *kinds: str) -> DataFrame:
 
 
 def with_lookup_tables(t: Tables) -> Tables:
-    """Add the five tables of the store that the exports fold into others or leave out."""
+    """Add those five tables of the store that ``t`` folds into others or leaves out."""
     first_name = F.min_by("course_name", "layout_version_id").alias("course_name")
     with_formula = t["teaching_activity"].dropna(subset=COEFFICIENTS)
-    return t.replace(
-        study_period=literal_table(t.spark, STUDY_PERIODS.items(), STUDY_PERIOD),
-        job_title=t["employee"].select("job_title").distinct(),
+    return with_value_lists(t).replace(
         person=t["employee"].select(PERSON.columns),
         course_layout=t["course_layout_version"].groupBy("course_code").agg(first_name),
         derived_activity_coeffs=with_formula.select(DERIVED_ACTIVITY_COEFFS.columns),
     )
 
 
+def with_value_lists(t: Tables) -> Tables:
+    """Unless they are stored, list the four usual periods and the job titles in use."""
+    usual = {
+        "study_period": literal_table(t.spark, STUDY_PERIODS.items(), STUDY_PERIOD),
+        "job_title": t["employee"].select("job_title").distinct(),
+    }
+    return t.replace(**{name: rows for name, rows in usual.items() if name not in t})
+
+
+def open_store(spark: SparkSession, source: Source) -> Tables:
+    """The fourteen tables: exactly as stored if ``source`` has them, else cut from the nine."""
+    t = open_tables(spark, source)
+    stored = source if isinstance(source, Tables) else open_snapshot(spark, source)
+    return stored if "person" in stored else with_lookup_tables(t)
+
+
 def _exports(spark: SparkSession, folder: Source, specs: Iterable[TableSpec]) -> dict[str, Table]:
     root = qualified(spark, str(folder))
     return {spec.name: Table(spec.schema, (f"{root}/{spec.name}.parquet",)) for spec in specs}

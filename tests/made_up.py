@@ -22,10 +22,10 @@ ACTIVITIES = [
 
 
 def campus(seed, size=1, limits=(3, 2)):
-    """All twelve tables as lists of dicts."""
+    """All stored and incoming tables as lists of dicts."""
     maker = _Maker(seed, size)
     rules = [{"max_instances_per_period": limit} for limit in limits]
-    return maker.stored() | maker.feeds() | {"allocation_rule": rules}
+    return maker.stored() | maker.feeds() | maker.request_lists() | {"allocation_rule": rules}
 
 
 class _Maker(Random):
@@ -56,7 +56,7 @@ class _Maker(Random):
         return self.choice([*self.courses, "ZX9000", "N1", "N2", "N3", "x" * 17])
 
     def term(self):
-        year, period = self.choices([(2025, "P1"), (2025, "P2"), (2026, "P1"), (2023, "P4")])[0]
+        year, period = self.choices([(2025, "P1"), (2025, "P2"), (2026, "P1"), (2022, "P4")])[0]
         return {"study_year": year, "study_period": period}
 
     def typed(self):
@@ -177,6 +177,50 @@ class _Maker(Random):
             "allocation_request": self.feed(requests, self.request, 700),
         }
 
+    def request_lists(self):
+        registry = dict.fromkeys(["close", "withdraw", "rekey_department", "rekey_instance"], 1)
+        setup = ["activity", "formula", "drop_activity", "revise", "rekey_activity", "limit"]
+        setup = dict.fromkeys(setup, 1) | {"add_value": 2, "rename_value": 4, "drop_value": 2}
+        return {
+            "registry_change": self.feed(registry, self.registry_row, 120),
+            "setup_change": self.feed(setup, self.setup_row, 280),
+        }
+
+    def registry_row(self, kind):
+        return {
+            "department_name": self.choice([*self.departments, "Art"]),
+            "department_id": self.choice([*range(6), 77]),
+            "new_department_id": self.choice([1, 77, *range(10, 40)]),
+            "course_code": self.choice([self.course(), self.course(), "gone"]),
+            "instance_id": self.instance(new=0.1),
+            "new_instance_id": self.choice([self.instance(new=0.9)] * 6 + ["lost", "😀" * 33]),
+        }
+
+    def setup_row(self, kind):
+        ids, names = ([activity[place] for activity in ACTIVITIES] for place in (0, 1))
+        lists = {
+            "job_title": ["Tutor", "tutor", "Chargé", "Dean", "", "P1", "t" * 81],
+            "study_period": ["P1", "P2", "P3", "P4", "S", "😀😀", "P10"],
+            "room": ["P1"],
+        }
+        (list_name,) = self.choices(list(lists), [5, 5, 1])
+        settings = {
+            "factor": self.amount(4) - Decimal("0.5"),
+            "is_derived": self.random() < 0.5,
+            **{name: self.amount(3) for name in ("const_hours", "hp_coeff", "students_coeff")},
+        }
+        given = 0.3 if kind == "revise" else 0.9
+        return {name: value for name, value in settings.items() if self.random() < given} | {
+            "activity_name": self.choice([*names, "Trip", "trip", "Viva", "Quiz"]),
+            "activity_id": self.choice([*ids, 99]),
+            "new_activity_id": self.choice([1, 99, *range(100, 108)]),
+            "max_instances_per_period": self.choice([0, 1, 2, 2, 3, 5, 2**31 - 1]),
+            "list_name": list_name,
+            "value": self.choice(lists[list_name]),
+            "new_value": self.choice(lists[list_name]),
+            "quarter_num": self.randrange(6),
+        }
+
     def feed(self, kinds, make_row, count):
         rows = []
         for number in range(count * self.size):

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -9,12 +10,23 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DecimalType
 
 from rostra import sql
-from rostra.model.feeds import FEEDS
+from rostra.model.feeds import INCOMING
 from rostra.model.tables import EXPORTS
 
-SPECS = EXPORTS | FEEDS
+SPECS = EXPORTS | INCOMING
+
+
+def rows_of(table, *rows):
+    """Tuples of a table's leading columns as dicts, with decimals where it has them."""
+
+    def typed(field, value):
+        is_decimal = isinstance(field.dataType, DecimalType) and value is not None
+        return field.name, Decimal(str(value)) if is_decimal else value
+
+    return [dict(map(typed, SPECS[table].schema, row)) for row in rows]
 
 
 def write_rows(path, table, records):

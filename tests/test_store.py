@@ -12,12 +12,11 @@ from rostra.jobs.change import Refused
 from rostra.jobs.staff_loads import load_departments
 from rostra.jobs.store import create_store, require_managers
 from rostra.jobs.stored_reports import refresh_department_cost, report_pack
-from rostra.model.tables import EXPORTS, STORE, TEACHING_ACTIVITY
+from rostra.model.tables import EXPORTS, STORE
 from rostra.plans.quality import check_store
 from rostra.sources import files
 from rostra.sources.scratch import materialize, shared_folder
 from rostra.sources.snapshots import compact
-from rostra.sources.tables import read_table
 from rostra.streaming.current import stream_current_salaries
 from tests.support import bag, expected, read_tables, tuples, write_tables
 from tests.worked_example import feed
@@ -76,8 +75,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_an_absent_flag_reads_as_not_derived(spark, crowded, tmp_path):
     activities = pq.read_table(f"{crowded}/teaching_activity.parquet")
-    pq.write_table(activities.drop_columns("is_derived"), tmp_path / "old.parquet")
-    read = read_table(spark, tmp_path / "old.parquet", TEACHING_ACTIVITY)
+    pq.write_table(activities.drop_columns("is_derived"), tmp_path / "teaching_activity.parquet")
+    read = open_tables(spark, tmp_path)["teaching_activity"]
     assert read.where("NOT is_derived").count() == activities.num_rows
 
 
