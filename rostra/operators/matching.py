@@ -1,42 +1,35 @@
 """Handing out tasks to employees from pools, within the workload limit.
 
 Tasks and offers of a pool are lined up side by side and paired by position, so a pool never yields
-more pairs than it has tasks, however many employees could take each.
+more pairs than it has tasks, however many employees could take each. Positions are exact in pools
+of any size.
+
+A task has a ``task`` id and a ``priority``. An offer has an ``employee_id``, a ``preference`` and
+the number of ``places`` that it is good for. Lower values come first, and a hash breaks ties.
 """
 
 from collections.abc import Sequence
 from itertools import count
-from math import inf
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostra.functions.decimals import count_or_zero
 from rostra.model.tables import EMPLOYEE_TERM, TERM
-from rostra.operators.admission import HOLDING, term_loads
-from rostra.operators.joins import flag_present, lookup, union_all
+from rostra.operators.admission import term_loads
+from rostra.operators.joins import lookup, union_all
 from rostra.operators.ordering import first_rows, with_position
-from rostra.sources.scratch import materialize
+from rostra.sources.scratch import materialize, short_lived_scratch
 
-LANE_ROWS = 100_000
+OFFER = ["employee_id", "preference", "places"]
 
 _POOL_TERM = ["pool", *TERM]
-_SITE = ["course_instance_id", *_POOL_TERM]
-_SPARE_OFFERS = 32
 
 
-def pair_by_position(
-    tasks: DataFrame,
-    offers: DataFrame,
-    pool: Sequence[str],
-    seed: int = 0,
-    lane_rows: int = LANE_ROWS,
-) -> DataFrame:
-    """Give each pool's ``task`` rows, by ``priority``, to its offers' employees, by ``preference``.
+def line_up(offers: DataFrame, tasks: DataFrame, pool: Sequence[str], seed: int = 0) -> DataFrame:
+    """The offers of the pools that have tasks, with their ``turn`` there.
 
-    Lower values come first, and a hash breaks ties. An offer is good for up to ``places`` tasks,
-    but takes several only where there are more tasks than offers. A pool above ``lane_rows`` is
-    salted into lanes that are paired separately. Both inputs are read more than once.
+    Only where there are more tasks than offers does an offer get further turns, after all others.
     """
     sizes = (
         union_all([tasks.select(*pool, "task"), offers.select(*pool, "employee_id")])
@@ -44,117 +37,73 @@ def pair_by_position(
         .agg(F.count("task").alias("_tasks"), F.count("employee_id").alias("_offers"))
         .where(F.least("_tasks", "_offers") > 0)
     )
-    lanes = F.ceil(F.greatest("_tasks", "_offers") / lane_rows)
-
-    def lined_up(rows: DataFrame, identity: str, *order: str) -> DataFrame:
-        shuffled = F.xxhash64(F.lit(seed), *pool, identity)
-        line = Window.partitionBy(*pool, "_lane").orderBy(*order, shuffled, identity)
-        laned = rows.withColumn("_lane", F.pmod(shuffled, lanes))
-        return laned.withColumn("_turn", F.row_number().over(line))
-
     copies = F.least("places", F.ceil(F.try_divide("_tasks", "_offers")))
     supply = lookup(offers, sizes, pool, "inner")
-    supply = supply.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
-    position, offer = [*pool, "_lane", "_turn"], ["employee_id", "preference", "places"]
-    supply = lined_up(supply, "employee_id", "_copy", "preference").select(*position, *offer)
-    demand = lined_up(lookup(tasks, sizes, pool, "inner"), "task", "priority")
-    return demand.join(supply, position).select(*tasks.columns, *offer)
+    supply = supply.select(*pool, *OFFER, F.explode(F.sequence(F.lit(1), copies)).alias("_copy"))
+    order = ["_copy", "preference", F.xxhash64(F.lit(seed), *pool, "employee_id"), "employee_id"]
+    return materialize(with_position(materialize(supply), pool, order, "turn").drop("_copy"))
 
 
-def one_to_one(pairs: DataFrame) -> DataFrame:
-    """Each task's most preferred employee, who in turn takes at most one task of an instance."""
-    best = first_rows(pairs, ["task"], ["preference", "employee_id"])
-    return first_rows(best, HOLDING, ["priority", "task"])
+def pair_by_position(tasks: DataFrame, line: DataFrame, pool: Sequence[str]) -> DataFrame:
+    """Each task with the offer whose turn it is; with nulls if the line is too short."""
+    order = ["priority", F.xxhash64(*pool, "task"), "task"]
+    return with_position(tasks, pool, order, "turn").join(line, [*pool, "turn"], "left")
 
 
-def fill_free_places(
-    tasks: DataFrame,
-    offers: DataFrame,
-    loads: DataFrame,
-    limit: int,
-    present: DataFrame | None = None,
+def first_allowed(
+    sites: DataFrame, line: DataFrame, barred: DataFrame, pool: Sequence[str]
 ) -> DataFrame:
-    """Give out tasks until no open one has a candidate with room; one row per filled ``task``.
-
-    A task has a term, a ``priority`` and the ``pool`` that it may draw on, and ``offers``
-    (``pool``, ``employee_id``, ``preference``) lists the pools' members. Taking a task uses one
-    place in its term, on top of the employee's ``load``.
-
-    If the holdings of those ``present`` on each instance are given, a task only goes to a newcomer
-    to its instance, and it may have rows in several pools.
+    """For each distinct ``site`` and pool, the first offer by someone who is not ``barred`` there.
 
-    An employee who is in several pools may be paired too often. They keep what fits, and the rest
-    goes into the next pass. A pass looks only as far down each pool as its tasks are likely to
-    need; each looks further, and the last one at the whole pool.
+    That one is first in line or directly behind someone who is barred. Trying only those turns
+    costs one row per barred offer, not one per site and offer.
     """
-    tasks, loads = materialize(tasks), materialize(loads)
-    first_demand = tasks.groupBy(_POOL_TERM).agg(F.count("*").alias("_at_first"))
-    offers = lookup(offers, tasks.select("pool").distinct(), ["pool"], "left_semi")
-    order = ["preference", F.xxhash64("pool", "employee_id"), "employee_id"]
-    offers = materialize(with_position(offers, ["pool"], order, "_rank"))
+    closed = sites.join(barred, "site").join(line, [*pool, "employee_id"])
+    behind = closed.select("site", *pool, (F.col("turn") + 1).alias("turn"))
+    return (
+        sites.withColumn("turn", F.lit(1))
+        .unionByName(behind)
+        .join(closed, ["site", *pool, "turn"], "left_anti")
+        .groupBy("site", *pool)
+        .agg(F.min("turn").alias("turn"))
+        .join(line, [*pool, "turn"])
+        .drop("turn")
+    )
 
-    filled = tasks.where(F.lit(False)).withColumn("employee_id", F.lit(None).cast("long"))
-    seeds, depth = count(), 1.0
-    while not tasks.isEmpty():
-        demand = tasks.groupBy(_POOL_TERM).count().join(first_demand, _POOL_TERM)
-        reach = F.col("_at_first") + (F.col("count") + _SPARE_OFFERS) * depth
-        shortlist = lookup(offers, demand, ["pool"], "inner").where(F.col("_rank") <= reach)
-        shortlist = materialize(_with_room(shortlist, limit, loads, term_loads(filled)))
-        there = None if present is None else union_all([present, filled]).select(HOLDING)
-        taken = _one_pass(tasks, shortlist, limit, there, next(seeds))
-        if taken is not None:
-            filled = filled.unionByName(taken.select(filled.columns))
-            tasks, depth = materialize(tasks.join(taken, "task", "left_anti")), depth * 4
-        elif depth < inf:
-            depth = inf
-        else:
-            break
-    return filled
-
-
-def _with_room(offers: DataFrame, limit: int, *loads: DataFrame) -> DataFrame:
-    """The offers whose employee has free ``places`` in the term."""
-    total = union_all(loads).groupBy(EMPLOYEE_TERM).agg(F.sum("load").alias("load"))
-    places = (limit - count_or_zero("load")).alias("places")
-    free = lookup(offers, total, EMPLOYEE_TERM).select("pool", *EMPLOYEE_TERM, "preference", places)
-    return free.where(F.col("places") > 0)
-
-
-def _one_pass(
-    tasks: DataFrame, offers: DataFrame, limit: int, present: DataFrame | None, seed: int
-) -> DataFrame | None:
-    """The pairs that one pass settles, or None if no task can take any of these offers."""
-    if offers.isEmpty():
-        return None
-    pairs = pair_by_position(tasks, offers, _POOL_TERM, seed)
-    if present is not None:
-        proposed = materialize(flag_present(pairs, present, "_barred"))
-        pairs = proposed.where(~F.col("_barred")).drop("_barred")
-        barred, total = proposed.agg(F.count_if("_barred"), F.count("*")).first()
-        if 2 * barred >= total:
-            direct = pair_by_position(tasks, _newcomers(tasks, offers, present), _SITE, seed)
-            pairs = materialize(pairs.unionByName(direct))
-            if pairs.isEmpty():
-                return None
-        pairs = one_to_one(pairs)
+
+def within_places(pairs: DataFrame, limit: int) -> DataFrame:
+    """Someone who is in several pools may be paired too often, and keeps what fits."""
     ranked = first_rows(pairs, EMPLOYEE_TERM, ["priority", "task"], limit, "_nth")
-    return materialize(ranked.where(F.col("_nth") <= F.col("places")))
+    return ranked.where(F.col("_nth") <= F.col("places")).drop("_nth")
+
 
+def with_room(offers: DataFrame, loads: DataFrame) -> DataFrame:
+    """The offers that still have ``places`` in their term once ``loads`` are taken off."""
+    places = F.col("places") - count_or_zero("load")
+    left = lookup(offers, loads, EMPLOYEE_TERM).withColumn("places", places).drop("load")
+    return left.where(F.col("places") > 0)
 
-def _newcomers(tasks: DataFrame, offers: DataFrame, present: DataFrame) -> DataFrame:
-    """For each instance, offers from people who are not on it, the best such offer among them.
 
-    That one is first in line or directly behind someone who is on the instance. Trying only those
-    turns costs one row per person present, not one per instance and offer.
+def fill_free_places(
+    tasks: DataFrame, offers: DataFrame, loads: DataFrame, limit: int
+) -> DataFrame:
+    """Give out tasks until no open one has a candidate with room; one row per filled ``task``.
+
+    A task has a term and the ``pool`` that it may draw on, and ``offers`` lists the pools' members.
+    Taking a task uses one place in its term, on top of the employee's ``load``.
     """
-    line = materialize(with_position(offers, _POOL_TERM, ["preference", "employee_id"], "_turn"))
-    sites = tasks.select(_SITE).distinct()
-    barred = sites.join(present, "course_instance_id").join(line, [*_POOL_TERM, "employee_id"])
-    behind = barred.select(*_SITE, (F.col("_turn") + 1).alias("_turn"))
-    return materialize(
-        sites.withColumn("_turn", F.lit(1))
-        .unionByName(behind)
-        .join(barred, [*_SITE, "_turn"], "left_anti")
-        .join(line, [*_POOL_TERM, "_turn"])
-        .drop("_turn")
-    )
+    tasks = materialize(tasks)
+    offers = lookup(offers, tasks.select(_POOL_TERM).distinct(), ["pool"], "inner")
+    offers = materialize(with_room(offers.withColumn("places", F.lit(limit)), loads))
+    filled = tasks.where(F.lit(False)).withColumn("employee_id", F.lit(None).cast("long"))
+    for seed in count():
+        if offers.isEmpty():
+            return filled
+        with short_lived_scratch(tasks.sparkSession) as keep:
+            line = line_up(offers, tasks, _POOL_TERM, seed)
+            pairs = pair_by_position(tasks, line, _POOL_TERM).dropna(subset="employee_id")
+            taken = materialize(within_places(pairs, limit).select(filled.columns))
+            filled = keep(filled.unionByName(taken))
+            tasks = keep(tasks.join(taken, "task", "left_anti"))
+            wanted = lookup(offers, tasks.select(_POOL_TERM).distinct(), _POOL_TERM, "left_semi")
+            offers = keep(with_room(wanted, term_loads(taken)))

@@ -1,75 +1,165 @@
 """Proposing colleagues to take over the excess work of overloaded employees."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostra.functions.decimals import TOTAL
 from rostra.functions.hours import cost_at
 from rostra.model.tables import EMPLOYEE_TERM, TERM
+from rostra.operators import matching
 from rostra.operators.admission import HOLDING, holdings, instance_terms, term_loads, workload_limit
-from rostra.operators.joins import lookup
-from rostra.operators.matching import fill_free_places, one_to_one, pair_by_position
+from rostra.operators.joins import flag_present, lookup, union_all
 from rostra.operators.ordering import first_rows
 from rostra.plans import views
-from rostra.sources.scratch import materialize
+from rostra.session import concurrently
+from rostra.sources.scratch import materialize, short_lived_scratch
 from rostra.sources.tables import Frames, Source, activities, open_tables
 
 _INSTANCE = "course_instance_id"
 
+# The colleagues in a pool share a skill or some experience. Either all of them are ``on`` one
+# instance, or that is empty and they have a free place in the term.
+_POOL = ["pool", "on", *TERM]
+# Skills are in lower case, so none begins like this.
+_EXPERIENCE = "Activity "
+
 
 def rebalance_overloads(spark: SparkSession, source: Source) -> DataFrame:
     """Propose moves that bring overloaded employees within the limit; one row per allocation.
 
-    To disrupt as little as possible, an employee gives up exactly as many instances as they must,
-    and those with the fewest hours. Each goes whole to one colleague who has a salary, stays within
-    the limit and does not get an activity twice. ``basis`` says why the colleague is suitable; the
-    kinds are tried in this order:
+    To disrupt as little as possible, an employee gives up exactly as many instances as they must:
+    of those that somebody can take, the ones with the fewest hours. Each goes whole to a colleague
+    who has a salary, is within the limit before and after, and does not get an activity twice.
+    ``basis`` says why the colleague is suitable; the kinds are tried in this order:
 
     * ``on_instance``: has a skill that the work needs, and teaches on the instance already;
     * ``skill``: has a skill that the work needs;
     * ``experience``: has done the work's main activity before.
 
     Within each, the most hours go to the lowest current pay, which is the cheapest pairing for one
-    pool and a greedy choice across pools. Work that nobody can take has no ``to_employee_id``.
+    pool and a greedy choice across pools. If nobody can take any of an employee's remaining work,
+    their excess is listed without a ``to_employee_id``.
     """
     t = open_tables(spark, source)
     limit = workload_limit(t)
-    held = materialize(_as_tasks(t))
-    kept = materialize(first_rows(held, EMPLOYEE_TERM, ["priority", "task"], limit))
-    released = materialize(held.join(kept, "task", "left_anti"))
-    staff = materialize(_staff(t))
-    needs = materialize(_skills_needed(t, released, held, staff))
+    held, staff = materialize(holdings(t)), materialize(_staff(t))
+    loads = materialize(term_loads(held))
+    held = lookup(held, loads, EMPLOYEE_TERM).withColumn("excess", F.col("load") - limit)
+    tasks = materialize(_as_tasks(t, held.where(F.col("excess") > 0)))
+    needs = materialize(_pools_of(t, tasks, held, staff))
 
     paid = staff.dropna(subset=["preference"])
-    skilled = paid.select(F.explode("skills").alias("pool"), "employee_id", "preference")
-    by_activity = F.col("activity_id").cast("string").alias("pool")
-    experienced = t["allocation"].select(by_activity, "employee_id").distinct()
-    experienced = experienced.join(paid.drop("skills"), "employee_id")
-
-    moves = _hand_to_co_teachers(needs, kept, skilled).withColumn("basis", F.lit("on_instance"))
-    for basis, tasks, offers in (
-        ("skill", needs, skilled),
-        ("experience", released.withColumn("pool", by_activity), experienced),
-    ):
-        waiting = tasks.join(moves, "task", "left_anti")
-        waiting = waiting.select("task", _INSTANCE, *TERM, "priority", "pool")
-        busy = kept.select(*HOLDING, *TERM).unionByName(moves.select(*HOLDING, *TERM))
-        filled = fill_free_places(waiting, offers, term_loads(busy), limit, present=busy)
-        moves = moves.unionByName(filled.withColumn("basis", F.lit(basis)).select(moves.columns))
-    return _per_allocation(t, released, moves.join(paid, "employee_id"))
-
-
-def _as_tasks(t: Frames) -> DataFrame:
+    skilled = paid.select(F.explode("skills").alias("pool"), "employee_id")
+    experienced = t["allocation"].select(_experience().alias("pool"), "employee_id").distinct()
+    members = materialize(skilled.union(experienced).join(paid.drop("skills"), "employee_id"))
+    free = lookup(members, needs.select("pool", *TERM).distinct(), ["pool"], "inner")
+    free = matching.with_room(free.withColumn("places", F.lit(limit)), loads)
+    colleagues = held.where(F.col("excess") <= 0).join(tasks, _INSTANCE, "left_semi")
+    slots = colleagues.join(t["allocation"], HOLDING).select(*HOLDING, *TERM, "activity_id")
+
+    moves = _hand_over(needs, members, materialize(free), materialize(slots), limit)
+    unmoved = tasks.join(moves, "task", "left_anti")
+    kept = first_rows(unmoved, EMPLOYEE_TERM, ["priority", "task"], limit)
+    return _per_allocation(t, tasks.join(kept, "task", "left_anti"), moves)
+
+
+def _hand_over(
+    needs: DataFrame, members: DataFrame, free: DataFrame, slots: DataFrame, limit: int
+) -> DataFrame:
+    """Move tasks until no overloaded employee has one that a colleague could take.
+
+    ``needs`` has a row per task and pool, ``free`` the offers of free places, and ``slots`` what
+    the colleagues do on the tasks' instances.
+    """
+    spark, moves = needs.sparkSession, []
+    anywhere, own_instance = F.array().cast("array<string>"), F.array(_INSTANCE)
+    is_there, is_experience = F.size("on") > 0, F.col("pool").startswith(_EXPERIENCE)
+    basis = F.when(is_experience, "experience").when(is_there, "on_instance").otherwise("skill")
+    for seed in count():
+        with short_lived_scratch(spark) as keep:
+            there = slots.drop("activity_id").distinct().join(members, "employee_id")
+            there = there.withColumns({"on": own_instance, "places": F.lit(1)}).drop(_INSTANCE)
+            wishes = needs.withColumn("on", F.explode(F.array(anywhere, own_instance)))
+            offers = union_all([there, free.withColumn("on", anywhere)])
+            line = matching.line_up(offers, wishes, _POOL, seed)
+
+            work = needs.select("site", _INSTANCE, F.explode("activities").alias("activity_id"))
+            barred = slots.join(work.distinct(), [_INSTANCE, "activity_id"])
+            barred = materialize(barred.select("site", "employee_id").distinct())
+            sites = wishes.select("site", *_POOL).distinct()
+            allowed = matching.first_allowed(sites, line, barred, _POOL)
+            allowed = allowed.select("site", *_POOL, F.struct(*matching.OFFER).alias("reserve"))
+            options = wishes.join(allowed, ["site", *_POOL]).withColumns(
+                {"basis": basis, "rank": F.struct(is_experience, ~is_there)}
+            )
+            taken = keep(_pairs(_released(materialize(options), limit), line, barred, limit))
+            moves.append(taken)
+            if taken.isEmpty():
+                return union_all(moves)
+
+            relief = taken.groupBy("holder", *TERM).count()
+            left = lookup(needs.join(taken, "task", "left_anti"), relief, ["holder", *TERM])
+            left = left.withColumn("excess", F.col("excess") - F.coalesce("count", F.lit(0)))
+            gained = taken.select(*HOLDING, *TERM, F.explode("activities").alias("activity_id"))
+            joined = taken.join(slots, HOLDING, "left_anti")
+            after = [
+                left.where(F.col("excess") > 0).drop("count"),
+                matching.with_room(free, term_loads(joined)),
+                slots.unionByName(gained),
+            ]
+            needs, free, slots = concurrently(spark, [partial(keep, rows) for rows in after])
+            if needs.isEmpty():
+                return union_all(moves)
+
+
+def _released(options: DataFrame, limit: int) -> DataFrame:
+    """The options of the best rank, for each holder's ``excess`` tasks with the fewest hours."""
+    holder = ["holder", *TERM]
+    best = F.min("rank").alias("rank")
+    movable = options.groupBy(*holder, "excess", "task", "priority").agg(best)
+    largest = first_rows(movable, holder, ["priority", "task"], limit, "place")
+    largest = lookup(largest, movable.groupBy(holder).count(), holder)
+    kept = largest.where(F.col("place") <= F.col("count") - F.col("excess"))
+    released = movable.join(kept, "task", "left_anti")
+    return materialize(options.join(released, ["task", "rank"], "left_semi"))
+
+
+def _pairs(options: DataFrame, line: DataFrame, barred: DataFrame, limit: int) -> DataFrame:
+    """A task whose turn brings nobody, or someone barred, asks the first who is allowed."""
+    paired = flag_present(matching.pair_by_position(options, line, _POOL), barred, "is_barred")
+    in_turn = F.isnotnull("employee_id") & ~F.col("is_barred")
+    offer = F.when(in_turn, F.struct(*matching.OFFER)).otherwise(F.col("reserve"))
+    asked = paired.withColumns({"late": ~in_turn} | {name: offer[name] for name in matching.OFFER})
+    cheapest = first_rows(asked, ["task"], ["late", "preference", "employee_id"])
+    single = first_rows(cheapest, HOLDING, ["late", "priority", "task"])
+    is_there = F.size("on") > 0
+    fitting = matching.within_places(single.where(~is_there), limit).union(single.where(is_there))
+    return fitting.select("task", "holder", *HOLDING, *TERM, "activities", "basis", "preference")
+
+
+def _as_tasks(t: Frames, held: DataFrame) -> DataFrame:
     """Each holding as a ``task``, with its ``activities``, the main one, and most hours first."""
-    return holdings(
-        t,
-        F.min("allocation_id").alias("task"),
-        (-F.sum("allocated_hours")).alias("priority"),
-        F.collect_set("activity_id").alias("activities"),
-        F.max(F.struct("allocated_hours", "activity_id"))["activity_id"].alias("activity_id"),
+    return (
+        t["allocation"]
+        .join(held, HOLDING)
+        .groupBy(*HOLDING, *TERM)
+        .agg(
+            F.min("allocation_id").alias("task"),
+            (-F.sum("allocated_hours")).alias("priority"),
+            F.sort_array(F.collect_set("activity_id")).alias("activities"),
+            F.max(F.struct("allocated_hours", "activity_id"))["activity_id"].alias("activity_id"),
+            F.first("excess").alias("excess"),
+        )
     )
 
 
+def _experience() -> Column:
+    return F.concat(F.lit(_EXPERIENCE), "activity_id")
+
+
 def _staff(t: Frames) -> DataFrame:
     """Each employee's listed ``skills``, and their current pay as the ``preference`` for them."""
     listed = F.transform(F.split(F.lower("skill_set"), r"[,;\n]"), lambda skill: F.trim(skill))
@@ -84,11 +174,12 @@ def _staff(t: Frames) -> DataFrame:
     )
 
 
-def _skills_needed(t: Frames, released: DataFrame, held: DataFrame, staff: DataFrame) -> DataFrame:
-    """A row of ``released`` for each skill, as ``pool``, that qualifies someone to take it over.
+def _pools_of(t: Frames, tasks: DataFrame, held: DataFrame, staff: DataFrame) -> DataFrame:
+    """A row of ``tasks`` for each skill or experience, as ``pool``, that qualifies a colleague.
 
-    Those are the name of its main activity and the skills of its present holder. If the holder
+    The skills are the name of its main activity and those of its present ``holder``. If the holder
     lists none, as a pool account does, the skill most common among the course's teachers counts.
+    Tasks with the same ``site`` clash with the same colleagues.
     """
     skills = staff.select("employee_id", "skills")
     courses = instance_terms(t, "course_code").drop(*TERM)
@@ -102,24 +193,15 @@ def _skills_needed(t: Frames, released: DataFrame, held: DataFrame, staff: DataF
         .agg(F.array(F.max(F.struct("count", "skill"))["skill"]).alias("typical"))
     )
     rows = (
-        lookup(released.join(courses, _INSTANCE), typical, ["course_code"])
+        lookup(tasks.join(courses, _INSTANCE), typical, ["course_code"])
         .join(skills, "employee_id", "left")
         .join(activities(t), "activity_id", "left")
     )
     subject = F.coalesce(F.when(F.size("skills") > 0, F.col("skills")), "typical", F.array())
-    needed = F.array_distinct(F.array_compact(F.array_append(subject, F.lower("activity_name"))))
-    return rows.select(*released.columns, F.explode(needed).alias("pool")).drop("employee_id")
-
-
-def _hand_to_co_teachers(needs: DataFrame, kept: DataFrame, skilled: DataFrame) -> DataFrame:
-    """Moves to teachers who keep the same instance, and so need no free place."""
-    offers = kept.select(HOLDING).join(skilled, "employee_id").withColumn("places", F.lit(1))
-    pairs = (
-        pair_by_position(needs, materialize(offers), [_INSTANCE, "pool"])
-        .join(kept.select(*HOLDING, F.col("activities").alias("theirs")), HOLDING)
-        .where(~F.arrays_overlap("activities", "theirs"))
-    )
-    return materialize(one_to_one(pairs).select("task", *HOLDING, *TERM))
+    pools = F.array_union(subject, F.array(F.lower("activity_name"), _experience()))
+    site = F.struct(_INSTANCE, "activities").alias("site")
+    needs = rows.select(*tasks.columns, site, F.explode(F.array_compact(pools)).alias("pool"))
+    return needs.withColumnRenamed("employee_id", "holder").drop("activity_id")
 
 
 def _per_allocation(t: Frames, released: DataFrame, moves: DataFrame) -> DataFrame:

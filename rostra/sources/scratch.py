@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -38,25 +38,34 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     columns, and lets Spark decide on broadcasts from its true size rather than from an estimate.
     """
     spark = spark or rows.sparkSession
-    folder = _short_lived.get() or _lasting_folder(spark)
-    path = f"{folder.path}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, _current_folder(spark), spark)
 
 
 @contextmanager
-def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Drop what this thread materializes in the block at its end, not when the application ends."""
+def short_lived_scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Drop what this thread materializes in the block at its end, not when the application ends.
+
+    The block gets a function that materializes what has to outlast it.
+    """
+    outer = _current_folder(spark)
     folder = TemporaryFolder(spark, shared_folder(spark))
     token = _short_lived.set(folder)
     try:
-        yield
+        yield lambda rows: _written(rows, outer, spark)
     finally:
         _short_lived.reset(token)
         folder.remove()
 
 
-def _lasting_folder(spark: SparkSession) -> TemporaryFolder:
+def _written(rows: DataFrame, folder: TemporaryFolder, spark: SparkSession) -> DataFrame:
+    path = f"{folder.path}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    if folder := _short_lived.get():
+        return folder
     parent = shared_folder(spark)
     if parent not in _lasting:
         _lasting[parent] = TemporaryFolder(spark, parent)

@@ -1,16 +1,14 @@
 """Staffing proposals obey the workload limit and leave nothing open that could be filled."""
 
 from collections import Counter, defaultdict
-from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from rostra.operators.admission import term_loads
-from rostra.operators.matching import fill_free_places, pair_by_position
+from rostra.operators.matching import fill_free_places, first_allowed, line_up, pair_by_position
 from rostra.plans.rebalancing import rebalance_overloads
 from rostra.plans.staffing import staff_open_activities
 from tests import made_up
-from tests.support import bag, read_tables, records, tuples, write_tables
+from tests.support import bag, read_tables, records, rows_of, tuples, write_tables
 
 
 class Campus:
@@ -75,14 +73,12 @@ def test_scarce_places_are_all_used_whatever_the_row_order(spark, tmp_path, sett
     assert bag(staff_open_activities(spark, mirrored)) == bag(proposals)
 
 
-def test_a_large_pool_is_paired_in_lanes(spark):
-    ids = spark.range(2000).withColumn("pool", F.lit("hot"))
-    tasks = ids.selectExpr("pool", "id AS task", "0 AS priority")
-    offers = ids.selectExpr("pool", "id + 5000 AS employee_id", "0 AS preference", "1 AS places")
-    paired = pair_by_position(tasks, offers, ["pool"], lane_rows=200)
-    pairs = tuples(paired.select("task", "employee_id"))
-    assert 1800 < len(pairs) < 2000
-    assert all(len(set(side)) == len(pairs) for side in zip(*pairs))
+def test_a_pool_that_spans_many_tasks_is_paired_whole_and_in_order(spark, spread_out):
+    ids = spark.range(150_000).withColumn("pool", F.lit("hot"))
+    tasks = ids.selectExpr("pool", "id AS task", "-id AS priority")
+    offers = ids.selectExpr("pool", "id AS employee_id", "id AS preference", "1 AS places")
+    paired = pair_by_position(tasks, line_up(offers, tasks, ["pool"]), ["pool"])
+    assert bag(paired.selectExpr("task + employee_id")) == {(149_999,): 150_000}
 
 
 def test_the_only_free_candidate_is_found_at_the_end_of_a_long_pool(spark):
@@ -94,75 +90,108 @@ def test_the_only_free_candidate_is_found_at_the_end_of_a_long_pool(spark):
     assert sorted(tuples(filled.select("task", "employee_id"))) == [(0, 4999), (1, 4999)]
 
 
-def test_a_task_passes_over_everyone_who_is_on_its_instance(spark):
-    site = ["'i' AS course_instance_id", "2025 AS study_year", "'P1' AS study_period"]
-    tasks = spark.range(1).selectExpr("'p' AS pool", "id AS task", "id AS priority", *site)
-    offers = spark.range(60).selectExpr("'p' AS pool", "id AS employee_id", "id AS preference")
-    present = spark.range(60).where("id NOT IN (20, 50)").selectExpr("id AS employee_id", *site)
-    filled = fill_free_places(tasks, offers, term_loads(present), limit=2, present=present)
-    assert tuples(filled.select("employee_id")) == [(20,)]
+def test_a_site_passes_over_everyone_who_is_barred_there(spark):
+    sites = spark.range(3).selectExpr("'p' AS pool", "id AS site")
+    line = spark.range(1, 61).selectExpr("'p' AS pool", "id AS employee_id", "id AS turn")
+    barred = line.selectExpr("employee_id", "explode(array(1L, 2L)) AS site")
+    barred = barred.where("site = 2 OR employee_id NOT IN (20, 50)")
+    allowed = first_allowed(sites, line, barred, ["pool"]).select("site", "employee_id")
+    assert sorted(tuples(allowed)) == [(0, 1), (1, 20)]
 
 
-def test_rebalancing_moves_the_least_and_overloads_nobody(spark, data_dir):
-    campus = Campus(data_dir)
-    moves = {row["allocation_id"]: row for row in records(rebalance_overloads(spark, data_dir))}
+def assert_rebalanced(campus, proposals):
+    """Nobody is overloaded or has an activity twice, and no further lawful move would help."""
+    moves = {row["allocation_id"]: row["to_employee_id"] for row in proposals}
     allocations = campus.data["allocation"]
-    after = [
-        row | {"employee_id": moves[key]["to_employee_id"]} if key in moves else row
+    before = campus.held(allocations)
+    planned = [
+        row | {"employee_id": moves.get(row["allocation_id"], row["employee_id"])}
         for row in allocations
-        for key in [row["allocation_id"]]
     ]
-    assert max(map(len, campus.held(after).values())) <= campus.limit
-    slots = [(r["employee_id"], r["course_instance_id"], r["activity_id"]) for r in after]
-    assert all(count == 1 for slot, count in Counter(slots).items() if slot[0] is not None)
-    assert {row["to_employee_id"] for row in moves.values()} <= campus.staff | {None}
-    assert sum(row["to_employee_id"] is not None for row in moves.values()) > 0.8 * len(moves)
-
-    held = campus.held(after)
+    wanted = campus.held(planned)
+    assert all(len(wanted[bucket]) == campus.limit for bucket in overloaded(campus, before))
+    assert not overloaded(campus, wanted)
+
+    after = [old if new["employee_id"] is None else new for old, new in zip(allocations, planned)]
+    work, held, experienced = defaultdict(dict), campus.held(after), defaultdict(set)
+    for row in after:
+        work[row["employee_id"], row["course_instance_id"]][row["activity_id"]] = row
+    assert sum(map(len, work.values())) == len(allocations)
     paid = campus.staff & {row["employee_id"] for row in campus.data["employee_salary_history"]}
-    stranded = defaultdict(list)
-    for row in moves.values():
-        if row["to_employee_id"] is None:
-            stranded[row["from_employee_id"], row["course_instance_id"]].append(row)
-    for (_, at), rows in stranded.items():
-        _, main = max((row["allocated_hours"], row["activity_id"]) for row in rows)
-        for who in paid & {row["employee_id"] for row in allocations if row["activity_id"] == main}:
-            theirs = held[who, campus.term[at]]
-            assert at in theirs or len(theirs) == campus.limit
+    assert set(moves.values()) <= paid | {None}
 
-    hours = Counter()
     for row in allocations:
+        experienced[row["activity_id"]].add(row["employee_id"])
+    for holder, term in overloaded(campus, held):
+        for at in held[holder, term]:
+            _, main = max((row["allocated_hours"], key) for key, row in work[holder, at].items())
+            for who in paid & experienced[main]:
+                is_full = max(len(held[who, term] | {at}), len(before[who, term])) > campus.limit
+                assert is_full or work[who, at].keys() & work[holder, at].keys()
+
+
+def overloaded(campus, held):
+    return [bucket for bucket, instances in held.items() if len(instances) > campus.limit]
+
+
+def test_rebalancing_moves_the_least_and_overloads_nobody(spark, sample):
+    campus, moves = Campus(sample), records(rebalance_overloads(spark, sample))
+    assert_rebalanced(campus, moves)
+    assert all(row["to_employee_id"] is not None for row in moves)
+
+    hours = Counter()
+    for row in campus.data["allocation"]:
         hours[row["employee_id"], row["course_instance_id"]] += row["allocated_hours"]
     smallest = [
         amount
-        for (who, _), instances in campus.held(allocations).items()
+        for (who, _), instances in campus.held(campus.data["allocation"]).items()
         for amount in sorted(hours[who, at] for at in instances)[: -campus.limit]
     ]
-    released = {(row["from_employee_id"], row["course_instance_id"]) for row in moves.values()}
+    released = {(row["from_employee_id"], row["course_instance_id"]) for row in moves}
     assert sorted(hours[holding] for holding in released) == sorted(smallest)
 
 
-def test_most_hours_go_to_the_cheapest_colleague_with_the_skill(spark, tmp_path):
-    staff = {1: ("optics", 500), 2: ("Ethics, Optics", 400), 3: ("optics", 300), 4: ("ethics", 10)}
-    hours = {"large": 90, "medium": 50, "small": 5}
+def test_most_work_finds_a_taker_on_a_crowded_campus(spark, crowded):
+    moves = records(rebalance_overloads(spark, crowded))
+    assert_rebalanced(Campus(crowded), moves)
+    assert sum(row["to_employee_id"] is not None for row in moves) > 0.8 * len(moves)
+
+
+def test_work_is_only_stranded_if_no_colleague_can_take_any(spark, tmp_path):
+    data = made_up.campus(seed=1, limits=[1])
+    data["employee"] = data["employee"][::2]
+    folder = write_tables(tmp_path, data)
+    moves = records(rebalance_overloads(spark, folder))
+    assert_rebalanced(Campus(folder), moves)
+    assert {row["to_employee_id"] is None for row in moves} == {True, False}
+
+
+def small_campus(folder, staff, work):
+    """Staff as skills and pay by id, and work as employee, instance, activity and hours."""
     data = {
         "employee": [{"employee_id": n, "skill_set": skills} for n, (skills, _) in staff.items()],
-        "employee_salary_history": [
-            {"salary_version_id": n, "employee_id": n, "version_no": 1, "salary_hour": Decimal(pay)}
-            for n, (_, pay) in staff.items()
-        ],
-        "course_instance": [
-            {"instance_id": at, "course_code": "C", "study_year": 2025, "study_period": "P1"}
-            for at in hours
-        ],
-        "allocation": [
-            {"allocation_id": amount, "course_instance_id": at, "allocated_hours": Decimal(amount)}
-            | {"employee_id": 1, "activity_id": 1, "salary_version_id": 1}
-            for at, amount in hours.items()
-        ],
+        "employee_salary_history": rows_of(
+            "employee_salary_history", *((n, n, 1, pay) for n, (_, pay) in staff.items())
+        ),
+        "course_instance": rows_of("course_instance", *{(w[1], "C", 1, 2025, "P1") for w in work}),
+        "allocation": rows_of("allocation", *((hours, *slot, 1, hours) for *slot, hours in work)),
         "allocation_rule": [{"max_instances_per_period": 1}],
     }
-    assert sorted(tuples(rebalance_overloads(spark, write_tables(tmp_path, data)))) == [
+    return write_tables(folder, data)
+
+
+def test_a_clash_passes_the_work_on_and_unwanted_work_is_kept(spark, tmp_path):
+    staff = {1: ("optics", 500), 2: ("optics", 100), 3: ("optics", 300)}
+    work = [(1, "x", 1, 50), (1, "y", 1, 5), (2, "x", 1, 7), (3, "x", 2, 8)]
+    assert tuples(rebalance_overloads(spark, small_campus(tmp_path, staff, work))) == [
+        (50, "x", 1, 1, 3, "on_instance", 50, 25000, 15000)
+    ]
+
+
+def test_most_hours_go_to_the_cheapest_colleague_with_the_skill(spark, tmp_path):
+    staff = {1: ("optics", 500), 2: ("Ethics, Optics", 400), 3: ("optics", 300), 4: ("ethics", 10)}
+    work = [(1, "large", 1, 90), (1, "medium", 1, 50), (1, "small", 1, 5)]
+    assert sorted(tuples(rebalance_overloads(spark, small_campus(tmp_path, staff, work)))) == [
         (5, "small", 1, 1, 2, "skill", 5, 2500, 2000),
         (50, "medium", 1, 1, 3, "skill", 50, 25000, 15000),
     ]
