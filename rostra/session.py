@@ -32,7 +32,11 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative jobs run the same stages again, and should find their compiled code still there.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Streams remember every seq they have seen, which is too much for the in-heap state store.
+}
+
+# Streams remember every seq they have seen, which is too much for the in-heap state store. These
+# are set when a stream starts, unless the session says otherwise.
+STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -52,9 +56,9 @@ def build_session(
     return spark
 
 
-def configure(spark: SparkSession) -> None:
+def configure(spark: SparkSession, unless_set: dict[str, str] = TUNING) -> None:
     """Turn on the settings that the jobs rely on in any session, whoever started it."""
-    tuning = {key: spark.conf.get(key, value) for key, value in TUNING.items()}
+    tuning = {key: spark.conf.get(key, value) for key, value in unless_set.items()}
     for key, value in (tuning | REQUIRED_SETTINGS).items():
         spark.conf.set(key, value)
 

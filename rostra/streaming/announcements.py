@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostra.operators.joins import lookup
 from rostra.operators.ranges import least_nearby
 from rostra.sources.scratch import materialize, output_folder
 from rostra.sources.snapshots import Tables
 from rostra.sources.tables import Source, open_tables
-from rostra.streaming.runner import CATCH_UP, Pace, maintain, read_kinds
+from rostra.streaming.runner import CATCH_UP, Pace, maintain, read_kinds, sharded, state_for
 
 _MICROSECONDS_PER_HOUR = 3_600_000_000
 
@@ -37,9 +36,8 @@ def stream_requests_for_new_instances(
 
     def step(batch: DataFrame, tables: Tables) -> Tables:
         arrived = materialize(batch.join(stored, instance, "left_anti"))
-        tables = tables.append(mentions=arrived)
-        named = arrived.select(instance).distinct()
-        mentions = lookup(tables["mentions"], named, instance, "left_semi")
+        tables = tables.append(mentions=sharded(arrived, *instance))
+        mentions = state_for(tables["mentions"], arrived, *instance)
         matches = materialize(_match(mentions, within_hours))
         unmatched = matches.where(F.isnull("announcement_seq")).select("seq", *instance)
         if "unmatched" in tables:

@@ -12,15 +12,22 @@ from rostra.jobs.allocations import (
     with_share_hours,
 )
 from rostra.model.feeds import ALLOCATION_REQUEST
-from rostra.model.tables import EMPLOYEE_TERM, TERM
+from rostra.model.tables import TERM
 from rostra.operators.admission import HOLDING, admit, holdings, limit_reason, workload_limit
-from rostra.operators.joins import lookup
-from rostra.operators.ordering import first_rows
 from rostra.operators.verdicts import describe
 from rostra.sources.scratch import materialize, output_folder
 from rostra.sources.snapshots import Tables, open_snapshot
 from rostra.sources.tables import Source, open_tables
-from rostra.streaming.runner import CATCH_UP, Pace, maintain, once_each, read_feed, read_kinds
+from rostra.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    maintain,
+    once_each,
+    read_feed,
+    read_kinds,
+    sharded,
+    state_for,
+)
 
 
 def stream_admit_allocations(
@@ -36,21 +43,19 @@ def stream_admit_allocations(
     limit = workload_limit(t)
 
     def step(batch: DataFrame, tables: Tables) -> Tables:
-        named = batch.select("employee_id").distinct()
-        held = lookup(tables["held"], named, ["employee_id"], "left_semi")
+        held = state_for(tables["held"], batch, "employee_id")
         judged = admit(placed_requests(t, batch), held, limit)
         judged = materialize(judged.drop("department_id", "n"))
         accepted = judged.where("accepted")
+        gained = accepted.select(held.columns).distinct().join(held, HOLDING, "left_anti")
         return tables.append(
             accepted=accepted,
             refused=judged.where(~F.col("accepted")).withColumn("reason", limit_reason(limit)),
-            held=accepted.select(held.columns).distinct().join(held, HOLDING, "left_anti"),
+            held=sharded(gained, "employee_id"),
         )
 
     def start() -> Tables:
-        # One instance over the limit refuses all requests for a term, so more need not be kept.
-        enough = first_rows(holdings(t), EMPLOYEE_TERM, ["course_instance_id"], limit + 1)
-        return Tables(spark, {"held": materialize(enough)})
+        return Tables(spark, {"held": materialize(sharded(holdings(t), "employee_id"))})
 
     requests = once_each(read_kinds(t, pace, "share", "derived"))
     folder = output_folder(spark, output_dir)

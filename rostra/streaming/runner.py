@@ -3,13 +3,14 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rostra.model.feeds import FEED_OF_KIND
 from rostra.model.spec import FeedSpec
-from rostra.operators.joins import no_rows
+from rostra.operators.joins import lookup, no_rows
+from rostra.session import STREAM_SETTINGS, configure
 from rostra.sources.scratch import materialize, short_lived_scratch
 from rostra.sources.snapshots import Tables, open_snapshot
 
@@ -35,11 +36,15 @@ CATCH_UP = Pace()
 # How many folders of similar size a table gathers before they are merged into one.
 MERGE_FAN_IN = 16
 
+# State that a batch looks up by key is stored in the order of so many shards of the key's hash.
+STATE_SHARDS = 4096
+
 _WATCH_SECONDS = 5
 
 
 def read_feed(t: Tables, feed: FeedSpec, pace: Pace) -> DataFrame:
     """The files of a feed as a stream, oldest first."""
+    configure(t.spark, STREAM_SETTINGS)
     (path,) = t.folders(feed.name)
     parent, _, name = path.rpartition("/")
     reader = t.spark.readStream.schema(feed.schema)
@@ -62,6 +67,20 @@ def once_each(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["seq"])
 
 
+def sharded(state: DataFrame, key: str) -> DataFrame:
+    """Rows of state laid out so that Parquet's statistics let :func:`state_for` skip the most."""
+    rows = state.withColumn("shard", _shard(key))
+    return rows.hint("rebalance", "shard").sortWithinPartitions("shard")
+
+
+def state_for(state: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of :func:`sharded` state whose key the batch names."""
+    named = batch.select(key).distinct()
+    shards = [shard for (shard,) in batch.select(_shard(key)).distinct().collect()]
+    wanted = F.expr(f"shard IN ({', '.join(map(str, shards or [-1]))})")
+    return lookup(state.where(wanted).drop("shard"), named, [key], "left_semi")
+
+
 def maintain(
     stream: DataFrame,
     folder: str,
@@ -103,6 +122,10 @@ def maintain(
     return step(no_rows(spark, stream.schema), initial).with_facts(batch=-1).publish(folder)
 
 
+def _shard(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), STATE_SHARDS).cast("int")
+
+
 def _folders_after(batches: int) -> int:
     """Folders are merged as digits carry, so each row is rewritten logarithmically few times."""
     carried, digit = divmod(batches, MERGE_FAN_IN)

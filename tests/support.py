@@ -84,3 +84,19 @@ def side_by_side(work, items):
     """Futures of ``work`` on each item, by item. Small Spark jobs mostly wait, so they overlap."""
     with ThreadPoolExecutor(4) as pool:
         return {item: pool.submit(work, item) for item in items}
+
+
+def metric(rows: DataFrame, node: str, name: str) -> int:
+    """A metric's sum over the so named nodes of the plan by which ``rows`` were collected."""
+
+    def total(plan) -> int:
+        kind = plan.nodeName()
+        if kind == "AdaptiveSparkPlan":
+            return total(plan.executedPlan())
+        if kind.endswith("QueryStage"):
+            return total(plan.plan())
+        children = plan.children()
+        own = plan.metrics().apply(name).value() if kind.startswith(node) else 0
+        return own + sum(total(children.apply(n)) for n in range(children.size()))
+
+    return total(rows._jdf.queryExecution().executedPlan())

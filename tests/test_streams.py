@@ -9,14 +9,31 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rostra import Tables, open_snapshot
+from rostra import Tables, open_snapshot, open_tables
 from rostra.catalog import all_queries
 from rostra.model.feeds import ALLOCATION_REQUEST, FEEDS
 from rostra.model.tables import EXPORTS
+from rostra.session import STREAM_SETTINGS
+from rostra.sources.scratch import materialize
 from rostra.streaming import runner
-from rostra.streaming.requests import stream_land_requests, stream_requested_cost
+from rostra.streaming.requests import (
+    stream_admit_allocations,
+    stream_land_requests,
+    stream_requested_cost,
+)
 from rostra.streaming.runner import Pace
-from tests.support import bag, expected, read_tables, records, side_by_side, write_rows
+from tests.support import (
+    bag,
+    expected,
+    metric,
+    read_tables,
+    records,
+    rows_of,
+    side_by_side,
+    tuples,
+    write_rows,
+    write_tables,
+)
 
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
 PARTS = 3
@@ -145,3 +162,40 @@ def test_only_requests_that_stay_unmatched_are_listed(tables_of, crowded):
     name = "stream_requests_for_new_instances"
     alone = [(row["seq"],) for row in expected(crowded, name) if row["announcement_seq"] is None]
     assert alone and bag(tables_of(name)["unmatched"].select("seq")) == bag(alone)
+
+
+def test_all_holdings_are_remembered_when_the_limit_is_raised(spark, tmp_path):
+    instances = [(f"{n}", "C", 1, 2025, "P1") for n in range(11)]
+    stored = {
+        "employee": [{"employee_id": 1}],
+        "course_instance": rows_of("course_instance", *instances),
+        "allocation": rows_of("allocation", *((n, 1, f"{n}") for n in range(10))),
+    }
+    arrivals = tmp_path / "feeds" / "allocation_request.parquet"
+    arrivals.mkdir(parents=True)
+    for seq, limit in enumerate([4, 6, 11]):
+        request = {"seq": seq, "kind": "share", "employee_id": 1, "course_instance_id": "10"}
+        write_rows(arrivals / f"{seq}.parquet", "allocation_request", [request])
+        rule = {"allocation_rule": rows_of("allocation_rule", (limit,))}
+        exports = write_tables(tmp_path / f"{seq}", stored | rule)
+        tables = open_tables(spark, exports, feeds_dir=arrivals.parent)
+        verdicts = stream_admit_allocations(spark, tables, tmp_path / "out")
+    assert sorted(tuples(verdicts.select("seq", "accepted"))) == [(0, False), (1, False), (2, True)]
+
+
+def test_a_plain_session_gets_a_state_store_on_disk_unless_it_chose_one(spark, crowded):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    plain, opinionated = spark.newSession(), spark.newSession()
+    opinionated.conf.set(provider, "made.up.Provider")
+    assert "RocksDB" not in plain.conf.get(provider)
+    for session in (plain, opinionated):
+        runner.read_feed(open_tables(session, crowded), ALLOCATION_REQUEST, Pace())
+    assert plain.conf.get(provider) == STREAM_SETTINGS[provider]
+    assert opinionated.conf.get(provider) == "made.up.Provider"
+
+
+def test_a_batch_reads_little_of_the_state_that_it_does_not_name(spark):
+    state = materialize(runner.sharded(spark.range(4_000_000), "id"))
+    found = runner.state_for(state, spark.range(7, 8), "id")
+    assert tuples(found) == [(7,)]
+    assert metric(found, "Scan parquet", "numOutputRows") < 400_000
