@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rostra.functions.decimals import AMOUNT, divide_to_hundredths, or_zero
 from rostra.functions.hours import formula_hours
-from rostra.jobs.change import Change, run_change
+from rostra.jobs.change import Change, Refused, run_change
 from rostra.jobs.screening import (
     require_department,
     require_employee,
@@ -150,8 +150,8 @@ def rescale_derived_allocations(
     """Bring copied formula hours in line with present enrolment, keeping each teacher's proportion.
 
     Rounding is applied to running totals rather than to single rows, so the new hours of an
-    activity add up to its formula hours exactly. An activity whose new hours cannot all be stored
-    keeps its old ones, and is published in the table ``too_large``.
+    activity add up to its formula hours exactly. If any of them are too many to be stored, the job
+    raises :class:`Refused` and publishes nothing.
     """
     return run_change(spark, source, rescale_hours, output_dir)
 
@@ -159,11 +159,11 @@ def rescale_derived_allocations(
 def rescale_hours(t: Frames) -> Change:
     rescaled = materialize(_rescaled(t))
     stored = F.col("new_hours").try_cast(ALLOCATION["allocated_hours"].type)
-    too_large = rescaled.where(stored.isNull()).select(WORK).distinct()
-    new_hours = lookup(rescaled, too_large, WORK, "left_anti")
-    new_hours = new_hours.select("allocation_id", stored.alias("allocated_hours"))
+    if misfit := rescaled.where(stored.isNull()).first():
+        raise Refused(f"allocation {misfit.allocation_id} cannot hold {misfit.new_hours} hours")
+    new_hours = rescaled.select("allocation_id", stored.alias("allocated_hours"))
     updated = update_from(t["allocation"], new_hours, ["allocation_id"])
-    return Change(rescaled.drop(*WORK), replaced={"allocation": updated, "too_large": too_large})
+    return Change(rescaled.drop(*WORK), replaced={"allocation": updated})
 
 
 def _rescaled(t: Frames) -> DataFrame:

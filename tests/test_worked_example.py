@@ -7,6 +7,7 @@ from pyspark.errors import ArithmeticException
 
 from rostra import Tables, open_tables
 from rostra.jobs.allocations import admit_allocations
+from rostra.jobs.change import Refused
 from rostra.jobs.deletes import delete_employees
 from rostra.jobs.reassignments import review_moves
 from rostra.jobs.updates import rescale_hours
@@ -127,12 +128,15 @@ def test_formulas_ignore_the_factor_and_need_coefficients(spark, data, changed):
 
 
 def test_rescaling_follows_enrolment_unless_the_hours_cannot_be_stored(data, changed):
-    data["course_instance"][0]["num_students"] = 200_000_000
+    data["course_instance"][0]["num_students"] = 100_000_000
     change = rescale_hours(changed())
-    assert sorted(tuples(change.result)) == [(20, 79, 40_000_043), (21, 162.5, 145_000_032)]
+    assert sorted(tuples(change.result)) == [(20, 79, 20_000_043), (21, 162.5, 72_500_032)]
     stored = change.replaced["allocation"].where("allocation_id >= 20").orderBy("allocation_id")
-    assert last_column(stored) == [40_000_043, 162.5]
-    assert tuples(change.replaced["too_large"]) == [(A, 7)]
+    assert last_column(stored) == [20_000_043, 72_500_032]
+
+    data["course_instance"][0]["num_students"] = 200_000_000
+    with pytest.raises(Refused, match="allocation 21 cannot hold 145000032.00 hours"):
+        rescale_hours(changed())
 
 
 def test_a_lowered_limit_shows_in_the_audit_and_no_limit_shows_nothing(spark, changed):
