@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from rostra.functions.decimals import TOTAL, count_or_zero, or_zero
 from rostra.jobs.allocations import add_allocations
-from rostra.model.tables import TERM
+from rostra.model.tables import EXPORTS, TERM
 from rostra.operators.joins import union_all
 from rostra.plans import reports, views
 from rostra.session import concurrently
-from rostra.sources.scratch import output_folder
+from rostra.sources.scratch import materialize, output_folder
 from rostra.sources.snapshots import Tables, open_snapshot
 from rostra.sources.tables import Source, open_tables
 
 _DEPARTMENT_TERM = ["department_id", *TERM]
+_PRICED = ["allocation", "employee_salary_history", "course_instance", "employee", "department"]
 
 
 def report_pack(
@@ -50,49 +51,35 @@ def report_pack(
 def refresh_department_cost(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Add the cost of newly loaded allocations to the table ``department_cost`` in ``output_dir``.
+    """Add the cost of the allocations that a load inserts to the table ``department_cost``.
 
-    The first run starts the table from the stored allocations. Returns the table, which shows each
-    total before and after the latest merge.
+    The table shows each total before and after the load. It is published with the starting totals
+    and with the versions of the files that both were made from. Starting totals are used again for
+    as long as the stored tables stay the same, and the same load is not merged twice.
     """
     t = open_tables(spark, source)
     folder = output_folder(spark, output_dir)
-    _, load = concurrently(
-        spark, [lambda: merge_department_cost(t, folder), lambda: add_allocations(t)]
-    )
-    return merge_department_cost(load.applied_to(t), folder)
-
-
-def merge_department_cost(t: Tables, folder: str) -> DataFrame:
-    """Merge in the allocations that the table in ``folder`` has not seen, starting it if need be.
-
-    Allocation ids rise in order of entry, and the highest one merged is published with the totals.
-    Only later rows are read and priced, and merging the same rows again changes nothing.
-    """
-    ledger = open_snapshot(t.spark, folder)
-    merged_through = ledger.facts.get("merged_through")
-    unseen = t["allocation"]
-    if merged_through is not None:
-        unseen = unseen.where(F.col("allocation_id") > merged_through)
-    newest = unseen.agg(F.max("allocation_id")).first()[0]
-    added = views.department_totals(t.replace(allocation=unseen))
-
-    if "department_cost" not in ledger:
-        rows = added.withColumns(
-            {"cost_before": F.col("total_cost"), "total_cost": F.lit(0), "allocations": F.lit(0)}
-        )
-    elif newest is not None:
-        before = F.col("cost_after").alias("cost_before")
-        rows = ledger["department_cost"].select(*_DEPARTMENT_TERM, before)
-        rows = rows.join(added, _DEPARTMENT_TERM, "full")
-    else:
+    ledger = open_snapshot(spark, folder)
+    versions = {"stored": t.version(_PRICED), "load": t.version([*EXPORTS, "allocation_request"])}
+    unchanged = {name for name, now in versions.items() if now and now == ledger.facts.get(name)}
+    if "load" in unchanged:
         return ledger["department_cost"]
 
-    totals = rows.select(
+    def started() -> Tables:
+        if "stored" in unchanged:
+            return ledger
+        totals = views.department_totals(t).withColumnRenamed("total_cost", "cost_before")
+        totals = totals.select(*_DEPARTMENT_TERM, "cost_before")
+        return ledger.replace(starting_cost=materialize(totals))
+
+    ledger, load = concurrently(spark, [started, lambda: add_allocations(t)])
+    added = views.department_totals(t.replace(**load.appended))
+    merged = ledger["starting_cost"].join(added, _DEPARTMENT_TERM, "full")
+    totals = merged.select(
         *_DEPARTMENT_TERM,
         "cost_before",
         count_or_zero("allocations").alias("added_allocations"),
         (or_zero("cost_before") + or_zero("total_cost")).cast(TOTAL).alias("cost_after"),
     )
-    ledger = ledger.replace(department_cost=totals).with_facts(merged_through=newest)
+    ledger = ledger.replace(department_cost=totals).with_facts(**versions)
     return ledger.publish(folder)["department_cost"]

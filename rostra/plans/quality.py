@@ -1,14 +1,25 @@
 """Data quality: the declared constraints checked over whole tables and feeds."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostra.model.feeds import FEEDS
+from rostra.model.spec import ForeignKey
 from rostra.model.tables import EXPORTS, FOREIGN_KEYS, STORE, WITHIN_ONE_EXPORT
 from rostra.operators import constraints
 from rostra.operators.joins import resolve_keys, union_all
 from rostra.sources.snapshots import Tables
-from rostra.sources.tables import Source, activities, feed_rows, open_tables, with_lookup_tables
+from rostra.sources.tables import (
+    Source,
+    activities,
+    feed_rows,
+    is_small,
+    open_store,
+    open_tables,
+    with_lookup_tables,
+)
 
 # Unique keys that incoming rows can clash on: the table, its columns and the kinds that add to it.
 INCOMING_KEYS = {
@@ -68,7 +79,8 @@ def check_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 def check_references(spark: SparkSession, source: Source) -> DataFrame:
     """Every reference in the stored tables that names a row which does not exist."""
-    dangling = _dangling(with_lookup_tables(open_tables(spark, source)))
+    links = [link for link in FOREIGN_KEYS if (link.table, link.parent) not in WITHIN_ONE_EXPORT]
+    dangling = _dangling(with_lookup_tables(open_tables(spark, source)), links)
     missing = F.col("value").alias("missing_value")
     return dangling.select("table_name", "column_name", "row_key", missing)
 
@@ -77,10 +89,11 @@ def check_store(spark: SparkSession, source: Source) -> DataFrame:
     """A scorecard of the fourteen-table store: each broken constraint, how often, and one example.
 
     It covers required values, lengths, ranges, primary and unique keys, and foreign keys. An empty
-    result means that a relational database would accept the tables as they are.
+    result means that a relational database would accept the tables as they are. A published store
+    is checked exactly as it lies; exports are first cut into the fourteen tables.
     """
-    t = with_lookup_tables(open_tables(spark, source))
-    found = [_dangling(t)]
+    t = open_store(spark, source)
+    found = [_dangling(t, FOREIGN_KEYS)]
     for name, spec in STORE.items():
         found.append(constraints.check_rows(t[name], spec))
         found += [
@@ -105,11 +118,9 @@ def _per_seq(violations: DataFrame, *columns: str) -> DataFrame:
     return violations.select("table_name", seq, *columns).distinct()
 
 
-def _dangling(t: Tables) -> DataFrame:
-    four_periods = F.broadcast(t["study_period"])
-    parents = t.replace(teaching_activity=activities(t), study_period=four_periods)
+def _dangling(t: Tables, links: Iterable[ForeignKey]) -> DataFrame:
+    few_keys = [name for name in ("teaching_activity", "study_period") if is_small(t, name)]
+    parents = t.replace(**{name: F.broadcast(t[name]) for name in few_keys})
     return union_all(
-        constraints.check_references(t[link.table], parents[link.parent], link)
-        for link in FOREIGN_KEYS
-        if (link.table, link.parent) not in WITHIN_ONE_EXPORT
+        constraints.check_references(t[link.table], parents[link.parent], link) for link in links
     )

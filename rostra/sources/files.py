@@ -29,6 +29,15 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(located).getLength()
 
 
+def listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """The name, size and time of change of a file, or of each file in a folder."""
+    file_system, located = _locate(spark, path)
+    return sorted(
+        (status.getPath().toString(), status.getLen(), status.getModificationTime())
+        for status in file_system.listStatus(located)
+    )
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, located = _locate(spark, path)
     stream = file_system.open(located)

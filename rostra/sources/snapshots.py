@@ -12,6 +12,7 @@ allocations costs the size of that day, not of the table. In return, the folders
 was built on must be kept for as long as the snapshot is.
 """
 
+import hashlib
 import json
 import logging
 import uuid
@@ -113,6 +114,13 @@ class Tables(Mapping[str, DataFrame]):
             return None
         return sum(files.size_of(self.spark, folder) for folder in self.folders(name))
 
+    def version(self, names: Sequence[str]) -> str | None:
+        """A digest that changes with the files of these tables; None while any is unsaved."""
+        if any(self._tables[name].unsaved is not None for name in names):
+            return None
+        listed = [files.listing(self.spark, path) for name in names for path in self.folders(name)]
+        return hashlib.sha256(json.dumps(listed).encode()).hexdigest()
+
     def only(self, names: Iterable[str]) -> "Tables":
         """Just those of the named tables that are present."""
         kept = {name: self._tables[name] for name in names if name in self}

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rostra import Tables, open_snapshot, open_tables
 from rostra.cli import main
@@ -12,13 +13,13 @@ from rostra.jobs.change import Refused
 from rostra.jobs.staff_loads import load_departments
 from rostra.jobs.store import create_store, require_managers
 from rostra.jobs.stored_reports import refresh_department_cost, report_pack
-from rostra.model.tables import EXPORTS, STORE
+from rostra.model.tables import EXPORTS, FOREIGN_KEYS, STORE
 from rostra.plans.quality import check_store
 from rostra.sources import files
 from rostra.sources.scratch import materialize, shared_folder
 from rostra.sources.snapshots import compact
 from rostra.streaming.current import stream_current_salaries
-from tests.support import bag, expected, read_tables, tuples, write_tables
+from tests.support import bag, expected, read_tables, tuples, write_rows, write_tables
 from tests.worked_example import feed
 
 
@@ -143,6 +144,40 @@ def test_merging_the_same_load_again_changes_nothing(spark, crowded, tmp_path):
     assert open_snapshot(spark, tmp_path).folders("department_cost") == folders
 
 
+def test_the_ledger_follows_another_load_and_a_transfer(spark, crowded, tmp_path):
+    data = read_tables(crowded)
+    source, ledger = write_tables(tmp_path / "in", data), tmp_path / "ledger"
+    first = bag(refresh_department_cost(spark, source, ledger))
+    start = open_snapshot(spark, ledger).folders("starting_cost")
+    changes = {
+        "allocation_request": data["allocation_request"][::2],
+        "employee": [row | {"department_id": 2} for row in data["employee"]],
+    }
+    for table, rows in changes.items():
+        write_rows(f"{source}/{table}.parquet", table, rows)
+        wanted = bag(expected(source, "refresh_department_cost"))
+        assert bag(refresh_department_cost(spark, source, ledger)) == wanted != first
+        is_restarted = open_snapshot(spark, ledger).folders("starting_cost") != start
+        assert is_restarted == (table == "employee")
+
+
+def test_the_scorecard_checks_lookup_tables_and_all_references_as_stored(spark, loaded, tmp_path):
+    create_store(spark, loaded, tmp_path / "sound")
+    store = open_snapshot(spark, tmp_path / "sound")
+    lookups = STORE.keys() - EXPORTS.keys()
+    broken = {name: rows.union(rows) if name in lookups else rows for name, rows in store.items()}
+    broken["study_period"] = broken["study_period"].withColumn("quarter_num", F.lit(9))
+    for number, link in enumerate(FOREIGN_KEYS):
+        nowhere = F.lit(70 + number).cast(STORE[link.table][link.column].type)
+        broken[link.table] = broken[link.table].withColumn(link.column, nowhere)
+    Tables(spark, broken).publish(tmp_path / "broken")
+
+    found = {row[:3] for row in check_store(spark, tmp_path / "broken").collect()}
+    assert {(link.table, link.column, "dangling") for link in FOREIGN_KEYS} <= found
+    assert {(name, STORE[name].key, "duplicate") for name in lookups} <= found
+    assert ("study_period", "quarter_num", "out_of_range") in found and len(FOREIGN_KEYS) == 17
+
+
 def test_the_command_line_passes_options_on(spark, crowded, tmp_path):
     assert main(["limit_impact", crowded, "--limits", "2", "7", "--save", f"{tmp_path}/out"]) == 0
     assert set(pq.read_table(tmp_path / "out")["candidate_limit"].to_pylist()) == {2, 7}
