@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostra.functions.decimals import or_zero, ratio
-from rostra.functions.hours import all_formula_hours, effective_hours
+from rostra.functions.hours import effective_hours
 from rostra.learning.evaluation import error_beside_median, newest_year, publish_predictions
 from rostra.learning.least_squares import fit
 from rostra.operators.joins import lookup
@@ -67,11 +67,8 @@ def _examples(t: Frames) -> DataFrame:
         .groupBy(F.col("course_instance_id").alias("instance_id"))
         .agg(F.sum(effective_hours()).alias("planned"))
     )
-    derived = (
-        views.instance_header(t)
-        .withColumn("formulas", views.formula_array(t))
-        .select("instance_id", all_formula_hours("formulas").alias("derived"))
-    )
+    derived = views.with_formula_totals(t, views.instance_header(t), derived="hp")
+    derived = derived.select("instance_id", "derived")
     return (
         views.cost_by_instance(t)
         .join(t["course_instance"], "instance_id")

@@ -76,20 +76,6 @@ def assign_keys(
     return number_rows(rows, ["seq"], id_column, after=largest or 0, where=where)
 
 
-def insert_if_absent(target: DataFrame, rows: DataFrame, key: Key) -> DataFrame:
-    """Add the first row for each value of ``key`` that ``target`` does not have yet."""
-    return append_rows(target, without_conflicts(rows, target, [key]))
-
-
-def insert_if_no_conflict(target: DataFrame, rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add the rows that clash on none of the table's unique keys, generating ids if they lack."""
-    keys = [key for key in spec.unique_keys if set(key) <= set(rows.columns)]
-    rows = without_conflicts(rows, target, keys)
-    if spec.generated_key and spec.key not in rows.columns:
-        rows = assign_keys(target, rows, spec.key)
-    return append_rows(target, conform(rows, spec))
-
-
 def without_conflicts(rows: DataFrame, target: DataFrame, keys: Sequence[Key]) -> DataFrame:
     """The rows whose ``keys`` are all free when their turn comes."""
     return rows.join(first_come(rows, target, keys), "seq", "left_semi") if keys else rows

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# The most rows that a calendar or a list of formulas may have to be handed to every task.
+# A calendar of up to so many rows is handed to every task, and a longer one is shuffled.
 MAX_SHARED_ROWS = 10_000
 
 _ALL_PARTITIONS = 2**31 - 1
@@ -48,15 +48,22 @@ def with_group_totals(rows: DataFrame, group: Sequence[str], *aggregates: Column
     return lookup(rows, rows.groupBy(*group).agg(*aggregates), group)
 
 
-def as_shared_array(table: DataFrame, max_rows: int = MAX_SHARED_ROWS) -> Column:
-    """A table of fixed, small size as an array of structs that every row can use.
+def as_shared_array(table: DataFrame) -> Column:
+    """A table that is known to be small as an array of structs that every row can use."""
+    return table.agg(F.collect_list(F.struct(*table.columns))).scalar()
 
-    This is for inputs that apply to each row, such as formulas or the calendar. More than
-    ``max_rows`` of them means that the input is broken, and fails the job.
+
+def with_each(rows: DataFrame, table: DataFrame, is_small: bool | None = None) -> DataFrame:
+    """Each row once with every row of a ``table`` that applies to all, such as the calendar.
+
+    A small table is handed to every task; unless the caller has measured it, it is counted. Any
+    other is copied to lanes, over which the rows are spread.
     """
-    collected = F.collect_list(F.struct(*table.columns))
-    too_many = F.raise_error(f"more than {max_rows} rows of ({', '.join(table.columns)})")
-    return table.agg(F.when(F.size(collected) <= max_rows, collected).otherwise(too_many)).scalar()
+    if table.count() <= MAX_SHARED_ROWS if is_small is None else is_small:
+        return rows.select("*", F.inline(as_shared_array(table)))
+    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    return rows.withColumn("_lane", F.pmod(F.hash("*"), lanes)).join(copies, "_lane").drop("_lane")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

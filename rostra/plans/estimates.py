@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rostra.functions.decimals import TOTAL
 from rostra.model.tables import TERM
 from rostra.operators.admission import instance_terms
-from rostra.operators.joins import as_shared_array
+from rostra.operators.joins import with_each
 from rostra.operators.subtotals import subtotals
 from rostra.plans import views
 from rostra.sources.tables import Source, open_tables
@@ -72,11 +72,11 @@ def approx_staff_retention(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(F.struct(*TERM).alias("term"))
         .agg(F.theta_sketch_agg("employee_id", SKETCH_BITS).alias("teachers"))
     )
-    calendar = as_shared_array(t["course_instance"].select(*TERM).distinct())
+    calendar = t["course_instance"].select(F.struct(*TERM).alias("later")).distinct()
     either = F.theta_sketch_estimate(F.theta_union("teachers", "later_teachers", SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("teachers", "later_teachers"))
     return (
-        sketches.withColumn("later", F.explode(calendar))
+        with_each(sketches, calendar)
         .where(F.col("later") > F.col("term"))
         .join(sketches.toDF("later", "later_teachers"), "later")
         .select(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostra.functions.decimals import TOTAL, count_or_zero, ratio, total_of
-from rostra.functions.hours import all_formula_hours, cost_at
+from rostra.functions.hours import cost_at
 from rostra.model.tables import EMPLOYEE_SALARY_HISTORY, EMPLOYEE_TERM, TERM
 from rostra.operators.joins import flag_present, lookup, with_group_totals
 from rostra.operators.ordering import with_previous
@@ -76,16 +76,16 @@ def hours_at_latest_layout(spark: SparkSession, source: Source) -> DataFrame:
             F.max_by("hp", "version_no").alias("latest_hp"),
         )
     )
+    instances = lookup(views.instance_header(t), latest, ["course_code"], "inner")
+    outdated = instances.where(F.col("layout_version_no") != F.col("latest_version_no"))
     return (
-        lookup(views.instance_header(t), latest, ["course_code"], "inner")
-        .where(F.col("layout_version_no") != F.col("latest_version_no"))
-        .withColumn("formulas", views.formula_array(t))
+        views.with_formula_totals(t, outdated, pinned_hours="hp", latest_hours="latest_hp")
         .select(
             "instance_id",
             F.col("layout_version_no").alias("pinned_version_no"),
             "latest_version_no",
-            all_formula_hours("formulas").alias("pinned_hours"),
-            all_formula_hours("formulas", hp="latest_hp").alias("latest_hours"),
+            "pinned_hours",
+            "latest_hours",
         )
         .withColumn("change_hours", (F.col("latest_hours") - F.col("pinned_hours")).cast(TOTAL))
     )

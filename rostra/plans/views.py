@@ -13,8 +13,8 @@ from rostra.functions.decimals import AMOUNT, TOTAL, or_zero, total_of
 from rostra.functions.hours import all_formula_hours, cost_at, effective_hours, formula_hours
 from rostra.model.tables import COEFFICIENTS, EMPLOYEE_TERM, TERM
 from rostra.operators.admission import instance_terms
-from rostra.operators.joins import as_shared_array
-from rostra.sources.tables import Frames, activities
+from rostra.operators.joins import as_shared_array, with_each
+from rostra.sources.tables import Frames, activities, is_small
 
 
 def instance_header(t: Frames) -> DataFrame:
@@ -42,9 +42,24 @@ def formulas(t: Frames) -> DataFrame:
     return _with_formula(activities(t))
 
 
-def formula_array(t: Frames) -> Column:
-    """All formulas as one array, for applying each of them to every instance."""
-    return as_shared_array(_with_formula(t["teaching_activity"]))
+def with_formula_totals(
+    t: Frames, rows: DataFrame, each: DecimalType = TOTAL, **hp: str
+) -> DataFrame:
+    """Add to distinct instances their number of ``formulas``, and the hours of all of them.
+
+    There is one such total for each column of credits in ``hp``. The hours of every single formula
+    must fit the type ``each``. A few formulas are summed within each row, without a shuffle.
+    """
+    table = _with_formula(t["teaching_activity"])
+    if is_small(t, "teaching_activity"):
+        totals = {name: all_formula_hours("formulas", column, each) for name, column in hp.items()}
+        shared = rows.withColumn("formulas", as_shared_array(table))
+        return shared.withColumns(totals | {"formulas": F.size("formulas")})
+    sums = [F.sum(formula_hours(hp=column).cast(each)).alias(name) for name, column in hp.items()]
+    by_instance = with_each(rows, table, is_small=False).groupBy("instance_id")
+    totals = by_instance.agg(*sums, F.count("*").alias("formulas"))
+    summed = rows.join(totals, "instance_id", "left")
+    return summed.withColumns({name: or_zero(name) for name in hp}).fillna({"formulas": 0})
 
 
 def plannable_activities(t: Frames) -> DataFrame:
@@ -65,7 +80,8 @@ def planned_hours(t: Frames) -> DataFrame:
 
 def derived_hours(t: Frames, *more: str) -> DataFrame:
     """Formula hours per instance and derived activity, with ``more`` columns of the header."""
-    per_formula = instance_header(t).select("*", F.inline(formula_array(t)))
+    table = _with_formula(t["teaching_activity"])
+    per_formula = with_each(instance_header(t), table, is_small(t, "teaching_activity"))
     return _hours_rows(per_formula, "instance_id", formula_hours(), *more)
 
 
@@ -85,14 +101,12 @@ def needed_hours(t: Frames, each: DecimalType = TOTAL) -> DataFrame:
         .groupBy(F.col("course_instance_id").alias("instance_id"))
         .agg(F.sum(effective_hours().cast(each)).alias("planned"))
     )
-    derived = all_formula_hours("formulas", each=each)
+    rows = instance_header(t).join(planned, "instance_id", "left")
     return (
-        instance_header(t)
-        .join(planned, "instance_id", "left")
-        .withColumn("formulas", formula_array(t))
-        .withColumn("total_hours", (or_zero("planned") + derived).cast(TOTAL))
-        .withColumn("has_hours", F.col("planned").isNotNull() | (F.size("formulas") > 0))
-        .drop("planned", "formulas")
+        with_formula_totals(t, rows, each, derived="hp")
+        .withColumn("total_hours", (or_zero("planned") + F.col("derived")).cast(TOTAL))
+        .withColumn("has_hours", F.col("planned").isNotNull() | (F.col("formulas") > 0))
+        .drop("planned", "derived", "formulas")
     )
 
 

@@ -14,7 +14,7 @@ from rostra.operators.admission import (
     term_loads,
     workload_limit,
 )
-from rostra.operators.joins import as_shared_array, union_all
+from rostra.operators.joins import union_all, with_each
 from rostra.operators.ordering import with_position
 from rostra.plans import views
 from rostra.sources.tables import Source, activities, open_tables
@@ -59,7 +59,7 @@ def planned_vs_allocated_hours(spark: SparkSession, source: Source) -> DataFrame
 def teacher_workload(spark: SparkSession, source: Source) -> DataFrame:
     """Every employee's load and free places in every term of the calendar, idle terms included."""
     t = open_tables(spark, source)
-    calendar = as_shared_array(t["course_instance"].select(*TERM).distinct())
+    calendar = t["course_instance"].select(*TERM).distinct()
     work = (
         holdings(t, F.sum("allocated_hours").alias("hours"))
         .groupBy(*EMPLOYEE_TERM)
@@ -67,8 +67,7 @@ def teacher_workload(spark: SparkSession, source: Source) -> DataFrame:
     )
     load = count_or_zero("load")
     return (
-        t["employee"]
-        .select("employee_id", "department_id", F.inline(calendar))
+        with_each(t["employee"].select("employee_id", "department_id"), calendar)
         .join(work, EMPLOYEE_TERM, "left")
         .select(
             *EMPLOYEE_TERM,

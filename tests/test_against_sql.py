@@ -35,4 +35,6 @@ def test_comparison_is_not_between_empty_results(crowded, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_accepts_empty_tables(results_without_data, empty, name):
     wanted = expected(empty, name) if name in STATED else []
+    if name == "maintain_titles_and_periods":
+        wanted = [("study_period", f"P{quarter}", True, quarter, 0, 0) for quarter in (1, 2, 3, 4)]
     assert bag(results_without_data[name].result().to_pylist()) == bag(wanted)

@@ -11,7 +11,6 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as example_settings
 from hypothesis import strategies as st
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -21,7 +20,7 @@ from rostra.model.tables import DEPARTMENT, FOREIGN_KEYS, MANAGER_REQUIRED, STOR
 from rostra.operators import constraints, inserts, referential
 from rostra.operators.components import connected_components
 from rostra.operators.hierarchy import ascend
-from rostra.operators.joins import as_shared_array
+from rostra.operators.joins import MAX_SHARED_ROWS, with_each
 from rostra.operators.ordering import first_rows, number_rows, running, with_previous
 from rostra.operators.ranges import least_nearby
 from rostra.operators.sequential import MAX_GROUP_ROWS_SETTING
@@ -171,14 +170,9 @@ def test_inserts_skip_clashes_and_nulls_never_clash(spark):
     stored = literal_table(spark, [(4, "Art", 1)], DEPARTMENT)
     new = [(1, "Art", 2), (2, "Law", 1), (3, "Law", None), (4, "Zoo", None), (5, "Zoo", 2)]
     rows = frame(spark, new, "seq department_name manager_employee_id")
-    assert sorted(tuples(inserts.insert_if_no_conflict(stored, rows, DEPARTMENT))) == [
-        (4, "Art", 1),
-        (5, "Law", None),
-        (6, "Zoo", None),
-    ]
-    rows = rows.withColumn("department_id", F.col("seq") * 10)
-    by_manager = inserts.insert_if_absent(stored, rows, ["manager_employee_id"])
-    assert sorted(row[0] for row in tuples(by_manager)) == [4, 10, 30, 40]
+    for keys, inserted in ((DEPARTMENT.unique, [3, 4]), ([["manager_employee_id"]], [1, 3, 4])):
+        kept = inserts.without_conflicts(rows, stored, keys)
+        assert sorted(row.seq for row in kept.collect()) == inserted
 
 
 def test_only_an_omitted_column_gets_its_default(spark):
@@ -260,6 +254,7 @@ def test_key_actions_reach_the_lookup_tables(spark, crowded):
     assert tuples(deletion.removed["derived_activity_coeffs"].select("activity_id")) == [(5,)]
 
 
-def test_a_shared_table_has_a_checked_size(spark):
-    with pytest.raises(Py4JJavaError, match="more than 5 rows"):
-        spark.range(1).select(as_shared_array(spark.range(6), max_rows=5)).collect()
+@pytest.mark.parametrize("size", [0, 5, MAX_SHARED_ROWS + 1])
+def test_every_row_meets_every_row_of_a_table_of_any_size(spark, size):
+    pairs = with_each(spark.range(3), spark.range(size).toDF("other"))
+    assert bag(pairs) == bag((one, other) for one in range(3) for other in range(size))
