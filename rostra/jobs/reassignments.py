@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 
 from rostra.jobs.change import Change, run_change
 from rostra.operators.admission import HOLDING, pushed_over_limit, workload_limit
-from rostra.operators.moves import after_moves, apply_moves_in_order, judge_moves_alone
+from rostra.operators.moves import (
+    after_moves,
+    apply_moves_in_order,
+    concerning_moves,
+    judge_moves_alone,
+)
 from rostra.operators.verdicts import describe, outcome_is
 from rostra.sources.scratch import materialize
-from rostra.sources.snapshots import Tables
 from rostra.sources.tables import Frames, Source, feed_rows
 
 
@@ -23,13 +27,15 @@ def admit_reassignments(
     return run_change(spark, source, review_moves, output_dir)
 
 
-def review_moves(t: Tables) -> Change:
+def review_moves(t: Frames) -> Change:
     limit = workload_limit(t)
     verdicts = materialize(judge_moves_alone(t, feed_rows(t, "move"), limit))
-    moved = after_moves(t["allocation"], verdicts.where(outcome_is("accepted")))
+    accepted = verdicts.where(outcome_is("accepted"))
+    before = concerning_moves(t, accepted)
+    after = before | {"allocation": after_moves(before["allocation"], accepted)}
     return Change(
         verdicts.select("seq", "outcome", "n"),
-        replaced={"pushed_over_limit": pushed_over_limit(t, t.replace(allocation=moved), limit)},
+        replaced={"pushed_over_limit": pushed_over_limit(before, after, limit)},
     )
 
 

@@ -33,6 +33,17 @@ def instance_terms(t: Frames, *more: str) -> DataFrame:
     return t["course_instance"].select(instance, *TERM, *more)
 
 
+def concerning(t: Frames, *requests: DataFrame) -> Frames:
+    """The tables that admission reads, with only the allocations of the employees in ``requests``.
+
+    Those are materialized, so that Spark sees when they are few and then filters the allocations
+    where they lie. Nobody else's are shuffled.
+    """
+    named = materialize(union_all(rows.select("employee_id") for rows in requests).distinct())
+    theirs = t["allocation"].join(named, "employee_id", "left_semi")
+    return {"allocation": theirs, "course_instance": t["course_instance"]}
+
+
 def holdings(t: Frames, *aggregates: Column) -> DataFrame:
     """One row per employee and stored instance on which they have allocations, with its term."""
     if aggregates:

@@ -82,7 +82,7 @@ def test_each_move_of_a_long_chain_takes_the_place_just_freed(spark, tmp_path):
     assert bag(in_bulk(spark, folder, 1).select("outcome")) == {("applied",): 300}
 
 
-def test_a_full_employee_does_not_tie_moves_together(spark, tmp_path, largest_groups):
+def test_moves_to_a_full_employee_are_judged_without_a_walk(spark, tmp_path, largest_groups):
     folder = write_tables(tmp_path, one_instance_each(300, [(n, 0) for n in range(1, 300)]))
     assert bag(in_bulk(spark, folder, 1).select("outcome")) == {("over_limit",): 299}
-    assert largest_groups == [3]
+    assert largest_groups == [0]

@@ -5,13 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from rostra import open_tables
 from rostra.catalog import all_queries
 from rostra.jobs.store import create_store
 from rostra.model.tables import EXPORTS
+from rostra.operators.admission import holdings
 from rostra.operators.joins import with_group_totals
+from rostra.operators.moves import concerning_moves
 from rostra.plans import finance, reports
 from rostra.sources import tables
-from tests.support import bag, expected
+from tests.support import bag, expected, metric, rows_of, write_tables
+from tests.worked_example import feed
 
 COLUMNS_OF_FIXED_TABLES = {*EXPORTS["teaching_activity"].columns, "has_formula", "study_period"}
 LAZY_MODULES = ("reports", "audits", "quality", "finance", "estimates")
@@ -47,6 +51,12 @@ def test_an_activity_table_above_the_size_limit_is_shuffled(spark, sample, plan_
     assert "Broadcast" not in plan_of(reports.planned_hours(spark, sample))
 
 
+@pytest.mark.parametrize("name", ["derived_hours", "report_total_hours", "hours_at_latest_layout"])
+def test_formulas_above_the_size_limit_give_the_same_hours(spark, crowded, monkeypatch, name):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", 100)
+    assert bag(all_queries()[name](spark, crowded)) == bag(expected(crowded, name))
+
+
 def test_the_course_filter_reaches_both_scans(spark, sample, plan_of):
     plan = plan_of(reports.report_course_versions(spark, sample, "AB1"))
     assert len(re.findall(r"PushedFilters:.*EqualTo\(course_code,AB1\)", plan)) == 2
@@ -90,3 +100,15 @@ def test_a_hot_key_is_split_when_joined_to_its_own_totals(spark, settings, plan_
     joined = sized.agg(F.max("size"), F.sum("id"))
     assert joined.collect()[0][0] == 20_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_allocations_of_employees_that_no_request_names_are_not_shuffled(spark, tmp_path):
+    data = {
+        "course_instance": rows_of("course_instance", ("x", "C", 1, 2025, "P1")),
+        "allocation": rows_of("allocation", *((n, n, "x") for n in range(5000))),
+        "allocation_request": feed([{"kind": "move", "allocation_id": 3, "employee_id": 4}]),
+    }
+    t = open_tables(spark, write_tables(tmp_path, data))
+    held = holdings(concerning_moves(t, t["allocation_request"]))
+    assert sorted(row.employee_id for row in held.collect()) == [3, 4]
+    assert metric(held, "Exchange", "shuffleRecordsWritten") == 2
