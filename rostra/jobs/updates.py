@@ -99,7 +99,7 @@ def reschedule_instances(
 
 
 def update_terms(t: Tables) -> Change:
-    rows = require_instance(t, require_term(feed_rows(t, "reschedule")))
+    rows = require_instance(t, require_term(t, feed_rows(t, "reschedule")))
     verdicts = materialize(latest_wins(rows, ["instance_id"]))
     winners = verdicts.where(outcome_is("applied")).select("instance_id", *TERM)
     moved = {"course_instance": update_from(t["course_instance"], winners, ["instance_id"])}

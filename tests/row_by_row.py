@@ -309,22 +309,28 @@ class Database:
         return objection or self.update([moved], employee_id=who, course_instance_id=at)
 
     def replay(self):
-        """Apply all feeds in time order. Hires get ids that no change can name."""
-        self.last_id["employee"] = self.last_stored_employee = 2**70
+        """Apply all feeds in time order. Hires and requests draw an id even if they fail."""
+        asked = {row["new_employee_id"] for row in self.changes("renumber")}
+        self.last_id["employee"] = max((self.spent_ids | asked) - {None}, default=0)
+        self.last_stored_employee = float("inf")
         named = self.tables["planned_activity"] + self.tables["allocation"]
         orphaned = {row["course_instance_id"] for row in named}
         orphaned -= {row["instance_id"] for row in self.tables["course_instance"]}
-        movable = {row["allocation_id"] for row in self.tables["allocation"]}
-        log = [
-            (row["sent_at"] or datetime.min, rank, row["seq"], name, row)
-            for rank, (name, feed) in enumerate(FEEDS.items())
-            for row in self.changes(*feed.kinds)
-        ]
+        log = {
+            (row["sent_at"] or datetime.min, rank, row["seq"], name): row
+            for rank, name in enumerate(FEEDS)
+            for row in self.tables[name]
+        }
         outcomes = {}
-        for *_, seq, feed, row in sorted(log):
+        for (*_, seq, feed), row in sorted(log.items()):
             kind = row["kind"]
-            barred = (kind == "instance" and row["instance_id"] in orphaned) or (
-                kind == "move" and row["allocation_id"] not in movable
-            )
-            outcomes[feed, seq] = "refused" if barred else getattr(self, kind)(row)
+            table = {"hire": "employee", "share": "allocation", "derived": "allocation"}.get(kind)
+            drawn = {table: self.last_id[table] + 1} if table else {}
+            if kind not in FEEDS[feed].kinds:
+                outcomes[feed, seq] = "unknown_kind"
+            elif kind == "instance" and row["instance_id"] in orphaned:
+                outcomes[feed, seq] = "refused"
+            else:
+                outcomes[feed, seq] = getattr(self, kind)(row)
+                self.last_id |= drawn
         return outcomes
