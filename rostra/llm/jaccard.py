@@ -4,7 +4,8 @@
 2. Classes that share a prefix key (see :mod:`rostra.llm.shingles`) join the *group* of the smallest
    id with that key, its *anchor*. Any two similar classes are together in some group.
 3. Groups are packed or cut into *tiles* of bounded size. A task builds a signature tree over each
-   tile and walks it against itself, which prunes the pairs and verifies the rest.
+   tile and walks it against itself. That is done twice: on small hashed bitmaps, which weeds out
+   the texts that merely share a passage, and then on exact bitmaps of the texts that are left.
 
 A group that is cut into blocks needs a tile for every two blocks. For components that is put off:
 first the blocks are searched on their own, and then the group's largest component, which may be a
@@ -21,7 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostra.llm import shingles
+from rostra.llm.arrays import bounds_of, join_sets
 from rostra.llm.frames import (
+    block_pairs,
     broadcast_if_few,
     id_and_text,
     one_row_per_id,
@@ -35,6 +38,8 @@ from rostra.operators.joins import lookup, with_group_totals
 
 # What a set weighs in a tile besides its shingles. This bounds the number of leaves of a tree.
 _LEAF_WEIGHT = 256
+# A shingle weighs so much less in a hashed bitmap than in a text.
+_BITMAP_DISCOUNT = 16
 _TILE = ["tile_anchor", "tile_row", "tile_column"]
 
 
@@ -93,7 +98,8 @@ class JaccardJoin:
         width, threshold = self.width, self._fraction
 
         def in_tile(tile: pa.Table) -> pa.Table:
-            tile, tree = _tree(tile, width)
+            tile = _leaves(tile)
+            tree = SignatureTree.exact(*shingle_sets(tile["text"].combine_chunks(), width))
             found = [np.stack(batch) for batch in tree.pairs(threshold)]
             left, right, overlap = np.hstack([np.zeros((3, 0), np.int64), *found])
             ends = np.sort(tile["id"].to_numpy()[np.stack([left, right])], axis=0)
@@ -123,9 +129,9 @@ class JaccardJoin:
     def _candidates(self, texts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The class of each document, the members of each group, and the members' texts."""
         count = partial(shingles.count_shingles, self.width)
-        counters = summed(texts.select("text"), count, 2**self.counter_bits, np.float32)
-        levels = shingles.frequency_levels(counters)
-        describe = partial(shingles.profiles, self.width, self._fraction, levels)
+        counters = summed(texts.select("text"), count, (2, 2**self.counter_bits), np.float32)
+        rarity = shingles.Rarity.of(counters)
+        describe = partial(shingles.profiles, self.width, self._fraction, rarity)
         profiles = settle(texts.mapInArrow(describe, shingles.PROFILE))
 
         equal = with_group_totals(profiles, ["fingerprint"], F.min("id").alias("smallest"))
@@ -135,11 +141,8 @@ class JaccardJoin:
         keys = profiles.join(copies, "id", "left_anti").select(
             "id", "size", F.explode("prefix").alias("key")
         )
-        weight = F.least(F.col("size") + _LEAF_WEIGHT, F.lit(self.tile_shingles // 2))
-        anchored = self._with_anchor(keys).select("anchor", "id", weight.alias("weight"))
-        total = F.sum("weight").alias("total")
-        members = with_group_totals(settle(anchored.distinct()), ["anchor"], total)
-        members = settle(members.withColumn("blocks", self._blocks(F.col("total"))))
+        anchored = self._with_anchor(keys).select("anchor", "id", "size")
+        members = self._weighed(self._screened(anchored, profiles.select("id", "bitmap")))
         wanted = broadcast_if_few(members.select("id"))
         return classes, members, settle(texts.join(wanted, "id", "left_semi"))
 
@@ -162,6 +165,26 @@ class JaccardJoin:
         )
         return rare.drop("suits").unionByName(frequent.where(F.col("holders") > 1).drop("holders"))
 
+    def _weighed(self, members: DataFrame, discount: int = 1) -> DataFrame:
+        """Distinct members with their ``weight``, and their group's ``total`` and ``blocks``."""
+        weight = F.ceil(F.col("size") / discount) + _LEAF_WEIGHT
+        weight = F.least(weight, F.lit(self.tile_shingles // 2))
+        weighed = settle(members.distinct()).withColumn("weight", weight)
+        totalled = with_group_totals(weighed, ["anchor"], F.sum("weight").alias("total"))
+        return settle(totalled.withColumn("blocks", self._blocks(F.col("total"))))
+
+    def _screened(self, anchored: DataFrame, bitmaps: DataFrame) -> DataFrame:
+        """Each group that fits into a tile, narrowed to the groups that its bitmaps may link."""
+        threshold = self._fraction
+
+        def in_tile(tile: pa.Table) -> pa.Table:
+            return _possible_groups(_leaves(tile), threshold)
+
+        members = self._weighed(anchored, _BITMAP_DISCOUNT)
+        tiles = self._single_blocks(members.where(F.col("blocks") == 1)).join(bitmaps, "id")
+        narrowed = tiles.groupBy(*_TILE).applyInArrow(in_tile, "anchor long, id long, size long")
+        return narrowed.union(members.where(F.col("blocks") > 1).select(narrowed.columns))
+
     def _blocks(self, weight: Column) -> Column:
         return F.ceil(weight / self.tile_shingles)
 
@@ -182,49 +205,49 @@ class JaccardJoin:
 
     def _block_pairs(self, members: DataFrame) -> DataFrame:
         """A tile for every two blocks of a group, unless both are ``joined`` already."""
-        joined, weight = F.col("joined"), F.col("weight")
-        sized = with_group_totals(
-            members,
-            ["anchor"],
-            self._blocks(F.sum(F.when(joined, 0).otherwise(weight))).alias("open"),
-            self._blocks(F.sum(F.when(joined, weight).otherwise(0))).alias("closed"),
-        )
-        lot, first_closed = F.xxhash64("id"), F.col("open")
-        own = F.when(joined, first_closed + F.pmod(lot, "closed")).otherwise(F.pmod(lot, "open"))
-        partners = F.when(joined, first_closed).otherwise(first_closed + F.col("closed"))
-        return (
-            sized.where(first_closed > 0)
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-            .withColumns(
-                {
-                    "tile_anchor": F.col("anchor"),
-                    "tile_row": F.least(own, "partner"),
-                    "tile_column": F.greatest(own, "partner"),
-                }
-            )
+        placed = block_pairs(
+            members, ["anchor"], F.col("joined"), F.col("weight"), self.tile_shingles
         )
+        return placed.withColumn("tile_anchor", F.col("anchor"))
 
     def _links(self, placed: DataFrame, texts: DataFrame) -> DataFrame:
         """Links from each known component to another one that it is connected with in a tile."""
         width, threshold = self.width, self._fraction
 
         def in_tile(tile: pa.Table) -> pa.Table:
-            tile, tree = _tree(tile, width)
+            tile = _leaves(tile)
+            tree = SignatureTree.exact(*shingle_sets(tile["text"].combine_chunks(), width))
             known = tile["component_id"].to_numpy()
             _, first, number = np.unique(known, return_index=True, return_inverse=True)
             root = tree.components(threshold, first[number])
             moved = first[root[first] != first]
             return pa.table({"src": known[root[moved]], "dst": known[moved]})
 
-        tiles = placed.select(*_TILE, "anchor", "id", "weight", "component_id").join(texts, "id")
+        tiles = placed.select(*_TILE, "anchor", "id", "size", "component_id").join(texts, "id")
         return tiles.groupBy(*_TILE).applyInArrow(in_tile, "src long, dst long")
 
 
-def _tree(tile: pa.Table, width: int) -> tuple[pa.Table, SignatureTree]:
-    """The tile's sets, each once and ordered by group and size, and the tree over them."""
+def _leaves(tile: pa.Table) -> pa.Table:
+    """The tile's sets, each once and ordered by group and size."""
     _, once = np.unique(tile["id"].to_numpy(), return_index=True)
-    tile = tile.take(once).sort_by([("anchor", "ascending"), ("weight", "ascending")])
-    return tile, SignatureTree(*shingle_sets(tile["text"].combine_chunks(), width))
+    return tile.take(once).sort_by([("anchor", "ascending"), ("size", "ascending")])
+
+
+def _possible_groups(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """One tree for each length of bitmap, with the longer ones that could match folded to it."""
+    ids, sizes, bitmaps = (tile[name].to_numpy() for name in ("id", "size", "bitmap"))
+    lengths, root = np.array(list(map(len, bitmaps))), np.arange(len(tile))
+    for length in np.unique(lengths):
+        largest = int(sizes[lengths == length].max()) // threshold
+        sets = np.flatnonzero((lengths >= length) & (sizes <= largest))
+        parts = np.frombuffer(b"".join(bitmaps[sets]), np.uint64).reshape(-1, length // 8)
+        folded = np.bitwise_or.reduceat(parts, bounds_of(lengths[sets] // length)[:-1])
+        tree = SignatureTree.hashed(folded, sizes[sets])
+        root = join_sets(root, sets, sets[tree.components(threshold, np.arange(len(sets)))])
+    smallest = ids.copy()
+    np.minimum.at(smallest, root, ids)
+    groups = pa.table({"anchor": smallest[root], "id": ids, "size": sizes})
+    return groups.filter(np.bincount(root)[root] > 1)
 
 
 def _with_component(rows: DataFrame, labels: DataFrame, key: str) -> DataFrame:

@@ -2,70 +2,66 @@
 
 If all shingles are put in one order, whichever, then two sets with a Jaccard similarity of ``t``
 share a shingle among the first ``(1 - t) * size + 1`` of each (Chaudhuri, Ganti and Kaushik, 2006).
-The order here puts rare shingles first, so that unrelated texts seldom do: first by a count over
-the whole corpus, and where that is too low to tell, the longest first.
+The order here puts rare shingles first, so that unrelated texts seldom do: by their own count over
+the whole corpus, and where that is too low to tell, by the counts of their words.
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from rostra.llm.arrays import GOLDEN, bounds_of, mix, ranges, row_sets, row_sums
 from rostra.llm.frames import Batches
-from rostra.llm.text import blocks, ngram_hashes, words
+from rostra.llm.text import Words, blocks, ngram_hashes, words
 
-_LENGTH_BITS, _LEVEL_BITS = 6, 7
+_WORD_LEVEL_BITS, _LEVEL_BITS = 8, 7
 
 # Prefix keys from here on belong to shingles that stand out in the counts.
 FIRST_FREQUENT_KEY = 2 ** (63 - _LEVEL_BITS)
 
-PROFILE = "id long, size long, fingerprint array<long>, prefix array<long>"
+PROFILE = "id long, size long, fingerprint array<long>, prefix array<long>, bitmap binary"
 
 
-def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct shingles and their bounds. Longer shingles have smaller hashes."""
-    found = words(texts)
-    counts = np.diff(found.bounds)
-    # Empty words follow each text, and fill up the one shingle of a text with too few words.
-    spaced = bounds_of(counts + width)
-    places = ranges(spaced[:-1], counts)
-    hashes, lengths = np.zeros(spaced[-1], np.uint64), np.zeros(spaced[-1], np.int64)
-    hashes[places], lengths[places] = found.hashes, found.lengths
+class Rarity(NamedTuple):
+    """Levels that rise with the count, by the low bits of a shingle's and of a word's hash."""
 
-    sizes = np.maximum(counts - width + 1, np.sign(counts))
-    first = ranges(spaced[:-1], sizes)
-    before = bounds_of(lengths)
-    brevity = np.maximum(2**_LENGTH_BITS - (before[width:] - before[:-width])[first], 0)
-    shingles = ngram_hashes(hashes, width)[first] >> np.uint64(_LENGTH_BITS)
-    shingles |= brevity.view(np.uint64) << np.uint64(64 - _LENGTH_BITS)
-    return row_sets(shingles, bounds_of(sizes))
+    shingles: np.ndarray
+    words: np.ndarray
 
+    @classmethod
+    def of(cls, counters: np.ndarray) -> "Rarity":
+        """A shingle's level is 0 if its counter holds no more than rare shingles add up to."""
+        usual = np.median(counters[0])
+        excess = np.maximum(counters[0] - (usual + 3 * np.sqrt(usual) + 1), 0)
+        by_shingle = np.minimum(np.ceil(3 * np.log2(1 + excess)), 2**_LEVEL_BITS - 1)
+        return cls(by_shingle.astype(np.uint8), np.log2(1 + counters[1]).astype(np.uint8))
 
-def count_shingles(width: int, counters: np.ndarray, batch: pa.RecordBatch) -> None:
-    """Count each text once for each of its shingles, in a power of two of hashed counters."""
-    for block in blocks(batch["text"]):
-        shingles, _ = shingle_sets(batch["text"][block], width)
-        np.add.at(counters, shingles.view(np.int64) & (len(counters) - 1), counters.dtype.type(1))
+
+def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each text's distinct shingles, and their bounds."""
+    return _sets(words(texts), width)
 
 
-def frequency_levels(counters: np.ndarray) -> np.ndarray:
-    """0 for a counter that holds no more than rare shingles add up to, else a rising level."""
-    usual = np.median(counters)
-    excess = np.maximum(counters - (usual + 3 * np.sqrt(usual) + 1), 0)
-    return np.minimum(np.ceil(3 * np.log2(1 + excess)), 2**_LEVEL_BITS - 1).astype(np.uint8)
+def count_shingles(width: int, counters: np.ndarray, batch: pa.RecordBatch) -> None:
+    """Add each text's distinct shingles to one row of hashed counters, its words to another."""
+    for block in blocks(batch["text"]):
+        found = words(batch["text"][block])
+        for row, hashes in zip(counters, (_sets(found, width)[0], found.hashes)):
+            np.add.at(row, _slots(hashes, row), row.dtype.type(1))
 
 
-def profiles(width: int, threshold: Fraction, levels: np.ndarray, batches: Batches) -> Batches:
-    """For each text the size of its set, a 128-bit fingerprint of it, and its prefix keys."""
+def profiles(width: int, threshold: Fraction, rarity: Rarity, batches: Batches) -> Batches:
+    """For each text's set: its size, a 128-bit fingerprint, its prefix keys and its bitmap."""
     for batch in batches:
         for block in blocks(batch["text"]):
-            shingles, bounds = shingle_sets(batch["text"][block], width)
+            shingles, bounds = _sets(words(batch["text"][block]), width, rarity.words)
             sizes = np.diff(bounds)
             halves = [row_sums(half, bounds) for half in (shingles, mix(shingles + GOLDEN))]
             fingerprints = np.column_stack(halves).ravel().view(np.int64)
 
-            level = levels[shingles.view(np.int64) & (len(levels) - 1)].astype(np.int64)
+            level = rarity.shingles[_slots(shingles, rarity.shingles)].astype(np.int64)
             keys = (shingles >> np.uint64(_LEVEL_BITS + 1)).view(np.int64)
             keys, key_bounds = row_sets(keys + level * FIRST_FREQUENT_KEY, bounds)
             least_overlap = -(-sizes * threshold.numerator // threshold.denominator)
@@ -75,5 +71,41 @@ def profiles(width: int, threshold: Fraction, levels: np.ndarray, batches: Batch
                 sizes,
                 pa.ListArray.from_arrays(2 * np.arange(len(bounds)), fingerprints),
                 pa.ListArray.from_arrays(bounds_of(taken), keys[ranges(key_bounds[:-1], taken)]),
+                _bitmaps(shingles, sizes),
             ]
-            yield pa.record_batch(columns, ["id", "size", "fingerprint", "prefix"])
+            yield pa.record_batch(columns, ["id", "size", "fingerprint", "prefix", "bitmap"])
+
+
+def _bitmaps(shingles: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Two to four bits per shingle. Being a power of two, a bitmap folds into any smaller one."""
+    bits = 2 ** np.ceil(np.log2(np.maximum(2 * sizes, 64))).astype(np.int64)
+    bounds = bounds_of(bits)
+    is_set = np.zeros(bounds[-1], bool)
+    is_set[bounds[:-1].repeat(sizes) + (shingles.view(np.int64) & (bits - 1).repeat(sizes))] = True
+    buffers = (bounds // 8).astype(np.int32), np.packbits(is_set)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, *map(pa.py_buffer, buffers)])
+
+
+def _slots(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    return hashes.view(np.int64) & (len(table) - 1)
+
+
+def _sets(
+    found: Words, width: int, word_levels: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """With ``word_levels``, the sum of a shingle's takes the place of its hash's leading bits."""
+    counts = np.diff(found.bounds)
+    # Empty words follow each text, and fill up the one shingle of a text with too few words.
+    spaced = bounds_of(counts + width)
+    hashes = np.zeros(spaced[-1], np.uint64)
+    hashes[ranges(spaced[:-1], counts)] = found.hashes
+
+    sizes = np.maximum(counts - width + 1, np.sign(counts))
+    first = ranges(spaced[:-1], sizes)
+    shingles = ngram_hashes(hashes, width)[first]
+    if word_levels is not None:
+        before = bounds_of(word_levels[_slots(hashes, word_levels)])
+        level = np.minimum((before[width:] - before[:-width])[first], 2**_WORD_LEVEL_BITS - 1)
+        shingles &= np.uint64(2 ** (64 - _WORD_LEVEL_BITS) - 1)
+        shingles |= level.view(np.uint64) << np.uint64(64 - _WORD_LEVEL_BITS)
+    return row_sets(shingles, bounds_of(sizes))

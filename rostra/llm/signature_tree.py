@@ -5,7 +5,7 @@ from fractions import Fraction
 
 import numpy as np
 
-from rostra.llm.arrays import join_sets, opens_run, owners
+from rostra.llm.arrays import join_sets, opens_run, order_of, owners
 
 _WORDS_AT_ONCE = 2**18
 _MIXED = -1
@@ -15,27 +15,37 @@ class SignatureTree:
     """A binary tree whose nodes hold the OR of their sets' bitmaps and the range of their sizes.
 
     Node 1 is the root, the children of node ``n`` are ``2n`` and ``2n + 1``, and the sets are the
-    leaves in the given order, so it pays to put likely partners next to each other. Each token
-    that occurs in two or more sets has a bit of its own. The bits that two nodes share therefore
-    bound the overlap of any two sets below them, and for two leaves they are the exact overlap.
+    leaves in the given order, so it pays to put likely partners next to each other. Two sets share
+    at most as many tokens as bits, plus the tokens of either that are ``hidden`` behind another
+    token's bit. The same bound on two nodes holds for any two sets below them.
     """
 
-    def __init__(self, tokens: np.ndarray, bounds: np.ndarray):
-        self.sizes = np.diff(bounds)
-        self._first_leaf = 1 << (len(self.sizes) - 1).bit_length()
-        by_token = np.argsort(tokens)
+    def __init__(self, bitmaps: np.ndarray, sizes: np.ndarray, hidden: np.ndarray):
+        self.sizes = sizes
+        self.node_pairs_tested = 0
+        self._first_leaf = 1 << (len(sizes) - 1).bit_length()
+        self._bitmaps = self._upwards(bitmaps, np.bitwise_or)
+        self._smallest = self._upwards(sizes, np.minimum)
+        self._largest = self._upwards(sizes, np.maximum)
+        self._hidden = self._upwards(hidden, np.maximum)
+
+    @classmethod
+    def hashed(cls, bitmaps: np.ndarray, sizes: np.ndarray) -> "SignatureTree":
+        """A tree over bitmaps into which tokens were hashed. It finds some false pairs too."""
+        return cls(bitmaps, sizes, sizes - np.bitwise_count(bitmaps).sum(1, np.int64))
+
+    @classmethod
+    def exact(cls, tokens: np.ndarray, bounds: np.ndarray) -> "SignatureTree":
+        """A tree with a bit for each token of two or more sets. It finds just the true pairs."""
+        by_token = order_of(tokens)
         first = opens_run(tokens[by_token])
         shared = ~(first & np.append(first[1:], True))
         bit = np.cumsum(first[shared]) - 1
-        width = bit.max(initial=0) // 64 + 1
-        bitmaps = np.zeros(len(self.sizes) * width, np.uint64)
+        sizes, width = np.diff(bounds), bit.max(initial=0) // 64 + 1
+        bitmaps = np.zeros(len(sizes) * width, np.uint64)
         word = owners(bounds)[by_token[shared]] * width + (bit >> 6)
         np.add.at(bitmaps, word, np.uint64(1) << (bit & 63).view(np.uint64))
-
-        self._bitmaps = self._upwards(bitmaps.reshape(-1, width), np.bitwise_or)
-        self._smallest = self._upwards(self.sizes, np.minimum)
-        self._largest = self._upwards(self.sizes, np.maximum)
-        self.node_pairs_tested = 0
+        return cls(bitmaps.reshape(-1, width), sizes, np.zeros_like(sizes))
 
     def pairs(self, threshold: Fraction) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Batches of all pairs of sets with at least that Jaccard similarity, and their overlap."""
@@ -102,6 +112,7 @@ class SignatureTree:
         """The node pairs whose greatest possible overlap could reach the threshold."""
         self.node_pairs_tested += len(left)
         common = np.bitwise_count(self._bitmaps[left] & self._bitmaps[right]).sum(1, np.int64)
+        common += np.minimum(self._hidden[left], self._hidden[right])
         overlap = np.minimum(common, np.minimum(self._largest[left], self._largest[right]))
         union = sum(np.maximum(self._smallest[side], overlap) for side in (left, right)) - overlap
         keep = overlap * threshold.denominator >= union * threshold.numerator

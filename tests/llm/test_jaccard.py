@@ -42,7 +42,7 @@ def all_links(sets, threshold):
 
 def tree_of(sets):
     tokens = np.array([token for tokens in sets for token in tokens], np.uint64)
-    return SignatureTree(tokens, bounds_of([len(tokens) for tokens in sets]))
+    return SignatureTree.exact(tokens, bounds_of([len(tokens) for tokens in sets]))
 
 
 @pytest.fixture(scope="module")
@@ -117,4 +117,5 @@ def test_hashed_shingles_overlap_as_the_words_do(texts, width):
     hashes, bounds = shingle_sets(pa.array(texts), width)
     hashed = [set(part) for part in np.split(hashes, bounds[1:-1])]
     plain = [shingles(text, width) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    found, wanted = ([len(a & b) for a in sets for b in sets] for sets in (hashed, plain))
+    assert found == wanted
