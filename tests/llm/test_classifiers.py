@@ -27,7 +27,10 @@ def test_pairs_of_terms_are_learned_that_weights_alone_miss(spark):
     """Each insult is only toxic beside its own group, so no single term tells anything."""
     rng = random.Random(2)
     pairs = [(rng.randrange(3), rng.randrange(3)) for _ in range(1800)]
-    texts = [f"{prose(rng, 5)} {INSULTS[i].title()}, {prose(rng, 4)} “{GROUPS[g]}”!" for i, g in pairs]
+    texts = [
+        f"{prose(rng, 5)} {INSULTS[insult].title()}, {prose(rng, 4)} “{GROUPS[group]}”!"
+        for insult, group in pairs
+    ]
     toxic = [int(insult == group) for insult, group in pairs]
 
     def accuracy(rank):

@@ -36,17 +36,20 @@ def test_no_link_is_lost_or_doubled_between_cells(spark):
     found = by_id(EmbeddingDedup(cell_rows=30).groups(embeddings(spark, vectors, labels)))
 
     codes = np.array([label or np.nan for label in labels])
-    linked = (cosines(vectors) >= 0.98) & (codes[:, None] == codes) & ~np.eye(len(codes), dtype=bool)
+    linked = (cosines(vectors) >= 0.98) & (codes[:, None] == codes)
+    np.fill_diagonal(linked, False)
     components = smallest_connected(range(len(vectors)), np.argwhere(np.triu(linked)).tolist())
     assert len(found) == len(vectors) + 2 * len(UNUSABLE)
     for vec_id, row in found.items():
-        links, component = (linked[vec_id].sum(), components[vec_id]) if vec_id >= 0 else (0, vec_id)
+        links = linked[vec_id].sum() if vec_id >= 0 else 0
+        component = components.get(vec_id, vec_id)
         assert tuple(row) == (vec_id, links, component, component == vec_id)
 
 
 def recall(spark, search, vectors):
     exact, answers = cosines(vectors), defaultdict(list)
-    for row in sorted(search.search(embeddings(spark, vectors), F.col("vec_id") % 5 == 0).collect()):
+    rows = search.search(embeddings(spark, vectors), F.col("vec_id") % 5 == 0)
+    for row in sorted(rows.collect()):
         assert row.score == pytest.approx(exact[row.query_id, row.vec_id], abs=1e-12)
         assert row.rank == len(answers[row.query_id]) + 1
         answers[row.query_id].append(row.vec_id)
