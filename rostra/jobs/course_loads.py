@@ -68,7 +68,8 @@ def load_course_instances(
 def add_course_instances(t: Frames) -> Change:
     rows = feed_rows(t, "instance")
     rows = refuse_invalid(rows, COURSE_CHANGE, ["instance_id", "num_students"], names=LAYOUT)
-    rows = resolve_keys(require_term(t, rows), t["course_layout_version"], LAYOUT, "layout_version_id")
+    rows = require_term(t, rows)
+    rows = resolve_keys(rows, t["course_layout_version"], LAYOUT, "layout_version_id")
     rows = decide(rows, not_stored("unknown_layout", F.isnull("layout_version_id"), *LAYOUT))
     verdicts = materialize(
         judge_inserts(rows, t["course_instance"], OnClash(["instance_id"], "skipped"))
