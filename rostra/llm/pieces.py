@@ -5,6 +5,7 @@ leads from one state to the next if the model, given the text from the first pie
 starts and ends with just those pieces. In byte-pair encoding, a sequence is the model's own
 encoding exactly if that holds for every two neighbours (Berglund and van der Merwe, 2023), so one
 path of states has a finite score, and it yields the ids that the whole text would have had.
+A unigram model allows any sequence, and the best path is its encoding, or one that scores the same.
 """
 
 import os
@@ -40,6 +41,7 @@ class PieceModel:
     scores: np.ndarray
     longest_piece: int
     word_bounded: bool
+    is_unigram: bool
 
     @classmethod
     def load(cls, path: str | None = None) -> "PieceModel":
@@ -51,7 +53,8 @@ class PieceModel:
             raise ValueError("the model has no byte fallback, so it would lose characters")
         pieces = [processor.id_to_piece(number) for number in ids]
         scores = np.array([processor.get_score(number) for number in ids])
-        return cls(proto, scores, max(map(len, pieces)), not any(map(_WORD_START.search, pieces)))
+        word_bounded = not any(map(_WORD_START.search, pieces))
+        return cls(proto, scores, max(map(len, pieces)), word_bounded, _is_unigram(processor))
 
 
 class Encoder:
@@ -94,6 +97,8 @@ class Encoder:
             return encoded[part]
 
         def step(first: Span, last: Span) -> float:
+            if self._model.is_unigram:
+                return self._model.scores[np.append(ids(first[1], last[0]), ids(*last))].sum()
             path, head, tail = ids(first[0], last[1]), ids(*first), ids(*last)
             starts_right = np.array_equal(path[: len(head)], head)
             if starts_right and np.array_equal(path[len(path) - len(tail) :], tail):
@@ -127,3 +132,12 @@ class Encoder:
         if self._words.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, new]), ids
         return ids.take(places)
+
+
+def _is_unigram(processor: SentencePieceProcessor) -> bool:
+    """Only a unigram model can rank alternative encodings."""
+    try:
+        processor.nbest_encode("a", nbest_size=2)
+    except RuntimeError:
+        return False
+    return True

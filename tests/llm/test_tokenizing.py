@@ -1,6 +1,7 @@
 """Encoding in chunks gives the ids that SentencePiece gives the whole text."""
 
 import random
+import struct
 from itertools import product
 
 import numpy as np
@@ -40,6 +41,35 @@ def test_ids_are_those_of_the_whole_text_and_decode_to_it(spark, model, rows, ch
     assert bag(encoded.select("doc_id", "token_ids", decoded("token_ids", model))) == bag(wanted)
 
 
+def made_up_unigram_model(rng):
+    """A serialized model whose pieces, some of which span words, have random scores."""
+
+    def field(number, content):
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text, kind):
+        score = b"\x15" + struct.pack("<f", -rng.randint(8, 64) / 8)
+        return field(1, field(1, text.encode()) + score + bytes([0x18, kind]))
+
+    texts = ["".join(letters) for size in (1, 2, 3, 5) for letters in product("ab▁", repeat=size)]
+    pieces = [piece("<unk>", 2), *(piece(f"<0x{byte:02X}>", 6) for byte in range(256))]
+    byte_fallback = field(2, b"\x98\x02\x01")
+    return b"".join([*pieces, *(piece(text, 1) for text in texts), byte_fallback])
+
+
+def test_chunks_of_a_unigram_model_add_up_to_its_best_score(spark, tmp_path):
+    rng = random.Random(3)
+    (tmp_path / "unigram.model").write_bytes(made_up_unigram_model(rng))
+    model = PieceModel.load(tmp_path / "unigram.model")
+    texts = [" ".join("".join(rng.choices("aab ", k=900)).split()) for _ in range(10)]
+    whole = SentencePieceProcessor(model_proto=model.proto)
+    assert model.is_unigram and not model.word_bounded
+    for row in encode(documents(spark, enumerate(texts)), model, chunk_size=32).collect():
+        text = texts[row.doc_id]
+        assert whole.decode(row.token_ids) == text
+        assert model.scores[row.token_ids].sum() == model.scores[whole.encode(text)].sum()
+
+
 def test_null_ids_decode_to_nothing(spark, model):
     hello = SentencePieceProcessor(model_proto=model.proto).encode("hello")
     lists = spark.createDataFrame([(None,), ([],), ([None, *hello],)], "ids array<long>")
