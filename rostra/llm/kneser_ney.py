@@ -10,13 +10,14 @@ Tokens are the runs between ASCII white space, with A to Z in lower case, and th
 A null text is empty, so it has just that token. Repeated rows count as often as they occur.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+import json
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostra.llm.arrays import bounds_of, hash_columns, ranges, row_sums
@@ -25,7 +26,7 @@ from rostra.llm.hash_arrays import HashArrays, HashLookup, share_with_workers
 from rostra.llm.tallies import BLOCKS, Tallies, Tally, narrowed
 from rostra.llm.text import blocks, word_counts, words
 from rostra.operators.joins import union_all
-from rostra.sources.files import list_names, qualified
+from rostra.sources.files import list_names, qualified, read_text, write_new_text
 from rostra.sources.scratch import output_folder, short_lived_scratch
 
 # The discounts for counts of 1, 2 and more where there is too little text to estimate them.
@@ -33,6 +34,7 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _UNKNOWN_ID, _START_ID, _FIRST_WORD_ID = 0, 1, 2
 _END_HASH = 0
+_FACTS_FILE = "model.json"
 _TEXT_BYTES_AT_ONCE = 2**22 + 2**20
 _SCORES = "id long, n_tokens long, n_known long, unigram_score double, score double"
 
@@ -49,7 +51,7 @@ class NgramModel:
     order: int
     shard_bits: int
     tokens: int
-    spectra: tuple[tuple[int, ...], ...] = ()
+    spectra: Sequence[Sequence[int]] = ()
 
     @property
     def vocabulary(self) -> HashArrays:
@@ -110,9 +112,18 @@ def train_ngram_model(
             stored.append(source.mapInArrow(store, "n long, place long, value long"))
         sums = union_all(stored).groupBy("n", "place").sum("value").collect()
 
-    share_with_workers(spark, folder)
     spectra = np.array([value for _, _, value in sorted(sums)]).reshape(order, -1)
-    return replace(model, spectra=tuple(map(tuple, spectra.tolist())))
+    facts = asdict(model) | {"spectra": spectra.tolist()}
+    write_new_text(spark, f"{folder}/{_FACTS_FILE}", json.dumps(facts))
+    return open_ngram_model(spark, folder)
+
+
+def open_ngram_model(spark: SparkSession, model_dir: str) -> NgramModel:
+    """A model that was stored earlier, perhaps by another application or in another place."""
+    folder = qualified(spark, model_dir)
+    share_with_workers(spark, folder)
+    facts = json.loads(read_text(spark, f"{folder}/{_FACTS_FILE}"))
+    return NgramModel(**facts | {"folder": folder})
 
 
 def score_texts(

@@ -75,9 +75,10 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit the model on a seeded sample of about ``examples_per_language`` whole documents.
 
-    The languages share the ``landmarks`` equally, so there cannot be more languages than that.
-    Tasks add up the normal equations, whose size depends only on the landmarks. Rows without a
-    language or without a letter are ignored, and repeated rows count as often as they occur.
+    The ``landmarks`` are opening passages from that sample. The languages share them equally, so
+    there cannot be more languages than that. Tasks add up the normal equations over all passages,
+    and their size depends only on the landmarks. Rows without a language or without a letter are
+    ignored, and repeated rows count as often as they occur.
     """
     language = F.col(language_col).cast("string").alias("language")
     labelled = id_and_text(docs, id_col, text_col, language).dropna(subset="language")

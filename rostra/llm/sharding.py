@@ -118,7 +118,7 @@ class BalancedShards:
             for _, shard, _, size, _ in sums:
                 loads[shard] += size
             asked = {tuple(row[:3]): row[3] for row in sums if row.target is not None}
-            refused = F.lit(_refusals(asked, loads, floor, ceiling))
+            refused = F.from_json(F.lit(str(_refusals(asked, loads, floor, ceiling))), "array<int>")
             admitted = F.col("priority") > refused[F.col("shard") * self.shards + F.col("target")]
             shard = F.when(admitted, F.col("target")).otherwise(F.col("shard"))
             labels = wishes.select("id", "size", "degree", shard.alias("shard"))
