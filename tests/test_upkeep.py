@@ -11,7 +11,10 @@ from rostra.jobs.deletes import delete_courses, delete_departments
 from rostra.jobs.key_changes import change_ids
 from rostra.jobs.limits import change_workload_limit
 from rostra.jobs.repair import make_store_consistent
+from rostra.jobs.staff_loads import load_staff
+from rostra.jobs.updates import reschedule_instances
 from rostra.jobs.value_lists import maintain_titles_and_periods
+from rostra.model.tables import PERSON
 from rostra.plans import reports
 from rostra.plans.quality import check_references
 from tests.support import bag, expected, rows_of, tuples, write_tables
@@ -176,6 +179,23 @@ def test_values_swap_through_a_third_name_and_adopt_unlisted_carriers(spark, run
     assert "study_period" not in column(check_references(spark, tmp_path / "out"), "column_name")
 
 
+def test_later_loads_keep_to_the_stored_lists(spark, run, tmp_path):
+    renamed = {"kind": "rename_value", "list_name": "study_period", "value": "P2", "new_value": "Q"}
+    move = {"kind": "reschedule", "instance_id": "x", "study_year": 2025}
+    hire = {"kind": "hire", "department_name": "Art", "skill_set": ""}
+    run(
+        maintain_titles_and_periods,
+        setup_change=[renamed],
+        course_change=[move | {"study_period": period} for period in ("Q", "P2")],
+        staff_change=[
+            hire | dict.fromkeys([*PERSON.columns, "job_title"], name) for name in ("dean", "Dean")
+        ],
+    )
+    for job, rejected in ((reschedule_instances, [2]), (load_staff, [1])):
+        job(spark, tmp_path / "out", tmp_path / "out")
+        assert column(open_snapshot(spark, tmp_path / "out")["rejected"], "seq") == rejected
+
+
 def test_orphans_take_their_dependants_with_them(spark, run, tmp_path):
     result, store = run(make_store_consistent)
     assert result == [
