@@ -20,7 +20,7 @@ MAX_BROADCAST_IDS = 1_000_000
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_CELLS_PER_SLICE = 2**16
+_SLICES = 256
 
 
 def configure(spark: SparkSession) -> None:
@@ -120,13 +120,14 @@ def summed(
     The tasks' totals are added up slice by slice in a shuffle, so one array is collected however
     many tasks there are.
     """
+    step = -(-int(np.prod(shape)) // _SLICES)
 
     def task_total(batches: Batches) -> Batches:
         total = np.zeros(shape, dtype)
         for batch in batches:
             add(total, batch)
-        for start in range(0, total.size, _CELLS_PER_SLICE):
-            if (cells := total.reshape(-1)[start : start + _CELLS_PER_SLICE]).any():
+        for start in range(0, total.size, step):
+            if (cells := total.reshape(-1)[start : start + step]).any():
                 yield pa.record_batch({"start": [start], "cells": [cells.tobytes()]})
 
     def slice_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +140,7 @@ def summed(
     slices = rows.mapInArrow(task_total, schema).groupBy("start").applyInArrow(slice_total, schema)
     result = np.zeros(shape, dtype)
     for start, cells in slices.collect():
-        result.reshape(-1)[start : start + _CELLS_PER_SLICE] = np.frombuffer(cells, dtype)
+        result.reshape(-1)[start : start + step] = np.frombuffer(cells, dtype)
     return result
 
 
