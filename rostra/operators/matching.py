@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rostra.functions.decimals import count_or_zero
 from rostra.model.tables import EMPLOYEE_TERM, TERM
 from rostra.operators.admission import term_loads
-from rostra.operators.joins import lookup, union_all
+from rostra.operators.joins import flag_present, lookup, union_all
 from rostra.operators.ordering import first_rows, with_position
 from rostra.sources.scratch import materialize, short_lived_scratch
 
@@ -67,10 +67,32 @@ def first_allowed(
         .groupBy("site", *pool)
         .agg(F.min("turn").alias("turn"))
         .join(line, [*pool, "turn"])
-        .drop("turn")
     )
 
 
+def pair_around(
+    tasks: DataFrame, line: DataFrame, barred: DataFrame, pool: Sequence[str]
+) -> DataFrame:
+    """Pair by position, but nobody with a ``site`` at which they are ``barred``.
+
+    The ``late`` tasks, whose turn brings nobody or someone barred, line up again from the first
+    turn that is allowed for their site. So a site gets a pair in every pool that has one for it.
+    """
+    paired = materialize(flag_present(pair_by_position(tasks, line, pool), barred, "late"))
+    paired = paired.withColumn("late", F.col("late") | F.isnull("employee_id"))
+    late = paired.where("late").drop(*OFFER)
+    if late.isEmpty():
+        return paired
+    queue = ["site", *pool]
+    sites = late.groupBy(queue).agg(F.min("turn").alias("_from"))
+    starts = first_allowed(sites.select(queue), line, barred, pool).join(sites, queue)
+    delays = starts.select(*queue, (F.col("turn") - F.col("_from")).alias("_delay"))
+    again = lookup(late, delays, queue, "inner").withColumn("turn", F.col("turn") + F.col("_delay"))
+    again = again.drop("_delay").join(line, [*pool, "turn"])
+    again = again.join(barred, ["site", "employee_id"], "left_anti")
+    return paired.where(~F.col("late")).unionByName(again)
+
+
 def within_places(pairs: DataFrame, limit: int) -> DataFrame:
     """Someone who is in several pools may be paired too often, and keeps what fits."""
     ranked = first_rows(pairs, EMPLOYEE_TERM, ["priority", "task"], limit, "_nth")

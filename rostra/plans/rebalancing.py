@@ -6,13 +6,13 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostra.functions.decimals import TOTAL
+from rostra.functions.decimals import TOTAL, count_or_zero
 from rostra.functions.hours import cost_at
 from rostra.model.tables import EMPLOYEE_TERM, TERM
 from rostra.operators import matching
 from rostra.operators.admission import HOLDING, holdings, instance_terms, term_loads, workload_limit
-from rostra.operators.joins import flag_present, lookup, union_all
-from rostra.operators.ordering import first_rows
+from rostra.operators.joins import lookup, union_all
+from rostra.operators.ordering import first_rows, with_position
 from rostra.plans import views
 from rostra.session import concurrently
 from rostra.sources.scratch import materialize, short_lived_scratch
@@ -45,74 +45,118 @@ def rebalance_overloads(spark: SparkSession, source: Source) -> DataFrame:
     """
     t = open_tables(spark, source)
     limit = workload_limit(t)
-    held, staff = materialize(holdings(t)), materialize(_staff(t))
+    held, staff = _side_by_side(holdings(t), _staff(t))
     loads = materialize(term_loads(held))
     held = lookup(held, loads, EMPLOYEE_TERM).withColumn("excess", F.col("load") - limit)
-    tasks = materialize(_as_tasks(t, held.where(F.col("excess") > 0)))
-    needs = materialize(_pools_of(t, tasks, held, staff))
 
     paid = staff.dropna(subset=["preference"])
     skilled = paid.select(F.explode("skills").alias("pool"), "employee_id")
     experienced = t["allocation"].select(_experience().alias("pool"), "employee_id").distinct()
-    members = materialize(skilled.union(experienced).join(paid.drop("skills"), "employee_id"))
-    free = lookup(members, needs.select("pool", *TERM).distinct(), ["pool"], "inner")
-    free = matching.with_room(free.withColumn("places", F.lit(limit)), loads)
+    members = skilled.union(experienced).join(paid.drop("skills"), "employee_id")
+    members = with_position(members, ["pool"], ["preference", "employee_id"], "standing")
+    tasks, members = _side_by_side(_as_tasks(t, held.where(F.col("excess") > 0)), members)
+
     colleagues = held.where(F.col("excess") <= 0).join(tasks, _INSTANCE, "left_semi")
     slots = colleagues.join(t["allocation"], HOLDING).select(*HOLDING, *TERM, "activity_id")
-
-    moves = _hand_over(needs, members, materialize(free), materialize(slots), limit)
+    needs, slots = _side_by_side(_pools_of(t, tasks, held, staff), slots)
+    moves = _hand_over(needs, members, loads, slots, limit)
     unmoved = tasks.join(moves, "task", "left_anti")
     kept = first_rows(unmoved, EMPLOYEE_TERM, ["priority", "task"], limit)
     return _per_allocation(t, tasks.join(kept, "task", "left_anti"), moves)
 
 
+def _side_by_side(*frames: DataFrame) -> list[DataFrame]:
+    return concurrently(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
+
+
 def _hand_over(
-    needs: DataFrame, members: DataFrame, free: DataFrame, slots: DataFrame, limit: int
+    needs: DataFrame, members: DataFrame, loads: DataFrame, slots: DataFrame, limit: int
 ) -> DataFrame:
     """Move tasks until no overloaded employee has one that a colleague could take.
 
-    ``needs`` has a row per task and pool, ``free`` the offers of free places, and ``slots`` what
-    the colleagues do on the tasks' instances.
+    ``needs`` has a row per task and pool, and ``slots`` what colleagues do on the tasks' instances.
     """
     spark, moves = needs.sparkSession, []
-    anywhere, own_instance = F.array().cast("array<string>"), F.array(_INSTANCE)
-    is_there, is_experience = F.size("on") > 0, F.col("pool").startswith(_EXPERIENCE)
-    basis = F.when(is_experience, "experience").when(is_there, "on_instance").otherwise("skill")
     for seed in count():
         with short_lived_scratch(spark) as keep:
-            there = slots.drop("activity_id").distinct().join(members, "employee_id")
-            there = there.withColumns({"on": own_instance, "places": F.lit(1)}).drop(_INSTANCE)
-            wishes = needs.withColumn("on", F.explode(F.array(anywhere, own_instance)))
-            offers = union_all([there, free.withColumn("on", anywhere)])
-            line = matching.line_up(offers, wishes, _POOL, seed)
-
-            work = needs.select("site", _INSTANCE, F.explode("activities").alias("activity_id"))
-            barred = slots.join(work.distinct(), [_INSTANCE, "activity_id"])
-            barred = materialize(barred.select("site", "employee_id").distinct())
-            sites = wishes.select("site", *_POOL).distinct()
-            allowed = matching.first_allowed(sites, line, barred, _POOL)
-            allowed = allowed.select("site", *_POOL, F.struct(*matching.OFFER).alias("reserve"))
-            options = wishes.join(allowed, ["site", *_POOL]).withColumns(
-                {"basis": basis, "rank": F.struct(is_experience, ~is_there)}
-            )
-            taken = keep(_pairs(_released(materialize(options), limit), line, barred, limit))
+            taken = keep(_one_pass(needs, members, loads, slots, limit, seed))
             moves.append(taken)
-            if taken.isEmpty():
-                return union_all(moves)
-
             relief = taken.groupBy("holder", *TERM).count()
             left = lookup(needs.join(taken, "task", "left_anti"), relief, ["holder", *TERM])
-            left = left.withColumn("excess", F.col("excess") - F.coalesce("count", F.lit(0)))
+            left = left.withColumn("excess", F.col("excess") - count_or_zero("count"))
+            left = left.where(F.col("excess") > 0).drop("count")
             gained = taken.select(*HOLDING, *TERM, F.explode("activities").alias("activity_id"))
-            joined = taken.join(slots, HOLDING, "left_anti")
+            added = term_loads(taken.join(slots, HOLDING, "left_anti"))
             after = [
-                left.where(F.col("excess") > 0).drop("count"),
-                matching.with_room(free, term_loads(joined)),
-                slots.unionByName(gained),
+                left,
+                loads.union(added).groupBy(EMPLOYEE_TERM).agg(F.sum("load").alias("load")),
+                slots.unionByName(gained).join(left, _INSTANCE, "left_semi"),
             ]
-            needs, free, slots = concurrently(spark, [partial(keep, rows) for rows in after])
-            if needs.isEmpty():
-                return union_all(moves)
+            needs, loads, slots = concurrently(spark, [partial(keep, rows) for rows in after])
+        if needs.isEmpty() or taken.isEmpty():
+            return union_all(moves)
+
+
+def _one_pass(
+    needs: DataFrame, members: DataFrame, loads: DataFrame, slots: DataFrame, limit: int, seed: int
+) -> DataFrame:
+    """Some further moves; none only if no task can go anywhere."""
+    work = needs.select("site", _INSTANCE, F.explode("activities").alias("activity_id")).distinct()
+    clashes = slots.join(work, [_INSTANCE, "activity_id"]).select("site", *HOLDING).distinct()
+    there = slots.drop("activity_id").distinct().join(loads, EMPLOYEE_TERM)
+    there = there.join(members, "employee_id").join(needs, [_INSTANCE, "pool"], "left_semi")
+    there, clashes = _side_by_side(there, clashes)
+    options = _released(materialize(_options(needs, members, loads, there, clashes, limit)), limit)
+
+    # No turn can go further down a pool than its tasks plus the members who must be passed over.
+    reach = (F.count("*") + F.max("passed_over")).alias("reach")
+    open_pools = options.where(F.col("on") == "").groupBy(_POOL).agg(reach)
+    free = lookup(members, open_pools, ["pool"], "inner").where(F.col("standing") <= F.col("reach"))
+    free = free.withColumn("places", F.lit(limit))
+    offers = [there.withColumns({"on": _on(), "places": F.lit(1)}), matching.with_room(free, loads)]
+    line = matching.line_up(union_all(offers), options, _POOL, seed)
+    return _pairs(options, line, clashes.drop(_INSTANCE), limit)
+
+
+def _options(
+    needs: DataFrame,
+    members: DataFrame,
+    loads: DataFrame,
+    there: DataFrame,
+    clashes: DataFrame,
+    limit: int,
+) -> DataFrame:
+    """The needs that some colleague could meet, with the ``basis`` for that and its ``rank``.
+
+    Counting is enough to tell: of the pool's members who are ``there`` on the instance, or of those
+    with room, not all may clash with the task.
+    """
+    has_room = F.col("load") < limit
+    in_term = ["pool", *TERM]
+    sizes = members.groupBy("pool").agg(F.count("*").alias("members"))
+    full = loads.where(~has_room).join(members, "employee_id").groupBy(in_term)
+    present = there.groupBy(_INSTANCE, "pool").agg(F.count("*").alias("present"))
+    clashing = clashes.join(there, HOLDING).groupBy("site", "pool")
+    clashing = clashing.agg(F.count("*").alias("clashing"), F.count_if(has_room).alias("with_room"))
+
+    rows = lookup(needs, sizes, ["pool"], "inner")
+    rows = lookup(rows, full.agg(F.count("*").alias("full")), in_term)
+    rows = lookup(lookup(rows, present, [_INSTANCE, "pool"]), clashing, ["site", "pool"])
+    is_there = count_or_zero("present") > count_or_zero("clashing")
+    passed_over = count_or_zero("full") + count_or_zero("with_room")
+    is_experience = F.col("pool").startswith(_EXPERIENCE)
+    basis = F.when(is_experience, "experience").when(is_there, "on_instance").otherwise("skill")
+    return rows.where(is_there | (F.col("members") > passed_over)).select(
+        *needs.columns,
+        passed_over.alias("passed_over"),
+        F.when(is_there, _on()).otherwise("").alias("on"),
+        basis.alias("basis"),
+        (2 * is_experience.cast("int") - is_there.cast("int")).alias("rank"),
+    )
+
+
+def _on() -> Column:
+    return F.concat(F.lit(":"), _INSTANCE)
 
 
 def _released(options: DataFrame, limit: int) -> DataFrame:
@@ -128,14 +172,11 @@ def _released(options: DataFrame, limit: int) -> DataFrame:
 
 
 def _pairs(options: DataFrame, line: DataFrame, barred: DataFrame, limit: int) -> DataFrame:
-    """A task whose turn brings nobody, or someone barred, asks the first who is allowed."""
-    paired = flag_present(matching.pair_by_position(options, line, _POOL), barred, "is_barred")
-    in_turn = F.isnotnull("employee_id") & ~F.col("is_barred")
-    offer = F.when(in_turn, F.struct(*matching.OFFER)).otherwise(F.col("reserve"))
-    asked = paired.withColumns({"late": ~in_turn} | {name: offer[name] for name in matching.OFFER})
+    """Each task's cheapest partner, who takes one task of an instance and no more than fit."""
+    asked = matching.pair_around(options, line, barred, _POOL)
     cheapest = first_rows(asked, ["task"], ["late", "preference", "employee_id"])
     single = first_rows(cheapest, HOLDING, ["late", "priority", "task"])
-    is_there = F.size("on") > 0
+    is_there = F.col("on") != ""
     fitting = matching.within_places(single.where(~is_there), limit).union(single.where(is_there))
     return fitting.select("task", "holder", *HOLDING, *TERM, "activities", "basis", "preference")
 
@@ -199,7 +240,7 @@ def _pools_of(t: Frames, tasks: DataFrame, held: DataFrame, staff: DataFrame) ->
     )
     subject = F.coalesce(F.when(F.size("skills") > 0, F.col("skills")), "typical", F.array())
     pools = F.array_union(subject, F.array(F.lower("activity_name"), _experience()))
-    site = F.struct(_INSTANCE, "activities").alias("site")
+    site = F.concat(F.col("activities").cast("string"), _on()).alias("site")
     needs = rows.select(*tasks.columns, site, F.explode(F.array_compact(pools)).alias("pool"))
     return needs.withColumnRenamed("employee_id", "holder").drop("activity_id")
 

@@ -4,7 +4,13 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from rostra.operators.matching import fill_free_places, first_allowed, line_up, pair_by_position
+from rostra.operators.matching import (
+    fill_free_places,
+    first_allowed,
+    line_up,
+    pair_around,
+    pair_by_position,
+)
 from rostra.plans.rebalancing import rebalance_overloads
 from rostra.plans.staffing import staff_open_activities
 from tests import made_up
@@ -99,6 +105,14 @@ def test_a_site_passes_over_everyone_who_is_barred_there(spark):
     assert sorted(tuples(allowed)) == [(0, 1), (1, 20)]
 
 
+def test_tasks_whose_turns_are_all_barred_line_up_behind_them(spark):
+    tasks = spark.range(20).selectExpr("'p' AS pool", "id AS task", "id AS priority", "0 AS site")
+    line = spark.range(1, 61).selectExpr("'p' AS pool", "id AS employee_id", "id AS turn")
+    barred = line.where("turn <= 30 OR turn = 32").selectExpr("0 AS site", "employee_id")
+    pairs = pair_around(tasks, line, barred, ["pool"])
+    assert bag(pairs.selectExpr("employee_id - task")) == {(31,): 19}
+
+
 def assert_rebalanced(campus, proposals):
     """Nobody is overloaded or has an activity twice, and no further lawful move would help."""
     moves = {row["allocation_id"]: row["to_employee_id"] for row in proposals}
