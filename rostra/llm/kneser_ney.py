@@ -35,7 +35,7 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _UNKNOWN_ID, _START_ID, _FIRST_WORD_ID = 0, 1, 2
 _END_HASH = 0
 _FACTS_FILE = "model.json"
-_TEXT_BYTES_AT_ONCE = 2**22 + 2**20
+_TEXT_BYTES_AT_ONCE = 2_500_000
 _SCORES = "id long, n_tokens long, n_known long, unigram_score double, score double"
 
 
@@ -78,7 +78,7 @@ def train_ngram_model(
     text_col: str = "text",
     order: int = 3,
     model_dir: str | None = None,
-    tokens_per_shard: int = 2**20,
+    tokens_per_shard: int = 2**19,
     fan_out_bits: int = 8,
 ) -> NgramModel:
     """Count all of ``docs`` and store the model in the new folder ``model_dir``.
