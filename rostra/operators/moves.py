@@ -6,9 +6,7 @@ too high. That load counts the instances of the target's *other* allocations, pl
 allocation, the moved one included, already pairs the target employee and instance.
 """
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostra.functions.decimals import count_or_zero
@@ -23,8 +21,8 @@ from rostra.operators.admission import (
     term_loads,
 )
 from rostra.operators.inserts import update_from
-from rostra.operators.joins import flag_present, lookup, union_all, with_group_totals
-from rostra.operators.sequential import settle_in_order, walk_groups
+from rostra.operators.joins import flag_present, lookup, union_all
+from rostra.operators.sequential import settle_in_order
 from rostra.operators.timelines import latest
 from rostra.sources.scratch import materialize
 from rostra.sources.tables import Frames
@@ -98,11 +96,7 @@ def apply_moves_in_order(t: Frames, moves: DataFrame, limit: int) -> DataFrame:
         return rosters.group_steps(steps, resting.join(terms, "course_instance_id"), limit)
 
     def settle(verdicts: list[DataFrame], grouped: DataFrame) -> list[DataFrame]:
-        alone = (F.count("seq") == 1).alias("alone")
-        grouped = materialize(with_group_totals(grouped, ["component"], alone))
-        walk = partial(rosters.Roster.walk, limit)
-        chains = walk_groups(grouped.where(~F.col("alone")), walk, rosters.VERDICT)
-        walked = materialize(union_all([chains, _judge_lone(grouped.where("alone"), limit)]))
+        walked = rosters.judge_steps(grouped, limit)
         return [*verdicts, materialize(_explain_shut_out(walked, placed(verdicts)))]
 
     moves = moves.select("seq", "allocation_id", *HOLDING, F.lit("move").alias("role"))
@@ -112,51 +106,6 @@ def apply_moves_in_order(t: Frames, moves: DataFrame, limit: int) -> DataFrame:
     return union_all([*settle_in_order(pending, [], arrange, settle), unknown])
 
 
-def _judge_lone(grouped: DataFrame, limit: int) -> DataFrame:
-    """The verdict on each move that is the only one of its group, which then needs no walk."""
-
-    def of(role: str) -> Column:
-        place = F.struct("seq", "allocation_id", *SLOT, "term", "employee_stored")
-        return F.max(F.when(F.col("role") == role, place)).alias(role)
-
-    def target(column: str, named_by: str) -> Column:
-        kept = F.isnull(f"move.{named_by}")
-        return F.when(kept, F.col(f"start.{column}")).otherwise(F.col(f"move.{column}"))
-
-    employee, instance = (target(column, column) for column in HOLDING)
-    term, activity = target("term", "course_instance_id"), F.col("start.activity_id")
-    in_bucket = (F.col("employee_id") == employee) & (F.col("term") == term)
-    is_other = in_bucket & (F.col("role") == "rest")
-    on_instance = is_other & (F.col("course_instance_id") == instance)
-    start = F.col("start")
-    stays = (employee == start["employee_id"]) & (instance == start["course_instance_id"])
-    others = F.count_distinct(F.when(is_other, F.col("course_instance_id")))
-    outcome = (
-        F.when(~target("employee_stored", "employee_id") | term.isNull(), "unknown")
-        .when(F.count_if(in_bucket & (F.col("role") == "door")) == 0, "shut_out")
-        .when(F.count_if(on_instance & (F.col("activity_id") == activity)) > 0, "duplicate")
-        .when(others + (~stays & (F.count_if(on_instance) == 0)).cast("int") > limit, "over_limit")
-        .otherwise("applied")
-    )
-    rows = with_group_totals(grouped, ["component"], of("start"), of("move"))
-    moved = (F.col("outcome") == "applied") & ~stays
-    after = [
-        F.when(moved, new).otherwise(F.col(f"start.{column}")).alias(column)
-        for column, new in zip(HOLDING, (employee, instance))
-    ]
-    judged = rows.groupBy("start", "move").agg(outcome.alias("outcome"))
-    return judged.select(
-        "move.seq",
-        "outcome",
-        moved.alias("changed"),
-        "start.allocation_id",
-        activity,
-        *after,
-        employee.alias("target_employee_id"),
-        instance.alias("target_instance_id"),
-    )
-
-
 def _explain_shut_out(walked: DataFrame, allocation: DataFrame) -> DataFrame:
     """A move that was shut out is a duplicate if its slot was still occupied, else over the limit.
 

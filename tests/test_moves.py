@@ -4,7 +4,7 @@ import pytest
 
 from rostra import open_snapshot, open_tables
 from rostra.jobs.reassignments import apply_reassignments
-from rostra.operators import moves
+from rostra.operators import moves, rosters
 from rostra.operators.sequential import MAX_GROUP_ROWS_SETTING, walk_groups
 from rostra.sources.tables import feed_rows
 from tests import made_up
@@ -24,7 +24,7 @@ def largest_groups(monkeypatch):
         sizes.append(max(bag(grouped.select("component")).values(), default=0))
         return walk_groups(grouped, *more)
 
-    monkeypatch.setattr(moves, "walk_groups", measured)
+    monkeypatch.setattr(rosters, "walk_groups", measured)
     return sizes
 
 
