@@ -31,6 +31,9 @@ from rostra.sources.scratch import output_folder
 
 log = logging.getLogger(__name__)
 
+# An upserted row in which this column is true takes its key out of the table.
+REMOVED = "_removed"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -92,7 +95,10 @@ class Tables(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = self._tables[name].read(self.spark)
+            rows = self._tables[name].read(self.spark)
+            if REMOVED in rows.columns:
+                rows = rows.where(~F.col(REMOVED)).drop(REMOVED)
+            self._frames[name] = rows
         return self._frames[name]
 
     def __contains__(self, name: object) -> bool:

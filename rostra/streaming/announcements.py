@@ -1,11 +1,11 @@
 """Matching requests for instances that are not stored yet with the announcements of them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostra.operators.ranges import least_nearby
 from rostra.sources.scratch import materialize, output_folder
-from rostra.sources.snapshots import Tables
+from rostra.sources.snapshots import REMOVED, Tables
 from rostra.sources.tables import Source, open_tables
 from rostra.streaming.runner import CATCH_UP, Pace, maintain, read_kinds, sharded, state_for
 
@@ -22,8 +22,9 @@ def stream_requests_for_new_instances(
     """Keep ``matches``: for each such request, the first announcement sent close to it in time.
 
     A join of the two streams would have to drop late rows before it could report a miss. Instead
-    the rows of both are kept as ``mentions``, and each batch matches again the instances that it
-    names. The requests that have no match so far are the table ``unmatched``.
+    the rows of both are kept as ``mentions``, and each batch matches its own requests and the
+    earlier ones for the instances that it announces. The requests that have no match so far are
+    the table ``unmatched``. A batch writes only the rows of either table that it changes.
     """
     t = open_tables(spark, source)
     instance = ["course_instance_id"]
@@ -36,33 +37,50 @@ def stream_requests_for_new_instances(
 
     def step(batch: DataFrame, tables: Tables) -> Tables:
         arrived = materialize(batch.join(stored, instance, "left_anti"))
-        tables = tables.append(mentions=sharded(arrived, *instance))
-        mentions = state_for(tables["mentions"], arrived, *instance)
-        matches = materialize(_match(mentions, within_hours))
-        unmatched = matches.where(F.isnull("announcement_seq")).select("seq", *instance)
-        if "unmatched" in tables:
-            unmatched = unmatched.unionByName(tables["unmatched"].join(matches, "seq", "left_anti"))
-        return tables.upsert("matches", matches, ["seq"]).replace(unmatched=unmatched)
+        mentions = arrived.withColumn("is_new", F.lit(True))
+        if "mentions" in tables:
+            mentions = mentions.unionByName(_concerned(tables["mentions"], arrived))
+        changed = materialize(_changed_matches(mentions, within_hours))
+        is_matched = F.isnotnull("announcement_seq")
+        listed = changed.where(~(is_matched & F.col("is_new"))).withColumn(REMOVED, is_matched)
+        return (
+            tables.append(mentions=sharded(arrived, *instance))
+            .upsert("matches", changed.drop("is_new"), ["seq"])
+            .upsert("unmatched", listed.select("seq", *instance, REMOVED), ["seq"])
+        )
 
     return maintain(both, output_folder(spark, output_dir), Tables(spark), step, pace)["matches"]
 
 
-def _match(mentions: DataFrame, within_hours: int) -> DataFrame:
+def _announces() -> Column:
+    return F.col("kind") == "instance"
+
+
+def _concerned(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Announcements of the instances that a batch names, and requests for those it announces."""
+    key = "course_instance_id"
+    announcements = state_for(earlier.where(_announces()), arrived, key)
+    requests = state_for(earlier.where(~_announces()), arrived.where(_announces()), key)
+    return announcements.union(requests).withColumn("is_new", F.lit(False))
+
+
+def _changed_matches(mentions: DataFrame, within_hours: int) -> DataFrame:
+    """The match of each request that ``is_new``, and of those whose first announcement is."""
     # Subtracting times without a zone keeps daylight saving out of the distance.
     since_epoch = F.col("sent_at") - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     timed = mentions.withColumn("at", (since_epoch.cast("decimal(24,6)") * 1_000_000).cast("long"))
-    announces = F.col("kind") == "instance"
     matched = least_nearby(
-        probes=timed.where(~announces).select("seq", "course_instance_id", "at"),
-        candidates=timed.where(announces).withColumn("match", F.struct("seq", "at")),
+        probes=timed.where(~_announces()).select("seq", "course_instance_id", "at", "is_new"),
+        candidates=timed.where(_announces()).withColumn("match", F.struct("seq", "at", "is_new")),
         key=["course_instance_id"],
         at="at",
         reach=within_hours * _MICROSECONDS_PER_HOUR,
         value="match",
     )
-    return matched.select(
+    return matched.where(F.col("is_new") | F.col("match.is_new")).select(
         "seq",
         "course_instance_id",
         F.col("match.seq").alias("announcement_seq"),
         (F.col("at") < F.col("match.at")).alias("request_first"),
+        "is_new",
     )

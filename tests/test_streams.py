@@ -3,6 +3,7 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 from random import Random
 
@@ -15,7 +16,9 @@ from rostra.model.feeds import ALLOCATION_REQUEST, FEEDS
 from rostra.model.tables import EXPORTS
 from rostra.session import STREAM_SETTINGS
 from rostra.sources.scratch import materialize
+from rostra.sources.snapshots import compact
 from rostra.streaming import runner
+from rostra.streaming.announcements import stream_requests_for_new_instances
 from rostra.streaming.requests import (
     stream_admit_allocations,
     stream_land_requests,
@@ -164,6 +167,31 @@ def test_only_requests_that_stay_unmatched_are_listed(tables_of, crowded):
     assert alone and bag(tables_of(name)["unmatched"].select("seq")) == bag(alone)
 
 
+def test_a_batch_writes_only_the_matches_that_it_changes(spark, empty, tmp_path):
+    def deliver(part, requests, announcements):
+        for name, kind, column, rows in (
+            ("allocation_request", "share", "course_instance_id", requests),
+            ("course_change", "instance", "instance_id", announcements),
+        ):
+            common = {"kind": kind, "sent_at": datetime(2025, 9, 1)}
+            sent = [common | {"seq": seq, column: instance} for seq, instance in rows.items()]
+            (folder := tmp_path / "feeds" / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+            write_rows(folder / f"{part}.parquet", name, sent)
+        tables = open_tables(spark, empty, feeds_dir=tmp_path / "feeds")
+        stream_requests_for_new_instances(spark, tables, tmp_path / "out")
+        return open_snapshot(spark, tmp_path / "out")
+
+    deliver(0, {1: "early", 2: "late", 3: "never", 4: "twice"}, {10: "early", 11: "twice"})
+    after = deliver(1, {5: "early", 6: "never"}, {9: "twice", 12: "late", 13: "early"})
+    for name, written in (("matches", [2, 4, 5, 6]), ("unmatched", [2, 4, 6])):
+        newest = spark.read.parquet(after.folders(name)[-1])
+        assert sorted(row["seq"] for row in records(newest)) == written
+    for tables in (after, compact(spark, tmp_path / "out")):
+        matches = dict(tuples(tables["matches"].select("seq", "announcement_seq")))
+        assert matches == {1: 10, 2: 12, 3: None, 4: 9, 5: 10, 6: None}
+        assert sorted(tuples(tables["unmatched"])) == [(3, "never"), (6, "never")]
+
+
 def test_all_holdings_are_remembered_when_the_limit_is_raised(spark, tmp_path):
     instances = [(f"{n}", "C", 1, 2025, "P1") for n in range(11)]
     stored = {
