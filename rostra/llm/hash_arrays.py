@@ -5,42 +5,45 @@ numbers: the number of entries, the number of rank bits, the sorted entries, and
 Counts repeat a lot, so an entry's low bits usually hold the rank of its row among the distinct rows
 (Pauls and Klein, 2011), and an n-gram takes eight bytes in all. With no rank bits, entry ``i`` has
 row ``i``. At least 48 bits of a hash are compared besides those that choose the file.
+
+In a mounted folder, tasks write and map the files where they are. Any other store may be open to
+Spark alone, which then writes the shards as Parquet and fetches them for each executor to unpack.
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
+import pyarrow.parquet as pq
 from pyspark import SparkFiles
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rostra.llm.arrays import hash_columns, opens_run, order_of
 
+SHARD = "shard long, cells binary"
+
 _MOST_RANK_BITS = 16
 _MOST_MAPPED_FILES = 4096
 _MOUNTED = "file:"
 
 
-def share_with_workers(spark: SparkSession, folder: str) -> None:
-    """Workers map a mounted folder where it is. From any other store, Spark fetches it for them."""
-    if not folder.startswith(_MOUNTED):
-        spark.sparkContext.addFile(folder, recursive=True)
-
-
 @dataclass(frozen=True)
 class HashArrays:
-    """Where a table with ``width`` values per hash lies. ``folder`` is a URI."""
+    """Where a table with ``width`` values per hash lies. ``folder`` is a URI.
+
+    Spark tells fetched tables apart by ``name`` alone, so no two in an application may share one.
+    """
 
     folder: str
     name: str
     width: int
     shard_bits: int
 
-    def write(self, shard: int, hashes: np.ndarray, values: list[np.ndarray]) -> None:
-        """Write one shard. It appears whole, and a repeated task writes the same bytes again."""
+    def write(self, shard: int, hashes: np.ndarray, values: list[np.ndarray]) -> pa.RecordBatch:
+        """Make one shard, and its row for :meth:`finish`. A repeated task makes the same bytes."""
         keys = hashes << np.uint64(self.shard_bits)
         ranks = pa.array(hash_columns(values)).dictionary_encode()
         rank_bits = len(ranks.dictionary).bit_length()
@@ -53,31 +56,56 @@ class HashArrays:
             rank_bits, rows = 0, order_of(keys)
             entries = keys[rows]
 
-        store, path = self._locate(shard)
-        draft = f"{path}.{uuid.uuid4().hex}.draft"
-        store.create_dir(path.rpartition("/")[0])
-        with store.open_output_stream(draft) as stream:
-            table = np.stack([column[rows] for column in values], axis=1)
-            for part in ([len(entries), rank_bits], entries, table):
-                stream.write(np.asarray(part, "<u8").tobytes())
-        store.move(draft, path)
+        table = np.stack([column[rows] for column in values], axis=1)
+        header = [len(entries), rank_bits]
+        parts = (np.asarray(part, "<u8").tobytes() for part in (header, entries, table))
+        if self._is_mounted:
+            _write_whole(self._local_file(shard), parts)
+        unwritten = None if self._is_mounted else b"".join(parts)
+        return pa.record_batch({"shard": [shard], "cells": pa.array([unwritten], pa.binary())})
+
+    def finish(self, shards: DataFrame) -> None:
+        """Given the materialized rows of all shards, write what the tasks could not."""
+        if not self._is_mounted:
+            shards.select("shard", "cells").write.partitionBy("shard").parquet(self._uri)
+
+    def share_with_workers(self, spark: SparkSession) -> None:
+        """Let later tasks map the finished table."""
+        if not self._is_mounted:
+            spark.sparkContext.addFile(self._uri, recursive=True)
 
     def mapped(self, shard: int) -> tuple[int, np.ndarray, np.ndarray]:
         """A shard's rank bits, entries and rows. The workers of a machine share their pages."""
-        _, path = self._locate(shard)
-        if not self.folder.startswith(_MOUNTED):
-            path = SparkFiles.get("/".join(path.split("/")[-2:]))
-        with pa.memory_map(path) as file:
+        path = self._local_file(shard)
+        if not self._is_mounted and not path.exists():
+            (fetched,) = path.with_name(f"shard={shard}").glob("*.parquet")
+            _write_whole(path, pq.ParquetFile(fetched).read()["cells"].to_pylist())
+        with pa.memory_map(str(path)) as file:
             cells = np.frombuffer(file.read_buffer(), "<u8")
         count, rank_bits = cells[:2].tolist()
         rows = cells[2 + count :].view(np.int64).reshape(-1, self.width)
         return rank_bits, cells[2 : 2 + count], rows
 
-    def _locate(self, shard: int) -> tuple[fs.FileSystem, str]:
-        uri = f"{self.folder}/{self.name}-{shard:06d}.bin"
-        if uri.startswith(_MOUNTED):
-            return fs.LocalFileSystem(), uri.removeprefix(_MOUNTED)
-        return fs.FileSystem.from_uri(uri)
+    @property
+    def _uri(self) -> str:
+        return f"{self.folder}/{self.name}"
+
+    @property
+    def _is_mounted(self) -> bool:
+        return self.folder.startswith(_MOUNTED)
+
+    def _local_file(self, shard: int) -> Path:
+        folder = self._uri.removeprefix(_MOUNTED) if self._is_mounted else SparkFiles.get(self.name)
+        return Path(folder, f"{shard:06d}.bin")
+
+
+def _write_whole(path: Path, parts: Iterable[bytes]) -> None:
+    """The file appears whole or not at all, however many tasks write it at once."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    draft = path.with_suffix(f".{uuid.uuid4().hex}.draft")
+    with draft.open("wb") as stream:
+        stream.writelines(parts)
+    draft.replace(path)
 
 
 class HashLookup:

@@ -11,6 +11,7 @@ A null text is empty, so it has just that token. Repeated rows count as often as
 """
 
 import json
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rostra.llm.arrays import bounds_of, hash_columns, ranges, row_sums
 from rostra.llm.frames import Batches, configure, id_and_text, settle, text_column
-from rostra.llm.hash_arrays import HashArrays, HashLookup, share_with_workers
+from rostra.llm.hash_arrays import SHARD, HashArrays, HashLookup
 from rostra.llm.tallies import BLOCKS, Tallies, Tally, narrowed
 from rostra.llm.text import blocks, word_counts, words
 from rostra.operators.joins import union_all
@@ -44,10 +45,11 @@ class NgramModel:
     """A stored model over so many training ``tokens``.
 
     ``spectra[n - 1]`` says how many n-grams have a count of 1, 2, 3 and 4, how many there are in
-    all, and what their counts add up to.
+    all, and what their counts add up to. The ``label`` keeps its tables apart from other models'.
     """
 
     folder: str
+    label: str
     order: int
     shard_bits: int
     tokens: int
@@ -56,10 +58,11 @@ class NgramModel:
     @property
     def vocabulary(self) -> HashArrays:
         """From a word's hash to its id and plain count."""
-        return HashArrays(self.folder, "words", 2, self.shard_bits)
+        return HashArrays(self.folder, f"words-{self.label}", 2, self.shard_bits)
 
     def ngrams(self, n: int) -> HashArrays:
-        return HashArrays(self.folder, f"order{n}", 1 if n == self.order else 5, self.shard_bits)
+        width = 1 if n == self.order else 5
+        return HashArrays(self.folder, f"order{n}-{self.label}", width, self.shard_bits)
 
     def discounts(self, n: int) -> np.ndarray:
         """What an n-gram with a count of 0, 1, 2 or more gives up to the order below."""
@@ -93,7 +96,8 @@ def train_ngram_model(
         raise FileExistsError(f"{folder} is not empty")
     texts = docs.select(F.col(text_col).cast("string").alias("text"))
     tokens = texts.agg(F.sum(text_column("text", word_counts, "long") + 1)).first()[0] or 0
-    model = NgramModel(folder, order, (tokens // tokens_per_shard).bit_length(), tokens)
+    shard_bits = (tokens // tokens_per_shard).bit_length()
+    model = NgramModel(folder, uuid.uuid4().hex, order, shard_bits, tokens)
 
     def counted(rows: DataFrame, make: Callable, n: int, sums: int) -> tuple[Tallies, DataFrame]:
         tallies = Tallies(n, sums, model.shard_bits, fan_out_bits)
@@ -102,15 +106,21 @@ def train_ngram_model(
 
     with short_lived_scratch(spark):
         tallies, shards = counted(texts, _word_tallies, n=1, sums=1)
-        settle(shards.mapInArrow(partial(_store_vocabulary, model, tallies), "shard long"))
+        store = partial(_store_vocabulary, model, tallies)
+        model.vocabulary.finish(settle(shards.mapInArrow(store, SHARD)))
+        model.vocabulary.share_with_workers(spark)
 
         source, make, stored = texts, partial(_top_tallies, model), []
         for n in range(order, 0, -1):
             tallies, shards = counted(source, make, n, model.ngrams(n).width)
             source, make = settle(shards), partial(_lower_tallies, tallies)
             store = partial(_store_ngrams, model, tallies)
-            stored.append(source.mapInArrow(store, "n long, place long, value long"))
-        sums = union_all(stored).groupBy("n", "place").sum("value").collect()
+            stored.append(source.mapInArrow(store, f"{SHARD}, n long, spectrum array<long>"))
+        made = settle(union_all(stored))
+        for n in range(1, order + 1):
+            model.ngrams(n).finish(made.where(F.col("n") == n))
+        values = made.select("n", F.posexplode("spectrum").alias("place", "value"))
+        sums = values.groupBy("n", "place").sum("value").collect()
 
     spectra = np.array([value for _, _, value in sorted(sums)]).reshape(order, -1)
     facts = asdict(model) | {"spectra": spectra.tolist()}
@@ -121,9 +131,11 @@ def train_ngram_model(
 def open_ngram_model(spark: SparkSession, model_dir: str) -> NgramModel:
     """A model that was stored earlier, perhaps by another application or in another place."""
     folder = qualified(spark, model_dir)
-    share_with_workers(spark, folder)
     facts = json.loads(read_text(spark, f"{folder}/{_FACTS_FILE}"))
-    return NgramModel(**facts | {"folder": folder})
+    model = NgramModel(**facts | {"folder": folder})
+    for table in (model.vocabulary, *map(model.ngrams, range(1, model.order + 1))):
+        table.share_with_workers(spark)
+    return model
 
 
 def score_texts(
@@ -175,8 +187,7 @@ def _store_vocabulary(model: NgramModel, tallies: Tallies, batches: Batches) ->
     for shard, (hashes, counts) in tallies.each(batches):
         rank = np.argsort(np.lexsort([hashes, counts])[::-1])
         ids = _FIRST_WORD_ID + (rank << model.shard_bits) + shard
-        model.vocabulary.write(shard, hash_columns([hashes]), [narrowed(ids), counts])
-        yield pa.record_batch({"shard": [shard]})
+        yield model.vocabulary.write(shard, hash_columns([hashes]), [narrowed(ids), counts])
 
 
 def _top_tallies(model: NgramModel, batches: Batches) -> Iterator[Tally]:
@@ -210,11 +221,11 @@ def _store_ngrams(model: NgramModel, tallies: Tallies, batches: Batches) -> Batc
         if n > 1:
             is_real = tally[1] != _START_ID
             tally = [column[is_real] for column in tally]
-        model.ngrams(n).write(shard, hash_columns(tally[:n]), tally[n:])
+        row = model.ngrams(n).write(shard, hash_columns(tally[:n]), tally[n:])
         count = tally[n]
         spectrum = [*(count == times for times in (1, 2, 3, 4)), count > 0, count]
         values = [int(part.sum()) for part in spectrum]
-        yield pa.record_batch({"n": [n] * 6, "place": range(6), "value": values})
+        yield row.append_column("n", pa.array([n])).append_column("spectrum", pa.array([values]))
 
 
 def _masses(model: NgramModel, n: int, rows: np.ndarray) -> np.ndarray:

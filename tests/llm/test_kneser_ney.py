@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from rostra.llm.hash_arrays import HashArrays, HashLookup
-from rostra.llm.kneser_ney import score_texts, train_ngram_model
+from rostra.llm.kneser_ney import open_ngram_model, score_texts, train_ngram_model
 from tests.llm.corpora import (
     ODD_TEXTS,
     by_id,
@@ -117,6 +117,27 @@ def test_without_training_every_token_is_the_unknown_word(spark, tmp_path):
         train_ngram_model(documents(spark, []), model_dir=str(tmp_path / "a model"))
 
 
+@pytest.fixture
+def remote_folder(spark, tmp_path):
+    """``tmp_path`` under an address that, like an object store's, only Spark can open."""
+    link = "fs.viewfs.mounttable.models.link./shared"
+    context = spark.sparkContext._jsc.sc()
+    context.hadoopConfiguration().set(link, tmp_path.as_uri())
+    context.conf().set(f"spark.hadoop.{link}", tmp_path.as_uri())
+    return "viewfs://models/shared"
+
+
+def test_models_of_one_name_can_lie_in_a_store_that_is_not_mounted(spark, texts, remote_folder):
+    docs = documents(spark, enumerate(texts[-40:]))
+    for owner, training in (("a", texts[-60:-30]), ("b", texts[-30:])):
+        folder = f"{remote_folder}/{owner}/model"
+        rows = documents(spark, enumerate(training))
+        trained = train_ngram_model(rows, order=2, model_dir=folder, tokens_per_shard=300)
+        assert open_ngram_model(spark, folder) == trained
+        scores = [row.score for row in sorted(score_texts(docs, trained).collect())]
+        assert scores == pytest.approx(list(map(Textbook(training, 2).score, texts[-40:])))
+
+
 @pytest.mark.parametrize("distinct_values", [3, 10**9])
 def test_hash_arrays_give_back_what_was_written(tmp_path, distinct_values):
     rng = np.random.default_rng(0)
