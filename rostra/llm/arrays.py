@@ -3,6 +3,8 @@
 Ragged data is kept flat, with ``bounds``: row ``i`` owns the items ``bounds[i]:bounds[i + 1]``.
 """
 
+from functools import cache
+
 import numpy as np
 
 # The odd constants of the SplitMix64 generator.
@@ -10,6 +12,15 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST, _SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
+@cache
+def reuse_freed_memory() -> None:
+    """Keep up to 64 MB of freed arrays in this process, so that no batch faults them in anew.
+
+    glibc keeps twice the size of the largest block under 32 MB that was freed; see mallopt(3).
+    """
+    np.empty(2**25 - 2**16, np.uint8)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one."""
     mixed = values ^ (values >> np.uint64(30))
@@ -46,6 +57,27 @@ def order_of(keys: np.ndarray) -> np.ndarray:
     return order[np.argsort(nearly, kind="stable")] if (nearly[1:] < nearly[:-1]).any() else order
 
 
+def search_evenly_spread(entries: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """``np.searchsorted`` for unsigned 64-bit hashes, with few cache misses in a long array.
+
+    Interpolation gets within a few places of nearly every key. The others are found by bisection.
+    """
+    if len(entries) < 2**14:
+        return entries.searchsorted(keys)
+    density = len(entries) / 2.0**64
+    place = ((keys >> np.uint64(1)).view(np.int64) * (2 * density)).astype(np.int64)
+    for _ in range(3):
+        gap = (keys - entries.take(place, mode="clip")).view(np.int64)
+        place += (gap * density).astype(np.int64)
+    place -= 8
+    for step in (8, 4, 2, 1):
+        place += step * (entries.take(place + (step - 1), mode="clip") < keys)
+    before, at = entries.take(place - 1, mode="clip"), entries.take(place, mode="clip")
+    (missed,) = ((before >= keys) | (at < keys)).nonzero()
+    place[missed] = entries.searchsorted(keys[missed])
+    return place
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 

@@ -13,6 +13,7 @@ Spark alone, which then writes the shards as Parquet and fetches them for each e
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +22,7 @@ import pyarrow.parquet as pq
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-from rostra.llm.arrays import hash_columns, opens_run, order_of
+from rostra.llm.arrays import hash_columns, opens_run, order_of, search_evenly_spread
 
 SHARD = "shard long, cells binary"
 
@@ -74,6 +75,7 @@ class HashArrays:
         if not self._is_mounted:
             spark.sparkContext.addFile(self._uri, recursive=True)
 
+    @lru_cache(_MOST_MAPPED_FILES)
     def mapped(self, shard: int) -> tuple[int, np.ndarray, np.ndarray]:
         """A shard's rank bits, entries and rows. The workers of a machine share their pages."""
         path = self._local_file(shard)
@@ -136,14 +138,13 @@ class HashLookup:
             if len(self._shards) == _MOST_MAPPED_FILES:
                 self._shards.popitem()
             rank_bits, entries, rows = self._table.mapped(shard)
-            self._shards[shard] = rank_bits, entries, self._convert(rows)
+            rows = np.concatenate([self._convert(rows), self._absent])
+            self._shards[shard] = rank_bits, entries, rows
         rank_bits, entries, rows = self._shards[shard]
         if not len(entries):
             return self._absent.repeat(len(keys), axis=0)
         keys = keys >> rank_bits << rank_bits
-        place = np.minimum(np.searchsorted(entries, keys), len(entries) - 1)
-        rank = entries[place] ^ keys
-        absent = rank >> rank_bits > 0
-        rank[absent] = 0
-        found = rows.take(rank.view(np.int64) if rank_bits else place, axis=0)
-        return np.where(absent[:, None], self._absent, found)
+        place = np.minimum(search_evenly_spread(entries, keys), len(entries) - 1)
+        rank = entries.take(place) ^ keys
+        row = np.where(rank >> rank_bits, -1, rank.view(np.int64) if rank_bits else place)
+        return rows.take(row, axis=0)

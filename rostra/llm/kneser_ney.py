@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostra.llm.arrays import bounds_of, hash_columns, ranges, row_sums
+from rostra.llm.arrays import bounds_of, hash_columns, mix, ranges, reuse_freed_memory, row_sums
 from rostra.llm.frames import Batches, configure, id_and_text, settle, text_column
 from rostra.llm.hash_arrays import SHARD, HashArrays, HashLookup
 from rostra.llm.tallies import BLOCKS, Tallies, Tally, narrowed
@@ -159,6 +159,7 @@ def score_texts(
 
 def _token_batches(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Some rows at a time, with the hashes of their tokens and the number of tokens of each."""
+    reuse_freed_memory()
     for batch in batches:
         for rows in (batch[part] for part in blocks(batch["text"], _TEXT_BYTES_AT_ONCE)):
             found = [words(rows["text"][block]) for block in blocks(rows["text"])]
@@ -167,6 +168,12 @@ def _token_batches(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarra
             yield rows, np.concatenate(hashes), np.concatenate(sizes)
 
 
+def _distinct_words(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vocabulary's key for each distinct word, and which of these words each token is."""
+    coded = pa.array(hashes).dictionary_encode()
+    return hash_columns([coded.dictionary.to_numpy()]), coded.indices.to_numpy().astype(np.int64)
+
+
 def _after_starts(ids: np.ndarray, sizes: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids with a full context of start marks before each text, and where the ids went."""
     bounds = bounds_of(sizes + order - 1)
@@ -193,7 +200,8 @@ def _store_vocabulary(model: NgramModel, tallies: Tallies, batches: Batches) ->
 def _top_tallies(model: NgramModel, batches: Batches) -> Iterator[Tally]:
     vocabulary = HashLookup(model.vocabulary)
     for _, hashes, sizes in _token_batches(batches):
-        ids = narrowed(vocabulary(hash_columns([hashes]))[0])
+        keys, word = _distinct_words(hashes)
+        ids = narrowed(vocabulary(keys)[0]).take(word)
         padded, places = _after_starts(ids, sizes, model.order)
         ngrams = [padded[places - back] for back in reversed(range(model.order))]
         yield [*ngrams, np.ones(len(ids), np.uint8)]
@@ -237,6 +245,18 @@ def _masses(model: NgramModel, n: int, rows: np.ndarray) -> np.ndarray:
     return np.column_stack([kept, total, rows[:, 1:4] @ model.discounts(n + 1)[1:]])
 
 
+def _masses_by_order(
+    tables: list[HashLookup], ids: np.ndarray, text: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Per order, the masses of the n-gram that ends at each place of ``ids[text]``."""
+    hashes = hash_columns([ids])
+    yield tables[0](hashes).take(text, axis=1)
+    hashes, ids = hashes.take(text), ids.take(text)
+    for table in tables[1:]:
+        hashes = mix(np.roll(hashes, 1) + ids)
+        yield table(hashes)
+
+
 def _scores(model: NgramModel, pseudo_count: float, batches: Batches) -> Batches:
     vocabulary = HashLookup(model.vocabulary)
     orders = range(1, model.order + 1)
@@ -245,13 +265,13 @@ def _scores(model: NgramModel, pseudo_count: float, batches: Batches) -> Batches
     given_up_by_words = model.discounts(1)[1:] @ (once, twice, distinct - once - twice)
 
     for rows, hashes, sizes in _token_batches(batches):
-        ids, counts = vocabulary(hash_columns([hashes]))
-        padded, places = _after_starts(ids, sizes, model.order)
-        probability = np.full(len(ids), 1 / (distinct + 1))
+        keys, word = _distinct_words(hashes)
+        ids, counts = vocabulary(keys)
+        ids, counts = np.append(range(_FIRST_WORD_ID), ids).view(np.uint64), counts.take(word)
+        padded, places = _after_starts(word + _FIRST_WORD_ID, sizes, model.order)
+        probability = np.full(len(word), 1 / (distinct + 1))
         context = all_words, given_up_by_words
-        for n, table in enumerate(tables, start=1):
-            ngrams = hash_columns([np.roll(padded, back) for back in reversed(range(n))])
-            kept, *after = table(ngrams)
+        for kept, *after in _masses_by_order(tables, ids, padded):
             total, given_up = context
             mixed = kept[places] + given_up * probability
             np.divide(mixed, total, out=probability, where=np.greater(total, 0))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostra.llm.arrays import hash_columns, opens_run, order_of
+from rostra.llm.arrays import hash_columns, opens_run, order_of, reuse_freed_memory
 
 Tally = list[np.ndarray]
 
@@ -51,6 +51,7 @@ class Tallies:
 
     def read(self, blocks: pa.Table | pa.RecordBatch) -> Tally:
         """The records of all these blocks, one after the other."""
+        reuse_freed_memory()
         parts = [[np.zeros(0, np.uint8)] * (self.width + self.sums)]
         for records, data in zip(blocks["records"].to_pylist(), blocks["data"].to_pylist()):
             if records:
@@ -118,6 +119,9 @@ def _unpacked(records: int, data: bytes, columns: int) -> Tally:
     planes = np.frombuffer(raw, np.uint8).reshape(-1, records)
     tally = []
     for width in widths:
-        tally.append(np.stack(planes[:width], axis=1).view(f"<u{width}").ravel())
+        column = np.empty(records * width, np.uint8)
+        for byte in range(width):
+            column[byte::width] = planes[byte]
+        tally.append(column.view(f"<u{width}"))
         planes = planes[width:]
     return [np.cumsum(tally[0], dtype=tally[0].dtype), *tally[1:]]

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from rostra.llm.arrays import search_evenly_spread
 from rostra.llm.hash_arrays import HashArrays, HashLookup
 from rostra.llm.kneser_ney import open_ngram_model, score_texts, train_ngram_model
 from tests.llm.corpora import (
@@ -149,3 +150,12 @@ def test_hash_arrays_give_back_what_was_written(tmp_path, distinct_values):
         table.write(shard, hashes[:1000][own], list(values[:, own]))
     found = HashLookup(table)(np.concatenate([hashes, ~hashes]))
     assert (found[:, :1000] == values).all() and not found[:, 1000:].any()
+
+
+@pytest.mark.parametrize("spread", [2**64, 2**40, 100])
+def test_interpolation_finds_what_bisection_finds_however_entries_are_spread(spread):
+    rng = np.random.default_rng(0)
+    entries = np.sort(rng.integers(spread, size=50_000, dtype=np.uint64))
+    others = rng.integers(2**64, size=1000, dtype=np.uint64)
+    keys = np.concatenate([entries, entries + 1, others, np.array([0, 2**64 - 1], np.uint64)])
+    assert (search_evenly_spread(entries, keys) == np.searchsorted(entries, keys)).all()
