@@ -3,8 +3,6 @@
 Ragged data is kept flat, with ``bounds``: row ``i`` owns the items ``bounds[i]:bounds[i + 1]``.
 """
 
-from functools import cache
-
 import numpy as np
 
 # The odd constants of the SplitMix64 generator.
@@ -12,15 +10,6 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST, _SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
-@cache
-def reuse_freed_memory() -> None:
-    """Keep up to 64 MB of freed arrays in this process, so that no batch faults them in anew.
-
-    glibc keeps twice the size of the largest block under 32 MB that was freed; see mallopt(3).
-    """
-    np.empty(2**25 - 2**16, np.uint8)
-
-
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one."""
     mixed = values ^ (values >> np.uint64(30))

@@ -13,7 +13,6 @@ Spark alone, which then writes the shards as Parquet and fetches them for each e
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -75,7 +74,6 @@ class HashArrays:
         if not self._is_mounted:
             spark.sparkContext.addFile(self._uri, recursive=True)
 
-    @lru_cache(_MOST_MAPPED_FILES)
     def mapped(self, shard: int) -> tuple[int, np.ndarray, np.ndarray]:
         """A shard's rank bits, entries and rows. The workers of a machine share their pages."""
         path = self._local_file(shard)

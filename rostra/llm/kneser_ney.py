@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostra.llm.arrays import bounds_of, hash_columns, mix, ranges, reuse_freed_memory, row_sums
+from rostra.llm.arrays import bounds_of, hash_columns, mix, ranges, row_sums
 from rostra.llm.frames import Batches, configure, id_and_text, settle, text_column
 from rostra.llm.hash_arrays import SHARD, HashArrays, HashLookup
 from rostra.llm.tallies import BLOCKS, Tallies, Tally, narrowed
@@ -159,7 +159,6 @@ def score_texts(
 
 def _token_batches(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Some rows at a time, with the hashes of their tokens and the number of tokens of each."""
-    reuse_freed_memory()
     for batch in batches:
         for rows in (batch[part] for part in blocks(batch["text"], _TEXT_BYTES_AT_ONCE)):
             found = [words(rows["text"][block]) for block in blocks(rows["text"])]
