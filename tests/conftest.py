@@ -5,6 +5,7 @@ import pytest
 
 from rostra import build_session
 from rostra.jobs.full_load import full_load
+from rostra.operators.sieves import MIN_SIFTED_BYTES_SETTING
 from tests import made_up
 from tests.support import write_tables
 from tests.worked_example import before_loading
@@ -48,6 +49,12 @@ def spread_out(settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def as_if_large(settings):
+    """Sift even small inputs and broadcast none, as with large ones."""
+    settings({MIN_SIFTED_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
 @pytest.fixture(scope="session")
 def sample():
     """The smallest of the sample data sets."""
