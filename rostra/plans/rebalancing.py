@@ -1,5 +1,6 @@
 """Proposing colleagues to take over the excess work of overloaded employees."""
 
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count
 
@@ -13,6 +14,7 @@ from rostra.operators import matching
 from rostra.operators.admission import HOLDING, holdings, instance_terms, term_loads, workload_limit
 from rostra.operators.joins import lookup, union_all
 from rostra.operators.ordering import first_rows, with_position
+from rostra.operators.sieves import among, may_match, sift, sparse_lookup
 from rostra.plans import views
 from rostra.session import concurrently
 from rostra.sources.scratch import materialize, short_lived_scratch
@@ -27,6 +29,30 @@ _POOL = ["pool", "on", *TERM]
 _EXPERIENCE = "Activity "
 
 
+@dataclass(frozen=True)
+class _Pools:
+    """The pools' ``members`` and ``sizes``, and how many members are ``full`` in each term.
+
+    ``loads`` is only ever added to: an employee's load in a term is the sum of their rows.
+    """
+
+    members: DataFrame
+    sizes: DataFrame
+    full: DataFrame
+    loads: DataFrame
+
+    def loads_around(self, rows: DataFrame) -> DataFrame:
+        """The present ``load`` of at least the employees and terms in ``rows``."""
+        entries = sift(self.loads, rows.select(EMPLOYEE_TERM))
+        return entries.groupBy(EMPLOYEE_TERM).agg(F.sum("load").alias("load"))
+
+    def full_after(self, added: DataFrame, limit: int) -> DataFrame:
+        """``full`` with those who had room until the ``added`` part of their load came."""
+        loads = self.loads_around(added).join(added, EMPLOYEE_TERM, "left_semi")
+        more = _count_full(sift(self.members, added.select("employee_id")), loads, limit)
+        return self.full.union(more).groupBy("pool", *TERM).agg(F.sum("full").alias("full"))
+
+
 def rebalance_overloads(spark: SparkSession, source: Source) -> DataFrame:
     """Propose moves that bring overloaded employees within the limit; one row per allocation.
 
@@ -47,84 +73,98 @@ def rebalance_overloads(spark: SparkSession, source: Source) -> DataFrame:
     limit = workload_limit(t)
     held, staff = _side_by_side(holdings(t), _staff(t))
     loads = materialize(term_loads(held))
-    held = lookup(held, loads, EMPLOYEE_TERM).withColumn("excess", F.col("load") - limit)
+    overloads = materialize(loads.withColumn("excess", F.col("load") - limit).where("excess > 0"))
+    too_much = materialize(sparse_lookup(held, overloads, EMPLOYEE_TERM, "inner"))
+    at_stake = sift(t["allocation"], too_much.select(HOLDING))
 
     paid = staff.dropna(subset=["preference"])
     skilled = paid.select(F.explode("skills").alias("pool"), "employee_id")
     experienced = t["allocation"].select(_experience().alias("pool"), "employee_id").distinct()
     members = skilled.union(experienced).join(paid.drop("skills"), "employee_id")
     members = with_position(members, ["pool"], ["preference", "employee_id"], "standing")
-    tasks, members = _side_by_side(_as_tasks(t, held.where(F.col("excess") > 0)), members)
-
-    colleagues = held.where(F.col("excess") <= 0).join(tasks, _INSTANCE, "left_semi")
-    slots = colleagues.join(t["allocation"], HOLDING).select(*HOLDING, *TERM, "activity_id")
-    needs, slots = _side_by_side(_pools_of(t, tasks, held, staff), slots)
-    moves = _hand_over(needs, members, loads, slots, limit)
+    tasks, members = _side_by_side(_as_tasks(at_stake, too_much), members)
+    sizes = members.groupBy("pool").agg(F.count("*").alias("members"))
+    sizes, full = _side_by_side(sizes, _count_full(members, loads, limit))
+
+    is_near = may_match(t["allocation"], tasks.select(_INSTANCE))
+    colleagues = held.where(is_near).dropna(subset=EMPLOYEE_TERM)
+    colleagues = lookup(colleagues, overloads, EMPLOYEE_TERM, "left_anti")
+    slots = colleagues.join(tasks, _INSTANCE, "left_semi")
+    slots = slots.join(t["allocation"].where(is_near), HOLDING)
+    needs = lookup(_pools_of(t, tasks, held, staff), sizes, ["pool"], "left_semi")
+    needs, slots = _side_by_side(needs, slots.select(*HOLDING, *TERM, "activity_id"))
+    moves = _hand_over(needs, _Pools(members, sizes, full, loads), slots, limit)
     unmoved = tasks.join(moves, "task", "left_anti")
     kept = first_rows(unmoved, EMPLOYEE_TERM, ["priority", "task"], limit)
-    return _per_allocation(t, tasks.join(kept, "task", "left_anti"), moves)
+    return _per_allocation(t, at_stake, tasks.join(kept, "task", "left_anti"), moves)
 
 
 def _side_by_side(*frames: DataFrame) -> list[DataFrame]:
     return concurrently(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
 
 
-def _hand_over(
-    needs: DataFrame, members: DataFrame, loads: DataFrame, slots: DataFrame, limit: int
-) -> DataFrame:
+def _count_full(members: DataFrame, loads: DataFrame, limit: int) -> DataFrame:
+    """How many members of each pool ``loads`` leaves without room in each term."""
+    without_room = loads.where(F.col("load") >= limit).join(members, "employee_id")
+    return without_room.groupBy("pool", *TERM).agg(F.count("*").alias("full"))
+
+
+def _hand_over(needs: DataFrame, pools: _Pools, slots: DataFrame, limit: int) -> DataFrame:
     """Move tasks until no overloaded employee has one that a colleague could take.
 
     ``needs`` has a row per task and pool, and ``slots`` what colleagues do on the tasks' instances.
+    A pass shuffles what bears on the tasks that are left, not all the loads and members again.
     """
     spark, moves = needs.sparkSession, []
     for seed in count():
         with short_lived_scratch(spark) as keep:
-            taken = keep(_one_pass(needs, members, loads, slots, limit, seed))
+            taken = keep(_one_pass(needs, pools, slots, limit, seed))
             moves.append(taken)
             relief = taken.groupBy("holder", *TERM).count()
             left = lookup(needs.join(taken, "task", "left_anti"), relief, ["holder", *TERM])
             left = left.withColumn("excess", F.col("excess") - count_or_zero("count"))
-            left = left.where(F.col("excess") > 0).drop("count")
+            needs = keep(left.where(F.col("excess") > 0).drop("count"))
+            if needs.isEmpty() or taken.isEmpty():
+                return union_all(moves)
             gained = taken.select(*HOLDING, *TERM, F.explode("activities").alias("activity_id"))
-            added = term_loads(taken.join(slots, HOLDING, "left_anti"))
+            added = keep(term_loads(taken.join(slots, HOLDING, "left_anti")))
+            pools = replace(pools, loads=pools.loads.union(added))
             after = [
-                left,
-                loads.union(added).groupBy(EMPLOYEE_TERM).agg(F.sum("load").alias("load")),
-                slots.unionByName(gained).join(left, _INSTANCE, "left_semi"),
+                pools.full_after(added, limit),
+                among(slots.unionByName(gained), needs.select(_INSTANCE)),
             ]
-            needs, loads, slots = concurrently(spark, [partial(keep, rows) for rows in after])
-        if needs.isEmpty() or taken.isEmpty():
-            return union_all(moves)
+            full, slots = concurrently(spark, [partial(keep, rows) for rows in after])
+            pools = replace(pools, full=full)
 
 
 def _one_pass(
-    needs: DataFrame, members: DataFrame, loads: DataFrame, slots: DataFrame, limit: int, seed: int
+    needs: DataFrame, pools: _Pools, slots: DataFrame, limit: int, seed: int
 ) -> DataFrame:
     """Some further moves; none only if no task can go anywhere."""
     work = needs.select("site", _INSTANCE, F.explode("activities").alias("activity_id")).distinct()
     clashes = slots.join(work, [_INSTANCE, "activity_id"]).select("site", *HOLDING).distinct()
-    there = slots.drop("activity_id").distinct().join(loads, EMPLOYEE_TERM)
-    there = there.join(members, "employee_id").join(needs, [_INSTANCE, "pool"], "left_semi")
-    there, clashes = _side_by_side(there, clashes)
-    options = _released(materialize(_options(needs, members, loads, there, clashes, limit)), limit)
+    there = slots.drop("activity_id").distinct().join(pools.loads_around(slots), EMPLOYEE_TERM)
+    there = there.join(sift(pools.members, slots.select("employee_id")), "employee_id")
+    wanted = needs.select(_INSTANCE, "pool")
+    there = sift(there, wanted).join(wanted, wanted.columns, "left_semi")
+    there, clashes = _side_by_side(there.drop("standing"), clashes)
+    options = _released(materialize(_options(needs, pools, there, clashes, limit)), limit)
 
     # No turn can go further down a pool than its tasks plus the members who must be passed over.
     reach = (F.count("*") + F.max("passed_over")).alias("reach")
-    open_pools = options.where(F.col("on") == "").groupBy(_POOL).agg(reach)
-    free = lookup(members, open_pools, ["pool"], "inner").where(F.col("standing") <= F.col("reach"))
-    free = free.withColumn("places", F.lit(limit))
-    offers = [there.withColumns({"on": _on(), "places": F.lit(1)}), matching.with_room(free, loads)]
-    line = matching.line_up(union_all(offers), options, _POOL, seed)
+    open_pools = materialize(options.where(F.col("on") == "").groupBy(_POOL).agg(reach))
+    free = sparse_lookup(pools.members, open_pools, ["pool"], "inner")
+    free = free.where(F.col("standing") <= F.col("reach")).withColumn("places", F.lit(limit))
+    free = materialize(free.select(*_POOL, *matching.OFFER))
+    free = materialize(matching.with_room(free, pools.loads_around(free)))
+    offers = union_all([there.withColumns({"on": _on(), "places": F.lit(1)}), free])
+    line = matching.line_up(offers, options, _POOL, seed)
+    options = options.drop("excess", "passed_over", "rank")
     return _pairs(options, line, clashes.drop(_INSTANCE), limit)
 
 
 def _options(
-    needs: DataFrame,
-    members: DataFrame,
-    loads: DataFrame,
-    there: DataFrame,
-    clashes: DataFrame,
-    limit: int,
+    needs: DataFrame, pools: _Pools, there: DataFrame, clashes: DataFrame, limit: int
 ) -> DataFrame:
     """The needs that some colleague could meet, with the ``basis`` for that and its ``rank``.
 
@@ -132,16 +172,12 @@ def _options(
     with room, not all may clash with the task.
     """
     has_room = F.col("load") < limit
-    in_term = ["pool", *TERM]
-    sizes = members.groupBy("pool").agg(F.count("*").alias("members"))
-    full = loads.where(~has_room).join(members, "employee_id").groupBy(in_term)
     present = there.groupBy(_INSTANCE, "pool").agg(F.count("*").alias("present"))
     clashing = clashes.join(there, HOLDING).groupBy("site", "pool")
     clashing = clashing.agg(F.count("*").alias("clashing"), F.count_if(has_room).alias("with_room"))
 
-    rows = lookup(needs, sizes, ["pool"], "inner")
-    rows = lookup(rows, full.agg(F.count("*").alias("full")), in_term)
-    rows = lookup(lookup(rows, present, [_INSTANCE, "pool"]), clashing, ["site", "pool"])
+    rows = lookup(lookup(needs, present, [_INSTANCE, "pool"]), clashing, ["site", "pool"])
+    rows = lookup(lookup(rows, pools.sizes, ["pool"], "inner"), pools.full, ["pool", *TERM])
     is_there = count_or_zero("present") > count_or_zero("clashing")
     passed_over = count_or_zero("full") + count_or_zero("with_room")
     is_experience = F.col("pool").startswith(_EXPERIENCE)
@@ -181,11 +217,10 @@ def _pairs(options: DataFrame, line: DataFrame, barred: DataFrame, limit: int) -
     return fitting.select("task", "holder", *HOLDING, *TERM, "activities", "basis", "preference")
 
 
-def _as_tasks(t: Frames, held: DataFrame) -> DataFrame:
+def _as_tasks(allocation: DataFrame, held: DataFrame) -> DataFrame:
     """Each holding as a ``task``, with its ``activities``, the main one, and most hours first."""
     return (
-        t["allocation"]
-        .join(held, HOLDING)
+        allocation.join(held, HOLDING)
         .groupBy(*HOLDING, *TERM)
         .agg(
             F.min("allocation_id").alias("task"),
@@ -245,14 +280,16 @@ def _pools_of(t: Frames, tasks: DataFrame, held: DataFrame, staff: DataFrame) ->
     return needs.withColumnRenamed("employee_id", "holder").drop("activity_id")
 
 
-def _per_allocation(t: Frames, released: DataFrame, moves: DataFrame) -> DataFrame:
+def _per_allocation(
+    t: Frames, allocation: DataFrame, released: DataFrame, moves: DataFrame
+) -> DataFrame:
     """The released allocations with their taker, at the pinned pay and at the taker's."""
     taker = F.col("employee_id").alias("to_employee_id")
+    pinned = sift(t["employee_salary_history"], allocation.select("salary_version_id"))
     return (
-        t["allocation"]
-        .join(released.select(*HOLDING, "task"), HOLDING)
+        allocation.join(released.select(*HOLDING, "task"), HOLDING)
         .join(moves.select("task", taker, "basis", "preference"), "task", "left")
-        .join(t["employee_salary_history"].drop("employee_id"), "salary_version_id", "left")
+        .join(pinned.drop("employee_id"), "salary_version_id", "left")
         .select(
             "allocation_id",
             _INSTANCE,

@@ -11,10 +11,12 @@ from rostra.operators.matching import (
     pair_around,
     pair_by_position,
 )
+from rostra.plans import rebalancing
 from rostra.plans.rebalancing import rebalance_overloads
 from rostra.plans.staffing import staff_open_activities
+from rostra.sources import scratch
 from tests import made_up
-from tests.support import bag, read_tables, records, rows_of, tuples, write_tables
+from tests.support import bag, metric, read_tables, records, rows_of, tuples, write_tables
 
 
 class Campus:
@@ -209,3 +211,28 @@ def test_most_hours_go_to_the_cheapest_colleague_with_the_skill(spark, tmp_path)
         (5, "small", 1, 1, 2, "skill", 5, 2500, 2000),
         (50, "medium", 1, 1, 3, "skill", 50, 25000, 15000),
     ]
+
+
+def test_handing_work_over_does_not_shuffle_bystanders(spark, tmp_path, as_if_large, monkeypatch):
+    hand_over, written, shuffled = rebalancing._hand_over, scratch._written, []
+
+    def run(rows):
+        found = tuples(rows)
+        shuffled.append(metric(rows, "Exchange", "shuffleRecordsWritten"))
+        return found
+
+    def counted(rows, *more):
+        run(rows)
+        return written(rows, *more)
+
+    def watched(*arguments):
+        monkeypatch.setattr(scratch, "_written", counted)
+        return hand_over(*arguments)
+
+    monkeypatch.setattr(rebalancing, "_hand_over", watched)
+    others = range(100, 3100)
+    staff = {1: ("optics", 500), 2: ("optics", 400)} | {n: ("ethics", 10) for n in others}
+    work = [(1, "large", 1, 90), (1, "small", 1, 5), *((n, str(n), 2, n) for n in others)]
+    moves = run(rebalance_overloads(spark, small_campus(tmp_path, staff, work)))
+    assert moves == [(5, "small", 1, 1, 2, "skill", 5, 2500, 2000)]
+    assert sum(shuffled) < len(others) / 2
