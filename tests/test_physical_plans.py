@@ -9,6 +9,7 @@ from rostra import open_tables
 from rostra.catalog import all_queries
 from rostra.jobs.store import create_store
 from rostra.model.tables import EXPORTS
+from rostra.operators import constraints
 from rostra.operators.admission import holdings
 from rostra.operators.joins import with_group_totals
 from rostra.operators.moves import concerning_moves
@@ -112,3 +113,15 @@ def test_allocations_of_employees_that_no_request_names_are_not_shuffled(spark,
     held = holdings(concerning_moves(t, t["allocation_request"]))
     assert sorted(row.employee_id for row in held.collect()) == [3, 4]
     assert metric(held, "Exchange", "shuffleRecordsWritten") == 2
+
+
+@pytest.mark.parametrize("copies", [0, 20_000])
+def test_a_task_counts_a_bounded_number_of_unique_keys(spark, monkeypatch, copies):
+    monkeypatch.setattr(constraints, "KEYS_PER_TASK", 1000)
+    rows = spark.range(20_000 + copies).selectExpr("if(id < 20000, id % 10000, 0) AS key")
+    found = constraints.check_unique(["key"], rows=rows).withColumn("task", F.spark_partition_id())
+    clashes = found.collect()
+    wanted = {str(key): 2 for key in range(10_000)} | {"0": 2 + copies}
+    assert sorted((row.key_value, row.rows) for row in clashes) == sorted(wanted.items())
+    assert max(bag(row.task for row in clashes).values()) <= 1000
+    assert metric(found, "Exchange", "shuffleRecordsWritten") < 21_000
